@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FAN = 64
@@ -44,6 +44,21 @@ def fan_in(partials: DataFrame, by: Sequence[str], most_shards: int) -> DataFram
     return partials
 
 
+def cogrouped(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int):
+    """Cogroup two tables, which may share a source, over a fixed number of tasks.
+
+    Model work is far heavier than its bytes, so Spark must not merge the tasks by size.
+    """
+    sides = (side.toDF(*side.columns).repartition(tasks, *keys) for side in (left, right))
+    left_groups, right_groups = (side.groupBy(*keys) for side in sides)
+    return left_groups.cogroup(right_groups)
+
+
+def tasks_for(spark: SparkSession, n_shards: int) -> int:
+    """A task per shard while that gives a few waves; beyond that, sixteen shards to a task."""
+    return max(min(n_shards, 4 * spark.sparkContext.defaultParallelism), n_shards // 16, 1)
+
+
 def sum_vectors(vectors: pa.ChunkedArray) -> np.ndarray:
     """The sum of a binary column that holds vectors of doubles."""
     return sum(np.frombuffer(vector.as_buffer()) for vector in vectors)
