@@ -29,48 +29,58 @@ def tensor_specs(n_inputs: int) -> dict[str, tuple[tuple[int, ...], float]]:
     return specs
 
 
-def evaluate(
-    tensors: Mapping[str, np.ndarray], rows: np.ndarray, length: int, with_gradient: bool
-) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Each sequence's sum of squared errors and, if asked, the gradient of their total."""
-    n = len(rows) - length + 1
-    layouts = [_Layout(n, length, depth) for depth in (0, *_LAYERS)]
-    values, patches, kernels = {0: rows}, {}, {}
-    for depth in _LAYERS:
-        weight = tensors[f"layer{depth}.weight"]
-        kernels[depth] = weight.transpose(0, 2, 1).reshape(len(weight), -1)
-        patch = np.zeros((layouts[depth].size, TAPS, weight.shape[1]), rows.dtype)
-        for target, tap, source in layouts[depth].links(layouts[depth - 1]):
-            patch[target, tap] = values[depth - 1][source]
-        patches[depth] = patch.reshape(len(patch), -1)
-        values[depth] = patches[depth] @ kernels[depth].T
-        values[depth] += tensors[f"layer{depth}.bias"]
-        if depth != _LAYERS[-1]:
-            np.maximum(values[depth], 0, out=values[depth])
-
-    residuals = values[_LAYERS[-1]]
-    for target, tap, source in layouts[-1].links(layouts[0]):
-        if tap == TAPS // 2:
-            residuals[target] -= rows[source]
-    slots = np.add.outer(np.arange(n), layouts[-1].starts)
-    squares = np.einsum("rf,rf->r", residuals, residuals)[slots].sum(axis=1, dtype=np.float64)
-    if not with_gradient:
-        return squares, {}
-
-    uses = np.bincount(slots.ravel()).astype(rows.dtype)
-    of_values = residuals * (2 * uses[:, None])
-    gradient = {}
-    for depth in reversed(_LAYERS):
-        of_kernel = (of_values.T @ patches[depth]).reshape(len(kernels[depth]), TAPS, -1)
-        gradient[f"layer{depth}.weight"] = of_kernel.transpose(0, 2, 1)
-        gradient[f"layer{depth}.bias"] = of_values.sum(axis=0)
-        if depth > 1:
-            of_patch = (of_values @ kernels[depth]).reshape(len(of_values), TAPS, -1)
-            of_values = np.zeros_like(values[depth - 1])
+class Kernel:
+    """The network with fixed weights, set up once for all the batches of a task."""
+
+    def __init__(self, tensors: Mapping[str, np.ndarray]):
+        self.biases = {depth: tensors[f"layer{depth}.bias"] for depth in _LAYERS}
+        # Outputs x (taps x inputs), so that a layer is one product with its patches of input.
+        self.filters = {
+            depth: tensors[f"layer{depth}.weight"].transpose(0, 2, 1).reshape(len(bias), -1)
+            for depth, bias in self.biases.items()
+        }
+
+    def evaluate(
+        self, rows: np.ndarray, length: int, with_gradient: bool
+    ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Each sequence's sum of squared errors and, if asked, the gradient of their total."""
+        n = len(rows) - length + 1
+        layouts = [_Layout(n, length, depth) for depth in (0, *_LAYERS)]
+        values, patches = {0: rows}, {}
+        for depth in _LAYERS:
+            patch = np.zeros((layouts[depth].size, TAPS, values[depth - 1].shape[1]), rows.dtype)
             for target, tap, source in layouts[depth].links(layouts[depth - 1]):
-                of_values[source] += of_patch[target, tap]
-            of_values *= values[depth - 1] > 0
-    return squares, gradient
+                patch[target, tap] = values[depth - 1][source]
+            patches[depth] = patch.reshape(len(patch), -1)
+            values[depth] = patches[depth] @ self.filters[depth].T
+            values[depth] += self.biases[depth]
+            if depth != _LAYERS[-1]:
+                np.maximum(values[depth], 0, out=values[depth])
+
+        residuals = values[_LAYERS[-1]]
+        for target, tap, source in layouts[-1].links(layouts[0]):
+            if tap == TAPS // 2:
+                residuals[target] -= rows[source]
+        slots = np.add.outer(np.arange(n), layouts[-1].starts)
+        squares = np.einsum("rf,rf->r", residuals, residuals)[slots].sum(axis=1, dtype=np.float64)
+        if not with_gradient:
+            return squares, {}
+
+        of_values = residuals
+        of_values *= 2 * np.bincount(slots.ravel()).astype(rows.dtype)[:, None]
+        gradient = {}
+        for depth in reversed(_LAYERS):
+            of_filter = (of_values.T @ patches[depth]).reshape(of_values.shape[1], TAPS, -1)
+            gradient[f"layer{depth}.weight"] = of_filter.transpose(0, 2, 1)
+            gradient[f"layer{depth}.bias"] = of_values.sum(axis=0)
+            if depth > 1:
+                of_patch = np.matmul(of_values, self.filters[depth], out=patches[depth])
+                of_patch = of_patch.reshape(len(of_patch), TAPS, -1)
+                of_values = np.zeros_like(values[depth - 1])
+                for target, tap, source in layouts[depth].links(layouts[depth - 1]):
+                    of_values[source] += of_patch[target, tap]
+                of_values *= values[depth - 1] > 0
+        return squares, gradient
 
 
 class _Layout:

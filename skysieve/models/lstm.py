@@ -8,10 +8,10 @@ sequences share all but one epoch, so each epoch is multiplied by the input weig
 The input, forget, cell and output gates are the first axis of every array that has them.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 ENCODER_UNITS = 64
 
@@ -31,39 +31,46 @@ def tensor_specs(n_inputs: int) -> dict[str, tuple[tuple[int, ...], float]]:
     return specs
 
 
-def evaluate(
-    tensors: Mapping[str, np.ndarray], rows: np.ndarray, length: int, with_gradient: bool
-) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Each sequence's sum of squared errors and, if asked, the gradient of their total."""
-    n = len(rows) - length + 1
-    encoder, decoder = _Layer(tensors, "encoder"), _Layer(tensors, "decoder")
-    projected = encoder.project(rows)
-    code = encoder.forward([projected[:, t : t + n] for t in range(length)])[-1]
-    output = decoder.forward([decoder.project(code)] * length)
-    residuals = output - sliding_window_view(rows, n, axis=0).transpose(0, 2, 1)
-    squares = np.einsum("tnf,tnf->tn", residuals, residuals).sum(axis=0, dtype=np.float64)
-    if not with_gradient:
-        return squares, {}
-
-    residuals *= 2
-    of_drives, of_decoder_state = decoder.backward(dict(enumerate(residuals)))
-    of_decoder_drive = of_drives.sum(axis=1)
-    of_code = (of_decoder_drive @ decoder.input_weight).sum(axis=0)
-    of_drives, of_encoder_state = encoder.backward({length - 1: of_code})
-    of_projected = np.zeros_like(projected)
-    for t in range(length):
-        of_projected[:, t : t + n] += of_drives[:, t]
-
-    gradient = {}
-    for layer, of_drive, inputs, of_state_weight in (
-        ("encoder", of_projected, rows, of_encoder_state),
-        ("decoder", of_decoder_drive, code, of_decoder_state),
-    ):
-        of_bias = of_drive.sum(axis=1).ravel()
-        gradient[f"{layer}.input_weight"] = np.vstack(of_drive.transpose(0, 2, 1) @ inputs)
-        gradient[f"{layer}.state_weight"] = np.vstack(of_state_weight)
-        gradient[f"{layer}.input_bias"] = gradient[f"{layer}.state_bias"] = of_bias
-    return squares, gradient
+class Kernel:
+    """The network with fixed weights, set up once for all the batches of a task."""
+
+    def __init__(self, tensors: Mapping[str, np.ndarray]):
+        self.encoder, self.decoder = _Layer(tensors, "encoder"), _Layer(tensors, "decoder")
+
+    def evaluate(
+        self, rows: np.ndarray, length: int, with_gradient: bool
+    ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Each sequence's sum of squared errors and, if asked, the gradient of their total."""
+        n = len(rows) - length + 1
+        projected = self.encoder.project(rows)
+        code = self.encoder.forward([projected[:, t : t + n] for t in range(length)])[-1]
+        output = self.decoder.forward([self.decoder.project(code)] * length)
+        squares = np.zeros(n)
+        for t in range(length):
+            residual = output[t] - rows[t : t + n]
+            squares += np.einsum("nf,nf->n", residual, residual)
+        if not with_gradient:
+            return squares, {}
+
+        of_drives, of_decoder_state = self.decoder.backward(lambda t: 2 * (output[t] - rows[t : t + n]))
+        of_decoder_drive = of_drives.sum(axis=1)
+        of_code = (of_decoder_drive @ self.decoder.input_weight).sum(axis=0)
+        of_drives, of_encoder_state = self.encoder.backward(lambda t: of_code if t == length - 1 else 0)
+        of_projected = np.zeros_like(projected)
+        for t in range(length):
+            of_projected[:, t : t + n] += of_drives[:, t]
+
+        gradient = {}
+        for layer, of_drive, inputs, of_state_weight in (
+            ("encoder", of_projected, rows, of_encoder_state),
+            ("decoder", of_decoder_drive, code, of_decoder_state),
+        ):
+            of_bias = of_drive.sum(axis=1).ravel()
+            of_input_weight = of_drive.transpose(0, 2, 1) @ inputs
+            gradient[f"{layer}.input_weight"] = of_input_weight.reshape(len(of_bias), -1)
+            gradient[f"{layer}.state_weight"] = of_state_weight.reshape(len(of_bias), -1)
+            gradient[f"{layer}.input_bias"] = gradient[f"{layer}.state_bias"] = of_bias
+        return squares, gradient
 
 
 class _Layer:
@@ -73,55 +80,65 @@ class _Layer:
         self.units = tensors[f"{name}.state_weight"].shape[1]
         self.input_weight = tensors[f"{name}.input_weight"].reshape(4, self.units, -1)
         self.state_weight = tensors[f"{name}.state_weight"].reshape(4, self.units, -1)
-        self.bias = tensors[f"{name}.input_bias"] + tensors[f"{name}.state_bias"]
+        bias = tensors[f"{name}.input_bias"] + tensors[f"{name}.state_bias"]
+
+        # logistic(x) = tanh(x / 2) / 2 + 1 / 2, so one tanh serves all gates and nothing overflows.
+        self._slopes = np.array([0.5, 0.5, 1, 0.5], bias.dtype).reshape(4, 1, 1)
+        self._from_input = np.ascontiguousarray(self.input_weight.transpose(0, 2, 1)) * self._slopes
+        self._from_state = np.ascontiguousarray(self.state_weight.transpose(0, 2, 1)) * self._slopes
+        self._bias = bias.reshape(4, 1, -1) * self._slopes
+        self._room = np.empty(0, bias.dtype)
 
     def project(self, inputs: np.ndarray) -> np.ndarray:
         """The drive of the gates: the part of their input that doesn't depend on the state."""
-        return inputs @ self.input_weight.transpose(0, 2, 1) + self.bias.reshape(4, 1, -1)
+        return inputs @ self._from_input + self._bias
 
     def forward(self, drives: Sequence[np.ndarray]) -> np.ndarray:
         """The hidden states, steps x sequences x units, starting from a zero state."""
-        kept = np.empty((7, len(drives), *drives[0].shape[1:]), drives[0].dtype)
+        shape = (7, len(drives), *drives[0].shape[1:])
+        if len(self._room) < math.prod(shape):
+            self._room = np.empty(math.prod(shape), self._room.dtype)
+        kept = self._room[: math.prod(shape)].reshape(shape)
         self.gates, (self.cells, self.squashed, self.hidden) = kept[:4], kept[4:]
-        recurrent = np.ascontiguousarray(self.state_weight.transpose(0, 2, 1))
-        state = cell = np.zeros_like(self.hidden[0])
+
         for t, drive in enumerate(drives):
-            gates = np.add(state @ recurrent, drive, out=self.gates[:, t])
+            gates = self.gates[:, t]
+            if t:
+                np.matmul(self.hidden[t - 1], self._from_state, out=gates)
+            else:
+                gates[...] = 0
+            for gate, part in zip(gates, drive):
+                gate += part
+                np.tanh(gate, out=gate)
             admit, forget, candidate, emit = gates
             for gate in (admit, forget, emit):
-                _logistic_in_place(gate)
-            np.tanh(candidate, out=candidate)
-            cell = np.add(forget * cell, admit * candidate, out=self.cells[t])
-            state = np.multiply(emit, np.tanh(cell, out=self.squashed[t]), out=self.hidden[t])
+                gate *= 0.5
+                gate += 0.5
+            cell = np.multiply(admit, candidate, out=self.cells[t])
+            if t:
+                cell += forget * self.cells[t - 1]
+            np.multiply(emit, np.tanh(cell, out=self.squashed[t]), out=self.hidden[t])
         return self.hidden
 
-    def backward(self, of_hidden: Mapping[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """From the gradient of some steps' hidden states, that of the drives and state weight."""
+    def backward(self, of_hidden: Callable[[int], np.ndarray | int]) -> tuple[np.ndarray, np.ndarray]:
+        """From the gradient of each step's hidden state, that of the gates' inputs and the weight."""
         of_state, of_cell = np.zeros_like(self.gates[:2, 0])
         for t in reversed(range(len(self.hidden))):
             gates, hidden = self.gates[:, t], self.hidden[t]
             admit, forget, candidate, emit = gates
-            if t in of_hidden:
-                of_state += of_hidden[t]
+            of_state += of_hidden(t)
             of_cell += of_state * (emit - hidden * self.squashed[t])
             admitted = of_cell * admit
+            proposed = admitted * candidate
             of_cell *= forget
 
-            # Each gate's activation is replaced by the gradient of its drive.
-            np.multiply(admitted * candidate, 1 - admit, out=admit)
+            # Each gate's activation is replaced by the gradient of its input.
+            np.multiply(proposed, 1 - admit, out=admit)
             np.multiply(of_cell * self.cells[t - 1] if t else 0, 1 - forget, out=forget)
-            np.multiply(admitted, 1 - candidate * candidate, out=candidate)
+            np.subtract(admitted, proposed * candidate, out=candidate)
             np.multiply(of_state * hidden, 1 - emit, out=emit)
             if t:
                 of_state = (gates @ self.state_weight).sum(axis=0)
 
         later = self.gates[:, 1:].reshape(4, -1, self.units).transpose(0, 2, 1)
         return self.gates, later @ self.hidden[:-1].reshape(-1, self.units)
-
-
-def _logistic_in_place(values: np.ndarray) -> None:
-    """Computed as (1 + tanh(x / 2)) / 2, which can't overflow."""
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5

@@ -19,7 +19,7 @@ from skysieve.schema import NETWORK_INPUTS
 from skysieve.sources.tables import SCHEMAS
 
 _TENSOR_SPECS = {"lstm": lstm.tensor_specs, "cnn": cnn.tensor_specs}
-_KERNELS = {"lstm": lstm.evaluate, "cnn": cnn.evaluate}
+_KERNELS = {"lstm": lstm.Kernel, "cnn": cnn.Kernel}
 
 
 @dataclass(frozen=True)
@@ -103,10 +103,10 @@ class Networks:
         """Each network's mean squared error on each sequence of the batches."""
         owners = pa.compute.list_parent_indices(batches["times"])
         columns = {"receiver_id": batches["receiver_id"].take(owners), "time": batches["times"].flatten()}
-        for name, tensors in self.tensors().items():
+        for name, kernel in self._kernels(np.float64).items():
             columns[f"{name}_error"] = np.concatenate(
                 [
-                    _KERNELS[name](tensors, rows, length, False)[0] / (length * self.n_inputs)
+                    kernel.evaluate(rows, length, False)[0] / (length * self.n_inputs)
                     for rows, length in self._matrices([batches], np.float64)
                 ]
             )
@@ -120,11 +120,11 @@ class Networks:
         """
         totals = np.zeros(len(self.weights) + len(self.names) + 1)
         gradients = self.with_weights(totals).tensors()
-        tensors = self.tensors(dtype)
+        kernels = self._kernels(dtype)
         values_per_sequence = 1
         for rows, length in self._matrices(batches, dtype):
             for place, name in enumerate(self.names, len(self.weights)):
-                squares, gradient = _KERNELS[name](tensors[name], rows, length, with_gradient)
+                squares, gradient = kernels[name].evaluate(rows, length, with_gradient)
                 totals[place] += squares.sum()
                 for tensor, values in gradient.items():
                     gradients[name][tensor] += values
@@ -133,6 +133,9 @@ class Networks:
         totals[:-1] /= values_per_sequence
         return totals
 
+    def _kernels(self, dtype) -> dict[str, lstm.Kernel | cnn.Kernel]:
+        return {name: _KERNELS[name](tensors) for name, tensors in self.tensors(dtype).items()}
+
     def _matrices(self, batches: Iterable[pa.RecordBatch], dtype) -> Iterator[tuple[np.ndarray, int]]:
         """Each batch's vectors as a matrix, and the length of the sequences that slide over it."""
         for records in batches:

@@ -13,7 +13,7 @@ import numpy as np
 LEAF = -1
 EULER_GAMMA = 0.5772156649
 # Epochs passed through the trees at once; their positions then stay in the processor's cache.
-_CHUNK = 128
+_CHUNK = 48
 
 
 def expected_path(size: np.ndarray) -> np.ndarray:
@@ -115,16 +115,21 @@ class Forest:
         """2 ** -(mean path / usual path) of each row: near 1 if unusual, 0.5 or less if not."""
         if not self.usual_path:
             return np.full(len(points), 0.5)
+        # A level's tables hold its nodes tree after tree, so position p leads to 2p and 2p + 1.
         n_trees, width = self.splits.shape
-        roots = np.arange(n_trees) * width
+        levels = [slice(1 << depth, 2 << depth) for depth in range(width.bit_length() - 2)]
+        tests = [(self.features[:, level].ravel(), self.splits[:, level].ravel()) for level in levels]
+        paths = self.paths[:, width // 2 :].ravel()
         mean_paths = np.empty(len(points))
         for start in range(0, len(points), _CHUNK):
             chunk = points[start : start + _CHUNK]
-            rows = np.arange(len(chunk))[:, None] * chunk.shape[1]
-            at = np.tile(roots + 1, (len(chunk), 1))
-            for _ in range(width.bit_length() - 2):
-                right = chunk.take(self.features.take(at) + rows) > self.splits.take(at)
-                at += at - roots
+            rows = np.repeat(np.arange(len(chunk)) * chunk.shape[1], n_trees)
+            at = np.tile(np.arange(n_trees), len(chunk))
+            for features, splits in tests:
+                cells = features[at]
+                cells += rows
+                right = chunk.ravel()[cells] > splits[at]
+                at += at
                 at += right
-            mean_paths[start : start + _CHUNK] = self.paths.take(at).mean(axis=1)
+            mean_paths[start : start + _CHUNK] = paths[at].reshape(-1, n_trees).mean(axis=1)
         return 2 ** (-mean_paths / self.usual_path)

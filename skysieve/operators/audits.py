@@ -1,11 +1,18 @@
 """Checks of raw readings and derived tables. Each aggregates before it shuffles."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skysieve.operators.epochs import is_complete, rows_per_epoch, tally_readings, timed
+from skysieve.operators.epochs import (
+    assemble_epochs,
+    is_complete,
+    readings_at,
+    tally_readings,
+    timed,
+)
+from skysieve.operators.features import channel_cells
 from skysieve.operators.quantiles import QUARTILES, exact_quantiles, long_values
 from skysieve.operators.temporal import ENRICHED_MEASURES
 from skysieve.schema import (
@@ -26,9 +33,9 @@ def summary_rows(rows: DataFrame, select_lists: Sequence[str]) -> DataFrame:
     return rows.selectExpr(f"array({structs}) AS results").select(F.inline("results"))
 
 
-def count_epoch_sizes(readings: DataFrame) -> DataFrame:
-    """How many epochs have each number of rows. A healthy log has only the size eight."""
-    return rows_per_epoch(readings).groupBy("n_rows").agg(F.count("*").alias("n_epochs"))
+def count_epoch_sizes(epochs: DataFrame) -> DataFrame:
+    """How many epochs have each ``n_rows``. A healthy log has only the size eight."""
+    return epochs.groupBy("n_rows").agg(F.count("*").alias("n_epochs"))
 
 
 def count_key_copies(readings: DataFrame) -> DataFrame:
@@ -40,9 +47,14 @@ def count_key_copies(readings: DataFrame) -> DataFrame:
 
 def diagnose_epochs(readings: DataFrame) -> DataFrame:
     """The epochs that are not eight channels with distinct satellites, and what is wrong."""
+    # A cheap pass finds the faulty epochs, which are few; only their readings are looked into.
+    tracked = f"array_remove(array({', '.join(f'greatest({prn}, 0)' for prn in channel_cells('prn'))}), 0)"
+    all_distinct = F.expr(f"size(array_distinct({tracked})) = size({tracked})")
+    faulty = assemble_epochs(readings, ["prn"]).where(~(is_complete() & all_distinct))
+
     counts = [f"on_ch{channel}" for channel in CHANNELS]
     satellites = (
-        timed(readings)
+        readings_at(readings, faulty)
         .groupBy(*EPOCH, "prn")
         .agg(
             F.count("*").alias("n_rows"),
@@ -59,9 +71,7 @@ def diagnose_epochs(readings: DataFrame) -> DataFrame:
         candidates = ", ".join(f"IF(on_ch{c} {condition}, {c}, -1)" for c in CHANNELS)
         return f"array_remove(array({candidates}), -1)"
 
-    each_once = " AND ".join(f"{count} = 1" for count in counts)
-    is_clean = f"n_rows = {len(CHANNELS)} AND {each_once} AND size(shared_prns) = 0"
-    return epochs.where(f"NOT ({is_clean})").selectExpr(
+    return epochs.selectExpr(
         *EPOCH,
         "n_rows",
         f"{channels_with('= 0')} AS missing_channels",
@@ -73,14 +83,11 @@ def diagnose_epochs(readings: DataFrame) -> DataFrame:
 
 def count_nulls(rows: DataFrame, columns: Sequence[str], label: str = "column") -> DataFrame:
     """One row per column, named under ``label``, with its ``n_missing``."""
-    counts = ", ".join(f"'{name}', count(*) - count(`{name}`)" for name in columns)
-    totals = rows.selectExpr(f"map({counts}) AS counts")
-    return totals.select(F.explode("counts").alias(label, "n_missing"))
-
-
-def table_shape(rows: DataFrame) -> DataFrame:
-    """A table's ``n_rows`` and ``n_columns``."""
-    return rows.agg(F.count("*").alias("n_rows"), F.lit(len(rows.columns)).alias("n_columns"))
+    missing = F.expr(f"array({', '.join(f'`{name}` IS NULL' for name in columns)})")
+    cells = rows.select(F.posexplode(missing).alias("position", "missing")).where("missing")
+    every_column = _positions(rows, len(columns)).withColumn("missing", F.lit(False))
+    counts = cells.union(every_column).groupBy("position").agg(F.count_if("missing").alias("n_missing"))
+    return counts.select(_pick(columns, "position").alias(label), "n_missing")
 
 
 def count_complete_epochs(readings: DataFrame) -> DataFrame:
@@ -122,17 +129,17 @@ def describe(rows: DataFrame, columns: Mapping[str, str], label: str) -> DataFra
     """
     values = long_values(rows, {name: [column] for name, column in columns.items()})
     quartiles = exact_quantiles(values, QUARTILES).drop("n_values")
-    moments = summary_rows(
-        rows,
-        [
-            f"""{number} AS quantity, '{name}' AS {label},
-            count({column}) AS n_values, count(*) - count({column}) AS n_missing,
-            avg({column}) AS mean_value, stddev_samp({column}) AS std_value,
-            double(min({column})) AS min_value, double(max({column})) AS max_value"""
-            for number, (name, column) in enumerate(columns.items())
-        ],
+    moments = values.groupBy("quantity").agg(
+        F.expr("count(value) AS n_values"),
+        F.expr("count(*) - count(value) AS n_missing"),
+        F.expr("avg(value) AS mean_value"),
+        F.expr("stddev_samp(value) AS std_value"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
     )
-    return moments.join(quartiles, "quantity", "left").selectExpr(
+    every_column = _positions(rows, len(columns)).withColumnRenamed("position", "quantity")
+    described = every_column.join(moments, "quantity", "left").join(quartiles, "quantity", "left")
+    return described.fillna(0, ["n_values", "n_missing"]).withColumn(label, _pick(columns, "quantity")).selectExpr(
         label,
         "n_values",
         "n_missing",
@@ -155,3 +162,12 @@ def preview(readings: DataFrame, count: int = 5) -> DataFrame:
     in_order = Window.partitionBy(*RECEIVER).orderBy(*(F.asc_nulls_last(name) for name in shown))
     numbered = readings.select(*RECEIVER, F.row_number().over(in_order).alias("row_no"), *shown)
     return numbered.where(F.col("row_no") <= count)
+
+
+def _positions(rows: DataFrame, count: int) -> DataFrame:
+    """A row per described column, so that each is reported even if ``rows`` is empty."""
+    return rows.sparkSession.range(count, numPartitions=1).selectExpr("int(id) AS position")
+
+
+def _pick(names: Iterable[str], position: str) -> Column:
+    return F.expr(f"array({', '.join(map(repr, names))})[{position}]")

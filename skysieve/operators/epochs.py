@@ -19,21 +19,22 @@ from skysieve.schema import CHANNEL_COLUMNS, CHANNELS, EPOCH, MEASURES
 _FEW_MEASURES = 5
 
 
-def assemble_epochs(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+def assemble_epochs(
+    readings: DataFrame, measures: Sequence[str] = MEASURES, *aggregates: Column
+) -> DataFrame:
     """Assemble every epoch, with its ``n_rows`` and a ``channel_mask`` of the channels seen.
 
-    ``measures`` may include ``corr_symmetry``. Which reading stands for a repeated channel is
-    left open, since such an epoch is not complete.
+    ``measures``, and any further ``aggregates``, may use ``corr_symmetry``. Which reading stands
+    for a repeated channel is left open, since such an epoch is not complete.
     """
-    if "corr_symmetry" in measures:
-        readings = readings.withColumn("corr_symmetry", corr_symmetry())
     if len(measures) > _FEW_MEASURES:
         pick = f"first(struct({', '.join(measures)})) FILTER (WHERE channel = {{channel}})"
     else:
         cells = (f"max(IF(channel = {{channel}}, {name}, NULL)) AS {name}" for name in measures)
         pick = f"struct({', '.join(cells)})"
     channels = [F.expr(f"{pick.format(channel=c)} AS ch{c}") for c in CHANNELS if measures]
-    return timed(readings).groupBy(*EPOCH).agg(*tally_readings(), *channels)
+    grouped = timed(readings).withColumn("corr_symmetry", corr_symmetry()).groupBy(*EPOCH)
+    return grouped.agg(*tally_readings(), *channels, *aggregates)
 
 
 def merge_epochs(parts: DataFrame) -> DataFrame:
@@ -66,9 +67,11 @@ def keep_complete(epochs: DataFrame) -> DataFrame:
     return epochs.where(is_complete()).drop("n_rows", "channel_mask")
 
 
-def complete_epochs(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Assemble the complete epochs, reading only the columns that ``measures`` need."""
-    return keep_complete(assemble_epochs(readings, measures))
+def complete_epochs(
+    readings: DataFrame, measures: Sequence[str] = MEASURES, *aggregates: Column
+) -> DataFrame:
+    """Assemble the complete epochs, reading only the columns that are asked for."""
+    return keep_complete(assemble_epochs(readings, measures, *aggregates))
 
 
 def channel_rows(epochs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysieve.functions.numeric import sigma_cut, threshold_flag
@@ -153,9 +153,11 @@ def flagged_epochs(epochs: DataFrame, flagged: str = "spoofed") -> DataFrame:
 
 def first_flagged(epochs: DataFrame, count: int, flagged: str = "spoofed") -> DataFrame:
     """The earliest flagged epochs of the fleet, numbered by ``alarm_no``."""
-    order = ("time", *RECEIVER)
+    order = ["time", *RECEIVER]
     earliest = flagged_epochs(epochs, flagged).orderBy(*order).limit(count)
-    return earliest.withColumn("alarm_no", F.row_number().over(Window.orderBy(*order)))
+    alarm = F.struct(*order, *(name for name in epochs.columns if name not in order))
+    listed = earliest.agg(F.sort_array(F.collect_list(alarm)).alias("alarms"))
+    return listed.select(F.posexplode("alarms")).selectExpr("pos + 1 AS alarm_no", "col.*")
 
 
 def spread_in_first_alarms(readings: DataFrame, alarms: DataFrame, count: int = 10) -> DataFrame:

@@ -4,7 +4,7 @@ Satellites are independent of each other, while one counterfeit transmitter make
 strong and alike. Mean and spread across the channels show that.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,32 +25,39 @@ def feature_vectors(readings: DataFrame) -> DataFrame:
     return featured_epochs(readings).select(*EPOCH, feature_vector().alias("features"))
 
 
-def with_statistics(epochs: DataFrame, names: Iterable[str] = COMPARED_QUANTITIES) -> DataFrame:
-    """Add ``<name>_mean`` and the sample deviation ``<name>_std`` to assembled epochs.
+def statistic_aggregates() -> list[Column]:
+    """The ten ``STATISTICS`` as aggregates over an epoch's readings, for reports."""
+    return [
+        F.expr(f"{function}({measure}) AS {name}_{kind}")
+        for name, measure in COMPARED_QUANTITIES.items()
+        for function, kind in (("avg", "mean"), ("stddev_samp", "std"))
+    ]
+
+
+def with_statistics(epochs: DataFrame, statistics: Sequence[str] = STATISTICS) -> DataFrame:
+    """Add some of the ``STATISTICS`` to assembled epochs: means and sample standard deviations.
 
-    Nulls are skipped. Sums run in channel order, so the order in which readings arrived can't
-    change even the last bit, and equal values have exactly that mean and deviation 0.
+    Nulls are skipped. Unlike ``statistic_aggregates`` the sums run in channel order, so the order
+    in which readings arrived can't change even the last bit, and equal values have exactly that
+    mean and deviation 0. The detectors need this, since they compare values strictly.
     """
     tallies, means, deviations = [], [], []
-    for name in names:
+    for name in dict.fromkeys(statistic.rpartition("_")[0] for statistic in statistics):
         cells = channel_cells(COMPARED_QUANTITIES[name])
-        listed = ", ".join(cells)
-        count = " + ".join(f"int({cell} IS NOT NULL)" for cell in cells)
-        total = " + ".join(f"coalesce({cell}, 0D)" for cell in cells)
-        squares = " + ".join(
-            f"coalesce(({cell} - {name}_mean) * ({cell} - {name}_mean), 0D)" for cell in cells
-        )
-        mean = f"least(greatest(({total}) / {name}_count, least({listed})), greatest({listed}))"
-        tallies.append(f"{count} AS {name}_count")
-        means.append(f"IF({name}_count > 0, {mean}, NULL) AS {name}_mean")
-        deviations += [
-            f"{name}_mean",
-            f"IF({name}_count > 1, sqrt(({squares}) / ({name}_count - 1)), NULL) AS {name}_std",
-        ]
+        first, count, mean = f"{name}_first", f"{name}_count", f"{name}_mean"
+        present = " + ".join(f"double({cell} IS NOT NULL)" for cell in cells)
+        offsets = " + ".join(f"coalesce({cell} - {first}, 0D)" for cell in cells)
+        squares = " + ".join(f"pow(coalesce({cell} - {mean}, 0D), 2)" for cell in cells)
+        tallies += [f"coalesce({', '.join(cells)}) AS {first}", f"{present} AS {count}"]
+        means.append(f"{first} + ({offsets}) / greatest({count}, 1) AS {mean}")
+        if f"{name}_std" in statistics:
+            deviation = f"sqrt(({squares}) / ({count} - 1))"
+            deviations.append(f"IF({count} > 1, {deviation}, NULL) AS {name}_std")
     return (
         epochs.selectExpr("*", *tallies)
         .selectExpr("*", *means)
-        .selectExpr(*epochs.columns, *deviations)
+        .selectExpr("*", *deviations)
+        .select(*epochs.columns, *statistics)
     )
 
 
@@ -90,6 +97,6 @@ def feature_vector(measures: Sequence[str] = MEASURES, missing: float = 0.0) ->
     cells = [
         f"coalesce({channel}.{name}, {filler})" for channel in CHANNEL_COLUMNS for name in measures
     ]
-    # Absurdly large readings can make a deviation overflow.
-    cells += [f"IF({name} < double('inf'), {name}, {filler})" for name in STATISTICS]
+    # Absurdly large readings can make a statistic overflow.
+    cells += [f"IF(abs({name}) < double('inf'), {name}, {filler})" for name in STATISTICS]
     return F.expr(f"array({', '.join(cells)})")

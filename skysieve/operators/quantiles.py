@@ -4,21 +4,25 @@ Spark's ``percentile`` gathers every distinct value of a group in one task, and
 shuffle them all. Here the wanted ranks are cornered by counting instead:
 
 1. Count the values in bands of equal relative width, and keep the bands that hold a wanted rank.
-2. Split each kept bracket into equal parts, or into its distinct values once they are few, and
+2. Split each kept *bracket* into equal parts, or into its distinct values once they are few, and
    count again. Repeat until each bracket holds one distinct value.
 
 Every pass is a scan with a map-side aggregation, so only counts are shuffled. A million values
 take two passes and billions take three. A band spans under 2**47 doubles and each pass divides it
 by ``PARTS``, so no distribution takes more than five.
+
+Input is in long form: a number ``quantity``, of which there are only a fixed few, and a ``value``.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from skysieve.operators.joins import lookup_join
-from skysieve.storage import checkpoint, collected
+from skysieve.storage import checkpoint, local_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -27,8 +31,10 @@ FEW_VALUES = 65_536
 # Rank error of the approximate quantiles: one part in this many.
 SKETCH_ACCURACY = 4000
 
-# Bands are 1/64 wide in the logarithm, which is above -750 for every positive double.
-_BAND = "coalesce(bigint(signum(value) * (ln(abs(value)) + 750) * 64), 0)"
+# Bands are 1/128 wide in the logarithm, which is above -750 for every positive double.
+_BAND = "coalesce(int(signum(value) * (ln(abs(value)) + 750) * 128), 0)"
+# ``n`` values from ``low`` to ``high``, with ``below`` smaller ones among all ``n_values``.
+_BRACKET = ("band", "n_values", "below", "n", "low", "high")
 
 
 def long_values(
@@ -46,55 +52,32 @@ def long_values(
 def exact_quantiles(
     values: DataFrame, levels: Sequence[float], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Linearly interpolated quantiles of ``value``, for each ``quantity`` and group of ``by``.
+    """Linearly interpolated quantiles of each quantity, in each of any number of groups.
 
-    There may be any number of groups, but only a fixed number of quantities. Nulls are skipped.
-    Each combination with values gives a row with ``n_values`` and the array ``quantiles``.
+    Nulls are skipped. Each combination with values gives a row with ``n_values`` and the array
+    ``quantiles``.
     """
-    keys = [*by, "quantity"]
-    positions = [f"({level!r}D * (n_values - 1))" for level in levels]
-    ranks = [f"{end}{position}" for position in positions for end in ("floor", "ceil")]
-    holds_a_rank = " OR ".join(map(_holds, ranks))
-    # Without groups there are at most two brackets per quantity and level.
-    keep = checkpoint if by else collected
-
     banded = values.where("value IS NOT NULL").withColumn("band", F.expr(_BAND))
-    bands = _count(banded, keys, "band")
-    bands = bands.withColumn("n_values", F.sum("n").over(Window.partitionBy(*keys)))
-    brackets = keep(bands.where(holds_a_rank))
-
-    while not (unsettled := brackets.where("low < high")).isEmpty():
-        if by:
-            inside = lookup_join(banded, unsettled, [*keys, "band"])
-        else:
-            inside = banded.join(F.broadcast(unsettled), [*keys, "band"])
-        part = f"IF(n <= {FEW_VALUES}, value, floor((value - low) / (high - low) * {PARTS}))"
-        inside = inside.where("value BETWEEN low AND high").selectExpr(
-            *keys, "band", "n_values", "below AS below_bracket", "value", f"{part} AS part"
-        )
-        parts = _count(inside, [*keys, "band", "n_values", "below_bracket"], "part")
-        parts = parts.withColumn("below", F.expr("below + below_bracket")).where(holds_a_rank)
-        brackets = keep(brackets.where("low = high").union(parts.select(*brackets.columns)))
-
-    def interpolate(position: str) -> str:
-        lower, upper = (f"max(IF({_holds(end + position)}, low, NULL))" for end in ("floor", "ceil"))
-        return f"{lower} + ({upper} - {lower}) * ({position} - floor{position})"
-
-    quantiles = F.expr(f"array({', '.join(map(interpolate, positions))}) AS quantiles")
-    return brackets.groupBy(*keys, "n_values").agg(quantiles)
+    return _of_groups(banded, levels, by) if by else _of_table(banded, levels)
 
 
 def quantile_cuts(
     rows: DataFrame, cuts: Mapping[str, Sequence[str]], level: float, by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group with a column per cut: the exact quantile of that cut's columns, pooled."""
+    """One row per group with a column per cut: the exact quantile of its columns, pooled.
+
+    The result no longer depends on ``rows``.
+    """
     quantiles = exact_quantiles(long_values(rows, cuts, by), [level], by)
-    return quantiles.groupBy(*by).agg(
-        *(
+    if by:
+        columns = (
             F.expr(f"max(IF(quantity = {number}, quantiles[0], NULL)) AS {name}")
             for number, name in enumerate(cuts)
         )
-    )
+        return quantiles.groupBy(*by).agg(*columns)
+    found = {row.quantity: row.quantiles[0] for row in quantiles.collect()}
+    schema = ", ".join(f"{name} double" for name in cuts)
+    return local_table(rows.sparkSession, [map(found.get, range(len(cuts)))], schema)
 
 
 def sketch_quantiles(value: Column | str, levels: Sequence[float] | float) -> Column:
@@ -102,6 +85,67 @@ def sketch_quantiles(value: Column | str, levels: Sequence[float] | float) -> Co
     return F.percentile_approx(value, levels, SKETCH_ACCURACY)
 
 
+def _of_table(banded: DataFrame, levels: Sequence[float]) -> DataFrame:
+    """There are at most two brackets per quantity and level, so they are kept in memory."""
+    spark, keys = banded.sparkSession, ["quantity"]
+    found, settled = _first_brackets(banded, keys, levels), []
+    while True:
+        brackets = found.collect()
+        settled += [bracket for bracket in brackets if bracket.low == bracket.high]
+        if not (unsettled := [bracket for bracket in brackets if bracket.low < bracket.high]):
+            break
+        lookup = F.broadcast(local_table(spark, unsettled, found.schema))
+        found = _narrower_brackets(banded.join(lookup, [*keys, "band"]), keys, levels)
+
+    results = []
+    for (quantity, n_values), group in groupby(sorted(settled), lambda b: (b.quantity, b.n_values)):
+        brackets = list(group)
+        quantiles = [_interpolate(brackets, level * (n_values - 1)) for level in levels]
+        results.append((quantity, n_values, quantiles))
+    return local_table(spark, results, "quantity int, n_values bigint, quantiles array<double>")
+
+
+def _interpolate(brackets: Sequence[Row], position: float) -> float:
+    lower, upper = (
+        next(bracket.low for bracket in brackets if 0 <= rank - bracket.below < bracket.n)
+        for rank in (math.floor(position), math.ceil(position))
+    )
+    return lower + (upper - lower) * (position % 1)
+
+
+def _of_groups(banded: DataFrame, levels: Sequence[float], by: Sequence[str]) -> DataFrame:
+    """The brackets grow with the number of groups, so they are kept as a table."""
+    keys = [*by, "quantity"]
+    brackets = checkpoint(_first_brackets(banded, keys, levels))
+    while not (unsettled := brackets.where("low < high")).isEmpty():
+        narrower = _narrower_brackets(lookup_join(banded, unsettled, [*keys, "band"]), keys, levels)
+        brackets = checkpoint(brackets.where("low = high").union(narrower))
+
+    quantiles = []
+    for level in levels:
+        lower, upper = (f"max(IF({_holds(level, end)}, low, NULL))" for end in ("floor", "ceil"))
+        quantiles.append(f"{lower} + ({upper} - {lower}) * ({_position(level)} % 1)")
+    array = F.expr(f"array({', '.join(quantiles)}) AS quantiles")
+    return brackets.groupBy(*keys, "n_values").agg(array)
+
+
+def _first_brackets(banded: DataFrame, keys: Sequence[str], levels: Sequence[float]) -> DataFrame:
+    n_values = F.sum("n").over(Window.partitionBy(*keys))
+    return _wanted(_count(banded, keys, "band").withColumn("n_values", n_values), keys, levels)
+
+
+def _narrower_brackets(
+    bracketed: DataFrame, keys: Sequence[str], levels: Sequence[float]
+) -> DataFrame:
+    """From values that are joined to the brackets of their band."""
+    part = f"IF(n <= {FEW_VALUES}, value, floor((value - low) / (high - low) * {PARTS}))"
+    inside = bracketed.where("value BETWEEN low AND high").selectExpr(
+        *keys, "band", "n_values", "below AS below_bracket", "value", f"{part} AS part"
+    )
+    parts = _count(inside, [*keys, "band", "n_values", "below_bracket"], "part")
+    return _wanted(parts.withColumn("below", F.expr("below + below_bracket")), keys, levels)
+
+
 def _count(values: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
     """Each part's number of values, their range, and how many lie in the parts below it."""
     upwards = Window.partitionBy(*keys).orderBy(part)
@@ -112,5 +156,15 @@ def _count(values: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
     )
 
 
-def _holds(rank: str) -> str:
-    return f"({rank} >= below AND {rank} < below + n)"
+def _wanted(counts: DataFrame, keys: Sequence[str], levels: Sequence[float]) -> DataFrame:
+    holds = (_holds(level, end) for level in levels for end in ("floor", "ceil"))
+    return counts.where(" OR ".join(holds)).select(*keys, *_BRACKET)
+
+
+def _position(level: float) -> str:
+    return f"({float(level)!r}D * (n_values - 1))"
+
+
+def _holds(level: float, end: str) -> str:
+    """Whether a bracket holds the rank just below (``floor``) or above (``ceil``) a level."""
+    return f"({end}{_position(level)} - below BETWEEN 0 AND n - 1)"

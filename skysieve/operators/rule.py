@@ -16,14 +16,19 @@ from skysieve.operators.joins import attach
 from skysieve.operators.quantiles import long_values, quantile_cuts, sketch_quantiles
 
 RULE_MEASURES = ("corr_symmetry", "cn0")
-RULE_STATISTICS = ("sym", "cn0")
+RULE_MEANS = ("sym_mean", "cn0_mean")
 # The readings of an assembled epoch that each cut is taken over.
 RULE_CUTS = {"sym_cut": channel_cells("corr_symmetry"), "cn0_cut": channel_cells("cn0")}
 
 
 def rule_epochs(readings: DataFrame) -> DataFrame:
-    """The complete epochs with just what the rule needs: its two measures and their statistics."""
-    return with_statistics(complete_epochs(readings, RULE_MEASURES), RULE_STATISTICS)
+    """The complete epochs with just what the rule needs: its two measures and their means."""
+    return with_rule_means(complete_epochs(readings, RULE_MEASURES))
+
+
+def with_rule_means(epochs: DataFrame) -> DataFrame:
+    """Add ``RULE_MEANS`` to epochs that were assembled with ``RULE_MEASURES``."""
+    return with_statistics(epochs, RULE_MEANS)
 
 
 def rule_cuts(epochs: DataFrame, by: Sequence[str] = (), level: float = CUT_LEVEL) -> DataFrame:
@@ -42,9 +47,7 @@ def approximate_rule_cuts(epochs: DataFrame, level: float = CUT_LEVEL) -> DataFr
 
 def apply_rule(epochs: DataFrame, cuts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the cuts and ``rule_spoofed`` to epochs that have ``sym_mean`` and ``cn0_mean``."""
-    exceeded = (
-        threshold_flag(F.col(f"{name}_mean"), F.col(f"{name}_cut")) for name in RULE_STATISTICS
-    )
+    exceeded = (threshold_flag(F.col(mean), F.col(cut)) for mean, cut in zip(RULE_MEANS, RULE_CUTS))
     return attach(epochs, cuts, by).withColumn("rule_spoofed", any_flag(*exceeded))
 
 

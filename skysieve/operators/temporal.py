@@ -18,7 +18,8 @@ from skysieve.schema import CHANNELS, EPOCH, MEASURES, RECEIVER
 ROLLING_WIDTH = 5
 JUMP_FACTOR = 3.0
 
-TRACKED_MEASURES = ("carrier_doppler_hz", "pseudorange_m", "carrier_phase")
+ROLLED_MEASURES = ("carrier_doppler_hz", "pseudorange_m")
+TRACKED_MEASURES = (*ROLLED_MEASURES, "carrier_phase")
 DIFFERENCES = ("doppler_diff", "doppler_diff2", "range_diff", "phase_diff")
 ROLLING_STATISTICS = ("range_roll_mean", "range_roll_std", "doppler_roll_std")
 JUMPS = ("range_jump", "doppler_jump")
@@ -61,17 +62,17 @@ def channel_history(epochs: DataFrame, width: int = ROLLING_WIDTH) -> DataFrame:
     """A row per channel of assembled epochs, with ``DIFFERENCES`` and ``ROLLING_STATISTICS``.
 
     A series is one channel of one receiver, across gaps and changes of satellite. Epochs are
-    shuffled whole and split into channels afterwards.
+    shuffled whole and split into channels afterwards. Without the phase there is no ``phase_diff``.
     """
     hours = with_neighbours(epochs, before=max(width - 1, 2)).repartition(*RECEIVER, "hour")
-    series = within_hour(*RECEIVER, "channel")
+    readings, series = channel_rows(hours), within_hour(*RECEIVER, "channel")
     features = {
-        **_differences(series),
+        **_differences(readings, series),
         "range_roll_mean": rolling_mean("pseudorange_m", series, width),
         "range_roll_std": rolling_std("pseudorange_m", series, width),
         "doppler_roll_std": rolling_std("carrier_doppler_hz", series, width),
     }
-    return own_rows(channel_rows(hours).withColumns(features))
+    return own_rows(readings.withColumns(features))
 
 
 def enrich(epochs: DataFrame) -> DataFrame:
@@ -100,15 +101,17 @@ def satellite_history(epochs: DataFrame) -> DataFrame:
     readings = channel_rows(listed).where("prn > 0 AND array_position(satellites, prn) = channel + 1")
     track = (*RECEIVER, "prn")
     series = within_hour(*track)
-    features = {"previous_time": F.lag("time").over(series), **_differences(series)}
+    features = {"previous_time": F.lag("time").over(series), **_differences(readings, series)}
     hours = with_neighbours(readings.drop("satellites"), before=2, series=track)
     return own_rows(hours.withColumns(features))
 
 
-def _differences(series: WindowSpec) -> dict[str, Column]:
-    return {
+def _differences(readings: DataFrame, series: WindowSpec) -> dict[str, Column]:
+    differences = {
         "doppler_diff": difference("carrier_doppler_hz", series),
         "doppler_diff2": second_difference("carrier_doppler_hz", series),
         "range_diff": difference("pseudorange_m", series),
-        "phase_diff": difference("carrier_phase", series),
     }
+    if "carrier_phase" in readings.columns:
+        differences["phase_diff"] = difference("carrier_phase", series)
+    return differences

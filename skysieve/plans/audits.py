@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skysieve.operators import audits
-from skysieve.operators.epochs import epochs_of_size
+from skysieve.operators.epochs import epochs_of_size, rows_per_epoch
 from skysieve.operators.features import feature_table, featured_epochs
 from skysieve.schema import FEATURES, MEASURES, READING
 from skysieve.sources.tables import read_observations
@@ -11,7 +11,7 @@ from skysieve.sources.tables import read_observations
 
 def epoch_size_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the epochs of each size, to see how many readings were lost or repeated."""
-    return audits.count_epoch_sizes(read_observations(spark, data_dir))
+    return audits.count_epoch_sizes(rows_per_epoch(read_observations(spark, data_dir)))
 
 
 def key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +49,15 @@ def preview_receiver_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def eight_row_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the readings of the epochs that have exactly eight, whatever their channels."""
     return epochs_of_size(read_observations(spark, data_dir).select(*READING, *MEASURES))
+
+
+JOBS = (
+    epoch_size_counts,
+    key_multiplicity,
+    faulty_epochs,
+    feature_null_counts,
+    stage_shapes,
+    measure_summary,
+    preview_receiver_logs,
+    eight_row_epochs,
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skysieve.models.detectors import run_detectors
 from skysieve.models.training import loss_curve
 from skysieve.operators import audits, ensembles, evaluation
+from skysieve.operators.epochs import rows_per_epoch
 from skysieve.operators.features import feature_table, featured_epochs
 from skysieve.operators.ordering import flag_runs, number_epochs
 from skysieve.schema import EPOCH, FEATURES, MEASURES, READING
@@ -50,7 +51,7 @@ def exploration_report(
 def _audit_sections(readings: DataFrame) -> list[DataFrame]:
     missing = audits.count_nulls(feature_table(featured_epochs(readings)), FEATURES, "feature")
     return [
-        _section("epoch_sizes", audits.count_epoch_sizes(readings), "n_rows"),
+        _section("epoch_sizes", audits.count_epoch_sizes(rows_per_epoch(readings)), "n_rows"),
         _section("repeated_readings", audits.count_key_copies(readings), "multiplicity"),
         _section("stages", audits.count_stages(readings), "stage"),
         _section("missing_features", missing, "feature"),
@@ -88,3 +89,6 @@ def _section(name: str, table: DataFrame, *keys: str) -> DataFrame:
     metrics = [F.col(column).cast("double") for column in table.columns if column not in keys]
     labelled = table.select(F.lit(name).alias("section"), F.concat_ws("/", *keys).alias("item"), *metrics)
     return labelled.unpivot(["section", "item"], None, "metric", "value")
+
+
+JOBS = (exploration_report,)

@@ -3,21 +3,31 @@
 Unless a job says otherwise it covers the complete epochs: eight readings, one on each channel.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skysieve.functions.signal import SIGNAL_FEATURES, SIGNAL_MEASURES, signal_columns
 from skysieve.operators import scaling, sequences, temporal
-from skysieve.operators.epochs import channel_rows, complete_epochs, pivot_readings
+from skysieve.operators.epochs import (
+    assemble_epochs,
+    channel_rows,
+    complete_epochs,
+    keep_complete,
+    pivot_readings,
+)
 from skysieve.operators.features import (
+    FEATURE_MEASURES,
     feature_table,
     feature_vectors,
     featured_epochs,
     pack_channels,
     snapshot_vector,
+    statistic_aggregates,
     with_statistics,
 )
 from skysieve.plans.reporting import log_epoch_sizes
-from skysieve.schema import COMPARED_QUANTITIES, EPOCH, MEASURES, READING, RECEIVER, STATISTICS
+from skysieve.schema import EPOCH, READING, RECEIVER, STATISTICS
 from skysieve.sources.logs import uploaded_readings
 from skysieve.sources.sinks import write_table
 from skysieve.sources.tables import read_observations
@@ -36,19 +46,19 @@ def signal_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the change of Doppler shift, range and phase along each channel."""
-    history = temporal.channel_history(_tracked_epochs(spark, data_dir))
+    history = _channel_history(spark, data_dir, temporal.TRACKED_MEASURES)
     return history.select(*READING, *temporal.DIFFERENCES)
 
 
 def rolling_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean and spread of range and Doppler shift over each channel's last five readings."""
-    history = temporal.channel_history(_tracked_epochs(spark, data_dir))
+    history = _channel_history(spark, data_dir, temporal.ROLLED_MEASURES)
     return history.select(*READING, *temporal.ROLLING_STATISTICS)
 
 
 def jump_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag changes of range and Doppler shift beyond three, and beyond two, rolling deviations."""
-    return temporal.channel_history(_tracked_epochs(spark, data_dir)).select(
+    return _channel_history(spark, data_dir, temporal.ROLLED_MEASURES).select(
         *READING,
         temporal.jump("range").alias("range_jump"),
         temporal.jump("doppler").alias("doppler_jump"),
@@ -90,8 +100,8 @@ def snapshot_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each epoch's mean and spread across satellites of five quantities."""
-    epochs = complete_epochs(read_observations(spark, data_dir), tuple(COMPARED_QUANTITIES.values()))
-    return with_statistics(epochs).select(*EPOCH, *STATISTICS)
+    epochs = complete_epochs(read_observations(spark, data_dir), (), *statistic_aggregates())
+    return epochs.select(*EPOCH, *STATISTICS)
 
 
 def epoch_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,9 +112,9 @@ def epoch_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def epoch_features_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the uploaded CSV logs into the features of their epochs, and log the epoch sizes."""
-    readings = checkpoint(uploaded_readings(spark, data_dir).select(*READING, *MEASURES))
-    log_epoch_sizes(readings)
-    return pack_channels(feature_table(featured_epochs(readings)))
+    epochs = checkpoint(assemble_epochs(uploaded_readings(spark, data_dir), FEATURE_MEASURES))
+    log_epoch_sizes(epochs)
+    return pack_channels(feature_table(with_statistics(keep_complete(epochs))))
 
 
 def extended_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,5 +151,25 @@ def store_features(readings: DataFrame, folder: str) -> VersionedTable:
     return table
 
 
-def _tracked_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return complete_epochs(read_observations(spark, data_dir), temporal.TRACKED_MEASURES)
+def _channel_history(spark: SparkSession, data_dir: str, measures: Sequence[str]) -> DataFrame:
+    return temporal.channel_history(complete_epochs(read_observations(spark, data_dir), measures))
+
+
+JOBS = (
+    signal_features,
+    channel_differences,
+    rolling_channel_stats,
+    jump_flags,
+    satellite_differences,
+    enriched_observations,
+    pivot_channels,
+    snapshot_vectors,
+    cross_channel_stats,
+    epoch_features,
+    epoch_features_from_logs,
+    extended_feature_matrix,
+    robust_scaled_features,
+    approx_feature_quartiles,
+    standard_scaled_features,
+    sliding_sequences,
+)

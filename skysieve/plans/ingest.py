@@ -29,7 +29,7 @@ def validate_log_files(
 ) -> DataFrame:
     """Account for every line of every upload, and quarantine the files and lines that failed."""
     folder = output_folder(spark, output_dir, "validate_log_files")
-    files = read_table(spark, data_dir, "log_files")
+    files = logs.read_uploads(spark, data_dir)
     lines = logs.uploaded_lines(files)
     write_table(logs.rejected_files(files), folder, "rejected_files")
     write_table(logs.rejected_lines(lines), folder, "rejected_lines")
@@ -67,7 +67,11 @@ def refresh_epoch_features(
 def refresh_features(
     table: VersionedTable, observations: DataFrame, corrections: DataFrame
 ) -> DataFrame:
-    """Upsert the corrected epochs into a stored feature table; gives its rows with ``outcome``."""
+    """Upsert the corrected epochs into a stored feature table; gives its rows with ``outcome``.
+
+    ``observations`` and ``corrections`` together must hold all that is known about those epochs:
+    pass either every correction so far, or observations with the earlier ones merged in.
+    """
     version = table.latest_version() + 1
     with staged(winning_corrections(corrections)) as winners:
         table.upsert(corrected_features(observations, winners), version)
@@ -77,3 +81,6 @@ def refresh_features(
     known = before.select(*EPOCH, F.lit("updated").alias("outcome"))
     upserted = changed.join(known, list(EPOCH), "left").fillna({"outcome": "inserted"})
     return kept.withColumn("outcome", F.lit("kept")).unionByName(upserted)
+
+
+JOBS = (read_observation_logs, validate_log_files, merge_corrections, refresh_epoch_features)

@@ -8,7 +8,7 @@ from skysieve.operators import ensembles, injection, rule
 from skysieve.operators.evaluation import count_recall
 from skysieve.schema import EPOCH, MEASURES, READING
 from skysieve.sources.tables import read_observations, read_table
-from skysieve.storage import checkpoint, collected, staged
+from skysieve.storage import checkpoint, staged
 
 
 def inject_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def injection_plan_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     readings = read_observations(spark, data_dir)
     with staged(rule.rule_epochs(readings)) as untouched:
-        cuts = collected(rule.rule_cuts(untouched))
+        cuts = rule.rule_cuts(untouched)
     plans = read_table(spark, data_dir, "injection_plans")
     cells = injection.plan_cells(plans)
     changed = injection.inject(readings, injection.epoch_offsets(readings, cells))
@@ -43,3 +43,6 @@ def injection_detector_evaluation(spark: SparkSession, data_dir: str) -> DataFra
     marked = fused.join(marks, list(EPOCH), "left").fillna({"injected": 0})
     flags = {name: f"{name}_spoofed" for name in ("rule", *ensembles.MODELS)}
     return count_recall(marked, {**flags, "fusion": "spoofed"})
+
+
+JOBS = (inject_anomalies, injection_plan_hits, injection_detector_evaluation)

@@ -6,7 +6,7 @@ An epoch exists here when it has a finite forest score. Cuts and ranges are flee
 from pyspark.sql import DataFrame, SparkSession
 
 from skysieve.operators import ensembles, evaluation
-from skysieve.operators.ordering import flag_runs, number_epochs
+from skysieve.operators.ordering import flag_runs
 from skysieve.schema import DETECTION_COLUMNS, EPOCH
 from skysieve.sources.sinks import write_detections
 from skysieve.sources.tables import read_table
@@ -135,3 +135,24 @@ def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _blended(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensembles.with_fusion_score(uploaded_scores(spark, data_dir))
+
+
+JOBS = (
+    align_detector_scores,
+    combine_forest_and_rule,
+    combine_forest_and_lstm,
+    combine_by_vote,
+    weighted_fusion,
+    export_fused_detections,
+    anomaly_segments,
+    detector_thresholds,
+    detector_agreement,
+    fusion_threshold_sweep,
+    flag_counts,
+    confidence_summary,
+    fusion_score_histogram,
+    score_timeline,
+    first_flagged_epochs,
+    alarm_clustering,
+    approx_receiver_score_quantiles,
+)

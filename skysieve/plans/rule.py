@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from skysieve.operators import evaluation, rule
 from skysieve.operators.epochs import channel_rows, complete_epochs, readings_at
-from skysieve.operators.features import with_statistics
+from skysieve.operators.features import statistic_aggregates
 from skysieve.operators.joins import attach
 from skysieve.operators.ordering import smooth_flags
-from skysieve.schema import COMPARED_QUANTITIES, EPOCH, MEASURES, READING, RECEIVER
+from skysieve.schema import EPOCH, MEASURES, READING, RECEIVER
 from skysieve.sources.tables import read_observations
 from skysieve.storage import checkpoint
 
-_MEANS = ("sym_mean", "cn0_mean")
-
 
 def rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rule's two cuts, and the number of readings that each was taken over."""
@@ -27,20 +25,20 @@ def rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the epochs whose mean asymmetry or strength is above the fleet's cut."""
-    return rule.with_rule_flag(_rule_epochs(spark, data_dir)).select(*EPOCH, *_MEANS, "rule_spoofed")
+    return rule.with_rule_flag(_rule_epochs(spark, data_dir)).select(*EPOCH, *rule.RULE_MEANS, "rule_spoofed")
 
 
 def rule_detector_per_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the rule with each receiver's own cuts, so that a strong antenna isn't taken for an attack."""
     flagged = rule.with_rule_flag(_rule_epochs(spark, data_dir), RECEIVER)
-    return flagged.select(*EPOCH, *_MEANS, *rule.RULE_CUTS, "rule_spoofed")
+    return flagged.select(*EPOCH, *rule.RULE_MEANS, *rule.RULE_CUTS, "rule_spoofed")
 
 
 def approx_rule_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the rule with cuts that are estimated in a single pass."""
     epochs = _rule_epochs(spark, data_dir)
     flagged = rule.apply_rule(epochs, rule.approximate_rule_cuts(epochs))
-    return flagged.select(*EPOCH, *_MEANS, *rule.RULE_CUTS, "rule_spoofed")
+    return flagged.select(*EPOCH, *rule.RULE_MEANS, *rule.RULE_CUTS, "rule_spoofed")
 
 
 def smoothed_rule_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,17 +61,31 @@ def flagged_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_satellite_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how alike each receiver's satellites are in flagged and in clean epochs."""
-    measures = tuple(COMPARED_QUANTITIES.values())
-    epochs = checkpoint(with_statistics(complete_epochs(read_observations(spark, data_dir), measures)))
-    return evaluation.compare_spreads(rule.with_rule_flag(epochs), "rule_spoofed")
+    readings = read_observations(spark, data_dir)
+    epochs = checkpoint(complete_epochs(readings, rule.RULE_MEASURES, *statistic_aggregates()))
+    flagged = rule.with_rule_flag(rule.with_rule_means(epochs.drop(*rule.RULE_MEANS)))
+    return evaluation.compare_spreads(flagged, "rule_spoofed")
 
 
 def satellite_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each satellite: strength, symmetry and how often it is seen in flagged epochs."""
     epochs = complete_epochs(read_observations(spark, data_dir), ("prn", *rule.RULE_MEASURES))
-    flagged = rule.with_rule_flag(checkpoint(with_statistics(epochs, rule.RULE_STATISTICS)))
+    flagged = rule.with_rule_flag(rule.with_rule_means(checkpoint(epochs)))
     return evaluation.profile_satellites(flagged, "rule_spoofed")
 
 
 def _rule_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(rule.rule_epochs(read_observations(spark, data_dir)))
+
+
+JOBS = (
+    rule_thresholds,
+    rule_detector,
+    rule_detector_per_receiver,
+    approx_rule_detector,
+    smoothed_rule_alarms,
+    flagged_observations,
+    flagged_spread,
+    cross_satellite_consistency,
+    satellite_profiles,
+)

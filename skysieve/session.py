@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so fused code beyond this is slower than unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -20,13 +20,27 @@ _CHANNEL = r"\A(?:ch)?[0-7]\z"
 _PRN = r"\A[0-9]{1,9}\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
+# On a line of only these characters a cast accepts exactly the decimals, and is much faster.
+_PLAIN_LINE = r"\A[0-9.,eE+ch -]*+\z"
+
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _LINE_END = r"\r?\n"
 
 
+def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``log_files``, ready to be parsed on all cores."""
+    return spread_uploads(read_table(spark, data_dir, "log_files"))
+
+
+def spread_uploads(files: DataFrame) -> DataFrame:
+    """Deal uploads out if they come in fewer pieces than there are cores. Parsing is the cost."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
+
+
 def uploaded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings in the uploads of the table ``log_files``."""
-    return accepted_readings(uploaded_lines(read_table(spark, data_dir, "log_files")))
+    return accepted_readings(uploaded_lines(read_uploads(spark, data_dir)))
 
 
 def uploaded_lines(files: DataFrame) -> DataFrame:
@@ -40,8 +54,7 @@ def uploaded_lines(files: DataFrame) -> DataFrame:
     - ``time``, ``channel`` and the measures, which are meaningful on accepted lines.
     """
     carried = [name for name in files.columns if name != "body"]
-    lines = F.split(F.regexp_replace("body", _BYTE_ORDER_MARK, ""), _LINE_END)
-    logs = files.select(*carried, _once(F.filter(lines, _is_filled)).alias("lines"))
+    logs = files.select(*carried, _once(_body_lines()).alias("lines"))
     headed = logs.select("*", F.inline(F.array(_layout(F.get("lines", 0)))))
     data_lines = F.slice("lines", 2, F.array_size("lines"))
     exploded = headed.select("*", F.posexplode_outer(data_lines).alias("line_no", "text"))
@@ -61,7 +74,7 @@ def csv_lines(spark: SparkSession, path: str, receiver_id: int = 0) -> DataFrame
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("piece"),
         receiver.cast("bigint").alias("receiver_id"),
-        F.regexp_replace("value", _BYTE_ORDER_MARK, "").alias("text"),
+        F.col("value").alias("text"),
         F.monotonically_increasing_id().alias("place"),
     ).where(_is_filled(F.col("text")))
 
@@ -95,8 +108,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """The uploads that are empty or lack a usable header, whole and with their ``status``."""
-    lines = F.split(F.regexp_replace("body", _BYTE_ORDER_MARK, ""), _LINE_END)
-    headed = files.select("*", _once(F.get(F.filter(lines, _is_filled), 0)).alias("header"))
+    headed = files.select("*", _once(F.get(_body_lines(), 0)).alias("header"))
     judged = headed.withColumn("status", _layout(F.col("header"))["status"])
     return judged.where(F.col("status") != "ok").drop("header")
 
@@ -134,6 +146,7 @@ def _judge(lines: DataFrame) -> DataFrame:
     cells = lines.select("*", _once(F.split("text", ",")).alias("fields")).selectExpr(
         *carried,
         "size(fields) = n_fields AS fits",
+        f"text RLIKE r'{_PLAIN_LINE}' AS plain",
         *(
             f"trim(get(fields, positions[{index}] - 1)) AS {name.lower()}"
             for index, name in enumerate(LOG_COLUMNS)
@@ -145,20 +158,26 @@ def _judge(lines: DataFrame) -> DataFrame:
         WHEN NOT time RLIKE r'{_TIME}' THEN 'bad_time'
         WHEN NOT channel RLIKE r'{_CHANNEL}' THEN 'bad_channel'
         ELSE 'accepted' END"""
-    typed = cells.selectExpr(
+    # Passing the cells through a generator cuts them once, whatever filters are applied later.
+    typed = cells.select(F.inline(F.array(F.struct("*")))).selectExpr(
         *carried,
         f"{verdict} AS verdict",
         f"IF(time RLIKE r'{_TIME}', try_cast(time AS bigint), NULL) AS time",
         f"IF(channel RLIKE r'{_CHANNEL}', try_cast(right(channel, 1) AS int), NULL) AS channel",
         f"IF(prn RLIKE r'{_PRN}', try_cast(prn AS int), NULL) AS prn",
         *(
-            f"IF({name} RLIKE r'{_DECIMAL}', try_cast({name} AS double), NULL) AS {name}"
+            f"IF(plain AND {name} != '' OR {name} RLIKE r'{_DECIMAL}',"
+            f" try_cast({name} AS double), NULL) AS {name}"
             for name in REAL_MEASURES
         ),
     )
     return without_non_finite(typed)
 
 
+def _body_lines() -> Column:
+    return F.filter(F.split(F.regexp_replace("body", _BYTE_ORDER_MARK, ""), _LINE_END), _is_filled)
+
+
 def _is_filled(line: Column) -> Column:
     return F.trim(line) != ""
 

@@ -1,9 +1,13 @@
 """Parquet tables that are kept current by adding the changed rows instead of rewriting files.
 
-A table is the folders ``version=<n>/day=<d>``. A key's current row is the one in its greatest
-version, unless that row is marked ``deleted``. Writing a version again replaces just that version,
-so an update that was interrupted is simply repeated. ``compact`` folds the history into a
+A table is the folders ``version=<n>``. A key's current row is the one in its greatest version,
+unless that row is marked ``deleted``. Writing a version again replaces just that version, so an
+update that was interrupted is simply repeated. ``compact`` folds the history into a
 ``snapshot=<n>`` folder, after which earlier folders are no longer read and may be expired.
+
+Within a version the days take turns in a fixed number of ``day_slot`` folders. Looking up a day
+skips the other slots by their names and the slot's other days by the statistics of their files,
+while years of sparse logs don't fall apart into thousands of tiny files.
 """
 
 from collections.abc import Sequence
@@ -16,6 +20,7 @@ from skysieve.functions.clock import HOUR, day_of, hour_of
 from skysieve.sources.sinks import MARK_SUCCESS
 from skysieve.storage import matching_paths
 
+DAY_SLOTS = 16
 # More days than this are pruned as one range instead of one by one.
 MAX_LISTED_DAYS = 2000
 
@@ -40,7 +45,7 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.spark, self.path, self.keys, self.clock = spark, path, list(keys), keys[-1]
         self.values = [name for name in self.schema.names if name not in keys]
-        self.folders = ["day"] if daily else []
+        self.folders = ["day_slot"] if daily else []
 
     def replace(self, rows: DataFrame) -> None:
         """Start the table afresh, with ``rows`` as version 0."""
@@ -107,15 +112,19 @@ class VersionedTable:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False).alias("deleted")
         stored = rows.select(*self.schema.names, deleted, day_of(self.clock).alias("day"))
+        if not self.folders:
+            return stored.hint("rebalance")
         # Rebalancing gathers small days and splits large ones over several tasks.
-        return stored.hint("rebalance", *self.folders)
+        return stored.hint("rebalance", "day").withColumn("day_slot", F.pmod("day", DAY_SLOTS))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         writer = self._arranged(rows).write.options(**_WRITE_OPTIONS)
         writer.parquet(f"{self.path}/{folder}", "overwrite", self.folders)
 
     def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
-        schema = self.schema.toNullable().add("deleted", "boolean").add("day", "long").add(kind, "long")
+        schema = self.schema.toNullable().add("deleted", "boolean")
+        for name in ("day", kind, *self.folders):
+            schema.add(name, "long")
         if not numbers:
             return self.spark.createDataFrame([], schema).limit(0)
         folders = (f"{self.path}/{kind}={number}" for number in numbers)
@@ -136,5 +145,6 @@ class VersionedTable:
         days = matching.select(day_of(self.clock).alias("day"))
         listed = [row["day"] for row in days.distinct().take(MAX_LISTED_DAYS + 1)]
         if len(listed) <= MAX_LISTED_DAYS:
-            return F.col("day").isin(listed)
+            slots = sorted({day % DAY_SLOTS for day in listed})
+            return F.col("day_slot").isin(slots) & F.col("day").isin(listed)
         return F.col("day").between(*days.agg(F.min("day"), F.max("day")).first())

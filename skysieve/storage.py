@@ -6,10 +6,13 @@ executor costs only the tasks that were running on it.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -56,9 +59,18 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         filesystem.delete(path, True)
 
 
+def local_table(
+    spark: SparkSession, rows: Iterable[Iterable], schema: StructType | str
+) -> DataFrame:
+    """A few rows as part of the plan, so that reading them again takes no job."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def collected(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in memory. Their number must not grow with the data."""
-    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+    return local_table(rows.sparkSession, rows.collect(), rows.schema)
 
 
 def is_folder(spark: SparkSession, location: str) -> bool:

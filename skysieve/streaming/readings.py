@@ -17,7 +17,7 @@ from skysieve.plans.stored_models import saved_forest
 from skysieve.schema import CHANNEL_COLUMNS, CHANNELS, EPOCH, RECEIVER
 from skysieve.sources.tables import read_observations
 from skysieve.sources.versioned import VersionedTable
-from skysieve.storage import collected, staged
+from skysieve.storage import staged
 from skysieve.streaming.revisions import Reviser, hours_of
 from skysieve.streaming.runner import Pace, StreamJob, merged_with
 
@@ -69,13 +69,13 @@ def stream_rule_alarms(
 
     def cuts_at_rest() -> DataFrame:
         with staged(rule.rule_epochs(read_observations(spark, data_dir))) as history:
-            return collected(rule.rule_cuts(history))
+            return rule.rule_cuts(history)
 
     cuts = job.setting("cuts", cuts_at_rest)
     alarms = job.table("alarms", f"{_EPOCH_SCHEMA}, sym_mean double, cn0_mean double, rule_spoofed int", EPOCH)
 
     def judge(assembled: DataFrame) -> DataFrame:
-        return rule.apply_rule(with_statistics(assembled, rule.RULE_STATISTICS), cuts)
+        return rule.apply_rule(rule.with_rule_means(assembled), cuts)
 
     return _judge_each_epoch(job, rule.RULE_MEASURES, judge, alarms)
 
@@ -153,3 +153,11 @@ def _judge_each_epoch(
 def _was_ever_full() -> Column:
     """Whether an epoch is complete, or may have been before its latest readings."""
     return F.col("channel_mask") == 2 ** len(CHANNELS) - 1
+
+
+JOBS = (
+    stream_completeness_monitor,
+    stream_rule_alarms,
+    stream_forest_scores,
+    stream_channel_features,
+)

@@ -38,7 +38,7 @@ def stream_ingest_logs(
     current = job.table("readings", schema, (*RECEIVER, "channel", "time"))
 
     def process(batch: DataFrame, number: int) -> None:
-        with staged(logs.uploaded_lines(batch)) as lines:
+        with staged(logs.uploaded_lines(logs.spread_uploads(batch))) as lines:
             for name, rejects in (
                 ("rejected_files", logs.rejected_files(batch)),
                 ("rejected_lines", logs.rejected_lines(lines)),
@@ -90,3 +90,6 @@ def stream_fused_alarm_segments(
 
     job.run(process)
     return incidents.read()
+
+
+JOBS = (stream_ingest_logs, stream_fused_alarm_segments)

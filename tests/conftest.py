@@ -43,3 +43,17 @@ def damaged_dir(make_dir) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(make_dir) -> str:
     return make_dir()
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings until the test ends."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(before))

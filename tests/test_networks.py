@@ -15,7 +15,7 @@ from skysieve.plans.stored_models_sql import AUTOENCODER_INPUTS
 from tests import brute_force, fleet
 from tests.compare import by_epoch, run_sql
 
-KERNELS = {"lstm": lstm, "cnn": cnn}
+KERNELS = {"lstm": lstm.Kernel, "cnn": cnn.Kernel}
 each_network = pytest.mark.parametrize("name", KERNELS)
 
 
@@ -50,7 +50,7 @@ def test_shared_arithmetic_equals_each_sequence_alone(name, n_sequences, length)
     rng = np.random.default_rng(1)
     tensors = Networks.fresh([name], n_inputs=5).tensors()[name]
     rows = rng.normal(size=(n_sequences + length - 1, 5))
-    squares, gradient = KERNELS[name].evaluate(tensors, rows, length, True)
+    squares, gradient = KERNELS[name](tensors).evaluate(rows, length, True)
     np.testing.assert_allclose(squares, total_error(name, tensors, rows, length), rtol=1e-12)
 
     for tensor, values in tensors.items():
@@ -107,7 +107,7 @@ def test_loss_curve_equals_plain_adam(spark, damaged_dir, inputs, saved_weights,
     tensors = brute_force.tensors_in(saved_weights, name)
     mean, square, losses = dict.fromkeys(tensors, 0), dict.fromkeys(tensors, 0), []
     for step in range(1, 12):
-        parts = [KERNELS[name].evaluate(tensors, log, 20, True) for log in logs]
+        parts = [KERNELS[name](tensors).evaluate(log, 20, True) for log in logs]
         losses.append(sum(part[0].sum() for part in parts) / n_sequences / 2320)
         for key in tensors if step <= 10 else ():
             gradient = sum(part[1][key] for part in parts) / n_sequences / 2320
