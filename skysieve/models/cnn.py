@@ -7,6 +7,8 @@ A batch is a matrix of consecutive epochs; sequence ``i`` is ``rows[i:i + length
 layers only the first and last ``d`` steps of a sequence have felt its ends. Every step in between
 has the same value in all the sequences that contain its epoch, so it is computed once. That is a
 third of the work of convolving each sequence alone.
+
+A name ``of_x`` is the gradient of the loss with respect to ``x``.
 """
 
 from collections.abc import Iterator, Mapping

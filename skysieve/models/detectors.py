@@ -38,7 +38,7 @@ from skysieve.operators.ensembles import (
 )
 from skysieve.operators.features import feature_vector, featured_epochs
 from skysieve.operators.quantiles import quantile_cuts
-from skysieve.operators.rule import RULE_CUTS, RULE_MEASURES, apply_rule
+from skysieve.operators.rule import RULE_CUTS, RULE_MEANS, RULE_MEASURES, apply_rule
 from skysieve.operators.scaling import standard_scale
 from skysieve.operators.sequences import sequence_batches
 from skysieve.schema import CHANNEL_COLUMNS, EPOCH, RECEIVER
@@ -64,13 +64,13 @@ class Detection:
 
 
 def detector_inputs(readings: DataFrame) -> DataFrame:
-    """The complete epochs with their ``features``, and the readings and means that the rule uses."""
+    """The complete epochs with their ``features``, and the readings and means of the rule."""
     rule_readings = (
         F.expr(f"struct({', '.join(f'{channel}.{name}' for name in RULE_MEASURES)}) AS {channel}")
         for channel in CHANNEL_COLUMNS
     )
     features = feature_vector().alias("features")
-    return featured_epochs(readings).select(*EPOCH, "sym_mean", "cn0_mean", *rule_readings, features)
+    return featured_epochs(readings).select(*EPOCH, *RULE_MEANS, *rule_readings, features)
 
 
 def screening_cuts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -86,7 +86,8 @@ def apply_screening(scored: DataFrame, cuts: DataFrame, by: Sequence[str] = ())
 def screen(readings: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Fit a forest, and give the ``SCREENING_COLUMNS`` of every complete epoch."""
     with staged(detector_inputs(readings)) as inputs:
-        scored = checkpoint(with_forest_score(inputs, fit_forest(inputs, settings)).drop("features"))
+        forest = fit_forest(inputs, settings)
+        scored = checkpoint(with_forest_score(inputs, forest).drop("features"))
     return apply_screening(scored, screening_cuts(scored)).select(*SCREENING_COLUMNS)
 
 
@@ -110,8 +111,9 @@ def screened_vectors(
 
 def network_inputs(screened: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``features``, the rule's flag and the forest-or-rule flag, all as z-scores."""
-    flags = F.array("rule_spoofed", any_flag("rule_spoofed", "forest_spoofed")).cast("array<double>")
-    return standard_scale(screened.select(*EPOCH, F.concat("features", flags).alias("features")), by)
+    flags = F.array("rule_spoofed", any_flag("rule_spoofed", "forest_spoofed"))
+    features = F.concat("features", flags.cast("array<double>")).alias("features")
+    return standard_scale(screened.select(*EPOCH, features), by)
 
 
 def run_detectors(
@@ -132,7 +134,8 @@ def run_detectors(
         training_batches(network_inputs(screened)) as batches,
     ):
         progress = train(batches, networks, training)
-        scores = _with_errors(screened, reconstruction_errors(batches, progress.networks.as_stored()))
+        errors = reconstruction_errors(batches, progress.networks.as_stored())
+        scores = _with_errors(screened, errors)
     return Detection(with_network_flags(scores, networks.names), progress)
 
 

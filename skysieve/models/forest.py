@@ -15,23 +15,31 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysieve.models.arrays import as_matrix, flattened
-from skysieve.models.shards import fan_out, shard_of
+from skysieve.models.shards import fan_out
 from skysieve.models.trees import Forest, grow
 from skysieve.operators.joins import attach, with_aggregates
 from skysieve.schema import EPOCH
 from skysieve.storage import checkpoint, staged
 
-NODE_TYPES = {"node_no": "bigint", "feature_no": "int", "split_value": "double", "sample_size": "int"}
+NODE_TYPES = {
+    "node_no": "bigint",
+    "feature_no": "int",
+    "split_value": "double",
+    "sample_size": "int",
+}
 TREES_PER_GROVE = 25
 # The largest forest that is broadcast: its trees times the nodes of a full tree of its depth.
 MAX_FOREST_NODES = 2_000_000
 # Epochs that one task scores with one copy of their receiver's forest.
 EPOCHS_PER_SHARD = 50_000
 
+_MEMBER_KEYS = {"member_receivers": "receiver_id", "member_times": "time"}
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -66,8 +74,7 @@ def grow_trees(
     )
     columns = [
         *(f"{name} bigint" for name in (*by, "tree_id")),
-        "member_receivers array<bigint>",
-        "member_times array<bigint>",
+        *(f"{name} array<bigint>" for name in _MEMBER_KEYS),
         *(f"{name} array<{kind}>" for name, kind in NODE_TYPES.items()),
     ]
 
@@ -79,7 +86,7 @@ def grow_trees(
 
 def tree_table(trees: DataFrame) -> DataFrame:
     """The result of ``grow_trees`` for readers: ``sample_size``, ``members`` and ``nodes``."""
-    members = F.arrays_zip(F.col("member_receivers").alias("receiver_id"), F.col("member_times").alias("time"))
+    members = F.arrays_zip(*(F.col(name).alias(key) for name, key in _MEMBER_KEYS.items()))
     return trees.select(
         "tree_id",
         F.size("member_times").alias("sample_size"),
@@ -138,12 +145,13 @@ def grouped_forest_scores(
     n_shards = F.ceil(F.count("*") / EPOCHS_PER_SHARD).alias("n_shards")
     sizes = checkpoint(vectors.groupBy(*by).agg(n_shards))
     most_shards = sizes.agg(F.max("n_shards")).first()[0] or 1
-    shards = attach(vectors, sizes, by).select(*EPOCH, "features", shard_of("time").alias("shard"))
+    shard = F.pmod(F.xxhash64("time"), "n_shards").alias("shard")
+    shards = attach(vectors, sizes, by).select(*EPOCH, "features", shard)
 
     def score_shard(epochs: pa.Table, trees: pa.Table) -> pa.Table:
         scores = np.empty(0)
         if len(epochs):
-            n_nodes = pa.compute.list_value_length(trees["node_no"]).to_numpy()
+            n_nodes = pc.list_value_length(trees["node_no"]).to_numpy()
             tree_id = np.repeat(trees["tree_id"].to_numpy(), n_nodes)
             forest = Forest.from_nodes(tree_id, *(flattened(trees[name]) for name in NODE_TYPES))
             scores = forest.score(as_matrix(epochs["features"]))
@@ -174,8 +182,9 @@ def _grow_grove(pool: pa.Table, by: Sequence[str], settings: ForestSettings) ->
     member_offsets = np.arange(len(tree_ids) + 1) * sample_size
     columns = {name: pa.repeat(pool[name][0], len(tree_ids)) for name in by}
     columns["tree_id"] = tree_ids
-    for name, key in zip(("member_receivers", "member_times"), EPOCH):
-        columns[name] = pa.ListArray.from_arrays(member_offsets, pool[key].to_numpy()[members.ravel()])
+    for name, key in _MEMBER_KEYS.items():
+        values = pool[key].to_numpy()[members.ravel()]
+        columns[name] = pa.ListArray.from_arrays(member_offsets, values)
     for name, kind in NODE_TYPES.items():
         values = nodes[name].astype(np.int32) if kind == "int" else nodes[name]
         columns[name] = pa.ListArray.from_arrays(node_offsets, values)

@@ -6,6 +6,7 @@ unit per input, whose hidden states are the reconstruction.
 A batch is a matrix of consecutive epochs; sequence ``i`` is ``rows[i:i + length]``. Neighbouring
 sequences share all but one epoch, so each epoch is multiplied by the input weights only once.
 The input, forget, cell and output gates are the first axis of every array that has them.
+A name ``of_x`` is the gradient of the loss with respect to ``x``.
 """
 
 import math
@@ -52,10 +53,14 @@ class Kernel:
         if not with_gradient:
             return squares, {}
 
-        of_drives, of_decoder_state = self.decoder.backward(lambda t: 2 * (output[t] - rows[t : t + n]))
+        of_drives, of_decoder_state = self.decoder.backward(
+            lambda t: 2 * (output[t] - rows[t : t + n])
+        )
         of_decoder_drive = of_drives.sum(axis=1)
         of_code = (of_decoder_drive @ self.decoder.input_weight).sum(axis=0)
-        of_drives, of_encoder_state = self.encoder.backward(lambda t: of_code if t == length - 1 else 0)
+        of_drives, of_encoder_state = self.encoder.backward(
+            lambda t: of_code if t == length - 1 else 0
+        )
         of_projected = np.zeros_like(projected)
         for t in range(length):
             of_projected[:, t : t + n] += of_drives[:, t]
@@ -120,8 +125,10 @@ class _Layer:
             np.multiply(emit, np.tanh(cell, out=self.squashed[t]), out=self.hidden[t])
         return self.hidden
 
-    def backward(self, of_hidden: Callable[[int], np.ndarray | int]) -> tuple[np.ndarray, np.ndarray]:
-        """From the gradient of each step's hidden state, that of the gates' inputs and the weight."""
+    def backward(
+        self, of_hidden: Callable[[int], np.ndarray | int]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """From the gradient of each step's hidden state, that of the drives and state weight."""
         of_state, of_cell = np.zeros_like(self.gates[:2, 0])
         for t in reversed(range(len(self.hidden))):
             gates, hidden = self.gates[:, t], self.hidden[t]

@@ -7,9 +7,11 @@ badly is unusual. The LSTM sees the whole sequence, the convolutional network it
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ class Networks:
     n_inputs: int = NETWORK_INPUTS
 
     @classmethod
-    def fresh(cls, names: Sequence[str], seed: int = 42, n_inputs: int = NETWORK_INPUTS) -> "Networks":
+    def fresh(cls, names: Sequence[str], seed: int = 42, n_inputs: int = NETWORK_INPUTS) -> Self:
         """Untrained networks. Each one's draws depend only on the seed and on its own name."""
         draws = []
         for name in names:
@@ -46,7 +48,7 @@ class Networks:
     @classmethod
     def from_table(
         cls, table: DataFrame, names: Sequence[str], n_inputs: int = NETWORK_INPUTS
-    ) -> "Networks":
+    ) -> Self:
         """Load networks from a weights table. Only tensors of the expected size are fetched."""
         shapes = {f"{name}.{tensor}": shape for name, tensor, shape in _layout(names, n_inputs)}
         expected = " OR ".join(
@@ -76,11 +78,11 @@ class Networks:
         }
         return spark.createDataFrame(pa.table(columns), SCHEMAS["network_weights"])
 
-    def with_weights(self, weights: np.ndarray) -> "Networks":
+    def with_weights(self, weights: np.ndarray) -> Self:
         """The same networks with other weights."""
         return replace(self, weights=weights)
 
-    def as_stored(self) -> "Networks":
+    def as_stored(self) -> Self:
         """Rounded to the single precision of a weights table, so that it reproduces every score."""
         return self.with_weights(self.weights.astype(np.float32).astype(np.float64))
 
@@ -101,8 +103,11 @@ class Networks:
 
     def errors(self, batches: pa.RecordBatch) -> pa.RecordBatch:
         """Each network's mean squared error on each sequence of the batches."""
-        owners = pa.compute.list_parent_indices(batches["times"])
-        columns = {"receiver_id": batches["receiver_id"].take(owners), "time": batches["times"].flatten()}
+        owners = pc.list_parent_indices(batches["times"])
+        columns = {
+            "receiver_id": batches["receiver_id"].take(owners),
+            "time": batches["times"].flatten(),
+        }
         for name, kernel in self._kernels(np.float64).items():
             columns[f"{name}_error"] = np.concatenate(
                 [
@@ -112,7 +117,9 @@ class Networks:
             )
         return pa.record_batch(columns)
 
-    def totals(self, batches: Iterable[pa.RecordBatch], dtype, with_gradient: bool = True) -> np.ndarray:
+    def totals(
+        self, batches: Iterable[pa.RecordBatch], dtype, with_gradient: bool = True
+    ) -> np.ndarray:
         """Sums over all sequences, in one vector: the gradient, each network's loss, the count.
 
         Vectors from different parts of the data simply add up. Each batch is computed in
@@ -136,7 +143,9 @@ class Networks:
     def _kernels(self, dtype) -> dict[str, lstm.Kernel | cnn.Kernel]:
         return {name: _KERNELS[name](tensors) for name, tensors in self.tensors(dtype).items()}
 
-    def _matrices(self, batches: Iterable[pa.RecordBatch], dtype) -> Iterator[tuple[np.ndarray, int]]:
+    def _matrices(
+        self, batches: Iterable[pa.RecordBatch], dtype
+    ) -> Iterator[tuple[np.ndarray, int]]:
         """Each batch's vectors as a matrix, and the length of the sequences that slide over it."""
         for records in batches:
             for times, values in zip(records["times"], records["values"]):

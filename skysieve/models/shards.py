@@ -1,6 +1,6 @@
 """Spreading one group's work over as many tasks as its size needs.
 
-A group's rows are hashed into ``n_shards`` shards, its model is copied to each, and the shards'
+A group's rows are dealt into ``n_shards`` shards, its model is copied to each, and the shards'
 results are summed. Copying and summing go through a tree, so no task handles more than ``FAN``
 models or partial sums of a group.
 """
@@ -9,17 +9,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FAN = 64
 
 
-def shard_of(key: Column | str) -> Column:
-    """A row's shard among its group's ``n_shards``."""
-    return F.pmod(F.xxhash64(key), F.col("n_shards"))
-
-
 def fan_out(models: DataFrame, by: Sequence[str], most_shards: int) -> DataFrame:
     """Copy each row to every ``shard`` below its ``n_shards``, which is at most ``most_shards``."""
     copies = models.withColumn("shard", F.lit(0).cast("bigint"))
@@ -54,9 +49,10 @@ def cogrouped(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int
     return left_groups.cogroup(right_groups)
 
 
-def tasks_for(spark: SparkSession, n_shards: int) -> int:
-    """A task per shard while that gives a few waves; beyond that, sixteen shards to a task."""
-    return max(min(n_shards, 4 * spark.sparkContext.defaultParallelism), n_shards // 16, 1)
+def tasks_for(spark: SparkSession, n_rows: int, shard_size: int) -> int:
+    """A few waves of tasks over the cores, or more if a task would get over eight full shards."""
+    few_waves = 3 * spark.sparkContext.defaultParallelism
+    return max(min(few_waves, n_rows), n_rows // (8 * shard_size), 1)
 
 
 def sum_vectors(vectors: pa.ChunkedArray) -> np.ndarray:

@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from skysieve.models.shards import fan_in, sum_vectors
 from skysieve.operators.sequences import SEQUENCES_PER_BATCH, sequence_batches
 from skysieve.schema import SEQUENCE_LENGTH
 from skysieve.sources.sinks import MARK_SUCCESS
-from skysieve.storage import matching_paths, staged
+from skysieve.storage import local_table, matching_paths, staged
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,7 @@ class Progress:
     n_sequences: int = 0
 
     @classmethod
-    def start(cls, networks: Networks) -> "Progress":
+    def start(cls, networks: Networks) -> Self:
         """The state before the first update."""
         return cls(networks, np.zeros((2, len(networks.weights))))
 
@@ -66,12 +67,12 @@ class Progress:
         """The number of losses recorded so far."""
         return len(self.losses)
 
-    def record(self, totals: np.ndarray) -> "Progress":
+    def record(self, totals: np.ndarray) -> Self:
         """Note the losses in ``Networks.totals`` of all sequences."""
         losses = tuple((totals[len(self.networks.weights) : -1] / totals[-1]).tolist())
         return replace(self, losses=(*self.losses, losses), n_sequences=int(totals[-1]))
 
-    def update(self, totals: np.ndarray, settings: TrainingSettings) -> "Progress":
+    def update(self, totals: np.ndarray, settings: TrainingSettings) -> Self:
         """Record the losses and make one Adam update (Kingma and Ba, ICLR 2015)."""
         weights = self.networks.weights
         gradient = totals[: len(weights)] / totals[-1]
@@ -79,7 +80,8 @@ class Progress:
         moments = betas * self.moments + (1 - betas) * np.stack([gradient, gradient * gradient])
         mean, square = moments / (1 - betas ** (self.step + 1))
         weights = weights - settings.rate * mean / (np.sqrt(square) + settings.epsilon)
-        return replace(self.record(totals), networks=self.networks.with_weights(weights), moments=moments)
+        updated = self.networks.with_weights(weights)
+        return replace(self.record(totals), networks=updated, moments=moments)
 
     def to_bytes(self) -> bytes:
         """The whole state as one vector of doubles."""
@@ -87,10 +89,11 @@ class Progress:
         return np.concatenate([np.ravel(part) for part in parts]).tobytes()
 
     @classmethod
-    def from_bytes(cls, state: bytes, like: Networks) -> "Progress":
+    def from_bytes(cls, state: bytes, like: Networks) -> Self:
         """Undo ``to_bytes`` for networks of the same kind as ``like``."""
         size = len(like.weights)
-        weights, moments, count, losses = np.split(np.frombuffer(state), [size, 3 * size, 3 * size + 1])
+        ends = np.cumsum([size, 2 * size, 1])
+        weights, moments, count, losses = np.split(np.frombuffer(state), ends)
         history = tuple(map(tuple, losses.reshape(-1, len(like.names)).tolist()))
         return cls(like.with_weights(weights), moments.reshape(2, size), history, int(count[0]))
 
@@ -116,7 +119,7 @@ def train(
     sequences and starting weights goes on from the last update that was finished.
     """
     progress = Progress.start(networks)
-    journal = _Journal(batches.sparkSession, progress_dir, networks, settings) if progress_dir else None
+    journal = progress_dir and _Journal(batches.sparkSession, progress_dir, networks, settings)
     if journal and (saved := journal.latest()):
         first = measure(batches, progress, settings)
         same_losses = np.allclose(first.losses[0], saved.losses[0], rtol=1e-10, atol=0)
@@ -142,13 +145,12 @@ def measure(
 
 def loss_curve(spark: SparkSession, progress: Progress) -> DataFrame:
     """A row per ``network`` and ``step``, the number of updates made when ``loss`` was taken."""
-    rows = [
-        {"network": name, "step": step, "n_sequences": progress.n_sequences, "loss": loss}
+    rows = (
+        (name, step, progress.n_sequences, loss)
         for step, losses in enumerate(progress.losses)
         for name, loss in zip(progress.networks.names, losses)
-    ]
-    columns = {"network": pa.string(), "step": pa.int32(), "n_sequences": pa.int64(), "loss": pa.float64()}
-    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(columns)))
+    )
+    return local_table(spark, rows, "network string, step int, n_sequences bigint, loss double")
 
 
 def reconstruction_errors(batches: DataFrame, networks: Networks) -> DataFrame:
@@ -165,7 +167,8 @@ def _totals(
 ) -> np.ndarray:
     def sum_partition(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = networks.totals(records, settings.precision, with_gradient)
-        yield pa.record_batch({"shard": [TaskContext.get().partitionId()], "total": [total.tobytes()]})
+        shard = TaskContext.get().partitionId()
+        yield pa.record_batch({"shard": [shard], "total": [total.tobytes()]})
 
     partials = batches.mapInArrow(sum_partition, "shard bigint, total binary")
     sums = fan_in(partials, (), batches.rdd.getNumPartitions()).toArrow()
@@ -177,7 +180,9 @@ def _totals(
 class _Journal:
     """Saved training states, one Parquet folder each, numbered in the order they were written."""
 
-    def __init__(self, spark: SparkSession, folder: str, start: Networks, settings: TrainingSettings):
+    def __init__(
+        self, spark: SparkSession, folder: str, start: Networks, settings: TrainingSettings
+    ):
         self.spark, self.folder, self.start, self.steps = spark, folder, start, settings.steps
         self.recipe = repr((start.names, start.n_inputs, replace(settings, steps=0)))
         finished = matching_paths(spark, f"{folder}/entry=*/_SUCCESS")

@@ -7,6 +7,7 @@ advance all trees together, one level at a time.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -20,10 +21,13 @@ def expected_path(size: np.ndarray) -> np.ndarray:
     """The mean number of further splits that would isolate one of ``size`` points."""
     size = np.asarray(size, np.float64)
     larger = np.maximum(size, 3)
-    return np.where(size > 2, 2 * (np.log(larger - 1) + EULER_GAMMA - (larger - 1) / larger), size - 1)
+    harmonic = np.log(larger - 1) + EULER_GAMMA
+    return np.where(size > 2, 2 * harmonic - 2 * (larger - 1) / larger, size - 1)
 
 
-def grow(points: np.ndarray, members: np.ndarray, rng: np.random.Generator) -> dict[str, np.ndarray]:
+def grow(
+    points: np.ndarray, members: np.ndarray, rng: np.random.Generator
+) -> dict[str, np.ndarray]:
     """Grow a tree on each row of ``members``, which indexes ``points``.
 
     Returns the columns of a node table, sorted by ``tree`` and ``node_no``.
@@ -96,7 +100,7 @@ class Forest:
         feature_no: np.ndarray,
         split_value: np.ndarray,
         sample_size: np.ndarray,
-    ) -> "Forest":
+    ) -> Self:
         """Lay out the columns of a node table, whose rows may be in any order."""
         ids, tree = np.unique(tree_id, return_inverse=True)
         depth = np.frexp(node_no)[1].astype(np.int64) - 1
@@ -118,7 +122,7 @@ class Forest:
         # A level's tables hold its nodes tree after tree, so position p leads to 2p and 2p + 1.
         n_trees, width = self.splits.shape
         levels = [slice(1 << depth, 2 << depth) for depth in range(width.bit_length() - 2)]
-        tests = [(self.features[:, level].ravel(), self.splits[:, level].ravel()) for level in levels]
+        tests = [(self.features[:, part].ravel(), self.splits[:, part].ravel()) for part in levels]
         paths = self.paths[:, width // 2 :].ravel()
         mean_paths = np.empty(len(points))
         for start in range(0, len(points), _CHUNK):

@@ -13,7 +13,7 @@ from skysieve.operators.epochs import (
     timed,
 )
 from skysieve.operators.features import channel_cells
-from skysieve.operators.quantiles import QUARTILES, exact_quantiles, long_values
+from skysieve.operators.quantiles import QUARTILES, exact_quantiles, long_values, named_quantiles
 from skysieve.operators.temporal import ENRICHED_MEASURES
 from skysieve.schema import (
     CHANNELS,
@@ -48,7 +48,8 @@ def count_key_copies(readings: DataFrame) -> DataFrame:
 def diagnose_epochs(readings: DataFrame) -> DataFrame:
     """The epochs that are not eight channels with distinct satellites, and what is wrong."""
     # A cheap pass finds the faulty epochs, which are few; only their readings are looked into.
-    tracked = f"array_remove(array({', '.join(f'greatest({prn}, 0)' for prn in channel_cells('prn'))}), 0)"
+    reported = ", ".join(f"greatest({prn}, 0)" for prn in channel_cells("prn"))
+    tracked = f"array_remove(array({reported}), 0)"
     all_distinct = F.expr(f"size(array_distinct({tracked})) = size({tracked})")
     faulty = assemble_epochs(readings, ["prn"]).where(~(is_complete() & all_distinct))
 
@@ -86,7 +87,8 @@ def count_nulls(rows: DataFrame, columns: Sequence[str], label: str = "column")
     missing = F.expr(f"array({', '.join(f'`{name}` IS NULL' for name in columns)})")
     cells = rows.select(F.posexplode(missing).alias("position", "missing")).where("missing")
     every_column = _positions(rows, len(columns)).withColumn("missing", F.lit(False))
-    counts = cells.union(every_column).groupBy("position").agg(F.count_if("missing").alias("n_missing"))
+    n_missing = F.count_if("missing").alias("n_missing")
+    counts = cells.union(every_column).groupBy("position").agg(n_missing)
     return counts.select(_pick(columns, "position").alias(label), "n_missing")
 
 
@@ -139,16 +141,14 @@ def describe(rows: DataFrame, columns: Mapping[str, str], label: str) -> DataFra
     )
     every_column = _positions(rows, len(columns)).withColumnRenamed("position", "quantity")
     described = every_column.join(moments, "quantity", "left").join(quartiles, "quantity", "left")
-    return described.fillna(0, ["n_values", "n_missing"]).withColumn(label, _pick(columns, "quantity")).selectExpr(
-        label,
+    return described.fillna(0, ["n_values", "n_missing"]).select(
+        _pick(columns, "quantity").alias(label),
         "n_values",
         "n_missing",
         "mean_value",
         "std_value",
         "min_value",
-        "quantiles[0] AS p25",
-        "quantiles[1] AS p50",
-        "quantiles[2] AS p75",
+        *named_quantiles(F.col("quantiles"), QUARTILES),
         "max_value",
     )
 

@@ -16,7 +16,8 @@ def invalid_corrections(corrections: DataFrame) -> DataFrame:
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
     """Per reading, the valid correction that arrived last; ties go to the greatest id."""
-    winner = F.max_by(F.struct(*MEASURES, "correction_id"), F.struct("received_at", "correction_id"))
+    precedence = F.struct("received_at", "correction_id")
+    winner = F.max_by(F.struct(*MEASURES, "correction_id"), precedence)
     valid = corrections.where(_fault().isNull())
     return valid.groupBy(*READING).agg(winner.alias("winner")).select(*READING, "winner.*")
 

@@ -201,8 +201,8 @@ def compare_ensembles(flagged: DataFrame, smooth: bool = True) -> DataFrame:
     return smooth_flags(flagged, {"fusion_spoofed": "above_cut"}) if smooth else flagged
 
 
-def detections_of(compared: DataFrame, ensemble: str) -> DataFrame:
+def detections_of(compared: DataFrame, ensemble: str, *carried: str) -> DataFrame:
     """One ensemble's detections out of ``compare_ensembles``."""
     return compared.selectExpr(
-        *EPOCH, f"{ensemble}_spoofed AS spoofed", f"{ensemble}_confidence AS confidence"
+        *EPOCH, *carried, f"{ensemble}_spoofed AS spoofed", f"{ensemble}_confidence AS confidence"
     )

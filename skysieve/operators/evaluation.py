@@ -12,7 +12,7 @@ from skysieve.operators.ensembles import DETECTORS, ENSEMBLES, MODELS, pivot_mes
 from skysieve.operators.epochs import channel_rows, readings_at
 from skysieve.operators.joins import attach
 from skysieve.operators.ordering import flag_runs, number_epochs, smooth_flags
-from skysieve.operators.quantiles import QUARTILES, sketch_quantiles
+from skysieve.operators.quantiles import QUARTILES, named_quantiles, sketch_quantiles
 from skysieve.schema import EPOCH, RECEIVER
 from skysieve.storage import collected
 
@@ -91,7 +91,8 @@ def count_recall(epochs: DataFrame, flags: Mapping[str, str]) -> DataFrame:
 def sweep_fusion_cut(fused: DataFrame, sigmas: Sequence[int] = (1, 2, 3, 4)) -> DataFrame:
     """The alarms, before and after smoothing, that a cut at ``k`` deviations would give."""
     score = F.col("fusion_score")
-    cuts = collected(fused.agg(*(sigma_cut(score, k, sample=True).alias(f"cut{k}") for k in sigmas)))
+    candidates = (sigma_cut(score, k, sample=True).alias(f"cut{k}") for k in sigmas)
+    cuts = collected(fused.agg(*candidates))
     flagged = attach(fused, cuts).select(
         *EPOCH, *(threshold_flag(score, F.col(f"cut{k}")).alias(f"above{k}") for k in sigmas)
     )
@@ -217,14 +218,13 @@ def sketch_receiver_scores(messages: DataFrame) -> DataFrame:
     """The approximate distribution of each model's uploaded scores at each receiver."""
     scores = pivot_messages(messages, MODELS).unpivot(RECEIVER, MODELS, "detector", "score")
     levels = (*QUARTILES, 0.98)
-    quantiles = sketch_quantiles("score", levels)
     return (
         scores.where("score IS NOT NULL")
         .groupBy(*RECEIVER, "detector")
         .agg(
             F.count("*").alias("n_scores"),
             F.min("score").alias("min_score"),
-            *(quantiles[i].alias(f"p{level * 100:.0f}") for i, level in enumerate(levels)),
+            *named_quantiles(sketch_quantiles("score", levels), levels),
             F.max("score").alias("max_score"),
         )
     )

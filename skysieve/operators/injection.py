@@ -73,7 +73,9 @@ def inject(readings: DataFrame, offsets: DataFrame) -> DataFrame:
     return joined.withColumns(changed).select(*readings.columns, injected)
 
 
-def count_plan_hits(plans: DataFrame, cells: DataFrame, epochs: DataFrame, flagged: str) -> DataFrame:
+def count_plan_hits(
+    plans: DataFrame, cells: DataFrame, epochs: DataFrame, flagged: str
+) -> DataFrame:
     """Per plan, how many of the epochs in its range are flagged, and when the first is."""
     probes = _in_cells(epochs.select(*EPOCH, flagged), _cell_sizes(cells))
     is_hit = F.col(flagged) == 1

@@ -74,5 +74,6 @@ def with_aggregates(rows: DataFrame, by: Sequence[str] = (), **aggregates: Colum
 
 def _constant(value) -> Column:
     if isinstance(value, list):
-        return F.expr("array(" + ", ".join(f"double('{number!r}')" for number in value) + ")")
+        # One string is far cheaper to plan than a literal per element; the caller casts it.
+        return F.split(F.lit(",".join(map(repr, value)) or None).cast("string"), ",")
     return F.lit(value)

@@ -85,6 +85,11 @@ def sketch_quantiles(value: Column | str, levels: Sequence[float] | float) -> Co
     return F.percentile_approx(value, levels, SKETCH_ACCURACY)
 
 
+def named_quantiles(quantiles: Column, levels: Sequence[float]) -> list[Column]:
+    """An array of quantiles as the columns ``p25``, ``p50`` and so on."""
+    return [quantiles[i].alias(f"p{level * 100:.0f}") for i, level in enumerate(levels)]
+
+
 def _of_table(banded: DataFrame, levels: Sequence[float]) -> DataFrame:
     """There are at most two brackets per quantity and level, so they are kept in memory."""
     spark, keys = banded.sparkSession, ["quantity"]

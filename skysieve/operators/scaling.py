@@ -27,10 +27,9 @@ def robust_scaling(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def approximate_robust_scaling(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Like ``robust_scaling``, from sketches that take a single pass."""
-    quartiles = (
-        _elements(vectors, by)
-        .groupBy(*by, "feature_no")
-        .agg(F.count("*").alias("n_values"), sketch_quantiles("value", QUARTILES).alias("quantiles"))
+    features = _elements(vectors, by).groupBy(*by, "feature_no")
+    quartiles = features.agg(
+        F.count("*").alias("n_values"), sketch_quantiles("value", QUARTILES).alias("quantiles")
     )
     return _from_quartiles(quartiles, by)
 

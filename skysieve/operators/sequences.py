@@ -4,10 +4,10 @@ An epoch's sequence is the vectors of the ``length`` epochs just before it, olde
 its own. Sequences run across gaps in time but never across receivers.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skysieve.operators.ordering import with_neighbours, within_hour
+from skysieve.operators.ordering import number_epochs, with_neighbours, within_hour
 from skysieve.schema import EPOCH, RECEIVER, SEQUENCE_LENGTH
 
 SEQUENCES_PER_BATCH = 128
@@ -16,13 +16,12 @@ SEQUENCES_PER_BATCH = 128
 def sliding_sequences(vectors: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """A row per epoch that has a sequence: its ``vectors``, ``first_time`` and ``last_time``."""
     window = within_hour(*RECEIVER)
+    earlier = (F.lag("features", back).over(window) for back in range(length, 0, -1))
     sequences = with_neighbours(vectors, before=length).select(
         *EPOCH,
         F.lag("time", length).over(window).alias("first_time"),
         F.lag("time").over(window).alias("last_time"),
-        F.array(*(F.lag("features", back).over(window) for back in range(length, 0, -1))).alias(
-            "vectors"
-        ),
+        F.array(*earlier).alias("vectors"),
     )
     # No borrowed row has a full sequence before it, so this drops those too.
     return sequences.where(F.col("first_time").isNotNull())
@@ -34,25 +33,18 @@ def sequence_batches(vectors: DataFrame, length: int = SEQUENCE_LENGTH) -> DataF
     A batch has the ``times`` of consecutive epochs of one receiver, and the flattened vectors
     ``values`` that their sequences slide over. How a log is cut depends on that log alone.
     """
-    placed = with_neighbours(vectors.select(*EPOCH, "features"), before=length).withColumns(
-        {
-            "place": F.row_number().over(within_hour(*RECEIVER)) - 1,
-            "n_sequences": F.count("*").over(Window.partitionBy(*RECEIVER, "hour")) - length,
-        }
-    )
-    # Sequence s covers the places s to s + length, where its own epoch is. Batches are equally full.
-    n_batches = f"ceil(n_sequences / {SEQUENCES_PER_BATCH})"
-    first, last = (
-        f"{sequence} * {n_batches} div n_sequences"
-        for sequence in (f"greatest(place - {length}, 0)", "least(place, n_sequences - 1)")
-    )
+    # Sequence s, counted from 0, needs the epochs numbered s + 1 to s + length + 1, its own.
+    first = f"greatest(epoch_no - {length + 1}, 0) div {SEQUENCES_PER_BATCH}"
+    last = f"(epoch_no - 1) div {SEQUENCES_PER_BATCH}"
     return (
-        placed.where("n_sequences > 0")
+        number_epochs(vectors.select(*EPOCH, "features"))
         .withColumn("batch", F.expr(f"explode(sequence({first}, {last}))"))
-        .groupBy(*RECEIVER, "hour", "batch")
+        .groupBy(*RECEIVER, "batch")
         .agg(F.sort_array(F.collect_list(F.struct("time", "features"))).alias("epochs"))
+        .where(F.size("epochs") > length)
         .selectExpr(
             *RECEIVER,
+            "batch",
             f"slice(epochs.time, {length + 1}, size(epochs)) AS times",
             "flatten(slice(epochs.features, 1, size(epochs) - 1)) AS values",
         )

@@ -98,7 +98,8 @@ def satellite_history(epochs: DataFrame) -> DataFrame:
     Idle channels are left out. If several channels report one satellite, the lowest counts.
     """
     listed = epochs.withColumn("satellites", F.array(*channel_cells("prn")))
-    readings = channel_rows(listed).where("prn > 0 AND array_position(satellites, prn) = channel + 1")
+    lowest_channel = "array_position(satellites, prn) - 1"
+    readings = channel_rows(listed).where(f"prn > 0 AND channel = {lowest_channel}")
     track = (*RECEIVER, "prn")
     series = within_hour(*track)
     features = {"previous_time": F.lag("time").over(series), **_differences(readings, series)}

@@ -50,7 +50,8 @@ WITH cells AS (
     FROM ({packed_features(READINGS)})
 )
 SELECT feature, count(time) FILTER (x IS NULL) AS n_missing
-FROM (SELECT unnest({list(FEATURES)}) AS feature) LEFT JOIN cells USING (feature) GROUP BY feature"""
+FROM (SELECT unnest({list(FEATURES)}) AS feature)
+LEFT JOIN cells USING (feature) GROUP BY feature"""
 
 EIGHT_ROW_EPOCHS = f"""
 SELECT * FROM ({READINGS}) WHERE time IS NOT NULL

@@ -34,9 +34,7 @@ def exploration_report(
         with staged(ensembles.compare_ensembles(detection.scores)) as compared:
             for name in ensembles.ENSEMBLES:
                 write_detections(ensembles.detections_of(compared, name), folder, name)
-            final = compared.selectExpr(
-                *EPOCH, "fusion_score", "fusion_spoofed AS spoofed", "fusion_confidence AS confidence"
-            )
+            final = ensembles.detections_of(compared, "fusion", "fusion_score")
             write_table(number_epochs(final), folder, "timeline")
             incidents = write_table(flag_runs(final), folder, "incidents")
             sections = [
@@ -65,7 +63,7 @@ def _detector_sections(compared: DataFrame) -> list[DataFrame]:
         _section("agreement", evaluation.count_agreement(compared), "detector_a", "detector_b"),
         _section("flags", evaluation.count_ensemble_flags(compared), "ensemble"),
         _section("confidence", evaluation.describe_confidence(compared), "ensemble"),
-        _section("first_forest_flags", earliest.select("alarm_no", *EPOCH, "anomaly_score"), *EPOCH),
+        _section("first_forest_flags", earliest.select(*EPOCH, "anomaly_score"), *EPOCH),
     ]
 
 
@@ -85,10 +83,10 @@ def _alarm_sections(readings: DataFrame, final: DataFrame, incidents: DataFrame)
 
 
 def _section(name: str, table: DataFrame, *keys: str) -> DataFrame:
-    """A small table in the report's long form: its keys make the item, other columns the metrics."""
+    """A small table in the report's form: its keys make the item, other columns the metrics."""
+    labels = (F.lit(name).alias("section"), F.concat_ws("/", *keys).alias("item"))
     metrics = [F.col(column).cast("double") for column in table.columns if column not in keys]
-    labelled = table.select(F.lit(name).alias("section"), F.concat_ws("/", *keys).alias("item"), *metrics)
-    return labelled.unpivot(["section", "item"], None, "metric", "value")
+    return table.select(*labels, *metrics).unpivot(["section", "item"], None, "metric", "value")
 
 
 JOBS = (exploration_report,)

@@ -51,7 +51,7 @@ def channel_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean and spread of range and Doppler shift over each channel's last five readings."""
+    """Give the mean and spread of range and Doppler shift over a channel's last five readings."""
     history = _channel_history(spark, data_dir, temporal.ROLLED_MEASURES)
     return history.select(*READING, *temporal.ROLLING_STATISTICS)
 
@@ -68,8 +68,9 @@ def jump_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def satellite_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the changes along each satellite's track, so that a handover doesn't look like a jump."""
-    epochs = complete_epochs(read_observations(spark, data_dir), ("prn", *temporal.TRACKED_MEASURES))
+    """Give the changes along each satellite's track, where a handover is not a jump."""
+    measures = ("prn", *temporal.TRACKED_MEASURES)
+    epochs = complete_epochs(read_observations(spark, data_dir), measures)
     return temporal.satellite_history(epochs).select(
         *RECEIVER, "prn", "time", "channel", "previous_time", *temporal.DIFFERENCES
     )
@@ -139,14 +140,15 @@ def standard_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each epoch the z-scores of its receiver's twenty previous epochs, for sequence models."""
+    """Give each epoch the z-scores of its receiver's twenty previous epochs."""
     return sequences.sliding_sequences(standard_scaled_features(spark, data_dir))
 
 
 def store_features(readings: DataFrame, folder: str) -> VersionedTable:
     """Write the feature table ``<folder>/epoch_features`` afresh."""
     features = feature_table(featured_epochs(readings))
-    table = VersionedTable(readings.sparkSession, f"{folder}/epoch_features", features.schema, EPOCH)
+    path = f"{folder}/epoch_features"
+    table = VersionedTable(readings.sparkSession, path, features.schema, EPOCH)
     table.replace(features)
     return table
 

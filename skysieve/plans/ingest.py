@@ -20,7 +20,7 @@ from skysieve.storage import output_folder, staged
 
 
 def read_observation_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the uploaded CSV logs into typed readings, skipping files and lines that are unusable."""
+    """Read the uploaded CSV logs into typed readings, skipping unusable files and lines."""
     return logs.uploaded_readings(spark, data_dir).select("file_id", *READING, *MEASURES)
 
 

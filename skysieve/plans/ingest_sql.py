@@ -9,6 +9,8 @@ from skysieve.plans.shared_sql import (
 )
 from skysieve.schema import LOG_COLUMNS, LOG_MEASURES, MEASURES
 
+_DECIMAL = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+
 
 def _cell(name: str) -> str:
     return f"cells[list_position(header, '{name}')]"
@@ -16,7 +18,7 @@ def _cell(name: str) -> str:
 
 def _number(name: str) -> str:
     return f"""
-    CASE WHEN regexp_full_match({_cell(name)}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+    CASE WHEN regexp_full_match({_cell(name)}, '{_DECIMAL}')
           AND isfinite(try_cast({_cell(name)} AS DOUBLE))
          THEN try_cast({_cell(name)} AS DOUBLE) END AS {name.lower()}"""
 
@@ -29,7 +31,8 @@ FROM (
     SELECT *, [trim(name, ' ') FOR name IN string_split(lines[1], ',')] AS header
     FROM (
         SELECT file_id, receiver_id, uploaded_at,
-               [line FOR line IN string_split_regex(regexp_replace(body, '^\x{{FEFF}}', ''), '\r?\n')
+               [line
+                FOR line IN string_split_regex(regexp_replace(body, '^\x{{FEFF}}', ''), '\r?\n')
                 IF trim(line, ' ') != ''] AS lines
         FROM log_files
     )

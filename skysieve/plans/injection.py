@@ -34,7 +34,7 @@ def injection_plan_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def injection_detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit all detectors on the readings with the faults in them, and compare how many each finds."""
+    """Fit all detectors on the readings with the faults in, and compare how many each finds."""
     readings = read_observations(spark, data_dir)
     cells = injection.plan_cells(read_table(spark, data_dir, "injection_plans"))
     offsets = checkpoint(injection.epoch_offsets(readings, cells))

@@ -88,7 +88,8 @@ def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confidence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the distribution of the confidence under each of the four ensembles."""
-    return evaluation.describe_confidence(ensembles.compare_ensembles(_flagged(spark, data_dir), smooth=False))
+    compared = ensembles.compare_ensembles(_flagged(spark, data_dir), smooth=False)
+    return evaluation.describe_confidence(compared)
 
 
 def fusion_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,8 @@ def _aligned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ensembles.with_network_flags(ensembles.with_forest_flag(uploaded_scores(spark, data_dir)))
+    scores = uploaded_scores(spark, data_dir)
+    return ensembles.with_network_flags(ensembles.with_forest_flag(scores))
 
 
 def _blended(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,7 +165,8 @@ ALARM_CLUSTERING = f"""{_JUDGED}, runs AS (
     SELECT receiver_id, count(*) AS length FROM ({_runs("FROM judged", "above")})
     GROUP BY receiver_id, run
 )
-SELECT receiver_id, n_epochs, coalesce(sum(length), 0)::BIGINT AS n_flagged, count(length) AS n_runs,
+SELECT receiver_id, n_epochs,
+       coalesce(sum(length), 0)::BIGINT AS n_flagged, count(length) AS n_runs,
        count(*) FILTER (length = 1) AS n_isolated, coalesce(max(length), 0) AS longest_run
 FROM (SELECT receiver_id, count(*) AS n_epochs FROM judged GROUP BY receiver_id)
 LEFT JOIN runs USING (receiver_id) GROUP BY receiver_id, n_epochs"""

@@ -25,11 +25,12 @@ def rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the epochs whose mean asymmetry or strength is above the fleet's cut."""
-    return rule.with_rule_flag(_rule_epochs(spark, data_dir)).select(*EPOCH, *rule.RULE_MEANS, "rule_spoofed")
+    flagged = rule.with_rule_flag(_rule_epochs(spark, data_dir))
+    return flagged.select(*EPOCH, *rule.RULE_MEANS, "rule_spoofed")
 
 
 def rule_detector_per_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the rule with each receiver's own cuts, so that a strong antenna isn't taken for an attack."""
+    """Apply the rule with each receiver's own cuts, so that a strong antenna is no alarm."""
     flagged = rule.with_rule_flag(_rule_epochs(spark, data_dir), RECEIVER)
     return flagged.select(*EPOCH, *rule.RULE_MEANS, *rule.RULE_CUTS, "rule_spoofed")
 

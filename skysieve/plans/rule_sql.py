@@ -14,7 +14,8 @@ RULE_FLAG = flag(
 
 RULE_THRESHOLDS = f"""
 WITH readings AS ({COMPLETE})
-SELECT 'corr_symmetry' AS quantity, count(ec - lc) AS n_values, {_SYM_CUT} AS threshold FROM readings
+SELECT 'corr_symmetry' AS quantity, count(ec - lc) AS n_values, {_SYM_CUT} AS threshold
+FROM readings
 UNION ALL SELECT 'cn0', count(cn0), {_CN0_CUT} FROM readings"""
 
 RULE_FLAGS = f"""

@@ -18,7 +18,8 @@ def _path_scores(source: str) -> str:
                generate_subscripts(features, 1) - 1 AS feature_no
         FROM ({source})
     ), walk AS (
-        SELECT receiver_id, time, unnest((SELECT list(DISTINCT tree_id) FROM forest_nodes)) AS tree_id,
+        SELECT receiver_id, time,
+               unnest((SELECT list(DISTINCT tree_id) FROM forest_nodes)) AS tree_id,
                1::BIGINT AS node_no, 0 AS moves
         FROM cells WHERE feature_no = 0
         UNION ALL

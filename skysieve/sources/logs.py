@@ -43,6 +43,11 @@ def uploaded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_readings(uploaded_lines(read_uploads(spark, data_dir)))
 
 
+def csv_readings(spark: SparkSession, path: str, receiver_id: int = 0) -> DataFrame:
+    """The readings in the plain CSV files at ``path``; see ``csv_lines``."""
+    return accepted_readings(csv_lines(spark, path, receiver_id))
+
+
 def uploaded_lines(files: DataFrame) -> DataFrame:
     """Judge every line of uploads that hold a whole log in ``body``.
 
@@ -68,7 +73,7 @@ def csv_lines(spark: SparkSession, path: str, receiver_id: int = 0) -> DataFrame
     ``receiver_id``. The columns are those of ``uploaded_lines`` without ``line_no``; ``file_id``
     is the file's path. Files without data lines give no rows.
     """
-    text = spark.read.text(path)
+    text = spark.read.text(str(path))
     receiver = F.col("receiver_id") if "receiver_id" in text.columns else F.lit(receiver_id)
     lines = text.select(
         F.col("_metadata.file_path").alias("file_id"),

@@ -1,4 +1,4 @@
-"""The fleet's Parquet tables. Table ``name`` is the file or folder ``<data_dir>/<name>.parquet``."""
+"""The fleet's Parquet tables. Each is the file or folder ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 

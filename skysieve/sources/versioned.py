@@ -49,7 +49,8 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Start the table afresh, with ``rows`` as version 0."""
-        writer = self._arranged(rows).withColumn("version", F.lit(0)).write.options(**_WRITE_OPTIONS)
+        first = self._arranged(rows).withColumn("version", F.lit(0))
+        writer = first.write.options(**_WRITE_OPTIONS)
         writer.parquet(self.path, "overwrite", ["version", *self.folders])
 
     def upsert(self, rows: DataFrame, version: int) -> None:
@@ -91,7 +92,7 @@ class VersionedTable:
         else:
             current = scan("snapshot", [snapshot])
         if versions:
-            # Only the later changes are grouped; the bulk of the table is just checked against them.
+            # Only the later changes are grouped; the bulk is just checked against them.
             later = scan("version", versions)
             newest = F.max_by(F.struct(*self.values, "deleted"), "version").alias("newest")
             winners = later.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")

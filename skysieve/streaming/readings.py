@@ -46,7 +46,9 @@ def stream_completeness_monitor(
         )
 
     tallies = job.table("epochs", tally(job.source).schema, EPOCH)
-    hourly = job.table("hourly_counts", per_hour(tally(job.source)).schema, (*RECEIVER, "hour_start"), daily=False)
+    hourly = job.table(
+        "hourly_counts", per_hour(tally(job.source)).schema, (*RECEIVER, "hour_start"), daily=False
+    )
 
     def process(batch: DataFrame, number: int) -> None:
         with merged_with(tallies, tally(batch), merge, number) as changed:
@@ -72,7 +74,8 @@ def stream_rule_alarms(
             return rule.rule_cuts(history)
 
     cuts = job.setting("cuts", cuts_at_rest)
-    alarms = job.table("alarms", f"{_EPOCH_SCHEMA}, sym_mean double, cn0_mean double, rule_spoofed int", EPOCH)
+    schema = f"{_EPOCH_SCHEMA}, sym_mean double, cn0_mean double, rule_spoofed int"
+    alarms = job.table("alarms", schema, EPOCH)
 
     def judge(assembled: DataFrame) -> DataFrame:
         return rule.apply_rule(rule.with_rule_means(assembled), cuts)
@@ -110,9 +113,8 @@ def stream_channel_features(
     assembled = job.table("epochs", assemble(job.source).schema, EPOCH)
     reviser = Reviser(job, assembled, epochs.keep_complete, before=temporal.ROLLING_WIDTH - 1)
     columns = (f"{name} double" for name in (*temporal.DIFFERENCES, *temporal.ROLLING_STATISTICS))
-    features = job.table(
-        "features", f"{_EPOCH_SCHEMA}, channel int, {', '.join(columns)}", (*RECEIVER, "channel", "time")
-    )
+    schema = f"{_EPOCH_SCHEMA}, channel int, {', '.join(columns)}"
+    features = job.table("features", schema, (*RECEIVER, "channel", "time"))
 
     def process(batch: DataFrame, number: int) -> None:
         with merged_with(assembled, assemble(batch), epochs.merge_epochs, number) as changed:
@@ -137,7 +139,8 @@ def _judge_each_epoch(
     def forget_settled(changed: DataFrame) -> DataFrame:
         # From its eighth row on, an epoch can only be withdrawn. For that its tally is enough.
         waiting = f"n_rows < {len(CHANNELS)}"
-        return changed.withColumns({name: F.expr(f"IF({waiting}, {name}, NULL)") for name in CHANNEL_COLUMNS})
+        kept = {name: F.expr(f"IF({waiting}, {name}, NULL)") for name in CHANNEL_COLUMNS}
+        return changed.withColumns(kept)
 
     def process(batch: DataFrame, number: int) -> None:
         news = epochs.assemble_epochs(batch, measures)

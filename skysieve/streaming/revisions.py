@@ -69,7 +69,8 @@ class Reviser:
             yield Revision(hours_of(changed), self.usable(changed), has_neighbours=False)
             return
 
-        self._record_sizes(changed, self.usable(self.stored.read(number, hours_of(changed))), number)
+        whole_hours = self.stored.read(number, hours_of(changed))
+        self._record_sizes(changed, self.usable(whole_hours), number)
         touched = self.sizes.changes(number).select(*self.sizes.keys, F.lit(True).alias("touched"))
         sizes = self.sizes.read(number, touched.select(*RECEIVER).distinct())
         through = F.sum("n_epochs").over(Window.partitionBy(*RECEIVER).orderBy("hour"))
@@ -100,7 +101,7 @@ class Reviser:
 
 
 def _near(marked: str, later: int, earlier: int) -> Column:
-    """Whether an hour is marked, or within ``later`` epochs after or ``earlier`` before one that is."""
+    """Whether an hour is marked, or up to ``later`` epochs after or ``earlier`` before one."""
     through, since = F.col("through"), F.col("through") - F.col("n_epochs")
     forwards, backwards = (
         Window.partitionBy(*RECEIVER).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

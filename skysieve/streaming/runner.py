@@ -47,11 +47,12 @@ class StreamJob:
         self, name: str, schema: StructType | str, keys: Sequence[str], daily: bool = True
     ) -> VersionedTable:
         """Declare one of the job's tables."""
-        self._tables.append(VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, daily))
-        return self._tables[-1]
+        table = VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, daily)
+        self._tables.append(table)
+        return table
 
     def setting(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """A single row, such as cuts, that is computed at the first start and kept over restarts."""
+        """A single row, such as cuts, computed at the first start and kept over restarts."""
         return collected(write_table_once(self.spark, compute, self.folder, name))
 
     def run(self, process: Callable[[DataFrame, int], None]) -> None:

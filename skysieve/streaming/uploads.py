@@ -16,7 +16,8 @@ from skysieve.streaming.runner import Pace, StreamJob, merged_with
 
 _PRECEDENCE = ("uploaded_at", "file_id", "line_no")
 _RUN_SCHEMA = (
-    "receiver_id bigint, start_time bigint, end_time bigint, n_epochs bigint, peak_confidence double"
+    "receiver_id bigint, start_time bigint, end_time bigint, "
+    "n_epochs bigint, peak_confidence double"
 )
 
 
@@ -44,7 +45,8 @@ def stream_ingest_logs(
                 ("rejected_lines", logs.rejected_lines(lines)),
             ):
                 rejects.write.parquet(f"{job.folder}/{name}/batch={number}", "overwrite")
-            with merged_with(current, newest(logs.accepted_readings(lines)), newest, number) as changed:
+            news = newest(logs.accepted_readings(lines))
+            with merged_with(current, news, newest, number) as changed:
                 current.upsert(changed, number)
 
     job.run(process)
@@ -75,7 +77,8 @@ def stream_fused_alarm_segments(
     reach = SMOOTHING_WIDTH // 2
     reviser = Reviser(job, pivoted, ensembles.score_table, before=reach, after=reach)
     keys = (*RECEIVER, "start_time")
-    runs = job.table("hourly_runs", f"{_RUN_SCHEMA}, flagged boolean, opens_hour boolean, closes_hour boolean", keys, daily=False)
+    schema = f"{_RUN_SCHEMA}, flagged boolean, opens_hour boolean, closes_hour boolean"
+    runs = job.table("hourly_runs", schema, keys, daily=False)
     incidents = job.table("incidents", _RUN_SCHEMA, keys, daily=False)
 
     def process(batch: DataFrame, number: int) -> None:

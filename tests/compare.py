@@ -67,5 +67,6 @@ def by_epoch(rows: DataFrame | pa.Table) -> pd.DataFrame:
 
 def csv_content(folder: Path) -> pd.DataFrame:
     """The rows of a folder of CSV part files, in the order of the files' names."""
-    parts = [pd.read_csv(part, float_precision="round_trip") for part in sorted(folder.glob("*.csv"))]
+    files = sorted(folder.glob("*.csv"))
+    parts = [pd.read_csv(file, float_precision="round_trip") for file in files]
     return pd.concat([part for part in parts if len(part)], ignore_index=True)

@@ -125,7 +125,8 @@ def corrections() -> list[dict]:
     rows = clean_readings(seed=4)
     chosen = [rows[7], rows[408], rows[200], rows[200], rows[200], *rows[500:520:3], rows[1700]]
     chosen += clean_readings({9: [START]})
-    chosen += [{**rows[30], **fault} for fault in ({"time": None}, {"channel": 9}, {"channel": None})]
+    faults = ({"time": None}, {"channel": 9}, {"channel": None})
+    chosen += [{**rows[30], **fault} for fault in faults]
     messages = [
         {
             **row,
@@ -148,7 +149,8 @@ def log_files() -> list[dict]:
     """Uploads in several dialects, and deliberately corrupted ones."""
     rows = clean_readings(seed=5)
     odd_cells = ["7", "+7.", ".5", "-1.2E3", " 4 ", "1e999", "1e-999", "0x1p3", "1d", "1_0", "."]
-    odd_cells += ["NaN", "inf", "N/A", "", "1.2.3", "\t5", "5\r", "٣", "1e", "--1", '"2"', "5\u0085"]
+    odd_cells += ["NaN", "inf", "N/A", "", "1.2.3", "1e", "--1", '"2"']
+    odd_cells += ["\t5", "5\r", "5\x85", "٣"]
     odd_keys = [{"time": cell} for cell in ("-5", "1.0", "", "1" * 19, "007", "١")]
     odd_keys += [{"channel": cell} for cell in ("CH3", "8", "ch", "03", "", " ch2 ")]
     damaged = [{**rows[0], "time": 5, "prn": cell, "tow": cell} for cell in odd_cells]
@@ -203,7 +205,8 @@ def injection_plans() -> list[dict]:
 def remote_scores() -> list[dict]:
     """Score messages with attacks across hours and at the ends of logs; some lost or repeated."""
     rng = np.random.default_rng(6)
-    attacked = {*ATTACKS[1], *LOGS[1][:2], LOGS[1][120], *LOGS[2][10:14], LOGS[2][18], *LOGS[3][28:34]}
+    attacked = {*ATTACKS[1], *LOGS[1][:2], LOGS[1][120]}
+    attacked |= {*LOGS[2][10:14], LOGS[2][18], *LOGS[3][28:34]}
     messages = []
     for receiver, times in LOGS.items():
         for place, time in enumerate(times):

@@ -9,7 +9,7 @@ import pytest
 
 from skysieve.models import forest, per_receiver, shards
 from skysieve.models.training import TooFewEpochs
-from skysieve.operators import joins
+from skysieve.operators import joins, sequences
 from skysieve.plans import detection, exploration, fitting, injection, stored_models
 from skysieve.plans.ingest_sql import LOG_READINGS
 from skysieve.plans.injection_sql import INJECTED_READINGS
@@ -53,10 +53,8 @@ def test_all_detectors_are_fused_as_stated(spark, damaged_dir, all_scores):
     assert all_scores.rule_spoofed.equals(by_epoch(run_sql(RULE_FLAGS, damaged_dir)).rule_spoofed)
     assert all_scores.forest_spoofed.equals(alone.forest_spoofed)
     assert_close(all_scores.iso_score, unit_range(alone.anomaly_score))
-    assert_close(
-        all_scores.fusion_score,
-        all_scores.eval("0.3 * iso_score + 0.4 * lstm_score + 0.2 * cnn_score + 0.1 * rule_spoofed"),
-    )
+    blend = "0.3 * iso_score + 0.4 * lstm_score + 0.2 * cnn_score + 0.1 * rule_spoofed"
+    assert_close(all_scores.fusion_score, all_scores.eval(blend))
     assert_follows_from_fusion_score(all_scores)
     assert not all_scores.isna().any(axis=None)
     has_sequence = all_scores.groupby("receiver_id").cumcount() >= 20
@@ -87,10 +85,11 @@ def test_planted_attacks_are_found_and_little_else(spark, make_dir, monkeypatch)
 def test_simpler_ensembles_use_the_same_models(spark, damaged_dir, all_scores, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "skysieve"):
         baseline = by_epoch(detection.forest_or_rule_detections(spark, damaged_dir, tmp_path))
-    assert baseline.spoofed.tolist() == (all_scores.forest_spoofed | all_scores.rule_spoofed).tolist()
+    flags = all_scores.forest_spoofed | all_scores.rule_spoofed
+    assert baseline.spoofed.tolist() == flags.tolist()
     assert_close(baseline.confidence, brute_force.logistic(10 * baseline.anomaly_score))
     assert_written(tmp_path / "detections", baseline)
-    assert f"{baseline.spoofed.sum()} epochs flagged, {(1 - baseline.spoofed).sum()} clean" in caplog.text
+    assert f"{flags.sum()} epochs flagged, {(1 - flags).sum()} clean" in caplog.text
 
     either = by_epoch(detection.forest_or_lstm_detections(spark, damaged_dir, tmp_path))
     total = either.anomaly_score + either.lstm_score
@@ -175,13 +174,17 @@ def test_each_receiver_is_treated_like_a_fleet_of_one(spark, damaged_dir, make_d
         assert_follows_from_fusion_score(log)
 
     for receiver in (1, 3):
-        own = make_dir(observations=[r for r in fleet.observations() if r["receiver_id"] == receiver])
+        rows = [row for row in fleet.observations() if row["receiver_id"] == receiver]
+        own = make_dir(observations=rows)
         expected = by_epoch(detection.score_all_detectors(spark, own))[result.columns]
         assert_close(result[result.receiver_id == receiver], expected)
 
 
-def test_splitting_receivers_over_tasks_changes_nothing(spark, damaged_dir, each_alone, monkeypatch):
-    monkeypatch.setattr(per_receiver, "SEQUENCES_PER_SHARD", 20)
+def test_splitting_receivers_over_tasks_changes_nothing(
+    spark, damaged_dir, each_alone, monkeypatch
+):
+    monkeypatch.setattr(sequences, "SEQUENCES_PER_BATCH", 16)
+    monkeypatch.setattr(per_receiver, "WHOLE_BATCHES", 2)
     monkeypatch.setattr(forest, "EPOCHS_PER_SHARD", 25)
     monkeypatch.setattr(shards, "FAN", 3)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
@@ -197,7 +200,8 @@ def test_a_fleet_of_short_logs_gives_no_rows_per_receiver(spark, make_dir):
 def test_injection_evaluation_counts_the_flags_on_the_changed_rows(spark, damaged_dir, make_dir):
     result = injection.injection_detector_evaluation(spark, damaged_dir).collect()
     changed = run_sql(INJECTED_READINGS, damaged_dir)
-    scores = by_epoch(detection.score_all_detectors(spark, make_dir(observations=changed.to_pylist())))
+    changed_dir = make_dir(observations=changed.to_pylist())
+    scores = by_epoch(detection.score_all_detectors(spark, changed_dir))
     covered = {(row["receiver_id"], row["time"]) for row in changed.to_pylist() if row["injected"]}
     injected = np.array([epoch in covered for epoch in zip(scores.receiver_id, scores.time)])
 

@@ -21,7 +21,9 @@ from tests.compare import assert_same_rows, by_epoch, csv_content
 
 def test_cells_are_read_strictly(spark):
     numbers = {"7": 7, "+7.": 7, ".5": 0.5, "-1.2E3": -1200, " 4 ": 4, "1e-999": 0}
-    rubbish = ["1e999", "0x1p3", "1d", ".", "", "NaN", "inf", "1.2.3", "\t5", "1 2", "e5", "1e", "c"]
+    # Deliberately corrupted cells, made up for the test.
+    rubbish = ["1e999", "0x1p3", "1d", ".", "", "NaN", "inf"]
+    rubbish += ["1.2.3", "\t5", "1 2", "e5", "1e", "c"]
     row = fleet.clean_readings({1: [0]})[0]
     cells = [{**row, "time": time, "cn0": cell} for time, cell in enumerate([*numbers, *rubbish])]
     for columns in (LOG_COLUMNS, (*LOG_COLUMNS, "remark")):
@@ -30,11 +32,14 @@ def test_cells_are_read_strictly(spark):
         assert [reading.cn0 for reading in found] == [*numbers.values(), *[None] * len(rubbish)]
 
 
-def test_plain_csv_files_are_split_and_read_by_their_own_headers(spark, tmp_path, make_dir, settings):
+def test_plain_csv_files_are_split_and_read_by_their_own_headers(
+    spark, tmp_path, make_dir, settings
+):
     first, second = fleet.clean_readings({3: range(40)}), fleet.clean_readings({4: range(5)})
+    other_dialect = "\N{BYTE ORDER MARK}" + fleet.log_text(second, LOG_COLUMNS[::-1], "\r\n")
     texts = {
         "receiver_id=3/a.csv": " \n" * 3000 + fleet.log_text(first),
-        "receiver_id=4/b.csv": "\N{BYTE ORDER MARK}" + fleet.log_text(second, LOG_COLUMNS[::-1], "\r\n"),
+        "receiver_id=4/b.csv": other_dialect,
         "receiver_id=4/c.csv": fleet.log_text(second, LOG_COLUMNS[1:]),
     }
     for name, text in texts.items():
@@ -43,9 +48,10 @@ def test_plain_csv_files_are_split_and_read_by_their_own_headers(spark, tmp_path
     settings({"spark.sql.files.maxPartitionBytes": "4096"})
     lines = logs.csv_lines(spark, str(tmp_path))
     expected = read_observations(spark, make_dir(observations=first + second))
-    assert_same_rows(*(rows.select(*READING, *MEASURES) for rows in (logs.accepted_readings(lines), expected)))
-    accounts = sorted(logs.account_for_lines(lines).collect())
-    assert [(row.status, row.n_lines) for row in accounts] == [("ok", 320), ("ok", 40), ("bad_header", 40)]
+    columns = (*READING, *MEASURES)
+    assert_same_rows(logs.accepted_readings(lines).select(*columns), expected.select(*columns))
+    accounts = logs.account_for_lines(lines).orderBy("file_id").select("status", "n_lines")
+    assert accounts.collect() == [("ok", 320), ("ok", 40), ("bad_header", 40)]
 
 
 def test_quarantines_hold_what_the_accounts_count(spark, damaged_dir, tmp_path):
@@ -69,7 +75,7 @@ def test_merging_corrections_again_changes_nothing(spark, damaged_dir, tmp_path)
     assert sorted(set_aside.reason) == ["bad_channel", "bad_channel", "bad_time"]
 
 
-def test_a_refresh_writes_only_the_corrected_epochs_and_can_be_repeated(spark, damaged_dir, tmp_path):
+def test_a_refresh_writes_only_corrected_epochs_and_can_be_repeated(spark, damaged_dir, tmp_path):
     observations = read_observations(spark, damaged_dir)
     corrections = read_table(spark, damaged_dir, "corrections")
     table = features.store_features(observations, tmp_path)
@@ -81,7 +87,9 @@ def test_a_refresh_writes_only_the_corrected_epochs_and_can_be_repeated(spark, d
     assert features.store_features(observations, tmp_path).latest_version() == 0
 
 
-def test_detections_are_sorted_across_files_and_replaced_by_a_rerun(spark, sample_dir, damaged_dir, tmp_path, settings):
+def test_detections_are_sorted_across_files_and_replaced_by_a_rerun(
+    spark, sample_dir, damaged_dir, tmp_path, settings
+):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     remote.export_fused_detections(spark, sample_dir, tmp_path)
     result = by_epoch(remote.export_fused_detections(spark, damaged_dir, tmp_path))
@@ -96,7 +104,8 @@ def test_versioned_table_keeps_the_latest_rows(spark, tmp_path, monkeypatch, lis
     table = versioned.VersionedTable(spark, str(tmp_path / "notes"), schema, EPOCH)
     assert table.read().isEmpty()
 
-    table.upsert(local_table(spark, [(1, -1, "a"), (1, 5, "b"), (1, 6, "c"), (2, 16 * day, "d")], schema), 0)
+    first = [(1, -1, "a"), (1, 5, "b"), (1, 6, "c"), (2, 16 * day, "d")]
+    table.upsert(local_table(spark, first, schema), 0)
     table.upsert(local_table(spark, [(1, 5, "lost in a crash")], schema), 1)
     hours = local_table(spark, [(1, 0), (2, 24)], "receiver_id bigint, hour bigint")
     table.synchronize(local_table(spark, [(1, 5, "b"), (2, day, None)], schema), 1, hours)

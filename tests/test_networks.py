@@ -66,7 +66,8 @@ def test_shared_arithmetic_equals_each_sequence_alone(name, n_sequences, length)
 def test_fresh_weights_fill_their_bounds_and_ignore_the_other_network(name):
     alone = Networks.fresh([name]).tensors()[name]
     together = Networks.fresh(["cnn", "lstm"]).tensors()[name]
-    widths = {"encoder": 64, "decoder": 116, "layer1": 348, "layer2": 192, "layer3": 96, "layer4": 192}
+    widths = {"encoder": 64, "decoder": 116}
+    widths |= {"layer1": 3 * 116, "layer2": 3 * 64, "layer3": 3 * 32, "layer4": 3 * 64}
     for tensor, values in alone.items():
         assert 0.8 < np.abs(values).max() * widths[tensor.split(".")[0]] ** 0.5 <= 1
         np.testing.assert_array_equal(values, together[tensor])
@@ -102,7 +103,8 @@ def test_loss_curve_equals_plain_adam(spark, damaged_dir, inputs, saved_weights,
     job = getattr(fitting, f"train_{name}_autoencoder")
     curve = job(spark, damaged_dir, tmp_path).orderBy("step").collect()
 
-    logs = [np.stack(log.features)[:-1] for _, log in inputs.groupby("receiver_id") if len(log) > 20]
+    receivers = (log for _, log in inputs.groupby("receiver_id"))
+    logs = [np.stack(log.features)[:-1] for log in receivers if len(log) > 20]
     n_sequences = sum(len(log) - 19 for log in logs)
     tensors = brute_force.tensors_in(saved_weights, name)
     mean, square, losses = dict.fromkeys(tensors, 0), dict.fromkeys(tensors, 0), []
@@ -174,10 +176,12 @@ def test_stopped_training_resumes_but_not_on_other_data(spark, tmp_path, monkeyp
             train(batches, start, settings, str(tmp_path))
         with caplog.at_level(logging.INFO, "skysieve"):
             resumed = train(batches, start, settings, str(tmp_path))
-    assert [message[:11] for message in caplog.messages] == ["resuming af", "lstm step 3", "lstm step 4"]
+    logged = [message.split(":")[0] for message in caplog.messages]
+    assert logged[-3:] == ["resuming after update 2", "lstm step 3 of 4", "lstm step 4 of 4"]
     np.testing.assert_allclose(resumed.networks.weights, expected.networks.weights, atol=1e-12)
     np.testing.assert_allclose(resumed.losses, expected.losses, rtol=1e-12)
 
     with training_batches(small_vectors(spark, seed=1)) as batches:
         afresh = train(batches, start, settings, str(tmp_path))
-        np.testing.assert_allclose(afresh.losses, train(batches, start, settings).losses, rtol=1e-12)
+        expected = train(batches, start, settings)
+    np.testing.assert_allclose(afresh.losses, expected.losses, rtol=1e-12)

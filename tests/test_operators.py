@@ -9,7 +9,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skysieve.functions import numeric, signal
-from skysieve.operators import ensembles, evaluation, injection, joins, ordering, scaling, sequences, temporal
+from skysieve.operators import (
+    ensembles,
+    evaluation,
+    injection,
+    joins,
+    ordering,
+    scaling,
+    sequences,
+    temporal,
+)
 from skysieve.operators.epochs import complete_epochs, epochs_of_size
 from skysieve.operators.features import featured_epochs
 from skysieve.operators.rule import rule_epochs, with_rule_flag
@@ -32,6 +41,7 @@ def column(rows, expression):
 def random_log() -> pd.DataFrame:
     """Epochs with gaps from a second to days, and flags in runs of any length."""
     rng = np.random.default_rng(0)
+    receivers = [(900, 0.3), (400, 0.03), (21, 1), (4, 1), (1, 1)]
     logs = [
         pd.DataFrame(
             {
@@ -41,7 +51,7 @@ def random_log() -> pd.DataFrame:
                 "confidence": rng.random(size),
             }
         )
-        for receiver, (size, switching) in enumerate([(900, 0.3), (400, 0.03), (21, 1), (4, 1), (1, 1)])
+        for receiver, (size, switching) in enumerate(receivers)
     ]
     return pd.concat(logs, ignore_index=True)
 
@@ -52,7 +62,8 @@ def test_differences_and_rolling_statistics(spark):
     assert column(squares, temporal.difference("x", window)) == [None, 3, 5, 7, 9, 11]
     assert column(squares, temporal.second_difference("x", window)) == [None, None, 2, 2, 2, 2]
     assert column(squares, temporal.rolling_mean("x", window)) == [None] * 4 + [11, 18]
-    assert column(squares, temporal.rolling_std("x", window))[4:] == pytest.approx([9.66954, 12.786712])
+    deviations = column(squares, temporal.rolling_std("x", window))
+    assert deviations == pytest.approx([None] * 4 + [9.66954, 12.786712])
     holed = series(spark, [1, None, 3, 4, 5, 6, 7])
     assert column(holed, temporal.rolling_mean("x", window)) == [None] * 6 + [5]
 
@@ -74,7 +85,8 @@ def test_undefined_signal_features_are_null(spark):
     rows = [(0, 1.0, 0.0), (1, 1.0, -1e-6), (2, -4.0, 2.0), (3, 1e308, 0.0)]
     readings = local_table(spark, rows, "time bigint, pip double, pqp double")
     assert column(readings, signal.power_ratio()) == pytest.approx([1e6, None, -2, None])
-    assert column(readings, signal.power_log_ratio()) == pytest.approx([math.log(1e6), None, None, None])
+    logarithms = column(readings, signal.power_log_ratio())
+    assert logarithms == pytest.approx([math.log(1e6), None, None, None])
 
 
 def test_cuts_flags_and_confidence(spark):
@@ -83,20 +95,23 @@ def test_cuts_flags_and_confidence(spark):
     assert tuple(cuts) == pytest.approx((9.507572, 10.208225))
     assert column(scores, numeric.threshold_flag(x, 3)) == [0, 0, 0, 0, 0, 1, 0]
     extremes = series(spark, [0.65, 0.55, -1e6, 1e6])
-    assert column(extremes, numeric.sigmoid_confidence(x, 0.55)) == pytest.approx([0.731059, 0.5, 0, 1])
+    confidences = column(extremes, numeric.sigmoid_confidence(x, 0.55))
+    assert confidences == pytest.approx([0.731059, 0.5, 0, 1])
 
 
 def test_scalers_keep_the_outliers_of_a_flat_feature(spark):
     vectors = series(spark, [1, 2, 3, 4, 5, 100]).selectExpr(
         "time", "array(x, IF(x > 5, 9D, 5D), 0.1D, IF(x > 5, 1e300, 0D)) AS features"
     )
-    assert column(scaling.robust_scale(vectors), "features")[-1] == pytest.approx([38.6, 4, 0, 1e300])
+    robust = column(scaling.robust_scale(vectors), "features")[-1]
+    assert robust == pytest.approx([38.6, 4, 0, 1e300])
     standard = column(scaling.standard_scale(vectors), "features")[-1]
     assert standard[1:3] == [pytest.approx(5**0.5), 0] and 1 < standard[3] < 3
 
 
 def test_equal_readings_have_no_spread_and_raise_no_alarm(spark, make_dir):
-    rows = [{**row, "cn0": 0.1, "ec": 0.7, "lc": 0.0} for row in fleet.clean_readings({1: range(9)})]
+    equal = {"cn0": 0.1, "ec": 0.7, "lc": 0.0}
+    rows = [row | equal for row in fleet.clean_readings({1: range(9)})]
     rows[3]["cn0"] = rows[12]["ec"] = None
     readings = read_observations(spark, make_dir(observations=rows))
     assert set(featured_epochs(readings).select("cn0_mean", "cn0_std").collect()) == {(0.1, 0)}
@@ -109,7 +124,9 @@ def test_constant_scores_flag_nothing(spark):
     )
     flagged = ensembles.with_network_flags(ensembles.with_forest_flag(scores))
     compared = ensembles.compare_ensembles(flagged)
-    outcome = compared.select("vote_sum", "fusion_spoofed", "fusion_confidence", "forest_or_lstm_confidence")
+    outcome = compared.select(
+        "vote_sum", "fusion_spoofed", "fusion_confidence", "forest_or_lstm_confidence"
+    )
     assert set(outcome.collect()) == {(0, 0, 0.5, None)}
     assert sorted(evaluation.histogram(compared, "fusion_score", 2).collect()) == [
         (1, -0.4, pytest.approx(0.1), 0),
@@ -132,7 +149,8 @@ def test_smoothing_by_the_hour_equals_one_window(spark, random_log, width):
 
 def test_numbering_and_runs_by_the_hour_equal_one_window(spark, random_log):
     epochs, logs = spark.createDataFrame(random_log), random_log.groupby("receiver_id")
-    assert by_epoch(ordering.number_epochs(epochs)).epoch_no.tolist() == (logs.cumcount() + 1).tolist()
+    numbered = by_epoch(ordering.number_epochs(epochs))
+    assert numbered.epoch_no.tolist() == (logs.cumcount() + 1).tolist()
     runs = random_log.groupby((logs.spoofed.diff() != 0).cumsum())
     assert sorted(ordering.flag_runs(epochs).collect()) == [
         (run.receiver_id.iloc[0], run.time.min(), run.time.max(), len(run), run.confidence.max())
@@ -149,12 +167,12 @@ def test_batches_hold_exactly_the_sliding_sequences(spark, random_log, monkeypat
         for receiver, log in random_log.groupby("receiver_id")
         for place in range(20, len(log))
     }
-    slid = sequences.sliding_sequences(vectors).withColumn("vectors", F.flatten("vectors")).collect()
-    assert sorted((row[:2], row.vectors) for row in slid) == sorted(expected.items())
+    slid = sequences.sliding_sequences(vectors).withColumn("vectors", F.flatten("vectors"))
+    assert sorted((row[:2], row.vectors) for row in slid.collect()) == sorted(expected.items())
     batches = sequences.sequence_batches(vectors).collect()
     unpacked = [
         ((receiver, time), values[place : place + 20])
-        for receiver, times, values in batches
+        for receiver, _, times, values in batches
         for place, time in enumerate(times)
     ]
     assert sorted(unpacked) == sorted(expected.items())
@@ -163,7 +181,9 @@ def test_batches_hold_exactly_the_sliding_sequences(spark, random_log, monkeypat
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("broadcast_bytes, hot_key_rows", [(2**20, 50), (0, 50), (0, 10**6)])
-def test_every_way_of_a_lookup_join_equals_a_plain_join(spark, monkeypatch, how, broadcast_bytes, hot_key_rows):
+def test_every_way_of_a_lookup_join_equals_a_plain_join(
+    spark, monkeypatch, how, broadcast_bytes, hot_key_rows
+):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
     key = "CASE id % 4 WHEN 0 THEN 6 WHEN 1 THEN 7 WHEN 2 THEN NULL ELSE id END AS time"
@@ -177,10 +197,11 @@ def test_cells_cover_a_range_exactly_once(spark):
     rng = np.random.default_rng(0)
     ranges = [(-(2**63), 2**63 - 1), (0, 0), (-1, 0), (16, 31), (2**63 - 20, 2**63 - 1)]
     ranges += [sorted(rng.integers(-(2**bits), 2**bits, 2).tolist()) for bits in range(1, 63)]
-    plans = local_table(spark, [(n, 1, *span) for n, span in enumerate(ranges)], SCHEMAS["injection_plans"])
-    cells = injection.plan_cells(plans).collect()
+    rows = [(number, 1, *span) for number, span in enumerate(ranges)]
+    cells = injection.plan_cells(local_table(spark, rows, SCHEMAS["injection_plans"])).collect()
     for number, (start, end) in enumerate(ranges):
-        spans = sorted((c.cell << c.shift, (c.cell + 1) << c.shift) for c in cells if c.plan_id == number)
+        own = (row for row in cells if row.plan_id == number)
+        spans = sorted((row.cell << row.shift, (row.cell + 1) << row.shift) for row in own)
         assert [first for first, _ in spans] + [end + 1] == [start] + [after for _, after in spans]
         assert len(spans) <= 30 * 16
 

@@ -66,7 +66,8 @@ def test_approximate_feature_quartiles(spark, sample_dir, empty_dir):
 
 def test_approximate_rule(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    found, exact = by_epoch(rule.approx_rule_detector(spark, data_dir)), by_epoch(run_sql(RULE_FLAGS, data_dir))
+    found = by_epoch(rule.approx_rule_detector(spark, data_dir))
+    exact = by_epoch(run_sql(RULE_FLAGS, data_dir))
     readings = by_epoch(run_sql(COMPLETE, data_dir))
     ((sym_cut, cn0_cut),) = found[["sym_cut", "cn0_cut"]].drop_duplicates().to_numpy()
     assert_near_rank(sym_cut, (readings.ec - readings.lc).abs().dropna(), 0.98)

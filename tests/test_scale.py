@@ -74,7 +74,9 @@ def shuffled_bytes(rows) -> list[list[int]]:
     ],
     ids=lambda job: job.__name__,
 )
-def test_no_shuffle_is_lopsided_even_if_nothing_is_broadcast(spark, lopsided_dir, settings, monkeypatch, job):
+def test_no_shuffle_is_lopsided_even_if_nothing_is_broadcast(
+    spark, lopsided_dir, settings, monkeypatch, job
+):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
     settings({"spark.sql.shuffle.partitions": "32", "spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -105,6 +107,6 @@ def test_results_are_the_same_if_nothing_is_broadcast(spark, damaged_dir, monkey
 def test_scans_read_only_what_a_job_needs(spark, damaged_dir, capsys):
     features.rolling_channel_stats(spark, damaged_dir).explain("formatted")
     plan = capsys.readouterr().out
-    read = {name for schema in re.findall("ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", schema)}
+    read = set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: (.*)", plan))))
     assert read == {"receiver_id", "time", "channel", "carrier_doppler_hz", "pseudorange_m"}
     assert "PushedFilters: [IsNotNull(time)]" in plan

@@ -33,7 +33,9 @@ def deliveries(rows: list[dict]) -> list[list[dict]]:
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_disorder_small_batches_and_a_crash_change_nothing(spark, data_root, tmp_path, monkeypatch, job):
+def test_disorder_small_batches_and_a_crash_change_nothing(
+    spark, data_root, tmp_path, monkeypatch, job
+):
     name, sql = STREAMS[job]
     first, *later = deliveries(fleet.all_tables()[name])
     data_dir = fleet.write_tables(tmp_path / "data", data_root / "sf0.001", **{name: first})
@@ -46,7 +48,10 @@ def test_disorder_small_batches_and_a_crash_change_nothing(spark, data_root, tmp
         if version == 3 and table.path.rpartition("/")[2] in RESULT_TABLES:
             raise RuntimeError("stopped by the test")
 
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="by the test"):
+    with (
+        monkeypatch.context() as patched,
+        pytest.raises(StreamingQueryException, match="stopped by the test"),
+    ):
         patched.setattr(VersionedTable, "upsert", crash_after_writing)
         job(spark, data_dir, tmp_path / "out", pace)
     assert_same_rows(job(spark, data_dir, tmp_path / "out", pace), run_sql(sql, data_dir))
