@@ -21,7 +21,7 @@ from skysieve.models.networks import Networks
 from skysieve.models.shards import fan_in, sum_vectors
 from skysieve.operators.sequences import SEQUENCES_PER_BATCH, sequence_batches
 from skysieve.schema import SEQUENCE_LENGTH
-from skysieve.sources.sinks import MARK_SUCCESS
+from skysieve.sources.sinks import parquet_writer
 from skysieve.storage import local_table, matching_paths, staged
 
 log = logging.getLogger(__name__)
@@ -200,5 +200,5 @@ class _Journal:
     def save(self, progress: Progress) -> None:
         self.entry += 1
         row = {"recipe": [self.recipe], "step": [progress.step], "state": [progress.to_bytes()]}
-        writer = self.spark.createDataFrame(pa.table(row)).write.options(**MARK_SUCCESS)
-        writer.parquet(f"{self.folder}/entry={self.entry}", "overwrite")
+        writer = parquet_writer(self.spark.createDataFrame(pa.table(row)))
+        writer.parquet(f"{self.folder}/entry={self.entry}")

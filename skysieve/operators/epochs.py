@@ -27,14 +27,15 @@ def assemble_epochs(
     ``measures``, and any further ``aggregates``, may use ``corr_symmetry``. Which reading stands
     for a repeated channel is left open, since such an epoch is not complete.
     """
+    readings = timed(readings).withColumn("corr_symmetry", corr_symmetry())
     if len(measures) > _FEW_MEASURES:
-        pick = f"first(struct({', '.join(measures)})) FILTER (WHERE channel = {{channel}})"
+        readings = readings.withColumn("reading", F.struct(*measures))
+        pick = "first(reading) FILTER (WHERE channel = {channel})"
     else:
         cells = (f"max(IF(channel = {{channel}}, {name}, NULL)) AS {name}" for name in measures)
         pick = f"struct({', '.join(cells)})"
     channels = [F.expr(f"{pick.format(channel=c)} AS ch{c}") for c in CHANNELS if measures]
-    grouped = timed(readings).withColumn("corr_symmetry", corr_symmetry()).groupBy(*EPOCH)
-    return grouped.agg(*tally_readings(), *channels, *aggregates)
+    return readings.groupBy(*EPOCH).agg(*tally_readings(), *channels, *aggregates)
 
 
 def merge_epochs(parts: DataFrame) -> DataFrame:

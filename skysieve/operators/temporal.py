@@ -39,14 +39,14 @@ def second_difference(measure: str, series: WindowSpec) -> Column:
 
 def rolling_mean(measure: str, series: WindowSpec, width: int = ROLLING_WIDTH) -> Column:
     """The mean of the last ``width`` rows, this one included; null unless all have a value."""
-    frame = series.rowsBetween(1 - width, 0)
-    return F.when(F.count(measure).over(frame) == width, F.avg(measure).over(frame))
+    return F.col(measure) + sum(_offsets(measure, series, width)) / width
 
 
 def rolling_std(measure: str, series: WindowSpec, width: int = ROLLING_WIDTH) -> Column:
     """The sample standard deviation of the same rows as ``rolling_mean``."""
-    frame = series.rowsBetween(1 - width, 0)
-    return F.when(F.count(measure).over(frame) == width, F.stddev_samp(measure).over(frame))
+    offsets = _offsets(measure, series, width)
+    squares = width * sum(offset**2 for offset in offsets) - sum(offsets) ** 2
+    return F.sqrt(squares / (width * (width - 1)))
 
 
 def jump(quantity: str, factor: float = JUMP_FACTOR) -> Column:
@@ -116,3 +116,12 @@ def _differences(readings: DataFrame, series: WindowSpec) -> dict[str, Column]:
     if "carrier_phase" in readings.columns:
         differences["phase_diff"] = difference("carrier_phase", series)
     return differences
+
+
+def _offsets(measure: str, series: WindowSpec, width: int) -> list[Column]:
+    """The earlier values of a rolling window, relative to this row's.
+
+    They are small where ranges are not, so no digits are lost. A sliding frame would also
+    aggregate all of its rows again for every row.
+    """
+    return [F.lag(measure, back).over(series) - F.col(measure) for back in range(1, width)]

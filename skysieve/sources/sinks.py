@@ -2,21 +2,33 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from skysieve.schema import DETECTION_COLUMNS, EPOCH
 from skysieve.storage import matching_paths
 
 DETECTIONS_SCHEMA = "receiver_id bigint, time bigint, spoofed int, confidence double"
 
-# Restarts tell a finished folder by its ``_SUCCESS`` file, so it is written on every cluster.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces one whole folder, whatever the cluster's defaults are.
+
+    It always leaves a ``_SUCCESS`` file, by which restarts tell a finished folder. Measurements
+    hardly ever repeat, and not trying a dictionary on them halves the time of a write.
+    """
+    measurements = (name for name, kind in rows.dtypes if kind == "double")
+    return (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .options(**{f"parquet.enable.dictionary#{name}": "false" for name in measurements})
+    )
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as the Parquet table ``<folder>/<name>.parquet`` and return its content."""
     path = f"{folder}/{name}.parquet"
-    rows.write.options(**MARK_SUCCESS).parquet(path, "overwrite")
+    parquet_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

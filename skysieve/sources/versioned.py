@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skysieve.functions.clock import HOUR, day_of, hour_of
-from skysieve.sources.sinks import MARK_SUCCESS
+from skysieve.sources.sinks import parquet_writer
 from skysieve.storage import matching_paths
 
 DAY_SLOTS = 16
 # More days than this are pruned as one range instead of one by one.
 MAX_LISTED_DAYS = 2000
 
-_WRITE_OPTIONS = {"partitionOverwriteMode": "static", **MARK_SUCCESS}
-
 
 class VersionedTable:
     """A table with the columns of ``schema``, unique in ``keys``.
@@ -50,8 +48,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame) -> None:
         """Start the table afresh, with ``rows`` as version 0."""
         first = self._arranged(rows).withColumn("version", F.lit(0))
-        writer = first.write.options(**_WRITE_OPTIONS)
-        writer.parquet(self.path, "overwrite", ["version", *self.folders])
+        parquet_writer(first).partitionBy("version", *self.folders).parquet(self.path)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as the changes of ``version``. A true ``deleted`` column removes a key."""
@@ -119,8 +116,8 @@ class VersionedTable:
         return stored.hint("rebalance", "day").withColumn("day_slot", F.pmod("day", DAY_SLOTS))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = self._arranged(rows).write.options(**_WRITE_OPTIONS)
-        writer.parquet(f"{self.path}/{folder}", "overwrite", self.folders)
+        writer = parquet_writer(self._arranged(rows))
+        writer.partitionBy(*self.folders).parquet(f"{self.path}/{folder}")
 
     def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         schema = self.schema.toNullable().add("deleted", "boolean")

@@ -10,6 +10,7 @@ from skysieve.operators.ordering import SMOOTHING_WIDTH, hourly_runs, stitch_run
 from skysieve.plans.remote import uploaded_scores
 from skysieve.schema import EPOCH, MEASURES, READING, RECEIVER
 from skysieve.sources import logs
+from skysieve.sources.sinks import parquet_writer
 from skysieve.storage import staged
 from skysieve.streaming.revisions import Reviser
 from skysieve.streaming.runner import Pace, StreamJob, merged_with
@@ -44,7 +45,7 @@ def stream_ingest_logs(
                 ("rejected_files", logs.rejected_files(batch)),
                 ("rejected_lines", logs.rejected_lines(lines)),
             ):
-                rejects.write.parquet(f"{job.folder}/{name}/batch={number}", "overwrite")
+                parquet_writer(rejects).parquet(f"{job.folder}/{name}/batch={number}")
             news = newest(logs.accepted_readings(lines))
             with merged_with(current, news, newest, number) as changed:
                 current.upsert(changed, number)
