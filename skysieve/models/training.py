@@ -26,8 +26,10 @@ from skysieve.storage import local_table, matching_paths, staged
 
 log = logging.getLogger(__name__)
 
-# Roughly twenty seconds of training.
+# Some twenty seconds of work. Every task returns a gradient, so on very large tables the tasks
+# grow instead of their number.
 EPOCHS_PER_TASK = 50_000
+MAX_TASKS_PER_CORE = 16
 
 
 class TooFewEpochs(ValueError):
@@ -102,7 +104,7 @@ def training_batches(inputs: DataFrame) -> AbstractContextManager[DataFrame]:
     """Stage the sequences of ``inputs`` for a ``with`` block, dealt out evenly over the tasks."""
     n_epochs = inputs.count()
     cores = inputs.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(n_epochs / (cores * EPOCHS_PER_TASK))
+    waves = min(math.ceil(n_epochs / (cores * EPOCHS_PER_TASK)), MAX_TASKS_PER_CORE)
     tasks = max(min(cores * waves, n_epochs // SEQUENCES_PER_BATCH), 1)
     return staged(sequence_batches(inputs).repartition(tasks))
 

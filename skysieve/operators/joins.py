@@ -15,6 +15,11 @@ HOT_KEY_ROWS = 250_000
 MAX_HOT_KEYS = 10_000
 
 
+def fits_broadcast(table: DataFrame, row_bytes: int | None = None) -> bool:
+    """Count a table and tell whether it may be broadcast. Give ``row_bytes`` if it holds arrays."""
+    return table.count() * (row_bytes or 16 * len(table.columns)) <= BROADCAST_BYTES
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -26,12 +31,11 @@ def lookup_join(
 
     The lookup is counted first and broadcast if it is small. Otherwise only its rows for the hot
     keys are broadcast, so that the rows of those keys stay spread as they are, and the rest is
-    joined by a shuffle. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Give
-    ``row_bytes`` if the lookup holds arrays.
+    joined by a shuffle. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     lookup = checkpoint(lookup)
     keys = list(keys)
-    if lookup.count() * (row_bytes or 16 * len(lookup.columns)) <= BROADCAST_BYTES:
+    if fits_broadcast(lookup, row_bytes):
         return rows.join(F.broadcast(lookup), keys, how)
 
     sizes = rows.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS)

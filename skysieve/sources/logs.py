@@ -6,9 +6,10 @@ spaces around fields and blank lines are ignored. A bad file or line never stops
 ``status`` or ``verdict`` that says why it gave no reading.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysieve.operators.joins import lookup_join
 from skysieve.schema import LOG_COLUMNS, MEASURES, REAL_MEASURES
 from skysieve.sources.tables import read_table, without_non_finite
 
@@ -25,6 +26,8 @@ _PLAIN_LINE = r"\A[0-9.,eE+ch -]*+\z"
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _LINE_END = r"\r?\n"
+# A file's path and layout. Its header, which may have any length, is kept only as a digest.
+_LAYOUT_BYTES = 1024
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +74,7 @@ def csv_lines(spark: SparkSession, path: str, receiver_id: int = 0) -> DataFrame
 
     Files under folders named ``receiver_id=<n>`` belong to that receiver, others to
     ``receiver_id``. The columns are those of ``uploaded_lines`` without ``line_no``; ``file_id``
-    is the file's path. Files without data lines give no rows.
+    is the file's path. Lines that repeat the header, and files without data lines, give no rows.
     """
     text = spark.read.text(str(path))
     receiver = F.col("receiver_id") if "receiver_id" in text.columns else F.lit(receiver_id)
@@ -80,24 +83,21 @@ def csv_lines(spark: SparkSession, path: str, receiver_id: int = 0) -> DataFrame
         F.col("_metadata.file_block_start").alias("piece"),
         receiver.cast("bigint").alias("receiver_id"),
         F.col("value").alias("text"),
-        F.monotonically_increasing_id().alias("place"),
     ).where(_is_filled(F.col("text")))
 
-    # Spark cuts a large file into pieces. Joining per piece keeps such a file spread over tasks.
-    in_file = Window.partitionBy("file_id").orderBy("piece")
-    headers = (
-        lines.groupBy("file_id", "piece")
-        .agg(F.min_by("text", "place").alias("first_line"), F.min("place").alias("first_place"))
-        .select(
-            "file_id",
-            "piece",
-            F.first("first_line").over(in_file).alias("header"),
-            F.when(F.row_number().over(in_file) == 1, F.col("first_place")).alias("header_place"),
-        )
-        .select("*", F.inline(F.array(_layout(F.col("header")))))
+    # However Spark cuts a file into pieces, it reads each piece from its start.
+    first_line = F.min_by("text", F.struct("piece", "place")).alias("header")
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    headers = placed.groupBy("file_id").agg(first_line)
+    layouts = headers.select(
+        "file_id",
+        F.octet_length("header").alias("header_length"),
+        F.sha2("header", 256).alias("header_digest"),
+        F.inline(F.array(_layout(F.col("header")))),
     )
-    data = lines.join(headers, ["file_id", "piece"]).where("NOT place <=> header_place")
-    return _judge(data.drop("piece", "place", "header", "header_place"))
+    headed = lookup_join(lines.drop("piece"), layouts, ["file_id"], row_bytes=_LAYOUT_BYTES)
+    data = headed.where("octet_length(text) != header_length OR sha2(text, 256) != header_digest")
+    return _judge(data.drop("header_length", "header_digest"))
 
 
 def accepted_readings(lines: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skysieve.functions.clock import HOUR, day_of, hour_of
+from skysieve.operators.joins import fits_broadcast
 from skysieve.sources.sinks import parquet_writer
 from skysieve.storage import matching_paths
 
@@ -79,6 +80,8 @@ class VersionedTable:
         snapshot = max(self._numbers("snapshot=*/_SUCCESS", as_of), default=-1)
         versions = [number for number in self._numbers("version=*", as_of) if number > snapshot]
         days = self._days_in(matching)
+        if matching is not None and fits_broadcast(matching):
+            matching = F.broadcast(matching)
 
         def scan(kind: str, numbers: Sequence[int]) -> DataFrame:
             rows = self._scan(kind, numbers).where(days).withColumn("hour", hour_of(self.clock))
