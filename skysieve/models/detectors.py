@@ -131,7 +131,7 @@ def run_detectors(
         networks = Networks.fresh(networks)
     with (
         screened_vectors(readings, forest) as screened,
-        training_batches(network_inputs(screened)) as batches,
+        training_batches(network_inputs(screened), training.length) as batches,
     ):
         progress = train(batches, networks, training)
         errors = reconstruction_errors(batches, progress.networks.as_stored())
@@ -151,7 +151,8 @@ def run_detectors_per_receiver(
     forest_scores = grouped_forest_scores(inputs, RECEIVER, forest)
     with staged(inputs.join(forest_scores, list(EPOCH))) as scored:
         screened = apply_screening(scored, screening_cuts(scored, RECEIVER), RECEIVER)
-        with staged(sequence_batches(network_inputs(screened, RECEIVER))) as batches:
+        vectors = network_inputs(screened, RECEIVER)
+        with staged(sequence_batches(vectors, training.length)) as batches:
             errors = errors_per_receiver(batches, Networks.fresh(NETWORKS), training)
             return _with_errors(screened, errors)
 

@@ -72,6 +72,8 @@ def grow_trees(
         .selectExpr("*", f"posexplode(array({tickets})) AS (grove, ticket)")
         .where(F.col("ticket") * F.col("n_epochs") <= pool_size)
     )
+    if not by:
+        pools = pools.repartitionById(n_groves, "grove")
     columns = [
         *(f"{name} bigint" for name in (*by, "tree_id")),
         *(f"{name} array<bigint>" for name in _MEMBER_KEYS),
@@ -103,7 +105,8 @@ def node_table(trees: DataFrame) -> DataFrame:
 def unscale_splits(nodes: DataFrame, scaling: DataFrame) -> DataFrame:
     """Rewrite a forest that was grown on scaled features so that it takes unscaled ones."""
     split = F.coalesce(F.expr("split_value * divisor + centre"), F.lit(0.0))
-    joined = nodes.join(scaling, "feature_no", "left")
+    # A scaling has one row per feature.
+    joined = nodes.join(F.broadcast(scaling), "feature_no", "left")
     return joined.withColumn("split_value", split).select(*nodes.columns)
 
 

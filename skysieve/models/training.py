@@ -35,14 +35,15 @@ MAX_TASKS_PER_CORE = 16
 class TooFewEpochs(ValueError):
     """There is not a single sequence to train on."""
 
-    def __init__(self, length: int = SEQUENCE_LENGTH):
+    def __init__(self, length: int):
         super().__init__(f"training needs a receiver with more than {length} complete epochs")
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The number of updates, Adam's constants, and the precision that gradients are taken in."""
+    """The sequences' length, the updates, Adam's constants, and the precision of gradients."""
 
+    length: int = SEQUENCE_LENGTH
     steps: int = 10
     rate: float = 1e-3
     betas: tuple[float, float] = (0.9, 0.999)
@@ -100,13 +101,15 @@ class Progress:
         return cls(like.with_weights(weights), moments.reshape(2, size), history, int(count[0]))
 
 
-def training_batches(inputs: DataFrame) -> AbstractContextManager[DataFrame]:
+def training_batches(
+    inputs: DataFrame, length: int = SEQUENCE_LENGTH
+) -> AbstractContextManager[DataFrame]:
     """Stage the sequences of ``inputs`` for a ``with`` block, dealt out evenly over the tasks."""
     n_epochs = inputs.count()
     cores = inputs.sparkSession.sparkContext.defaultParallelism
     waves = min(math.ceil(n_epochs / (cores * EPOCHS_PER_TASK)), MAX_TASKS_PER_CORE)
     tasks = max(min(cores * waves, n_epochs // SEQUENCES_PER_BATCH), 1)
-    return staged(sequence_batches(inputs).repartition(tasks))
+    return staged(sequence_batches(inputs, length).repartition(tasks))
 
 
 def train(
@@ -175,7 +178,7 @@ def _totals(
     partials = batches.mapInArrow(sum_partition, "shard bigint, total binary")
     sums = fan_in(partials, (), batches.rdd.getNumPartitions()).toArrow()
     if not len(sums) or not (totals := sum_vectors(sums["total"]))[-1]:
-        raise TooFewEpochs()
+        raise TooFewEpochs(settings.length)
     return totals
 
 

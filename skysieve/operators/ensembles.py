@@ -22,7 +22,7 @@ from skysieve.functions.numeric import (
     threshold_flag,
 )
 from skysieve.operators.joins import attach, with_aggregates
-from skysieve.operators.ordering import smooth_flags
+from skysieve.operators.ordering import SMOOTHING_WIDTH, smooth_flags
 from skysieve.operators.quantiles import quantile_cuts
 from skysieve.schema import EPOCH
 
@@ -152,7 +152,7 @@ def with_fusion_score(
         for name in MODELS
     }
     scaled["rule_scaled"] = F.col("rule_spoofed").cast("double")
-    fusion = F.expr(" + ".join(f"{share!r}D * {name}_scaled" for name, share in weights.items()))
+    fusion = sum(F.col(f"{name}_scaled") * share for name, share in weights.items())
     ranged = attach(scores, score_ranges(scores, by) if ranges is None else ranges, by)
     fused = ranged.withColumns(scaled).withColumn("fusion_score", fusion)
     return fused.select(*scores.columns, *scaled, "fusion_score")
@@ -177,14 +177,21 @@ def with_fusion_flag(
     )
 
 
-def smooth_alarms(flagged: DataFrame) -> DataFrame:
+def smooth_alarms(flagged: DataFrame, width: int = SMOOTHING_WIDTH) -> DataFrame:
     """Add the final flag ``spoofed``. The confidence stays that of the epoch itself."""
-    return smooth_flags(flagged, {"spoofed": "above_cut"})
+    return smooth_flags(flagged, {"spoofed": "above_cut"}, width)
 
 
-def fuse(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def fuse(
+    scores: DataFrame,
+    by: Sequence[str] = (),
+    weights: Mapping[str, float] = FUSION_WEIGHTS,
+    sigmas: float = SIGMAS,
+    width: int = SMOOTHING_WIDTH,
+) -> DataFrame:
     """The final detections: blend the four scores, cut the blend and smooth the flags."""
-    return smooth_alarms(with_fusion_flag(with_fusion_score(scores, by), by))
+    fused = with_fusion_score(scores, by, weights=weights)
+    return smooth_alarms(with_fusion_flag(fused, by, fusion_cut(fused, by, sigmas)), width)
 
 
 def compare_ensembles(flagged: DataFrame, smooth: bool = True) -> DataFrame:

@@ -13,7 +13,13 @@ from skysieve.functions.numeric import CUT_LEVEL, any_flag, threshold_flag
 from skysieve.operators.epochs import complete_epochs
 from skysieve.operators.features import channel_cells, with_statistics
 from skysieve.operators.joins import attach
-from skysieve.operators.quantiles import long_values, quantile_cuts, sketch_quantiles
+from skysieve.operators.quantiles import (
+    exact_quantiles,
+    long_values,
+    quantile_cuts,
+    sketch_quantiles,
+)
+from skysieve.storage import local_table
 
 RULE_MEASURES = ("corr_symmetry", "cn0")
 RULE_MEANS = ("sym_mean", "cn0_mean")
@@ -36,6 +42,15 @@ def rule_cuts(epochs: DataFrame, by: Sequence[str] = (), level: float = CUT_LEVE
     return quantile_cuts(epochs, RULE_CUTS, level, by)
 
 
+def describe_cuts(epochs: DataFrame, level: float = CUT_LEVEL) -> DataFrame:
+    """The fleet's cuts as a row per ``quantity``, with ``n_values`` and the ``threshold``."""
+    quantiles = exact_quantiles(long_values(epochs, RULE_CUTS), [level]).collect()
+    found = {row.quantity: (row.n_values, *row.quantiles) for row in quantiles}
+    rows = ((name, *found.get(number, (0, None))) for number, name in enumerate(RULE_MEASURES))
+    schema = "quantity string, n_values bigint, threshold double"
+    return local_table(epochs.sparkSession, rows, schema)
+
+
 def approximate_rule_cuts(epochs: DataFrame, level: float = CUT_LEVEL) -> DataFrame:
     """Like ``rule_cuts`` for the whole fleet, from sketches that take a single pass."""
     cuts = (

@@ -1,26 +1,20 @@
 """Alarms from the physical rule alone, which needs no model, and a closer look at them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skysieve.operators import evaluation, rule
-from skysieve.operators.epochs import channel_rows, complete_epochs, readings_at
+from skysieve.operators.epochs import complete_epochs, readings_at
 from skysieve.operators.features import statistic_aggregates
-from skysieve.operators.joins import attach
 from skysieve.operators.ordering import smooth_flags
 from skysieve.schema import EPOCH, MEASURES, READING, RECEIVER
 from skysieve.sources.tables import read_observations
-from skysieve.storage import checkpoint
+from skysieve.storage import checkpoint, staged
 
 
 def rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rule's two cuts, and the number of readings that each was taken over."""
-    epochs = _rule_epochs(spark, data_dir)
-    counts = channel_rows(epochs).agg(*(F.count(name).alias(name) for name in rule.RULE_MEASURES))
-    rows = (f"'{name}', {name}, {cut}" for name, cut in zip(rule.RULE_MEASURES, rule.RULE_CUTS))
-    return attach(counts, rule.rule_cuts(epochs)).selectExpr(
-        f"stack(2, {', '.join(rows)}) AS (quantity, n_values, threshold)"
-    )
+    with staged(rule.rule_epochs(read_observations(spark, data_dir))) as epochs:
+        return rule.describe_cuts(epochs)
 
 
 def rule_detector(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,12 @@ from pyspark.sql.types import StructType
 
 from skysieve.functions.clock import HOUR, day_of, hour_of
 from skysieve.operators.joins import fits_broadcast
+from skysieve.schema import EPOCH
 from skysieve.sources.sinks import parquet_writer
 from skysieve.storage import matching_paths
 
-DAY_SLOTS = 16
+DAY_SLOTS = 8
+DAY_SALTS = 32
 # More days than this are pruned as one range instead of one by one.
 MAX_LISTED_DAYS = 2000
 
@@ -115,8 +117,11 @@ class VersionedTable:
         stored = rows.select(*self.schema.names, deleted, day_of(self.clock).alias("day"))
         if not self.folders:
             return stored.hint("rebalance")
-        # Rebalancing gathers small days and splits large ones over several tasks.
-        return stored.hint("rebalance", "day").withColumn("day_slot", F.pmod("day", DAY_SLOTS))
+        # A task gets few days, so files are large. A busy day is salted, and split further if
+        # Spark finds its parts still too large.
+        salt = F.pmod(F.xxhash64(self.keys[0], hour_of(self.clock)), DAY_SALTS)
+        balanced = stored.withColumn("salt", salt).hint("rebalance", "day", "salt")
+        return balanced.select(*stored.columns, F.pmod("day", DAY_SLOTS).alias("day_slot"))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         writer = parquet_writer(self._arranged(rows))
@@ -149,3 +154,9 @@ class VersionedTable:
             slots = sorted({day % DAY_SLOTS for day in listed})
             return F.col("day_slot").isin(slots) & F.col("day").isin(listed)
         return F.col("day").between(*days.agg(F.min("day"), F.max("day")).first())
+
+
+def read_current(spark: SparkSession, path: str, keys: Sequence[str] = EPOCH) -> DataFrame:
+    """The current rows of the versioned table at ``path``, which must have been written to."""
+    stored = spark.read.option("recursiveFileLookup", True).parquet(str(path))
+    return VersionedTable(spark, str(path), stored.drop("deleted", "day").schema, keys).read()

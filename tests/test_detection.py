@@ -8,14 +8,16 @@ import pandas as pd
 import pytest
 
 from skysieve.models import forest, per_receiver, shards
-from skysieve.models.training import TooFewEpochs
-from skysieve.operators import joins, sequences
+from skysieve.models.detectors import run_detectors
+from skysieve.models.training import TooFewEpochs, TrainingSettings
+from skysieve.operators import ensembles, joins, sequences
 from skysieve.plans import detection, exploration, fitting, injection, stored_models
 from skysieve.plans.ingest_sql import LOG_READINGS
 from skysieve.plans.injection_sql import INJECTED_READINGS
 from skysieve.plans.rule_sql import RULE_FLAGS, RULE_FLAGS_PER_RECEIVER
 from skysieve.plans.stored_models_sql import AUTOENCODER_INPUTS, STORED_FOREST_SCORES
 from skysieve.schema import DETECTION_COLUMNS
+from skysieve.sources.tables import read_observations
 from tests import brute_force, fleet
 from tests.brute_force import final_detections, network_flags, unit_range
 from tests.compare import by_epoch, csv_content, run_sql
@@ -62,7 +64,7 @@ def test_all_detectors_are_fused_as_stated(spark, damaged_dir, all_scores):
     assert (all_scores.cnn_score > 0).equals(has_sequence)
 
 
-def test_row_order_and_files_do_not_matter(spark, tmp_path, data_root, all_scores):
+def test_row_order_and_files_do_not_matter(spark, tmp_path, all_scores):
     rows = fleet.observations()
     random.Random(0).shuffle(rows)
     for part in range(5):
@@ -129,6 +131,19 @@ def test_logs_give_what_the_same_readings_give(spark, damaged_dir, make_dir, tmp
     assert pd.read_parquet(tmp_path / "incidents.parquet").n_epochs.sum() == result.spoofed.sum()
 
 
+def test_models_and_fusion_follow_their_settings(spark, make_dir):
+    readings = read_observations(spark, make_dir(observations=fleet.clean_readings({1: range(15)})))
+    found = run_detectors(
+        readings,
+        forest=forest.ForestSettings(trees=30, sample_size=8),
+        training=TrainingSettings(length=6, steps=2),
+    )
+    assert (found.progress.step, found.progress.n_sequences) == (2, 9)
+    result = by_epoch(ensembles.fuse(found.scores, weights={"lstm": 1}, sigmas=0, width=3))
+    assert result.fusion_score.equals(result.lstm_scaled)
+    assert result.spoofed.tolist() == [0] * 5 + [1] * 9 + [0]
+
+
 def test_too_short_logs_fail_clearly(spark, make_dir):
     body = fleet.log_text(fleet.clean_readings({1: range(20)}))
     upload = {"file_id": 1, "receiver_id": 1, "uploaded_at": fleet.ARRIVAL, "body": body}

@@ -119,6 +119,7 @@ def test_versioned_table_keeps_the_latest_rows(spark, tmp_path, monkeypatch, lis
     assert sorted(table.read().collect()) == current[1:]
     assert not any("version=0" in path for path in table.read().inputFiles())
     assert table.read(as_of=0).count() == 4
+    assert sorted(versioned.read_current(spark, tmp_path / "notes").collect()) == current[1:]
 
 
 def test_a_staged_table_removes_its_own_files_only(spark):

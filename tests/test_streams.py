@@ -76,7 +76,7 @@ def test_a_late_row_revises_only_the_epochs_within_reach(spark, data_root, tmp_p
         assert sorted(set(written.time[written.deleted])) == withdrawn
 
 
-def test_late_messages_split_and_unite_incidents(spark, data_root, tmp_path):
+def test_late_messages_split_and_unite_incidents(spark, tmp_path):
     def messages(times, high):
         return [
             {"receiver_id": 1, "time": time, "detector": name, "score": float(high)}
