@@ -64,7 +64,7 @@ def attach(
     (values,) = statistics.collect() or [None]
     return rows.withColumns(
         {
-            field.name: _constant(values[field.name] if values else None).cast(field.dataType)
+            field.name: F.lit(values[field.name] if values else None).cast(field.dataType)
             for field in statistics.schema
         }
     )
@@ -74,10 +74,3 @@ def with_aggregates(rows: DataFrame, by: Sequence[str] = (), **aggregates: Colum
     """Add aggregates over each row's whole group, without moving a group into one task."""
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return attach(rows, rows.groupBy(*by).agg(*named), by)
-
-
-def _constant(value) -> Column:
-    if isinstance(value, list):
-        # One string is far cheaper to plan than a literal per element; the caller casts it.
-        return F.split(F.lit(",".join(map(repr, value)) or None).cast("string"), ",")
-    return F.lit(value)

@@ -7,7 +7,7 @@ a feature that has no spread, which are the very values a detector is looking fo
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skysieve.functions.numeric import steady_mean
@@ -51,6 +51,8 @@ def standard_scaling(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def apply_scaling(vectors: DataFrame, scaling: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Replace each element of ``features`` by (element - centre) / divisor."""
+    if not by:
+        return vectors.withColumn("features", _scaled_by_constants(scaling))
     ordered = F.sort_array(F.collect_list(F.struct("feature_no", "centre", "divisor")))
     arrays = scaling.groupBy(*by).agg(
         ordered["centre"].alias("centres"), ordered["divisor"].alias("divisors")
@@ -70,6 +72,21 @@ def standard_scale(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return apply_scaling(vectors, standard_scaling(vectors, by), by)
 
 
+def _scaled_by_constants(scaling: DataFrame) -> Column:
+    """The scaled ``features`` as plain arithmetic, several times faster than a lambda for each."""
+    fitted = sorted(scaling.select("feature_no", "centre", "divisor").collect())
+    elements = (
+        f"(features[{number}] - double('{centre!r}')) / double('{divisor!r}')"
+        for number, centre, divisor in fitted
+    )
+    # The one lambda keeps this out of whole-stage code, where it would be a method too long for
+    # the JVM to compile.
+    return F.expr(f"""IF(
+        forall(array(features), vector -> size(vector) = {len(fitted)}),
+        CAST(array({", ".join(elements)}) AS array<double>),
+        raise_error('the scaling was fitted on vectors of another length'))""")
+
+
 def _elements(vectors: DataFrame, by: Sequence[str]) -> DataFrame:
     return vectors.select(*by, F.posexplode_outer("features").alias("feature_no", "value"))
 
