@@ -33,7 +33,7 @@ def validate_log_files(
     lines = logs.uploaded_lines(files)
     write_table(logs.rejected_files(files), folder, "rejected_files")
     write_table(logs.rejected_lines(lines), folder, "rejected_lines")
-    return logs.account_for_lines(lines)
+    return write_table(logs.account_for_lines(lines), folder, "file_accounts")
 
 
 def merge_corrections(

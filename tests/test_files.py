@@ -61,6 +61,7 @@ def test_quarantines_hold_what_the_accounts_count(spark, damaged_dir, tmp_path):
     for reason in logs.REJECTIONS:
         assert (lines.reason == reason).sum() == accounts[f"n_{reason}"].sum() > 0
     assert ("# restarted", "bad_fields") in zip(lines.text, lines.reason)
+    assert len(pd.read_parquet(tmp_path / "file_accounts.parquet")) == len(fleet.log_files())
     failed = accounts[accounts.status != "ok"]
     assert sorted(zip(files.file_id, files.status)) == sorted(zip(failed.file_id, failed.status))
 
