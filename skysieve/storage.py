@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,15 +35,73 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """Where a job writes: ``output_dir`` if given, else a new folder on the shared storage."""
-    if output_dir:
-        return str(output_dir).rstrip("/")
-    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    return str(output_dir).rstrip("/") if output_dir else new_folder(spark, job)
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path on the shared storage that nothing has used before."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them on the shared storage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with _freeing_shuffles(rows.sparkSession):
+        return rows.checkpoint()
+
+
+class Scratch:
+    """Parquet tables on the shared storage that last for a ``with`` block.
+
+    Unlike a checkpoint, such a table is compressed, and a reader pays only for the columns it
+    uses. The tables lie in a new folder, and nothing but that folder is removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._remove(self._folder)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and read them back."""
+        path = f"{self._folder}/{uuid.uuid4().hex[:12]}"
+        with _freeing_shuffles(rows.sparkSession):
+            rows.write.parquet(path, compression="zstd")
+        table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this block that will not be read again."""
+        for table in tables:
+            self._remove(self._paths.pop(table))
+
+    def advance(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, the next state of an iteration, and release the state before it."""
+        following = self.table(rows)
+        self.release(table)
+        return following
+
+    def _remove(self, location: str) -> None:
+        filesystem, path = _locate(self._spark, location)
+        filesystem.delete(path, True)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as soon as its result is safely stored."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 @contextmanager
