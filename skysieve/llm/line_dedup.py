@@ -4,15 +4,17 @@ The join is PPJoin (Xiao, Wang, Lin and Yu, 2008) with the bitmap filter of Sand
 Melo (2020), in DataFrame operations only:
 
 1. The words of the whole corpus are counted, and each line's words are ordered rarest first.
-2. Equal lines collapse into their first occurrence.
+2. Lines with equal words collapse into their first occurrence.
 3. Similar lines must share a word in a short prefix of that order, so lines are joined on those
    words. Their sizes, the word's position and a bitmap rule out most pairs inside the join.
 4. The Jaccard similarity of the words themselves decides.
 
-Hashes only order the words and propose pairs, so their collisions cost time but change no result.
+Up to step 3, a word is its 64-bit hash.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +25,13 @@ from skysieve.storage import Scratch, checkpoint
 # Words are counted in this many hashed cells, which bounds the table that every task looks up.
 COUNT_CELLS = 2**21
 _CELLS_PER_PAGE = 2**10
+# A word's code is its count, above this many bits of its hash.
+_HASH_BITS = 24
 # A word that occurs this often may belong to a large group of near copies.
 _CROWDED = 128
 # The order of lines. ``variant`` tells apart different texts that come under one id.
 _PLACE = ("doc_id", "variant", "line_no")
-_EARLIER_PLACE = tuple(f"earlier_{name}" for name in _PLACE)
+_POSTING = ("id", "size", "bits", "odd_bits", "position", "word")
 
 
 def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -47,24 +51,33 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         raise ValueError("percent must be from 1 to 100")
     lines = _lines(documents)
     with Scratch(documents.sparkSession) as scratch:
-        signed = _signatures(lines, *_word_counts(documents, scratch), percent)
-        distinct = scratch.table(_earliest(signed, "digest").drop("digest"))
+        signed = _signatures(lines, *_word_counts(lines, scratch), percent)
+        distinct = _earliest(signed, "size", "bits", "digest").drop("digest")
+        distinct = scratch.table(distinct.withColumn("id", F.monotonically_increasing_id()))
 
-        def without(later: DataFrame, pairs: DataFrame) -> DataFrame:
-            matched = scratch.table(_verified(scratch.table(pairs), lines, percent, scratch))
-            matched = broadcast_if_small(matched, 48 * matched.count())
-            return later.join(matched, list(_PLACE), "left_anti")
+        def later_matches(pairs: DataFrame) -> DataFrame:
+            later = _verified(scratch.table(pairs), distinct, lines, percent, scratch)
+            return _stored(later, scratch)
 
         # One match is enough to remove a line. Trying the first line of each crowded list settles
         # large groups of near copies, which then need not be paired with each other.
-        crowded = _postings(distinct, _CROWDED)
-        heads = scratch.table(_earliest(crowded, "word"))
-        unsettled = without(distinct, _candidates(crowded, heads, percent))
-        kept = without(unsettled, _candidates(_postings(unsettled), _postings(distinct), percent))
+        settled_ids = later_matches(_pairs_with_heads(distinct, percent, scratch))
+        settled, unsettled = (distinct.join(settled_ids, "id", how) for how in ("semi", "anti"))
+        probes = _postings(unsettled)
+        pairs = _candidates(probes, _stored(_postings(settled), scratch), percent).union(
+            _pairs_by_size(probes, percent)
+        )
+        kept = unsettled.join(later_matches(pairs), "id", "anti")
         by_text = kept.groupBy("doc_id", "variant").agg(F.collect_list("line_no").alias("kept"))
         return _rewritten(documents, checkpoint(by_text))
 
 
+def _stored(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store rows of numbers, and mark them for broadcast if they are few."""
+    table = scratch.table(rows)
+    return broadcast_if_small(table, 16 * len(table.columns) * table.count())
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     texts = documents.where(F.col("doc_id").isNotNull()).select(
         "doc_id", F.hash("text").alias("variant"), "text"
@@ -82,25 +95,26 @@ def _has_words(line: Column) -> Column:
     return line.rlike(r"[^ \t-\r]")
 
 
-def _split(text: Column) -> Column:
+def _split(line: Column) -> Column:
     """The words, and empty strings. Splitting at one character is faster than at a pattern."""
-    return F.split(F.regexp_replace(text, r"[\t-\r]", " "), " ")
+    unusual = reduce(or_, map(line.contains, "\t\v\f\r"))
+    return F.split(F.when(unusual, F.regexp_replace(line, r"[\t-\r]", " ")).otherwise(line), " ")
 
 
 def _word_set(line: Column) -> Column:
     return F.array_except(_split(line), F.array(F.lit("")))
 
 
-def _word_counts(documents: DataFrame, scratch: Scratch) -> tuple[Column, int]:
+def _word_counts(lines: DataFrame, scratch: Scratch) -> tuple[Column, int]:
     """An array that holds, for each hashed cell, how often its words occur; and its length.
 
     The array is folded to a few cells per word in use, and has at most ``COUNT_CELLS``.
     """
-    words = documents.select(F.explode(_split(F.col("text"))).alias("word"))
-    cell = F.hash("word").bitwiseAND(COUNT_CELLS - 1).cast("long")
+    words = lines.select(F.explode(_split(F.col("line"))).alias("word"))
+    cell = F.xxhash64("word").bitwiseAND(COUNT_CELLS - 1)
     counts = scratch.table(words.groupBy(cell.alias("cell")).count())
     n_cells = min(4 << counts.count().bit_length(), COUNT_CELLS)
-    zeros = documents.sparkSession.range(n_cells).withColumn("count", F.lit(0))
+    zeros = lines.sparkSession.range(n_cells).withColumn("count", F.lit(0))
     cells = (
         counts.union(zeros)
         .groupBy(F.col("cell").bitwiseAND(n_cells - 1).alias("cell"))
@@ -117,75 +131,90 @@ def _word_counts(documents: DataFrame, scratch: Scratch) -> tuple[Column, int]:
 
 
 def _signatures(lines: DataFrame, counts: Column, n_cells: int, percent: int) -> DataFrame:
-    """Each line's number of distinct words, its prefix, and the two halves of its bitmap.
+    """Each line's ``size`` in distinct words, a ``digest`` of them, its ``prefix`` and its bitmap.
 
-    A word is coded as its count above its hash, so that sorting puts the rarest first.
+    Each word flips one of 64 ``bits``, and half of the words flip it in ``odd_bits`` as well.
     """
-    hashes = F.transform(_word_set(F.col("line")), lambda word: F.hash(word).bitwiseAND(2**32 - 1))
-
-    def with_count(value: Column) -> Column:
-        return F.shiftleft(F.col("counts")[value.bitwiseAND(n_cells - 1)].cast("long"), 32) + value
-
-    # A subquery cannot be named inside a lambda. As a column with one use, it is inlined there.
-    coded = lines.withColumn("counts", counts).select(
-        *_PLACE,
-        F.unhex(F.md5("line")).alias("digest"),
-        F.sort_array(F.transform(hashes, with_count)).alias("codes"),
-    )
-    return coded.selectExpr(
+    hashes = F.transform(_split(F.col("line")), lambda word: F.xxhash64(word))
+    distinct = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    # A lambda cannot name a subquery, but Spark inlines a column with one use into it. Passing the
+    # hashes through a generator keeps them out of that projection, so that nothing prevents this.
+    hashed = lines.select(*_PLACE, F.explode(F.array(distinct)).alias("hashes"))
+    hashed = hashed.withColumn("counts", counts)
+    code = f"shiftleft(bigint(counts[h & {n_cells - 1}L]), {_HASH_BITS}) | h & {2**_HASH_BITS - 1}L"
+    n_prefix = f"int(size(hashes) * {100 - percent}L DIV 100) + 1"
+    return hashed.selectExpr(
         *_PLACE,
-        "digest",
-        "bigint(size(codes)) AS size",
-        "aggregate(codes, 0L, (bits, c) -> bits ^ shiftleft(c >> 6 & 1L, int(c & 63L))) AS low",
-        "aggregate(codes, 0L, (bits, c) -> bits ^ shiftleft(~c >> 6 & 1L, int(c & 63L))) AS high",
-        f"slice(codes, 1, int(size(codes) * {100 - percent}L DIV 100) + 1) AS prefix",
+        "bigint(size(hashes)) AS size",
+        "xxhash64(sort_array(hashes)) AS digest",
+        "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, int(h >> 58))) AS bits",
+        "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(h & 1L, int(h >> 58))) AS odd_bits",
+        f"slice(sort_array(transform(hashes, h -> {code})), 1, {n_prefix}) AS prefix",
     )
 
 
-def _earliest(rows: DataFrame, key: str) -> DataFrame:
+def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
     """The row with the least place for each key."""
-    others = [name for name in rows.columns if name not in (key, *_PLACE)]
+    others = [name for name in rows.columns if name not in (*keys, *_PLACE)]
     first = F.min(F.struct(*_PLACE, *others)).alias("first")
-    return rows.groupBy(key).agg(first).select(key, "first.*")
+    return rows.groupBy(*keys).agg(first).select(*keys, "first.*")
 
 
 def _postings(signed: DataFrame, least_count: int = 2) -> DataFrame:
     """A row for each prefix word that occurs at least ``least_count`` times."""
-    words = F.posexplode("prefix").alias("position", "word")
-    postings = signed.select(*_PLACE, "size", "low", "high", words)
-    return postings.where(F.col("word") >= least_count << 32)
+    postings = signed.select("*", F.posexplode("prefix").alias("position", "word")).drop("prefix")
+    return postings.where(F.col("word") >= least_count << _HASH_BITS)
+
+
+def _pairs_with_heads(distinct: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The candidates among the lines of each crowded word, and the first of these lines."""
+    crowded = _postings(distinct, _CROWDED)
+    firsts = _stored(crowded.groupBy("word").agg(F.min("doc_id").alias("doc_id")), scratch)
+    heads = _earliest(crowded.join(firsts, ["word", "doc_id"], "semi"), "word")
+    return _candidates(crowded, _stored(heads.select(*_POSTING), scratch), percent)
 
 
-def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
-    """The places of the pairs that share a prefix word and pass all filters."""
-    earlier = earlier.toDF(*(f"earlier_{name}" for name in earlier.columns))
-    both = "(size + earlier_size)"
-    length = f"100 * size >= {percent} * earlier_size AND 100 * earlier_size >= {percent} * size"
-    most_common = "least(size - position, earlier_size - earlier_position)"
+def _pairs_by_size(postings: DataFrame, percent: int) -> DataFrame:
+    """All candidates among the lines. The smaller line of a pair needs a shorter prefix."""
+    shorter = postings.where(f"{100 + percent} * (size - position) >= {2 * percent} * size")
+    is_smaller = "other_size <= size AND (other_size < size OR other_id < id)"
+    return _candidates(postings, shorter, percent, is_smaller)
+
+
+def _candidates(
+    postings: DataFrame, others: DataFrame, percent: int, wanted: str = "id != other_id"
+) -> DataFrame:
+    """The ids of the pairs that share a prefix word and pass all filters."""
+    others = others.select(*(F.col(name).alias(f"other_{name}") for name in _POSTING))
+    both = "(size + other_size)"
+    length = f"100 * other_size >= {percent} * size AND 100 * size >= {percent} * other_size"
+    most_common = "least(size - position, other_size - other_position)"
     positional = f"{100 + percent} * {most_common} >= {percent} * {both}"
-    least_different = "(bit_count(low ^ earlier_low) + bit_count(high ^ earlier_high))"
+    odd = "odd_bits ^ other_odd_bits"
+    least_different = f"(bit_count({odd}) + bit_count({odd} ^ bits ^ other_bits))"
     bitmap = f"{100 + percent} * {least_different} <= {100 - percent} * {both}"
-    filters = F.expr(f"word = earlier_word AND {length} AND {positional} AND {bitmap}")
-    in_order = F.array(*_EARLIER_PLACE) < F.array(*_PLACE)
-    return later.join(earlier, filters & in_order).select(*_PLACE, *_EARLIER_PLACE).distinct()
+    filters = F.expr(f"word = other_word AND {bitmap} AND {length} AND {positional} AND {wanted}")
+    return postings.join(others, filters).select("id", "other_id").distinct()
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """The later places of the pairs whose words are similar enough."""
-    places = pairs.select(*_PLACE).union(pairs.select(*_EARLIER_PLACE))
-    places = scratch.table(places.distinct())
-    wanted = lines.join(broadcast_if_small(places, 48 * places.count()), list(_PLACE), "left_semi")
+def _verified(
+    pairs: DataFrame, distinct: DataFrame, lines: DataFrame, percent: int, scratch: Scratch
+) -> DataFrame:
+    """The id of the later line of each pair whose words are similar enough."""
+    ids = _stored(pairs.selectExpr("explode(array(id, other_id)) AS id").distinct(), scratch)
+    places = _stored(distinct.select("id", *_PLACE).join(ids, "id", "semi"), scratch)
+    wanted = lines.join(places, list(_PLACE)).select("id", F.struct(*_PLACE).alias("place"), "line")
     wanted = scratch.table(wanted.distinct())
-    filled = pairs.join(wanted, list(_PLACE)).join(
-        wanted.toDF(*_EARLIER_PLACE, "earlier_line"), list(_EARLIER_PLACE)
-    )
+    others = wanted.toDF("other_id", "other_place", "other_line")
+    filled = pairs.join(wanted, "id").join(others, "other_id")
 
     def similar(sets: Column) -> Column:
         common = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
         return 100 * common >= percent * (F.size(sets[0]) + F.size(sets[1]) - common)
 
-    sets = F.array(_word_set(F.col("line")), _word_set(F.col("earlier_line")))
-    return filled.where(_let(sets, similar)).select(*_PLACE).distinct()
+    sets = F.array(_word_set(F.col("line")), _word_set(F.col("other_line")))
+    matches = filled.where(_let(sets, similar))
+    return matches.selectExpr("IF(place > other_place, id, other_id) AS id").distinct()
 
 
 def _rewritten(documents: DataFrame, by_text: DataFrame) -> DataFrame:
