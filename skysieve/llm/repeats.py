@@ -11,7 +11,7 @@ block. If the window occurs elsewhere, so does that block, though not at a block
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skysieve.llm.grouping import broadcast_if_small
+from skysieve.llm.parcels import PARCELS, delivered, opened, parcelled
 from skysieve.llm.texts import (
     SECOND_BASE,
     Words,
     binary_array,
     list_array,
+    mix,
     offsets_of,
     owners,
     ranges,
@@ -37,17 +38,12 @@ from skysieve.storage import Scratch, checkpoint
 
 # The hashes of about this much text share a bucket, which a task holds in memory.
 BUCKET_BYTES = 2**23
-_LEAST_BUCKETS = 256
 _RECORDS_PER_SORT = 2**20
 # What a parcel holds, in the order in which a bucket reads them: the keys of indexed blocks,
 # occurrences to look up, and occurrences that their own task has already seen repeated.
 _BLOCKS, _PROBES, _REPEATS = range(3)
-_PARCELS = (
-    "bucket long, kind int, keys array<long>, doc_ids array<long>, variants array<int>,"
-    " positions array<int>"
-)
 _TEXT_KEY = ["doc_id", "variant"]
-_OUTCOME = "text string, n_words long, n_removed long, repeats array<struct<start: long, end: long>>"
+_OUTCOME = "text string, n_words long, n_removed long, repeats array<struct<start long, end long>>"
 
 
 def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
@@ -68,16 +64,16 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     key = [F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("variant")]
     texts = documents.select(*key, "text").where("doc_id IS NOT NULL")
     (n_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
-    buckets = max(n_bytes // BUCKET_BYTES, _LEAST_BUCKETS)
+    buckets = max(n_bytes // BUCKET_BYTES, texts.sparkSession.sparkContext.defaultParallelism)
     block = (window + 1) // 2
 
     with Scratch(documents.sparkSession) as scratch:
-        probes = texts.mapInArrow(lambda rows: _anchor_parcels(rows, block, buckets), _PARCELS)
-        hits = scratch.table(_repeated_runs(probes, indexed=True).drop("variant"))
-        extensions = texts.join(_hinted(hits), "doc_id").mapInArrow(
-            lambda rows: _extension_parcels(rows, block, window, buckets), _PARCELS
+        probes = texts.mapInArrow(lambda rows: _anchor_parcels(rows, block, buckets), PARCELS)
+        hits = scratch.table(_repeated_runs(probes, buckets, indexed=True).drop("variant"))
+        extensions = texts.join(hits, "doc_id").mapInArrow(
+            lambda rows: _extension_parcels(rows, block, window, buckets), PARCELS
         )
-        confirmed = checkpoint(_repeated_runs(extensions, indexed=False))
+        confirmed = checkpoint(_repeated_runs(extensions, buckets, indexed=False))
 
     @F.arrow_udf(_OUTCOME)
     def outcome(text: pa.Array, runs: pa.Array) -> pa.Array:
@@ -85,7 +81,7 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
         return pa.concat_arrays([_without_repeats(rows, window) for rows in slices([batch])])
 
     rows = documents.select(F.struct("*").alias("row"), *key)
-    rows = rows.join(_hinted(confirmed), _TEXT_KEY, "left")
+    rows = rows.join(confirmed, _TEXT_KEY, "left")
     rows = rows.select("row", outcome("row.text", "runs").alias("new"))
     row = F.col("row")
     for name in rows.schema["new"].dataType.names:
@@ -93,11 +89,6 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def _hinted(runs: DataFrame) -> DataFrame:
-    (n_bytes,) = runs.selectExpr("coalesce(sum(64 + 32 * size(runs)), 0)").first()
-    return broadcast_if_small(runs, n_bytes)
-
-
 def _anchor_parcels(
     batches: Iterable[pa.RecordBatch], block: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
@@ -110,12 +101,12 @@ def _anchor_parcels(
         words = Words(rows["text"])
         text, start = words.windows(block)
         hashes = span_hashes(words.hashes(), start, start + block)
-        bucket, keys = (hashes >> 32) % buckets, hashes & 0xFFFFFFFF
+        bucket, keys = (hashes >> 32) % buckets, (hashes & 0xFFFFFFFF).view(np.int64)
         position = start - words.offsets[text]
         aligned = position % block == 0
-        yield _parcels(_BLOCKS, bucket[aligned], keys[aligned])
-        places = rows["doc_id"].to_numpy()[text], np.zeros(len(text), np.int32), position
-        yield from _occurrence_parcels(hashes, bucket, keys, places)
+        yield parcelled(_BLOCKS, bucket[aligned], keys[None, aligned])
+        records = np.stack((keys, rows["doc_id"].to_numpy()[text], np.zeros_like(text), position))
+        yield from _occurrence_parcels(hashes, bucket, records, buckets)
 
 
 def _extension_parcels(
@@ -131,52 +122,36 @@ def _extension_parcels(
         keys = span_hashes(hashes, start, start + window)
         bucket = span_hashes(hashes, start, start + window, SECOND_BASE) % buckets
         places = *(rows[name].to_numpy()[text] for name in _TEXT_KEY), start - words.offsets[text]
-        yield from _occurrence_parcels(keys, bucket, keys, places)
+        records = np.stack((keys.view(np.int64), *places))
+        yield from _occurrence_parcels(keys, bucket, records, buckets)
 
 
 def _occurrence_parcels(
-    hashes: np.ndarray, bucket: np.ndarray, keys: np.ndarray, places: tuple[np.ndarray, ...]
+    hashes: np.ndarray, bucket: np.ndarray, records: np.ndarray, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Send two occurrences of a hash to its bucket; further ones are repeats in any case.
 
-    Those go to their document's bucket instead, so a frequent passage floods none.
+    Those go to their document's bucket instead, so a frequent passage floods none. A record is a
+    key and its place: the document's id, its variant, and the position in its words.
     """
     order = np.argsort(hashes, kind="stable")
     ascending = hashes[order]
     further = np.zeros(len(hashes), bool)
     further[order[2:]] = ascending[2:] == ascending[:-2]
-    yield _parcels(_PROBES, *(column[~further] for column in (bucket, keys, *places)))
-    doc_ids, *rest = (column[further] for column in places)
-    yield _parcels(_REPEATS, doc_ids, np.zeros_like(doc_ids), doc_ids, *rest)
-
-
-def _parcels(kind: int, bucket: np.ndarray, keys: np.ndarray, *places) -> pa.RecordBatch:
-    """One row of arrays per bucket, which shuffles far cheaper than a row per word."""
-    narrow = np.result_type(*map(np.min_scalar_type, (bucket.min(initial=0), bucket.max(initial=0))))
-    order = np.argsort(bucket.astype(narrow), kind="stable")
-    bounds = run_bounds(bucket[order])
-    columns = {
-        "bucket": bucket[order[bounds[:-1]]].astype(np.int64),
-        "kind": np.full(len(bounds) - 1, kind, np.int32),
-        "keys": list_array(keys[order].view(np.int64), bounds),
-    }
-    types = {"doc_ids": np.int64, "variants": np.int32, "positions": np.int32}
-    for number, (name, dtype) in enumerate(types.items()):
-        if places:
-            columns[name] = list_array(places[number][order].astype(dtype), bounds)
-        else:
-            columns[name] = list_array(np.empty(0, dtype), np.zeros_like(bounds))
-    return pa.record_batch(columns)
+    yield parcelled(_PROBES, bucket[~further], records.compress(~further, axis=1))
+    repeats = records.compress(further, axis=1)
+    repeats[0] = 0
+    yield parcelled(_REPEATS, mix(repeats[1].view(np.uint64)) % buckets, repeats)
 
 
-def _repeated_runs(parcels: DataFrame, indexed: bool) -> DataFrame:
+def _repeated_runs(parcels: DataFrame, buckets: int, indexed: bool) -> DataFrame:
     """Per text, the ``runs`` of positions whose key occurs twice, and is a block if ``indexed``."""
 
     def match(batches):
-        for _, of_bucket in groupby(_opened(batches), key=lambda parcel: parcel[0]):
+        for _, of_bucket in groupby(opened(batches), key=lambda parcel: parcel[0]):
             yield from map(_by_text, _repeated(of_bucket, indexed))
 
-    by_bucket = parcels.repartition("bucket").sortWithinPartitions("bucket", "kind")
+    by_bucket = delivered(parcels, buckets)
     found = by_bucket.mapInArrow(match, "doc_id long, variant int, positions array<int>")
 
     @F.arrow_udf("array<struct<start: int, end: int>>")
@@ -192,30 +167,20 @@ def _repeated_runs(parcels: DataFrame, indexed: bool) -> DataFrame:
     return by_text.select(*_TEXT_KEY, as_runs("all").alias("runs"))
 
 
-def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, list[np.ndarray]]]:
-    """Bucket, kind and flat columns of each run of like parcels."""
-    for batch in batches:
-        bucket, kind = batch["bucket"].to_numpy(), batch["kind"].to_numpy()
-        for start, end in pairwise(run_bounds(bucket, kind)):
-            lists = batch.slice(start, end - start).columns[2:]
-            yield bucket[start], kind[start], [column.flatten().to_numpy() for column in lists]
-
-
 def _repeated(parcels: Iterable[tuple], indexed: bool) -> Iterator[np.ndarray]:
     """The places of one bucket's repeated occurrences, as arrays of three rows.
 
     Occurrences are matched a portion at a time, and only one per key is carried over.
     """
     index, held, n_new = np.empty(0, np.int64), [], 0
-    for _, kind, (keys, *places) in parcels:
+    for _, kind, records in parcels:
         if kind == _BLOCKS:
-            index = np.sort(np.concatenate((index, keys)))
+            index = np.sort(np.concatenate((index, records[0])))
             index = index[run_starts(index)]
         elif kind == _REPEATS:
-            yield np.stack(places)
+            yield records[1:]
         else:
-            records = np.stack((keys, *places))
-            held.append(records[:, _among(keys, index)] if indexed else records)
+            held.append(records[:, _among(records[0], index)] if indexed else records)
             n_new += held[-1].shape[1]
         if n_new >= _RECORDS_PER_SORT:
             repeats, carried = _match(held)
