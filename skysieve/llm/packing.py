@@ -4,6 +4,8 @@ A document first fills as many whole sequences as it can. What is left, its tail
 with the tails of a random group of other documents, balanced by multiway differencing.
 """
 
+import os
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, chain, count, groupby, pairwise
 from pathlib import Path
@@ -23,8 +25,8 @@ GROUP_DOCUMENTS = 512
 _FRAGMENTS_PER_CALL = 200
 _PIECES_PER_BATCH = 1024
 _PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
-    " ids array<int>"
+    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long,"
+    " offset long, ids array<int>"
 )
 
 
@@ -40,7 +42,8 @@ def pack_documents(
     A document is the ids of its text under a ``tokenizers`` file, then ``end_id``; the strings of
     special tokens are ordinary text. The piece is the ``length`` ``ids`` from ``start`` on, of
     ``doc_tokens`` in all, and lies at ``offset`` in the sequence ``sequence_id``. Those ids are
-    unique but not consecutive, and do not depend on how the input is partitioned.
+    unique but not consecutive, and do not depend on how the input is partitioned. ``ids_crc32``,
+    the checksum of the ids as little-endian 32-bit numbers, lets a loader verify the piece.
 
     Tails are cut to at most ``longest_tail`` ids, by default half a sequence. The full length cuts
     no document that fits a sequence, but leaves a few percent of padding instead of under one.
@@ -56,7 +59,10 @@ def pack_documents(
     memo = worker_memo(spark)
 
     def pack(batches):
-        tokenized = _tokenized(batches, _text_encoder(definition.value, memo.value), end_id)
+        # A tokenizer's native caches outlive it, so each worker builds only one.
+        if not memo.value:
+            memo.value["encoder"] = _text_encoder(definition.value)
+        tokenized = _tokenized(batches, memo.value["encoder"], end_id)
         for group, members in groupby(tokenized, key=lambda document: document[0]):
             sequences = _sequences(members, sequence_length, longest_tail)
             pieces = chain.from_iterable(map(_placed, count(group << 32), sequences))
@@ -87,8 +93,10 @@ def assemble_sequences(
     )
 
 
-def _text_encoder(definition: str, memo: dict) -> Callable[[pa.Array], pa.ListArray]:
-    tokenizer = Tokenizer.from_str(definition)
+def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer, memo = Tokenizer.from_str(definition), {}
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True
@@ -167,7 +175,8 @@ def _shared_sequences(tails: list[tuple], length: int) -> list[list[tuple]]:
 def _placed(sequence_id: int, pieces: list[tuple]) -> Iterator[tuple]:
     offset = 0
     for doc_id, start, doc_tokens, ids in pieces:
-        yield doc_id, start, len(ids), doc_tokens, sequence_id, offset, ids
+        checksum = zlib.crc32(ids.astype("<u4"))
+        yield doc_id, start, len(ids), checksum, doc_tokens, sequence_id, offset, ids
         offset += len(ids)
 
 

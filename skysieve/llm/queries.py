@@ -1,9 +1,5 @@
 """Each operator as a job over the tables in a folder, with a compact report per row."""
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,18 +33,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of a document lies in sequences of 1,024 ids, with a checksum of its ids."""
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        ids, bounds = lists.values.to_numpy().astype("<u4"), pairwise(lists.offsets.to_pylist())
-        return pa.array([zlib.crc32(ids[start:end]) for start, end in bounds], pa.int64())
-
     tokenizer = vocabulary_path(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = pack_documents(read_corpus_table(spark, data_dir), tokenizer, 1024, end_id=0)
-    crc = checksum("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
+    return pack_documents(read_corpus_table(spark, data_dir), tokenizer, 1024, end_id=0).drop("ids")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +62,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what removing repeats of 35 words takes away, and a digest of what stays."""
-    kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    kept_words = F.trim(F.regexp_replace(_text_or_empty(), r"[ \t-\r]{2,}|[\t-\r]", " "))
     return remove_repeats(read_corpus_table(spark, data_dir), window=35).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
@@ -97,7 +87,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of a shuffle into 40 shards that are balanced by their numbers of rows."""
-    content = F.coalesce("text", F.lit("")).cast("binary")
+    content = _text_or_empty().cast("binary")
     return shuffle_into_shards(read_corpus_table(spark, data_dir), 40).select(
         "doc_id",
         (F.octet_length(content).cast("long") + _RECORD_OVERHEAD).alias("size"),
@@ -133,5 +123,9 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.93)
 
 
+def _text_or_empty() -> Column:
+    return F.coalesce("text", F.lit(""))
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
