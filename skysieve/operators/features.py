@@ -4,11 +4,13 @@ Satellites are independent of each other, while one counterfeit transmitter make
 strong and alike. Mean and spread across the channels show that.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skysieve.functions.numeric import HUGE, HUGE_UNIT, without_overflow
 from skysieve.operators.epochs import complete_epochs
 from skysieve.schema import CHANNEL_COLUMNS, COMPARED_QUANTITIES, EPOCH, MEASURES, STATISTICS
 
@@ -28,9 +30,9 @@ def feature_vectors(readings: DataFrame) -> DataFrame:
 def statistic_aggregates() -> list[Column]:
     """The ten ``STATISTICS`` as aggregates over an epoch's readings, for reports."""
     return [
-        F.expr(f"{function}({measure}) AS {name}_{kind}")
+        without_overflow(moment, F.col(measure)).alias(f"{name}_{kind}")
         for name, measure in COMPARED_QUANTITIES.items()
-        for function, kind in (("avg", "mean"), ("stddev_samp", "std"))
+        for moment, kind in ((F.avg, "mean"), (F.stddev_samp, "std"))
     ]
 
 
@@ -44,14 +46,21 @@ def with_statistics(epochs: DataFrame, statistics: Sequence[str] = STATISTICS) -
     tallies, means, deviations = [], [], []
     for name in dict.fromkeys(statistic.rpartition("_")[0] for statistic in statistics):
         cells = channel_cells(COMPARED_QUANTITIES[name])
-        first, count, mean = f"{name}_first", f"{name}_count", f"{name}_mean"
+        first, count, unit, mean = (f"{name}_{part}" for part in ("first", "count", "unit", "mean"))
         present = " + ".join(f"double({cell} IS NOT NULL)" for cell in cells)
-        offsets = " + ".join(f"coalesce({cell} - {first}, 0D)" for cell in cells)
-        squares = " + ".join(f"pow(coalesce({cell} - {mean}, 0D), 2)" for cell in cells)
-        tallies += [f"coalesce({', '.join(cells)}) AS {first}", f"{present} AS {count}"]
-        means.append(f"{first} + ({offsets}) / greatest({count}, 1) AS {mean}")
+        largest = f"greatest({', '.join(f'abs({cell})' for cell in cells)})"
+        tallies += [
+            f"coalesce({', '.join(cells)}) AS {first}",
+            f"{present} AS {count}",
+            f"IF({largest} > {HUGE!r}, {HUGE_UNIT!r}, 1D) AS {unit}",
+        ]
+        offsets = " + ".join(f"coalesce({cell} / {unit} - {first} / {unit}, 0D)" for cell in cells)
+        means.append(f"({first} / {unit} + ({offsets}) / greatest({count}, 1)) * {unit} AS {mean}")
         if f"{name}_std" in statistics:
-            deviation = f"sqrt(({squares}) / ({count} - 1))"
+            gaps = (f"coalesce({cell} / {unit} - {mean} / {unit}, 0D)" for cell in cells)
+            variance = f"({' + '.join(f'pow({gap}, 2)' for gap in gaps)}) / ({count} - 1)"
+            # Readings near both ends of the doubles spread wider than any double: take the nearest.
+            deviation = f"least(sqrt({variance}) * {unit}, {sys.float_info.max!r})"
             deviations.append(f"IF({count} > 1, {deviation}, NULL) AS {name}_std")
     return (
         epochs.selectExpr("*", *tallies)
@@ -93,10 +102,6 @@ def snapshot_vector(measures: Sequence[str] = MEASURES) -> Column:
 
 def feature_vector(measures: Sequence[str] = MEASURES, missing: float = 0.0) -> Column:
     """The models' input: the snapshot and then the statistics, with ``missing`` for nulls."""
-    filler = f"double('{missing}')"
-    cells = [
-        f"coalesce({channel}.{name}, {filler})" for channel in CHANNEL_COLUMNS for name in measures
-    ]
-    # Absurdly large readings can make a statistic overflow.
-    cells += [f"IF(abs({name}) < double('inf'), {name}, {filler})" for name in STATISTICS]
-    return F.expr(f"array({', '.join(cells)})")
+    cells = [f"{channel}.{name}" for channel in CHANNEL_COLUMNS for name in measures]
+    filled = (f"coalesce({cell}, double('{missing}'))" for cell in (*cells, *STATISTICS))
+    return F.expr(f"array({', '.join(filled)})")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skysieve.functions.numeric import steady_mean
+from skysieve.functions.numeric import steady_mean, without_overflow
 from skysieve.operators.joins import attach
 from skysieve.operators.quantiles import QUARTILES, exact_quantiles, sketch_quantiles
 
@@ -35,18 +35,13 @@ def approximate_robust_scaling(vectors: DataFrame, by: Sequence[str] = ()) -> Da
 
 
 def standard_scaling(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Means and population standard deviations. A constant feature divides by 1."""
+    """Means and the population standard ``deviation``. A constant feature divides by 1."""
     value = F.col("value")
-    # Half the range bounds the deviation, and stands in for it if its sum of squares overflows.
-    deviation = F.least(F.stddev_pop(value), F.max(value) / 2 - F.min(value) / 2)
-    return (
-        _elements(vectors, by)
-        .groupBy(*by, "feature_no")
-        .agg(
-            steady_mean(value).alias("centre"),
-            F.when(deviation > 0, deviation).otherwise(1.0).alias("divisor"),
-        )
-    )
+    moments = _elements(vectors, by).groupBy(*by, "feature_no")
+    return moments.agg(
+        without_overflow(steady_mean, value).alias("centre"),
+        without_overflow(F.stddev_pop, value).alias("deviation"),
+    ).withColumn("divisor", F.expr("IF(deviation > 0, deviation, 1D)"))
 
 
 def apply_scaling(vectors: DataFrame, scaling: DataFrame, by: Sequence[str] = ()) -> DataFrame:

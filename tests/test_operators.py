@@ -22,6 +22,8 @@ from skysieve.operators import (
 from skysieve.operators.epochs import complete_epochs, epochs_of_size
 from skysieve.operators.features import featured_epochs
 from skysieve.operators.rule import rule_epochs, with_rule_flag
+from skysieve.plans import features
+from skysieve.schema import FEATURES
 from skysieve.sources.tables import SCHEMAS, read_observations
 from skysieve.storage import local_table
 from tests import fleet
@@ -106,7 +108,21 @@ def test_scalers_keep_the_outliers_of_a_flat_feature(spark):
     robust = column(scaling.robust_scale(vectors), "features")[-1]
     assert robust == pytest.approx([38.6, 4, 0, 1e300])
     standard = column(scaling.standard_scale(vectors), "features")[-1]
-    assert standard[1:3] == [pytest.approx(5**0.5), 0] and 1 < standard[3] < 3
+    assert standard[1:] == [pytest.approx(5**0.5), 0, pytest.approx(5**0.5)]
+
+
+def test_a_huge_reading_overflows_no_statistic(spark, make_dir):
+    rows = fleet.clean_readings({9: range(100)})
+    rows[400]["pseudorange_m"] = 1e200
+    data_dir = make_dir(observations=rows)
+    scores = np.stack(by_epoch(features.standard_scaled_features(spark, data_dir)).features)
+    assert set(scores.std(axis=0).round(9)) <= {0, 1}
+    for name in ("pseudorange_m_ch0", "range_mean", "range_std"):
+        assert scores[50, FEATURES.index(name)] == pytest.approx(99**0.5)
+    across = by_epoch(features.cross_channel_stats(spark, data_dir))
+    assert across.range_std[50] == pytest.approx(1e200 / 8**0.5)
+    along = by_epoch(features.rolling_channel_stats(spark, data_dir).where("channel = 0"))
+    assert along.range_roll_std[50:55].tolist() == pytest.approx([1e200 / 5**0.5] * 5)
 
 
 def test_equal_readings_have_no_spread_and_raise_no_alarm(spark, make_dir):
