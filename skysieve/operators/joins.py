@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skysieve.storage import checkpoint
+from skysieve.storage import checkpoint, collected
 
 # The most that is broadcast.
 BROADCAST_BYTES = 64 * 2**20
@@ -15,9 +15,14 @@ HOT_KEY_ROWS = 250_000
 MAX_HOT_KEYS = 10_000
 
 
-def fits_broadcast(table: DataFrame, row_bytes: int | None = None) -> bool:
-    """Count a table and tell whether it may be broadcast. Give ``row_bytes`` if it holds arrays."""
-    return table.count() * (row_bytes or 16 * len(table.columns)) <= BROADCAST_BYTES
+def fits_broadcast(table: DataFrame, n_rows: int, row_bytes: int | None = None) -> bool:
+    """Whether a table of a counted size may be broadcast. Give ``row_bytes`` if it holds arrays."""
+    return n_rows * (row_bytes or 16 * len(table.columns)) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a table of a counted size for broadcast, or leave it to be shuffled."""
+    return F.broadcast(table) if fits_broadcast(table, n_rows) else table
 
 
 def lookup_join(
@@ -26,21 +31,23 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     row_bytes: int | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Join ``rows`` with a ``lookup`` that has at most a few rows per key.
 
     The lookup is counted first and broadcast if it is small. Otherwise only its rows for the hot
     keys are broadcast, so that the rows of those keys stay spread as they are, and the rest is
-    joined by a shuffle. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    joined by a shuffle. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup
+    is checkpointed, unless the caller has ``stored`` it already.
     """
-    lookup = checkpoint(lookup)
+    lookup = lookup if stored else checkpoint(lookup)
     keys = list(keys)
-    if fits_broadcast(lookup, row_bytes):
+    if fits_broadcast(lookup, lookup.count(), row_bytes):
         return rows.join(F.broadcast(lookup), keys, how)
 
     sizes = rows.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS)
     largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    hot = checkpoint(largest.select(F.struct(*keys).alias("hot_key")))
+    hot = collected(largest.select(F.struct(*keys).alias("hot_key")))
     if hot.isEmpty():
         return rows.join(lookup, keys, how)
 

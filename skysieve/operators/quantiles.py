@@ -16,13 +16,14 @@ Input is in long form: a number ``quantity``, of which there are only a fixed fe
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from skysieve.operators.joins import lookup_join
-from skysieve.storage import checkpoint, local_table
+from skysieve.storage import checkpoint, local_table, staged
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -121,10 +122,16 @@ def _interpolate(brackets: Sequence[Row], position: float) -> float:
 def _of_groups(banded: DataFrame, levels: Sequence[float], by: Sequence[str]) -> DataFrame:
     """The brackets grow with the number of groups, so they are kept as a table."""
     keys = [*by, "quantity"]
-    brackets = checkpoint(_first_brackets(banded, keys, levels))
-    while not (unsettled := brackets.where("low < high")).isEmpty():
-        narrower = _narrower_brackets(lookup_join(banded, unsettled, [*keys, "band"]), keys, levels)
-        brackets = checkpoint(brackets.where("low = high").union(narrower))
+    with ExitStack() as current:
+        brackets = current.enter_context(staged(_first_brackets(banded, keys, levels)))
+        while not (unsettled := brackets.where("low < high")).isEmpty():
+            bracketed = lookup_join(banded, unsettled, [*keys, "band"], stored=True)
+            narrower = _narrower_brackets(bracketed, keys, levels)
+            # Each pass's table is removed once the next one is safely written.
+            with current.pop_all():
+                following = brackets.where("low = high").union(narrower)
+                brackets = current.enter_context(staged(following))
+        brackets = checkpoint(brackets)
 
     quantiles = []
     for level in levels:

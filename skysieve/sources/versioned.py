@@ -1,38 +1,40 @@
 """Parquet tables that are kept current by adding the changed rows instead of rewriting files.
 
-A table is the folders ``version=<n>``. A key's current row is the one in its greatest version,
-unless that row is marked ``deleted``. Writing a version again replaces just that version, so an
-update that was interrupted is simply repeated. ``compact`` folds the history into a
-``snapshot=<n>`` folder, after which earlier folders are no longer read and may be expired.
-
-Within a version the days take turns in a fixed number of ``day_slot`` folders. Looking up a day
-skips the other slots by their names and the slot's other days by the statistics of their files,
-while years of sparse logs don't fall apart into thousands of tiny files.
+    _table.json                       the columns and keys
+    version=<n>/day=<d>/              the rows that update n changed; it counts once it has _SUCCESS
+    snapshots/day=<d>/version=<n>/    all rows of that day after update n
+    _compacted/<n>                    the snapshots hold all updates up to n
+
+A key's current row is the one in its greatest version, unless that row is marked ``deleted``.
+Writing a version again replaces just that version, so an interrupted update is simply repeated.
+Lookups and compaction open only the days they concern, so neither grows with the history.
 """
 
+import json
 from collections.abc import Sequence
+from itertools import count, takewhile
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skysieve.functions.clock import HOUR, day_of, hour_of
-from skysieve.operators.joins import fits_broadcast
-from skysieve.schema import EPOCH
+from skysieve.functions.clock import DAY, HOUR, day_of, hour_of
+from skysieve.operators import joins
 from skysieve.sources.sinks import parquet_writer
-from skysieve.storage import matching_paths
+from skysieve.storage import local_table, matching_paths, read_text, remove_own, write_text
 
-DAY_SLOTS = 8
 DAY_SALTS = 32
 # More days than this are pruned as one range instead of one by one.
 MAX_LISTED_DAYS = 2000
 
 
 class VersionedTable:
-    """A table with the columns of ``schema``, unique in ``keys``.
+    """A table with the columns of ``schema``, unique in ``keys``. Versions count from 0.
 
-    The last key is a time in seconds, from which a row's day and hour follow. A table that is
-    only ever looked up by receiver does better without ``daily`` folders.
+    In a ``daily`` table the last key is a time in seconds, from which a row's day and hour follow.
+    Any other table is kept as a single day, and should be small. The ``internal`` columns serve the
+    writer only, and ``read_current`` leaves them out.
     """
 
     def __init__(
@@ -42,20 +44,40 @@ class VersionedTable:
         schema: StructType | str,
         keys: Sequence[str],
         daily: bool = True,
+        internal: Sequence[str] = (),
     ):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.spark, self.path, self.keys, self.clock = spark, path, list(keys), keys[-1]
+        self.spark, self.path, self.keys = spark, path, list(keys)
         self.values = [name for name in self.schema.names if name not in keys]
-        self.folders = ["day_slot"] if daily else []
+        self.clock = keys[-1] if daily else None
+        self.internal = list(internal)
+        self._made: set[str] = set()
+        self._expiring: set[str] = set()
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The table that has been written at ``path``."""
+        stored = json.loads(read_text(spark, f"{path}/_table.json"))
+        return cls(spark, str(path), StructType.fromJson(stored.pop("schema")), **stored)
 
     def replace(self, rows: DataFrame) -> None:
         """Start the table afresh, with ``rows`` as version 0."""
         first = self._arranged(rows).withColumn("version", F.lit(0))
-        parquet_writer(first).partitionBy("version", *self.folders).parquet(self.path)
+        parquet_writer(first).partitionBy("version", "day").parquet(self.path)
+        self._made, self._expiring = {"version=0"}, set()
+        self._describe()
+        write_text(self.spark, f"{self.path}/version=0/_SUCCESS")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as the changes of ``version``. A true ``deleted`` column removes a key."""
-        self._write(rows, f"version={version}")
+        compacted, versions = self._history()
+        if not compacted < version <= max(versions, default=compacted) + 1:
+            raise ValueError(f"version {version} does not follow on those in {self.path}")
+        if version == 0:
+            self._describe()
+        writer = parquet_writer(self._arranged(rows)).partitionBy("day")
+        writer.parquet(f"{self.path}/version={version}")
+        self._made.add(f"version={version}")
 
     def synchronize(self, rows: DataFrame, version: int, matching: DataFrame) -> None:
         """Make ``rows`` the content of the ``matching`` part, writing only what differs."""
@@ -71,92 +93,172 @@ class VersionedTable:
 
     def changes(self, version: int) -> DataFrame:
         """The rows that ``version`` added or replaced."""
-        return self._scan("version", [version]).where("NOT deleted").select(*self.schema.names)
+        return self._updates([version], None).where("NOT deleted").select(*self.schema.names)
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that were current after version ``as_of``.
+        """The current rows, or those after version ``as_of``, unless later ones are compacted.
 
-        ``matching`` has some of the keys, or the ``hour``, and keeps the rows that agree with one
-        of its own. If it names times or hours, only their days are read.
+        ``matching`` has some of the keys, or the ``hour`` or ``day``, and keeps the rows that agree
+        with one of its own. If it names times, hours or days, only those days are read.
         """
-        snapshot = max(self._numbers("snapshot=*/_SUCCESS", as_of), default=-1)
-        versions = [number for number in self._numbers("version=*", as_of) if number > snapshot]
-        days = self._days_in(matching)
-        if matching is not None and fits_broadcast(matching):
-            matching = F.broadcast(matching)
-
-        def scan(kind: str, numbers: Sequence[int]) -> DataFrame:
-            rows = self._scan(kind, numbers).where(days).withColumn("hour", hour_of(self.clock))
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        if snapshot < 0:
-            current, versions = scan("version", versions[:1]), versions[1:]
-        else:
-            current = scan("snapshot", [snapshot])
-        if versions:
-            # Only the later changes are grouped; the bulk is just checked against them.
-            later = scan("version", versions)
-            newest = F.max_by(F.struct(*self.values, "deleted"), "version").alias("newest")
-            winners = later.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
-            unchanged = current.join(later.select(*self.keys), self.keys, "left_anti")
-            current = unchanged.select(*winners.columns).union(winners)
+        days, period = None, F.lit(True)
+        if matching is not None:
+            days, period, matching = self._scope(matching)
+        current = self._merged(*self._history(as_of), days, period, matching)
         return current.where("NOT deleted").select(*self.schema.names)
 
     def latest_version(self) -> int:
-        """The greatest version written so far, or -1."""
-        return max(self._numbers("version=*") + self._numbers("snapshot=*/_SUCCESS"), default=-1)
+        """The greatest version that is finished, or -1."""
+        compacted, versions = self._history()
+        return max(versions, default=compacted)
 
     def compact(self, as_of: int | None = None) -> None:
-        """Write a snapshot, so that readers no longer merge the versions up to ``as_of``."""
-        version = self.latest_version() if as_of is None else as_of
-        if version > max(self._numbers("snapshot=*/_SUCCESS"), default=-1):
-            self._write(self.read(version), f"snapshot={version}")
+        """Write a snapshot of each day that changed since the last compaction, up to ``as_of``.
+
+        What that supersedes stays for readers under way, and expires at the next compaction, if
+        this object wrote it. Folders from earlier runs are left; ``superseded`` lists them.
+        """
+        compacted, versions = self._history(as_of)
+        if not versions:
+            return
+        days = sorted({day for _, day in self._listed([f"version={n}/day=*" for n in versions])})
+        replaced = {f"_compacted/{compacted}", *(f"version={number}" for number in versions)}
+        replaced |= set(self._snapshot_folders(compacted, days))
+        if days:
+            # The new deletions are kept this once, so that an emptied day has a snapshot too.
+            rows = self._arranged(self._merged(compacted, versions, days))
+            writer = parquet_writer(rows.withColumn("version", F.lit(versions[-1])))
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("day", "version").parquet(f"{self.path}/snapshots")
+        write_text(self.spark, f"{self.path}/_compacted/{versions[-1]}")
+        self._made |= {f"_compacted/{versions[-1]}", *self._snapshot_folders(versions[-1], days)}
+
+        for folder in self._expiring:
+            remove_own(self.spark, f"{self.path}/{folder}")
+        self._made, self._expiring = self._made - replaced, self._made & replaced
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader opens, for the owner's own housekeeping."""
+        compacted, _ = self._history()
+        folders = {f"version={n}" for (n,) in self._listed(["version=*"]) if n <= compacted}
+        folders |= {
+            f"snapshots/day={day}/version={number}"
+            for day, number in self._listed(["snapshots/day=*/version=*"])
+            if number <= compacted
+        }
+        unread = folders - set(self._snapshot_folders(compacted, None))
+        return sorted(f"{self.path}/{folder}" for folder in unread)
+
+    def _describe(self) -> None:
+        facts = {
+            "schema": self.schema.jsonValue(),
+            "keys": self.keys,
+            "daily": bool(self.clock),
+            "internal": self.internal,
+        }
+        write_text(self.spark, f"{self.path}/_table.json", json.dumps(facts))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False).alias("deleted")
-        stored = rows.select(*self.schema.names, deleted, day_of(self.clock).alias("day"))
-        if not self.folders:
-            return stored.hint("rebalance")
+        stored = rows.select(*self.schema.names, deleted)
+        if not self.clock:
+            return stored.withColumn("day", F.lit(0)).hint("rebalance")
         # A task gets few days, so files are large. A busy day is salted, and split further if
-        # Spark finds its parts still too large.
+        # Spark finds its parts still too large. In time order, a lookup skips most of a file.
         salt = F.pmod(F.xxhash64(self.keys[0], hour_of(self.clock)), DAY_SALTS)
-        balanced = stored.withColumn("salt", salt).hint("rebalance", "day", "salt")
-        return balanced.select(*stored.columns, F.pmod("day", DAY_SLOTS).alias("day_slot"))
+        salted = stored.withColumns({"day": day_of(self.clock), "salt": salt})
+        balanced = salted.hint("rebalance", "day", "salt").drop("salt")
+        return balanced.sortWithinPartitions("day", self.clock)
+
+    def _history(self, as_of: int | None = None) -> tuple[int, list[int]]:
+        """The version that the snapshots hold, or -1, and the finished versions after it."""
+        markers = matching_paths(self.spark, f"{self.path}/_compacted/*")
+        compacted = max((int(marker.rpartition("/")[2]) for marker in markers), default=-1)
+        if as_of is not None and as_of < compacted:
+            raise ValueError(f"{self.path} is compacted up to version {compacted}")
+
+        def counts(version: int) -> bool:
+            marker = f"{self.path}/version={version}/_SUCCESS"
+            return (as_of is None or version <= as_of) and bool(matching_paths(self.spark, marker))
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = parquet_writer(self._arranged(rows))
-        writer.partitionBy(*self.folders).parquet(f"{self.path}/{folder}")
+        return compacted, list(takewhile(counts, count(compacted + 1)))
 
-    def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
+    def _scope(self, matching: DataFrame) -> tuple[list[int] | None, Column, DataFrame]:
+        """The days and the period that ``matching`` lies in, and itself, broadcast if small."""
+        lengths = {self.clock: 1, "hour": HOUR, "day": DAY}
+        unit = next((name for name in lengths if name in matching.columns), None)
+        if not unit:
+            return None, F.lit(True), joins.broadcast_if_small(matching, matching.count())
+        spans = matching.select((F.col(unit) * lengths[unit]).alias("start"))
+        extent = [*map(F.expr, ("min(start) AS first", "max(start) AS last", "count(*) AS n"))]
+        found = spans.groupBy(day_of("start").alias("day")).agg(*extent).take(MAX_LISTED_DAYS + 1)
+        days = [row.day for row in found]
+        if len(days) > MAX_LISTED_DAYS:
+            days, found = None, spans.agg(*extent).collect()
+        first = min((row.first for row in found), default=0)
+        last = min(max((row.last for row in found), default=0) + lengths[unit] - 1, 2**63 - 1)
+        hinted = joins.broadcast_if_small(matching, sum(row.n for row in found))
+        return days, F.col(self.clock).between(first, last), hinted
+
+    def _merged(
+        self,
+        compacted: int,
+        versions: Sequence[int],
+        days: Sequence[int] | None,
+        period: Column | str = "true",
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        """The latest row of each key, with the deletions in ``versions`` still among them."""
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            if matching is not None:
+                timed = rows.withColumn("hour", hour_of(self.clock)) if self.clock else rows
+                rows = timed.where(period).join(matching, matching.columns, "left_semi")
+            return rows.select(*self.keys, *self.values, "deleted", "version")
+
+        if compacted < 0:
+            bulk, versions = narrowed(self._updates(versions[:1], days)), versions[1:]
+        else:
+            snapshots = self._scan("snapshots", self._snapshot_folders(compacted, days))
+            bulk = narrowed(snapshots.where("NOT deleted"))
+        if not versions:
+            return bulk
+        # Only the later changes are grouped; the bulk is just checked against them.
+        later = narrowed(self._updates(versions, days))
+        newest = F.max_by(F.struct(*self.values, "deleted", "version"), "version").alias("newest")
+        winners = later.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+        return bulk.join(later.select(*self.keys), self.keys, "left_anti").union(winners)
+
+    def _updates(self, versions: Sequence[int], days: Sequence[int] | None) -> DataFrame:
+        if days is None:
+            return self._scan("", [f"version={version}" for version in versions])
+        wanted = ",".join(map(str, days))
+        found = self._listed([f"version={n}/day={{{wanted}}}" for n in versions if days])
+        return self._scan("", [f"version={version}/day={day}" for version, day in found])
+
+    def _snapshot_folders(self, compacted: int, days: Sequence[int] | None) -> list[str]:
+        patterns = [f"snapshots/day={day}/version=*" for day in (["*"] if days is None else days)]
+        latest = {day: version for day, version in self._listed(patterns) if version <= compacted}
+        return [f"snapshots/day={day}/version={version}" for day, version in latest.items()]
+
+    def _listed(self, patterns: Sequence[str]) -> list[tuple[int, ...]]:
+        """The numbers in the names of the folders that match the patterns, ascending."""
+        return sorted(
+            tuple(int(name.partition("=")[2]) for name in path.split("/")[-pattern.count("=") :])
+            for pattern in patterns
+            for path in matching_paths(self.spark, f"{self.path}/{pattern}")
+        )
+
+    def _scan(self, base: str, folders: Sequence[str]) -> DataFrame:
         schema = self.schema.toNullable().add("deleted", "boolean")
-        for name in ("day", kind, *self.folders):
-            schema.add(name, "long")
-        if not numbers:
-            return self.spark.createDataFrame([], schema).limit(0)
-        folders = (f"{self.path}/{kind}={number}" for number in numbers)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-
-    def _numbers(self, pattern: str, as_of: int | None = None) -> list[int]:
-        paths = matching_paths(self.spark, f"{self.path}/{pattern}")
-        numbers = sorted(int(path.rpartition("=")[2].partition("/")[0]) for path in paths)
-        return [number for number in numbers if as_of is None or number <= as_of]
-
-    def _days_in(self, matching: DataFrame | None) -> Column:
-        if matching is None or not self.folders:
-            return F.lit(True)
-        if "hour" in matching.columns:
-            matching = matching.withColumn(self.clock, F.col("hour") * HOUR)
-        if self.clock not in matching.columns:
-            return F.lit(True)
-        days = matching.select(day_of(self.clock).alias("day"))
-        listed = [row["day"] for row in days.distinct().take(MAX_LISTED_DAYS + 1)]
-        if len(listed) <= MAX_LISTED_DAYS:
-            slots = sorted({day % DAY_SLOTS for day in listed})
-            return F.col("day_slot").isin(slots) & F.col("day").isin(listed)
-        return F.col("day").between(*days.agg(F.min("day"), F.max("day")).first())
-
-
-def read_current(spark: SparkSession, path: str, keys: Sequence[str] = EPOCH) -> DataFrame:
-    """The current rows of the versioned table at ``path``, which must have been written to."""
-    stored = spark.read.option("recursiveFileLookup", True).parquet(str(path))
-    return VersionedTable(spark, str(path), stored.drop("deleted", "day").schema, keys).read()
+        schema.add("day", "long").add("version", "long")
+        if not folders:
+            return local_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{base}")
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the versioned table at ``path``, by the keys stored with it."""
+    table = VersionedTable.open(spark, path)
+    return table.read().drop(*table.internal)

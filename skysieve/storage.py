@@ -4,10 +4,11 @@ Whatever a job reads more than once is checkpointed under ``spark.checkpoint.dir
 executor costs only the tasks that were running on it.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Self
 
 import pyarrow as pa
@@ -15,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_ROOT_SETTING = "spark.skysieve.output.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,8 +38,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """Where a job writes: ``output_dir`` if given, else a new folder on the shared storage."""
-    return str(output_dir).rstrip("/") if output_dir else new_folder(spark, job)
+    """Where a job writes: ``output_dir`` if given, else its own folder under the output root.
+
+    Without either there is nothing to replace or resume, and each run gets a new scratch folder.
+    """
+    if output_dir:
+        return str(output_dir).rstrip("/")
+    if root := spark.conf.get(OUTPUT_ROOT_SETTING, None):
+        return f"{root.rstrip('/')}/{job}"
+    folder = new_folder(spark, job)
+    log.info("%s is not set, so %s writes to %s", OUTPUT_ROOT_SETTING, job, folder)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,10 +57,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them on the shared storage."""
+    """Compute ``rows`` once, keep them on the shared storage, and free the shuffles behind them."""
     shared_folder(rows.sparkSession)
-    with _freeing_shuffles(rows.sparkSession):
-        return rows.checkpoint()
+    plan = rows.select("*")
+    kept = plan.checkpoint()
+    plan._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return kept
 
 
 class Scratch:
@@ -66,13 +81,14 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        self._remove(self._folder)
+        remove_own(self._spark, self._folder)
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and read them back."""
         path = f"{self._folder}/{uuid.uuid4().hex[:12]}"
+        # Hashes and measurements hardly repeat, so trying a dictionary on them only costs time.
         with _freeing_shuffles(rows.sparkSession):
-            rows.write.parquet(path, compression="zstd")
+            rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="zstd")
         table = rows.sparkSession.read.schema(rows.schema).parquet(path)
         self._paths[table] = path
         return table
@@ -80,7 +96,7 @@ class Scratch:
     def release(self, *tables: DataFrame) -> None:
         """Remove tables of this block that will not be read again."""
         for table in tables:
-            self._remove(self._paths.pop(table))
+            remove_own(self._spark, self._paths.pop(table))
 
     def advance(self, table: DataFrame, rows: DataFrame) -> DataFrame:
         """Store ``rows``, the next state of an iteration, and release the state before it."""
@@ -88,20 +104,17 @@ class Scratch:
         self.release(table)
         return following
 
-    def _remove(self, location: str) -> None:
-        filesystem, path = _locate(self._spark, location)
-        filesystem.delete(path, True)
-
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files as soon as its result is safely stored."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
 @contextmanager
@@ -115,8 +128,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield kept
     finally:
-        filesystem, path = _locate(rows.sparkSession, files)
-        filesystem.delete(path, True)
+        remove_own(rows.sparkSession, files)
 
 
 def local_table(
@@ -145,6 +157,26 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    filesystem, path = _locate(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str = "") -> None:
+    """Write a small file, such as a marker."""
+    filesystem, path = _locate(spark, location)
+    with closing(filesystem.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def remove_own(spark: SparkSession, location: str) -> None:
+    """Remove a file or folder that the caller itself has made in this run."""
+    filesystem, path = _locate(spark, location)
+    filesystem.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -18,12 +18,12 @@ class Pace:
     """How a stream runs.
 
     Without an ``interval``, such as ``"1 minute"``, it stops once it has caught up with the files
-    that are there. Its tables are compacted after every ``compact_every`` micro-batches.
+    that are there. The days that changed are compacted after every ``compact_every`` micro-batches.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    compact_every: int = 200
+    compact_every: int = 60
 
 
 class StreamJob:
@@ -39,15 +39,15 @@ class StreamJob:
         pace: Pace,
     ):
         self.spark, self.pace = spark, pace
-        self.folder = f"{output_folder(spark, output_dir, 'stream')}/{name}"
+        self.folder = f"{output_folder(spark, output_dir, 'streams')}/{name}"
         self.source = stream_table(spark, data_dir, source, pace.files_per_batch)
         self._tables: list[VersionedTable] = []
 
     def table(
-        self, name: str, schema: StructType | str, keys: Sequence[str], daily: bool = True
+        self, name: str, schema: StructType | str, keys: Sequence[str], **options
     ) -> VersionedTable:
-        """Declare one of the job's tables."""
-        table = VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, daily)
+        """Declare one of the job's tables, with the options of ``VersionedTable``."""
+        table = VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, **options)
         self._tables.append(table)
         return table
 
