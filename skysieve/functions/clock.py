@@ -19,4 +19,5 @@ def day_of(seconds: str = "time") -> Column:
 
 def _floor_divide(column: str, divisor: int) -> Column:
     """In integer arithmetic, since a double can't hold every 64-bit time."""
-    return F.expr(f"{column} div {divisor} - IF({column} % {divisor} < 0, 1, 0)")
+    whole = f"floor({column})"
+    return F.expr(f"{whole} div {divisor} - IF({whole} % {divisor} < 0, 1, 0)")

@@ -5,7 +5,7 @@ would put its entire log into one task, so windows run per receiver and hour, wh
 3,600 epochs. What links the hours of a receiver is worked out on a summary with one row per hour.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,36 +26,47 @@ def with_neighbours(
     ``time`` must be unique within a series. The copies are marked ``borrowed``. A window over
     ``within_hour`` then sees the same neighbours as one over the whole series, up to the given
     distances; ``own_rows`` drops the copies afterwards.
+
+    Rows and copies have the same columns, so Spark serves both from one shuffle behind ``rows``.
     """
-    hours = rows.groupBy(*series, hour_of().alias("hour")).agg(
-        F.sort_array(F.collect_list("time")).alias("times")
-    )
-    ends = hours.select(
-        *series,
-        "hour",
-        _last(F.col("times"), before).alias("tail"),
-        F.slice("times", 1, after).alias("head"),
+    hourly = rows.withColumn("hour", hour_of())
+    together = hourly.withColumn("borrowed", F.lit(False))
+    for count, edge_first in ((before, F.desc), (after, F.asc)):
+        if count:
+            lent = _lent_rows(hourly, series, count, edge_first)
+            together = together.unionByName(lent.withColumn("borrowed", F.lit(True)))
+    return together
+
+
+def _lent_rows(
+    hourly: DataFrame, series: Sequence[str], count: int, order: Callable[[str], Column]
+) -> DataFrame:
+    """The first ``count`` rows of each hour, copied to the hours up to ``count`` rows before them.
+
+    Spark picks these rows in each partition before it shuffles them, and only their counts meet in
+    one task per series.
+    """
+    place = F.row_number().over(Window.partitionBy(*series, "hour").orderBy(order("time")))
+    edges = hourly.withColumn("place", place).where(F.col("place") <= count)
+    # With a digest in the key, both sides of the join need all columns and so share one scan.
+    hours = edges.groupBy(*series, "hour").agg(
+        F.struct(*series, "hour", F.bit_xor(F.hash(*hourly.columns))).alias("key"),
+        F.collect_list(F.struct(*edges.columns)).alias("edges"),
+        F.count("*").alias("n"),
     )
     # An hour may hold a single row, so n rows can be spread over n hours.
-    along = Window.partitionBy(*series).orderBy("hour")
-    wanted = []
-    if before:
-        tails = F.collect_list("tail").over(along.rowsBetween(-before, -1))
-        wanted.append(_last(F.flatten(tails), before))
-    if after:
-        heads = F.collect_list("head").over(along.rowsBetween(1, after))
-        wanted.append(F.slice(F.flatten(heads), 1, after))
-    loans = (
-        ends.select(*series, "hour", F.concat(*wanted).alias("wanted"))
-        .select(*series, "hour", F.explode("wanted").alias("time"))
-        .groupBy(*series, "time")
-        .agg(F.collect_list("hour").alias("borrowers"))
+    along = Window.partitionBy(*series).orderBy(order("hour"))
+    in_reach = F.collect_list(F.struct("hour", "through")).over(along.rowsBetween(-count, -1))
+    loans = hours.withColumn("through", F.sum("n").over(along)).select(
+        "key", F.expr("through - n AS since"), in_reach.alias("borrowers")
     )
-    homes = F.array_prepend(F.coalesce("borrowers", F.array()), hour_of())
     return (
-        rows.join(loans, [*series, "time"], "left")
-        .select(*rows.columns, F.posexplode(homes).alias("borrowed", "hour"))
-        .withColumn("borrowed", F.col("borrowed") > 0)
+        hours.join(loans, "key")
+        .select("since", "borrowers", F.inline_outer("edges"))
+        .withColumn("borrower", F.explode("borrowers"))
+        .where(F.expr("since + place - borrower.through") <= count)
+        .withColumn("hour", F.col("borrower.hour"))
+        .select(*hourly.columns)
     )
 
 
@@ -157,7 +168,3 @@ def stitch_runs(runs: DataFrame) -> DataFrame:
         )
         .drop("alone", "run_no")
     )
-
-
-def _last(values: Column, count: int) -> Column:
-    return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
