@@ -17,6 +17,7 @@ from skysieve.plans import (
     injection,
     remote,
     rule,
+    screening,
     stored_models,
 )
 from skysieve.session import build_session
@@ -28,6 +29,7 @@ _MODULES = (
     detection,
     exploration,
     stored_models,
+    screening,
     fitting,
     rule,
     ingest,
@@ -54,6 +56,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     keywords = {}
     if "output_dir" in parameters:
         keywords["output_dir"] = options.output
+    if "report_dir" in parameters:
+        keywords["report_dir"] = options.output
+    if ("pipeline_path" in parameters) != bool(options.pipeline):
+        parser.error(f"{options.job} {'takes no' if options.pipeline else 'needs a'} --pipeline")
+    if options.pipeline:
+        keywords["pipeline_path"] = options.pipeline
+    if options.every and not options.output:
+        parser.error("a stream that keeps running needs an output folder to resume from")
     if "pace" in parameters:
         keywords["pace"] = Pace(options.every, options.files_per_batch)
     elif options.every or options.files_per_batch:
@@ -80,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("input", help="the folder of the tables, or the CSV files of that job")
     parser.add_argument("output", nargs="?", help="the folder to write to")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--pipeline", help="the saved pipeline to screen logs with")
     parser.add_argument("--every", help='keep a stream running with this interval: "1 minute"')
     parser.add_argument("--files-per-batch", type=int, help="the size of a stream's micro-batches")
     return parser

@@ -5,7 +5,7 @@ inputs of the autoencoders, which judge each epoch's recent history.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,11 +23,13 @@ from skysieve.models.per_receiver import errors_per_receiver
 from skysieve.models.training import (
     Progress,
     TrainingSettings,
+    dealt_batches,
     reconstruction_errors,
     train,
     training_batches,
 )
 from skysieve.models.trees import Forest
+from skysieve.operators.audits import count_epoch_sizes
 from skysieve.operators.ensembles import (
     FOREST_CUT,
     NETWORKS,
@@ -36,13 +38,14 @@ from skysieve.operators.ensembles import (
     with_forest_flag,
     with_network_flags,
 )
-from skysieve.operators.features import feature_vector, featured_epochs
+from skysieve.operators.epochs import assemble_epochs, is_complete, keep_complete
+from skysieve.operators.features import FEATURE_MEASURES, feature_vector, with_statistics
 from skysieve.operators.quantiles import quantile_cuts
 from skysieve.operators.rule import RULE_CUTS, RULE_MEANS, RULE_MEASURES, apply_rule
-from skysieve.operators.scaling import standard_scale
+from skysieve.operators.scaling import apply_scaling, standard_scale, standard_scaling
 from skysieve.operators.sequences import sequence_batches
 from skysieve.schema import CHANNEL_COLUMNS, EPOCH, RECEIVER
-from skysieve.storage import checkpoint, staged
+from skysieve.storage import Scratch, checkpoint, collected, staged
 
 SCREENING_COLUMNS = (
     *EPOCH,
@@ -55,22 +58,39 @@ SCREENING_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class Screening:
+    """The forest and the cuts that epochs were screened with, and the audit of their sizes."""
+
+    forest: Forest
+    cuts: DataFrame
+    epoch_sizes: DataFrame
+
+
 @dataclass(frozen=True)
 class Detection:
-    """A checkpointed score table with every detector's flag, and the training behind it."""
+    """A checkpointed score table with every detector's flag, and all that was fitted for it."""
 
     scores: DataFrame
     progress: Progress
+    screening: Screening
+    scaling: DataFrame
 
 
 def detector_inputs(readings: DataFrame) -> DataFrame:
     """The complete epochs with their ``features``, and the readings and means of the rule."""
+    return keep_complete(tallied_inputs(assemble_epochs(readings, FEATURE_MEASURES)))
+
+
+def tallied_inputs(assembled: DataFrame) -> DataFrame:
+    """The columns of ``detector_inputs`` for all assembled epochs, beside their tallies."""
     rule_readings = (
         F.expr(f"struct({', '.join(f'{channel}.{name}' for name in RULE_MEASURES)}) AS {channel}")
         for channel in CHANNEL_COLUMNS
     )
     features = feature_vector().alias("features")
-    return featured_epochs(readings).select(*EPOCH, *RULE_MEANS, *rule_readings, features)
+    carried = (*EPOCH, "n_rows", "channel_mask", *RULE_MEANS)
+    return with_statistics(assembled).select(*carried, *rule_readings, features)
 
 
 def screening_cuts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -94,26 +114,36 @@ def screen(readings: DataFrame, settings: ForestSettings = ForestSettings()) ->
 @contextmanager
 def screened_vectors(
     readings: DataFrame, forest: Forest | ForestSettings = ForestSettings()
-) -> Iterator[DataFrame]:
+) -> Iterator[tuple[DataFrame, Screening]]:
     """For a ``with`` block: the ``SCREENING_COLUMNS`` and ``features`` of every complete epoch.
 
-    ``forest`` is a saved forest, or the settings to fit one with.
+    ``forest`` is a saved forest, or the settings to fit one with. The readings are read once.
     """
-    with ExitStack() as kept:
-        with ExitStack() as while_fitting:
-            inputs = detector_inputs(readings)
-            if isinstance(forest, ForestSettings):
-                inputs = while_fitting.enter_context(staged(inputs))
-                forest = fit_forest(inputs, forest)
-            scored = kept.enter_context(staged(with_forest_score(inputs, forest)))
-        yield apply_screening(scored, screening_cuts(scored)).select(*SCREENING_COLUMNS, "features")
+    with Scratch(readings.sparkSession) as scratch:
+        epochs = tallied_inputs(assemble_epochs(readings, FEATURE_MEASURES))
+        if isinstance(forest, ForestSettings):
+            epochs = scratch.table(epochs)
+            forest = fit_forest(keep_complete(epochs), forest)
+            epochs = scratch.advance(epochs, with_forest_score(epochs, forest))
+        else:
+            epochs = scratch.table(with_forest_score(epochs, forest))
+        scored = keep_complete(epochs)
+        # N readings allow at most sqrt(2N) sizes.
+        screening = Screening(forest, screening_cuts(scored), collected(count_epoch_sizes(epochs)))
+        screened = apply_screening(scored, screening.cuts)
+        yield screened.select(*SCREENING_COLUMNS, "features"), screening
+
+
+def flagged_vectors(screened: DataFrame) -> DataFrame:
+    """The ``features``, followed by the rule's flag and the forest-or-rule flag."""
+    flags = F.array("rule_spoofed", any_flag("rule_spoofed", "forest_spoofed"))
+    features = F.concat("features", flags.cast("array<double>")).alias("features")
+    return screened.select(*EPOCH, features)
 
 
 def network_inputs(screened: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``features``, the rule's flag and the forest-or-rule flag, all as z-scores."""
-    flags = F.array("rule_spoofed", any_flag("rule_spoofed", "forest_spoofed"))
-    features = F.concat("features", flags.cast("array<double>")).alias("features")
-    return standard_scale(screened.select(*EPOCH, features), by)
+    """The ``flagged_vectors`` as z-scores."""
+    return standard_scale(flagged_vectors(screened), by)
 
 
 def run_detectors(
@@ -129,14 +159,18 @@ def run_detectors(
     """
     if not isinstance(networks, Networks):
         networks = Networks.fresh(networks)
-    with (
-        screened_vectors(readings, forest) as screened,
-        training_batches(network_inputs(screened), training.length) as batches,
-    ):
-        progress = train(batches, networks, training)
-        errors = reconstruction_errors(batches, progress.networks.as_stored())
-        scores = _with_errors(screened, errors)
-    return Detection(with_network_flags(scores, networks.names), progress)
+    with screened_vectors(readings, forest) as (screened, screening):
+        scaling = collected(standard_scaling(flagged_vectors(screened)))
+        inputs = apply_scaling(flagged_vectors(screened), scaling)
+        if training.steps:
+            prepared = training_batches(inputs, training.length)
+        else:
+            prepared = nullcontext(dealt_batches(inputs, training.length))
+        with prepared as batches:
+            progress = train(batches, networks, training)
+            errors = reconstruction_errors(batches, progress.networks.as_stored())
+            scores = checkpoint(with_errors(screened, errors))
+    return Detection(with_network_flags(scores, networks.names), progress, screening, scaling)
 
 
 def run_detectors_per_receiver(
@@ -154,7 +188,7 @@ def run_detectors_per_receiver(
         vectors = network_inputs(screened, RECEIVER)
         with staged(sequence_batches(vectors, training.length)) as batches:
             errors = errors_per_receiver(batches, Networks.fresh(NETWORKS), training)
-            return _with_errors(screened, errors)
+            return checkpoint(with_errors(screened, errors))
 
 
 def forest_report(vectors: DataFrame, forest: Forest) -> DataFrame:
@@ -174,5 +208,6 @@ def network_report(scores: DataFrame, name: str) -> DataFrame:
     return scores.select(*EPOCH, model_score(name), f"{name}_spoofed")
 
 
-def _with_errors(screened: DataFrame, errors: DataFrame) -> DataFrame:
-    return checkpoint(screened.select(*SCREENING_COLUMNS).join(errors, list(EPOCH), "left"))
+def with_errors(screened: DataFrame, errors: DataFrame) -> DataFrame:
+    """The score table of screened epochs, some of which have the networks' ``errors``."""
+    return screened.select(*SCREENING_COLUMNS).join(errors, list(EPOCH), "left")

@@ -76,7 +76,7 @@ def grow_trees(
         pools = pools.repartitionById(n_groves, "grove")
     columns = [
         *(f"{name} bigint" for name in (*by, "tree_id")),
-        *(f"{name} array<bigint>" for name in _MEMBER_KEYS),
+        *(f"{name} array<{dict(vectors.dtypes)[key]}>" for name, key in _MEMBER_KEYS.items()),
         *(f"{name} array<{kind}>" for name, kind in NODE_TYPES.items()),
     ]
 

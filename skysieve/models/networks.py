@@ -66,11 +66,7 @@ class Networks:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """A weights table: a row per tensor with ``tensor_name``, ``dims`` and flat ``weights``."""
-        tensors = {
-            f"{name}.{tensor}": values
-            for name, of_network in self.tensors(np.float32).items()
-            for tensor, values in of_network.items()
-        }
+        tensors = self.named_tensors(np.float32)
         columns = {
             "tensor_name": list(tensors),
             "dims": [np.array(values.shape, np.int32) for values in tensors.values()],
@@ -95,11 +91,19 @@ class Networks:
             start += math.prod(shape)
         return tensors
 
-    @property
-    def errors_schema(self) -> str:
-        """The columns that ``errors`` gives."""
+    def named_tensors(self, dtype=np.float64) -> dict[str, np.ndarray]:
+        """The weights by ``<network>.<tensor>``, in the order of the flat vector."""
+        return {
+            f"{name}.{tensor}": values
+            for name, of_network in self.tensors(dtype).items()
+            for tensor, values in of_network.items()
+        }
+
+    def errors_schema(self, batches: DataFrame) -> str:
+        """The columns that ``errors`` gives for these batches."""
+        time = batches.schema["times"].dataType.elementType.simpleString()
         errors = (f"{name}_error double" for name in self.names)
-        return ", ".join(["receiver_id bigint", "time bigint", *errors])
+        return ", ".join(["receiver_id bigint", f"time {time}", *errors])
 
     def errors(self, batches: pa.RecordBatch) -> pa.RecordBatch:
         """Each network's mean squared error on each sequence of the batches."""

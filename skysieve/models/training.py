@@ -101,15 +101,20 @@ class Progress:
         return cls(like.with_weights(weights), moments.reshape(2, size), history, int(count[0]))
 
 
-def training_batches(
-    inputs: DataFrame, length: int = SEQUENCE_LENGTH
-) -> AbstractContextManager[DataFrame]:
-    """Stage the sequences of ``inputs`` for a ``with`` block, dealt out evenly over the tasks."""
+def dealt_batches(inputs: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """The sequences of stored ``inputs`` in batches, dealt out evenly over the tasks."""
     n_epochs = inputs.count()
     cores = inputs.sparkSession.sparkContext.defaultParallelism
     waves = min(math.ceil(n_epochs / (cores * EPOCHS_PER_TASK)), MAX_TASKS_PER_CORE)
     tasks = max(min(cores * waves, n_epochs // SEQUENCES_PER_BATCH), 1)
-    return staged(sequence_batches(inputs, length).repartition(tasks))
+    return sequence_batches(inputs, length, tasks)
+
+
+def training_batches(
+    inputs: DataFrame, length: int = SEQUENCE_LENGTH
+) -> AbstractContextManager[DataFrame]:
+    """Stage the ``dealt_batches`` for a ``with`` block, since every step reads them."""
+    return staged(dealt_batches(inputs, length))
 
 
 def train(
@@ -164,7 +169,7 @@ def reconstruction_errors(batches: DataFrame, networks: Networks) -> DataFrame:
     def score(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(networks.errors, records)
 
-    return batches.mapInArrow(score, networks.errors_schema)
+    return batches.mapInArrow(score, networks.errors_schema(batches))
 
 
 def _totals(

@@ -89,6 +89,7 @@ class Forest:
 
     features: np.ndarray
     splits: np.ndarray
+    sizes: np.ndarray
     paths: np.ndarray
     usual_path: float
 
@@ -113,7 +114,16 @@ class Forest:
         # From a leaf every point keeps going left, so all paths end on the lowest level.
         lowest = node_no[leaf] << (height - depth[leaf])
         paths[tree[leaf], lowest] = depth[leaf] + expected_path(sample_size[leaf])
-        return cls(features, splits, paths, float(expected_path(sample_size.max(initial=1))))
+        sizes = np.zeros(shape, np.int32)
+        sizes[tree, node_no] = sample_size
+        return cls(features, splits, sizes, paths, float(expected_path(sizes.max(initial=1))))
+
+    def nodes(self, tree: int) -> np.ndarray:
+        """A row per node of one tree, by number: its number, feature, split and sample size."""
+        numbers = np.flatnonzero(self.sizes[tree])
+        splits, sizes = self.splits[tree, numbers], self.sizes[tree, numbers]
+        features = np.where(splits < np.inf, self.features[tree, numbers], LEAF)
+        return np.column_stack((numbers, features, np.where(features == LEAF, 0, splits), sizes))
 
     def score(self, points: np.ndarray) -> np.ndarray:
         """2 ** -(mean path / usual path) of each row: near 1 if unusual, 0.5 or less if not."""

@@ -63,6 +63,11 @@ def is_complete() -> Column:
     return F.expr(f"n_rows = {len(CHANNELS)} AND channel_mask = {2 ** len(CHANNELS) - 1}")
 
 
+def was_ever_full() -> Column:
+    """Whether a tallied epoch is complete, or may have been before its latest readings."""
+    return F.col("channel_mask") == 2 ** len(CHANNELS) - 1
+
+
 def keep_complete(epochs: DataFrame) -> DataFrame:
     """The complete ones among assembled epochs, without the tallies."""
     return epochs.where(is_complete()).drop("n_rows", "channel_mask")

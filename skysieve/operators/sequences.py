@@ -27,19 +27,26 @@ def sliding_sequences(vectors: DataFrame, length: int = SEQUENCE_LENGTH) -> Data
     return sequences.where(F.col("first_time").isNotNull())
 
 
-def sequence_batches(vectors: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
+def sequence_batches(
+    vectors: DataFrame, length: int = SEQUENCE_LENGTH, tasks: int | None = None
+) -> DataFrame:
     """The same sequences in batches that store each vector about once instead of ``length`` times.
 
     A batch has the ``times`` of consecutive epochs of one receiver, and the flattened vectors
     ``values`` that their sequences slide over. How a log is cut depends on that log alone.
+    With ``tasks``, the shuffle that forms the batches also deals them out in turn.
     """
     # Sequence s, counted from 0, needs the epochs numbered s + 1 to s + length + 1, its own.
     first = f"greatest(epoch_no - {length + 1}, 0) div {SEQUENCES_PER_BATCH}"
     last = f"(epoch_no - 1) div {SEQUENCES_PER_BATCH}"
+    numbered, keys = number_epochs(vectors.select(*EPOCH, "features")), [*RECEIVER, "batch"]
+    placed = numbered.withColumn("batch", F.expr(f"explode(sequence({first}, {last}))"))
+    if tasks:
+        turn = F.pmod(F.hash(*RECEIVER) + F.col("batch"), F.lit(tasks)).cast("int")
+        placed = placed.withColumn("task", turn).repartitionById(tasks, "task")
+        keys.append("task")
     return (
-        number_epochs(vectors.select(*EPOCH, "features"))
-        .withColumn("batch", F.expr(f"explode(sequence({first}, {last}))"))
-        .groupBy(*RECEIVER, "batch")
+        placed.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("time", "features"))).alias("epochs"))
         .where(F.size("epochs") > length)
         .selectExpr(

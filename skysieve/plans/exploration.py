@@ -1,5 +1,6 @@
 """The full study of a set of logs in one run, with every model fitted once."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,15 @@ from pyspark.sql import functions as F
 from skysieve.models.detectors import run_detectors
 from skysieve.models.training import loss_curve
 from skysieve.operators import audits, ensembles, evaluation
-from skysieve.operators.epochs import rows_per_epoch
 from skysieve.operators.features import feature_table, featured_epochs
 from skysieve.operators.ordering import flag_runs, number_epochs
 from skysieve.schema import EPOCH, FEATURES, MEASURES, READING
 from skysieve.sources.logs import uploaded_readings
 from skysieve.sources.sinks import write_detections, write_table
-from skysieve.storage import output_folder, staged
+from skysieve.storage import local_table, output_folder, staged
 
 FIRST_ALARMS = 50
+PREVIEW_ROWS = 5
 
 
 def exploration_report(
@@ -26,7 +27,8 @@ def exploration_report(
 
     Writes each ensemble's detections as CSV, the ``timeline`` to chart, the ``incidents``, and the
     ``report`` that is also returned. The report has one ``value`` per ``section``, ``item`` and
-    ``metric``; its section ``fusion_histogram`` is the second chart.
+    ``metric``. It opens with the first readings and features, and its section
+    ``fusion_histogram`` is the second chart.
     """
     folder = output_folder(spark, output_dir, "exploration_report")
     with staged(uploaded_readings(spark, data_dir).select(*READING, *MEASURES)) as readings:
@@ -39,6 +41,7 @@ def exploration_report(
             incidents = write_table(flag_runs(final), folder, "incidents")
             sections = [
                 *_audit_sections(readings),
+                _section("epoch_sizes", detection.screening.epoch_sizes, "n_rows"),
                 _section("training", loss_curve(spark, detection.progress), "network", "step"),
                 *_detector_sections(compared),
                 *_alarm_sections(readings, final, incidents),
@@ -47,9 +50,11 @@ def exploration_report(
 
 
 def _audit_sections(readings: DataFrame) -> list[DataFrame]:
-    missing = audits.count_nulls(feature_table(featured_epochs(readings)), FEATURES, "feature")
+    features = feature_table(featured_epochs(readings))
+    missing = audits.count_nulls(features, FEATURES, "feature")
     return [
-        _section("epoch_sizes", audits.count_epoch_sizes(rows_per_epoch(readings)), "n_rows"),
+        _preview("first_readings", readings),
+        _preview("first_features", features, EPOCH),
         _section("repeated_readings", audits.count_key_copies(readings), "multiplicity"),
         _section("stages", audits.count_stages(readings), "stage"),
         _section("missing_features", missing, "feature"),
@@ -82,6 +87,14 @@ def _alarm_sections(readings: DataFrame, final: DataFrame, incidents: DataFrame)
     ]
 
 
+def _preview(name: str, table: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """A section with the values that the first rows have, by ``order`` or by all columns."""
+    first = table.orderBy(*order or table.columns).take(PREVIEW_ROWS)
+    schema = table.withColumn("row_no", F.lit(0)).schema
+    numbered = [(*row, number) for number, row in enumerate(first, 1)]
+    return _section(name, local_table(table.sparkSession, numbered, schema), "row_no").dropna()
+
+
 def _section(name: str, table: DataFrame, *keys: str) -> DataFrame:
     """A small table in the report's form: its keys make the item, other columns the metrics."""
     labels = (F.lit(name).alias("section"), F.concat_ws("/", *keys).alias("item"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skysieve.functions.signal import SIGNAL_FEATURES, SIGNAL_MEASURES, signal_columns
 from skysieve.operators import scaling, sequences, temporal
+from skysieve.operators.audits import count_epoch_sizes
 from skysieve.operators.epochs import (
     assemble_epochs,
     channel_rows,
@@ -26,7 +27,7 @@ from skysieve.operators.features import (
     statistic_aggregates,
     with_statistics,
 )
-from skysieve.plans.reporting import log_epoch_sizes
+from skysieve.plans.reporting import report_epoch_sizes
 from skysieve.schema import EPOCH, READING, RECEIVER, STATISTICS
 from skysieve.sources.logs import uploaded_readings
 from skysieve.sources.sinks import write_table
@@ -111,10 +112,13 @@ def epoch_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     return pack_channels(store_features(read_observations(spark, data_dir), folder).read())
 
 
-def epoch_features_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the uploaded CSV logs into the features of their epochs, and log the epoch sizes."""
+def epoch_features_from_logs(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None
+) -> DataFrame:
+    """Turn the uploaded CSV logs into the features of their epochs, and report the epoch sizes."""
     epochs = checkpoint(assemble_epochs(uploaded_readings(spark, data_dir), FEATURE_MEASURES))
-    log_epoch_sizes(epochs)
+    folder = output_folder(spark, report_dir, "epoch_features_from_logs")
+    report_epoch_sizes(count_epoch_sizes(epochs), folder)
     return pack_channels(feature_table(with_statistics(keep_complete(epochs))))
 
 

@@ -1,4 +1,6 @@
-"""Getting readings in: uploaded logs, and corrections to readings that are already stored."""
+"""Getting readings in: uploaded logs, CSV files, and corrections to stored readings."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +14,13 @@ from skysieve.operators.corrections import (
 from skysieve.operators.features import pack_channels
 from skysieve.plans.features import store_features
 from skysieve.schema import EPOCH, MEASURES, READING
-from skysieve.sources import logs
+from skysieve.sources import exports, logs
 from skysieve.sources.sinks import write_table
 from skysieve.sources.tables import read_observations, read_table
 from skysieve.sources.versioned import VersionedTable
-from skysieve.storage import output_folder, staged
+from skysieve.storage import Scratch, output_folder, staged
+
+log = logging.getLogger(__name__)
 
 
 def read_observation_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +40,24 @@ def validate_log_files(
     return write_table(logs.account_for_lines(lines), folder, "file_accounts")
 
 
+def import_csv_files(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+    """Load an ordinary CSV file, or a folder of them, as typed ``readings``.
+
+    Nothing is lost silently: ``file_accounts`` has every file's id, path and counts of lines, and
+    ``rejected_files`` and ``rejected_lines`` hold what gave no reading, with the reason.
+    """
+    folder = output_folder(spark, output_dir, "import_csv_files")
+    with Scratch(spark) as scratch:
+        files, lines = exports.read_exports(spark, path, scratch)
+        rejected = write_table(exports.rejected_lines(lines), folder, "rejected_lines")
+        accounts = write_table(exports.account_for_files(files, lines), folder, "file_accounts")
+        unreadable = write_table(exports.rejected_files(accounts), folder, "rejected_files")
+        if any(counts := (unreadable.count(), rejected.count())):
+            log.warning("%d files and %d other lines were rejected; see %s", *counts, folder)
+        readings = logs.accepted_readings(lines).select("file_id", "time", "channel", *MEASURES)
+        return write_table(readings, folder, "readings")
+
+
 def merge_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -83,4 +105,10 @@ def refresh_features(
     return kept.withColumn("outcome", F.lit("kept")).unionByName(upserted)
 
 
-JOBS = (read_observation_logs, validate_log_files, merge_corrections, refresh_epoch_features)
+JOBS = (
+    read_observation_logs,
+    validate_log_files,
+    import_csv_files,
+    merge_corrections,
+    refresh_epoch_features,
+)

@@ -1,9 +1,9 @@
 """Raw CSV receiver logs.
 
 Every log has its own header, and receivers disagree on the order of columns, so cells are found
-by name, file by file. Commas separate fields and quotes mean nothing. A leading byte-order mark,
-spaces around fields and blank lines are ignored. A bad file or line never stops a job: it gets a
-``status`` or ``verdict`` that says why it gave no reading.
+by name, file by file. A ``Dialect`` says how fields and keys are spelled. Lines end in LF or CRLF.
+A leading byte-order mark, spaces around values and blank lines are ignored. A bad file or line
+never stops a job: it gets a ``status`` or ``verdict`` that says why it gave no reading.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,16 +11,11 @@ from pyspark.sql import functions as F
 
 from skysieve.operators.joins import lookup_join
 from skysieve.schema import LOG_COLUMNS, MEASURES, REAL_MEASURES
+from skysieve.sources.dialects import DECIMAL, UPLOADS, Dialect
 from skysieve.sources.tables import read_table, without_non_finite
 
 REJECTIONS = ("bad_fields", "bad_time", "bad_channel")
 
-# What a cell must look like to be read.
-_TIME = r"\A[0-9]{1,18}\z"
-_CHANNEL = r"\A(?:ch)?[0-7]\z"
-_PRN = r"\A[0-9]{1,9}\z"
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-
 # On a line of only these characters a cast accepts exactly the decimals, and is much faster.
 _PLAIN_LINE = r"\A[0-9.,eE+ch -]*+\z"
 
@@ -46,11 +41,6 @@ def uploaded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_readings(uploaded_lines(read_uploads(spark, data_dir)))
 
 
-def csv_readings(spark: SparkSession, path: str, receiver_id: int = 0) -> DataFrame:
-    """The readings in the plain CSV files at ``path``; see ``csv_lines``."""
-    return accepted_readings(csv_lines(spark, path, receiver_id))
-
-
 def uploaded_lines(files: DataFrame) -> DataFrame:
     """Judge every line of uploads that hold a whole log in ``body``.
 
@@ -69,35 +59,43 @@ def uploaded_lines(files: DataFrame) -> DataFrame:
     return _judge(exploded.drop("lines"))
 
 
-def csv_lines(spark: SparkSession, path: str, receiver_id: int = 0) -> DataFrame:
-    """Judge every line of the CSV files at ``path``, however large each of them is.
+def csv_lines(text: DataFrame, dialect: Dialect = UPLOADS) -> DataFrame:
+    """Judge every line of the files from ``read_lines``, however large each of them is.
 
-    Files under folders named ``receiver_id=<n>`` belong to that receiver, others to
-    ``receiver_id``. The columns are those of ``uploaded_lines`` without ``line_no``; ``file_id``
-    is the file's path. Lines that repeat the header, and files without data lines, give no rows.
+    The columns are those of ``uploaded_lines``, with the file's ``path`` and no ``line_no``. The
+    header and its repeats are judged like other lines and marked ``is_header``. A blank file gives
+    no row.
     """
-    text = spark.read.text(str(path))
-    receiver = F.col("receiver_id") if "receiver_id" in text.columns else F.lit(receiver_id)
     lines = text.select(
-        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("piece"),
-        receiver.cast("bigint").alias("receiver_id"),
-        F.col("value").alias("text"),
+        F.expr("IF(endswith(value, '\\r'), left(value, length(value) - 1), value) AS text"),
     ).where(_is_filled(F.col("text")))
 
     # However Spark cuts a file into pieces, it reads each piece from its start.
     first_line = F.min_by("text", F.struct("piece", "place")).alias("header")
     placed = lines.withColumn("place", F.monotonically_increasing_id())
-    headers = placed.groupBy("file_id").agg(first_line)
+    headers = placed.groupBy("path").agg(first_line)
     layouts = headers.select(
-        "file_id",
+        "path",
         F.octet_length("header").alias("header_length"),
         F.sha2("header", 256).alias("header_digest"),
-        F.inline(F.array(_layout(F.col("header")))),
+        F.inline(F.array(_layout(F.col("header"), dialect))),
     )
-    headed = lookup_join(lines.drop("piece"), layouts, ["file_id"], row_bytes=_LAYOUT_BYTES)
-    data = headed.where("octet_length(text) != header_length OR sha2(text, 256) != header_digest")
-    return _judge(data.drop("header_length", "header_digest"))
+    headed = lookup_join(lines.drop("piece"), layouts, ["path"], row_bytes=_LAYOUT_BYTES)
+    is_header = F.expr("octet_length(text) = header_length AND sha2(text, 256) = header_digest")
+    data = headed.withColumn("is_header", is_header).drop("header_length", "header_digest")
+    return _judge(data, dialect)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The raw lines of a file, or of all files in and below a folder."""
+    return spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
+
+
+def folder_number(name: str) -> Column:
+    """The ``n`` of a folder ``<name>=<n>`` in a line's ``path``, or null."""
+    return F.regexp_extract("path", f".*/{name}=(-?[0-9]+)/", 1).try_cast("bigint")
 
 
 def accepted_readings(lines: DataFrame) -> DataFrame:
@@ -129,28 +127,28 @@ def account_for_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _layout(header: Column) -> Column:
+def _layout(header: Column, dialect: Dialect = UPLOADS) -> Column:
     """A file's status, its number of fields, and the position of each log column from 1."""
 
     def describe(names: Column) -> Column:
         wanted = F.lit(list(LOG_COLUMNS))
         each_once = F.forall(wanted, lambda name: F.size(F.filter(names, lambda n: n == name)) == 1)
-        status = F.when(names.isNull(), "empty").when(each_once, "ok").otherwise("bad_header")
+        status = F.when(header.isNull(), "empty").when(each_once, "ok").otherwise("bad_header")
         positions = F.transform(wanted, lambda name: F.array_position(names, name).cast("int"))
         return F.struct(
             status.alias("status"), F.size(names).alias("n_fields"), positions.alias("positions")
         )
 
-    names = F.transform(F.split(header, ","), lambda name: F.trim(name))
+    names = F.transform(dialect.fields(header), lambda name: F.trim(name))
     return F.transform(F.array(names), describe)[0]
 
 
-def _judge(lines: DataFrame) -> DataFrame:
+def _judge(lines: DataFrame, dialect: Dialect = UPLOADS) -> DataFrame:
     """Add the verdict and the typed cells to lines that carry their file's layout."""
     carried = [name for name in lines.columns if name not in ("n_fields", "positions")]
-    cells = lines.select("*", _once(F.split("text", ",")).alias("fields")).selectExpr(
+    cells = lines.select("*", _once(dialect.fields(F.col("text"))).alias("fields")).selectExpr(
         *carried,
-        "size(fields) = n_fields AS fits",
+        "array_size(fields) = n_fields AS fits",
         f"text RLIKE r'{_PLAIN_LINE}' AS plain",
         *(
             f"trim(get(fields, positions[{index}] - 1)) AS {name.lower()}"
@@ -159,19 +157,20 @@ def _judge(lines: DataFrame) -> DataFrame:
     )
     verdict = f"""CASE
         WHEN status != 'ok' OR text IS NULL THEN NULL
+        WHEN fits IS NULL THEN 'bad_quotes'
         WHEN NOT fits THEN 'bad_fields'
-        WHEN NOT time RLIKE r'{_TIME}' THEN 'bad_time'
-        WHEN NOT channel RLIKE r'{_CHANNEL}' THEN 'bad_channel'
+        WHEN {dialect.time} IS NULL THEN 'bad_time'
+        WHEN {dialect.channel} IS NULL THEN 'bad_channel'
         ELSE 'accepted' END"""
     # Passing the cells through a generator cuts them once, whatever filters are applied later.
     typed = cells.select(F.inline(F.array(F.struct("*")))).selectExpr(
         *carried,
         f"{verdict} AS verdict",
-        f"IF(time RLIKE r'{_TIME}', try_cast(time AS bigint), NULL) AS time",
-        f"IF(channel RLIKE r'{_CHANNEL}', try_cast(right(channel, 1) AS int), NULL) AS channel",
-        f"IF(prn RLIKE r'{_PRN}', try_cast(prn AS int), NULL) AS prn",
+        f"{dialect.time} AS time",
+        f"{dialect.channel} AS channel",
+        f"{dialect.prn} AS prn",
         *(
-            f"IF(plain AND {name} != '' OR {name} RLIKE r'{_DECIMAL}',"
+            f"IF(plain AND {name} != '' OR {name} RLIKE r'{DECIMAL}',"
             f" try_cast({name} AS double), NULL) AS {name}"
             for name in REAL_MEASURES
         ),

@@ -8,6 +8,11 @@ from skysieve.schema import DETECTION_COLUMNS, EPOCH
 from skysieve.storage import matching_paths
 
 DETECTIONS_SCHEMA = "receiver_id bigint, time bigint, spoofed int, confidence double"
+# A time without an exponent or trailing zeros, wherever a decimal holds all of its digits.
+_PLAIN_TIME = """IF(
+    abs(time) BETWEEN 1e-2 AND 1e17 OR time = 0,
+    regexp_replace(string(try_cast(time AS decimal(38, 20))), '[.]?0*$', ''),
+    string(time))"""
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
@@ -53,6 +58,21 @@ def write_detections(detections: DataFrame, folder: str, name: str = "detections
     return read_detections(detections.sparkSession, path)
 
 
+def write_detections_per_log(detections: DataFrame, folder: str, name: str) -> DataFrame:
+    """Like ``write_detections``, with a folder ``file_id=<n>`` for each receiver's log.
+
+    Its files have just ``time``, ``spoofed`` and ``confidence``, and times may have fractions.
+    """
+    path = f"{folder}/{name}"
+    ordered = detections.withColumnRenamed("receiver_id", "file_id").orderBy("file_id", "time")
+    shown = ordered.selectExpr("file_id", f"{_PLAIN_TIME} AS time", "spoofed", "confidence")
+    writer = shown.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("file_id").csv(path, header=True)
+    schema = "time double, spoofed int, confidence double, file_id bigint"
+    written = detections.sparkSession.read.csv(path, schema, header=True, mode="FAILFAST")
+    return written.select(*shown.columns)
+
+
 def read_detections(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder that ``write_detections`` made; a damaged file is an error."""
     return spark.read.csv(path, DETECTIONS_SCHEMA, header=True, mode="FAILFAST")
