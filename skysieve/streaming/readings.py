@@ -6,7 +6,7 @@ Each job returns the content of its table once the stream has stopped.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysieve.functions.clock import HOUR, hour_of
@@ -46,9 +46,8 @@ def stream_completeness_monitor(
         )
 
     tallies = job.table("epochs", tally(job.source).schema, EPOCH)
-    hourly = job.table(
-        "hourly_counts", per_hour(tally(job.source)).schema, (*RECEIVER, "hour_start"), daily=False
-    )
+    schema = per_hour(tally(job.source)).schema
+    hourly = job.table("hourly_counts", schema, (*RECEIVER, "hour_start"))
 
     def process(batch: DataFrame, number: int) -> None:
         with merged_with(tallies, tally(batch), merge, number) as changed:
@@ -111,7 +110,7 @@ def stream_channel_features(
         return epochs.assemble_epochs(readings, temporal.TRACKED_MEASURES)
 
     assembled = job.table("epochs", assemble(job.source).schema, EPOCH)
-    reviser = Reviser(job, assembled, epochs.keep_complete, before=temporal.ROLLING_WIDTH - 1)
+    reviser = Reviser(job, assembled, epochs.is_complete(), before=temporal.ROLLING_WIDTH - 1)
     columns = (f"{name} double" for name in (*temporal.DIFFERENCES, *temporal.ROLLING_STATISTICS))
     schema = f"{_EPOCH_SCHEMA}, channel int, {', '.join(columns)}"
     features = job.table("features", schema, (*RECEIVER, "channel", "time"))
@@ -119,9 +118,10 @@ def stream_channel_features(
     def process(batch: DataFrame, number: int) -> None:
         with merged_with(assembled, assemble(batch), epochs.merge_epochs, number) as changed:
             assembled.upsert(changed, number)
-            with reviser.around(changed.where(_was_ever_full()), number) as revision:
-                revised = revision.trim(temporal.channel_history(revision.epochs))
-                features.synchronize(revised, number, revision.hours)
+            touched = hours_of(changed.where(epochs.was_ever_full()))
+            with reviser.around(touched, number) as revision:
+                history = temporal.channel_history(epochs.keep_complete(revision.rows))
+                features.synchronize(revision.trim(history), number, revision.hours)
 
     job.run(process)
     return features.read()
@@ -146,18 +146,13 @@ def _judge_each_epoch(
         news = epochs.assemble_epochs(batch, measures)
         with merged_with(pending, news, epochs.merge_epochs, number) as changed:
             pending.upsert(forget_settled(changed), number)
-            judged = judge(changed.where(_was_ever_full()))
+            judged = judge(changed.where(epochs.was_ever_full()))
             results.upsert(judged.withColumn("deleted", ~epochs.is_complete()), number)
 
     job.run(process)
     return results.read()
 
 
-def _was_ever_full() -> Column:
-    """Whether an epoch is complete, or may have been before its latest readings."""
-    return F.col("channel_mask") == 2 ** len(CHANNELS) - 1
-
-
 JOBS = (
     stream_completeness_monitor,
     stream_rule_alarms,

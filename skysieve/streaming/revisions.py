@@ -1,18 +1,19 @@
 """Finding the stretches of a log whose results a micro-batch may have changed.
 
-A result that looks some epochs back or ahead changes when an epoch within that reach appears or
-is withdrawn, however far away in time. A small table with each hour's number of epochs tells which
-hours are within reach, so only those are read again.
+A result that looks some rows back or ahead changes when a row within that reach appears or is
+withdrawn, however far away in time. Two small tables find those rows without reading the history.
+A calendar with one row per receiver tells which days are within reach, and the hourly counts of
+just those days tell which hours are.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skysieve.functions.clock import HOUR, hour_of
+from skysieve.functions.clock import HOUR, day_of, hour_of
 from skysieve.schema import RECEIVER
 from skysieve.sources.versioned import VersionedTable
 from skysieve.storage import staged
@@ -28,10 +29,10 @@ def hours_of(epochs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Revision:
-    """The ``hours`` to compute again, and the ``epochs`` of those hours and of their neighbours."""
+    """The ``hours`` to compute again, and the stored ``rows`` of those and of their neighbours."""
 
     hours: DataFrame
-    epochs: DataFrame
+    rows: DataFrame
     has_neighbours: bool
 
     def trim(self, results: DataFrame) -> DataFrame:
@@ -40,72 +41,112 @@ class Revision:
 
 
 class Reviser:
-    """Works out the revisions of a result that looks ``before`` epochs back and ``after`` ahead.
+    """Works out the revisions of a result that looks ``before`` rows back and ``after`` ahead.
 
-    ``usable`` picks, from rows of the table ``stored``, the epochs that count.
+    Distances are measured in those rows of the table ``stored`` that are ``counted``.
     """
 
     def __init__(
-        self,
-        job: StreamJob,
-        stored: VersionedTable,
-        usable: Callable[[DataFrame], DataFrame],
-        before: int,
-        after: int = 0,
+        self, job: StreamJob, stored: VersionedTable, counted: Column, before: int, after: int = 0
     ):
-        self.stored, self.usable, self.before, self.after = stored, usable, before, after
+        self.stored, self.counted, self.before, self.after = stored, counted, before, after
+        name = stored.path.rpartition("/")[2]
         self.sizes = job.table(
-            "hour_sizes",
-            "receiver_id bigint, hour_start bigint, n_epochs bigint",
+            f"{name}_per_hour",
+            "receiver_id bigint, hour_start bigint, size bigint",
             (*RECEIVER, "hour_start"),
+        )
+        self.calendar = job.table(
+            f"{name}_calendar",
+            "receiver_id bigint, days array<struct<day: bigint, size: bigint>>",
+            RECEIVER,
             daily=False,
         )
 
     @contextmanager
-    def around(self, changed: DataFrame, number: int) -> Iterator[Revision]:
-        """The revision that follows from the rows ``changed``, stored as version ``number``."""
+    def around(self, touched: DataFrame, number: int) -> Iterator[Revision]:
+        """The revision after version ``number``, which changed the hours ``touched``."""
         if number == 0:
-            self._record_sizes(changed, self.usable(changed), number)
-            yield Revision(hours_of(changed), self.usable(changed), has_neighbours=False)
+            rows = self.stored.read(number)
+            self.sizes.upsert(self._hour_sizes(rows, touched.limit(0)), number)
+            self.calendar.upsert(self._day_sizes(self.sizes.read(number)), number)
+            yield Revision(touched, rows, has_neighbours=False)
             return
 
-        whole_hours = self.stored.read(number, hours_of(changed))
-        self._record_sizes(changed, self.usable(whole_hours), number)
-        touched = self.sizes.changes(number).select(*self.sizes.keys, F.lit(True).alias("touched"))
-        sizes = self.sizes.read(number, touched.select(*RECEIVER).distinct())
-        through = F.sum("n_epochs").over(Window.partitionBy(*RECEIVER).orderBy("hour"))
-        nearby = (
-            sizes.join(touched, self.sizes.keys, "left")
-            .withColumn("hour", hour_of("hour_start"))
-            .withColumn("through", through)
-            .withColumn("revised", _near("touched", later=self.before, earlier=self.after))
-            .withColumn("needed", _near("revised", later=self.after, earlier=self.before))
-            .where("needed")
-            .select(*_HOUR, "revised")
+        self.sizes.upsert(self._hour_sizes(self.stored.read(number, touched), touched), number)
+        changed = self.sizes.changes(number).select(*self.sizes.keys, F.lit(True).alias("touched"))
+        with ExitStack() as stack:
+            calendars = stack.enter_context(staged(self._calendars(changed, number)))
+            self.calendar.upsert(calendars.where("differs"), number)
+            days = stack.enter_context(staged(self._in_reach(self._nearby_days(calendars), "day")))
+            sizes = self.sizes.read(number, days.drop("revised"))
+            sizes = sizes.join(changed, self.sizes.keys, "left")
+            hours = self._in_reach(sizes.withColumn("hour", hour_of("hour_start")), "hour")
+            hours = stack.enter_context(staged(hours))
+            rows = stack.enter_context(staged(self.stored.read(number, hours.drop("revised"))))
+            yield Revision(hours.where("revised").drop("revised"), rows, has_neighbours=True)
+
+    def _hour_sizes(self, rows: DataFrame, hours: DataFrame) -> DataFrame:
+        """The size of each hour of ``rows``, and of each of ``hours`` even if it has none left."""
+        marks = rows.select(*RECEIVER, hour_of(self.stored.clock).alias("hour"), self.counted)
+        marks = hours.withColumn("counts", F.lit(False)).union(marks)
+        by_hour = marks.groupBy(*RECEIVER, (F.col("hour") * HOUR).alias("hour_start"))
+        return by_hour.agg(F.count_if("counts").alias("size"))
+
+    def _day_sizes(self, hour_sizes: DataFrame) -> DataFrame:
+        """Each receiver's ``days``. Sizes beyond the reach act alike, so entries seldom change."""
+        size = F.least(F.sum("size"), F.lit(self.before + self.after)).alias("size")
+        days = hour_sizes.groupBy(*RECEIVER, day_of("hour_start").alias("day")).agg(size)
+        entries = F.sort_array(F.collect_list(F.struct("day", "size")))
+        return days.groupBy(*RECEIVER).agg(entries.alias("days"))
+
+    def _calendars(self, changed: DataFrame, number: int) -> DataFrame:
+        """The touched receivers' ``touched_days``, new ``days``, and whether that ``differs``."""
+        days = changed.select(*RECEIVER, day_of("hour_start").alias("day"))
+        news = self._day_sizes(self.sizes.read(number, days)).toDF(*RECEIVER, "new")
+        known = self.calendar.read(number - 1, changed.select(*RECEIVER)).toDF(*RECEIVER, "old")
+        untouched = "filter(coalesce(old, new), entry -> NOT array_contains(new.day, entry.day))"
+        merged = news.join(known, list(RECEIVER), "left").selectExpr(
+            *RECEIVER, "old", "new.day AS touched_days", f"sort_array({untouched} || new) AS days"
         )
-        with (
-            staged(nearby) as hours,
-            staged(self.usable(self.stored.read(number, hours.select(*_HOUR)))) as epochs,
-        ):
-            yield Revision(hours.where("revised").select(*_HOUR), epochs, has_neighbours=True)
-
-    def _record_sizes(self, changed: DataFrame, epochs: DataFrame, number: int) -> None:
-        """Count ``epochs`` in each hour that has a changed row, also where none is left."""
-        hour_start = (hour_of() * HOUR).alias("hour_start")
-        none, one = (
-            rows.select(*RECEIVER, hour_start, F.lit(count).alias("count"))
-            for count, rows in enumerate((changed, epochs))
+        return merged.withColumn("differs", F.expr("NOT days <=> old")).drop("old")
+
+    def _nearby_days(self, calendars: DataFrame) -> DataFrame:
+        """The days that could be in reach of a touched one if each held only a single row."""
+        reach = self.before + self.after
+
+        def furthest(side: str, place: int) -> str:
+            filled = f"filter(days, entry -> entry.size > 0 AND entry.day {side} touched_day)"
+            return f"try_element_at({filled}, {place}).day"
+
+        bounded = calendars.withColumn("touched_day", F.explode("touched_days")).selectExpr(
+            "*",
+            f"coalesce({furthest('<', -reach)}, days[0].day) AS first",
+            f"coalesce({furthest('>', reach)}, element_at(days, -1).day) AS last",
+        )
+        entries = "inline(filter(days, entry -> entry.day >= first AND entry.day <= last))"
+        days = bounded.selectExpr(*RECEIVER, "touched_day", entries)
+        touched = F.expr("bool_or(day = touched_day) AS touched")
+        return days.groupBy(*RECEIVER, "day", "size").agg(touched)
+
+    def _in_reach(self, periods: DataFrame, unit: str) -> DataFrame:
+        """The days or hours to read, and whether each is ``revised`` or only a neighbour."""
+        through = F.sum("size").over(Window.partitionBy(*RECEIVER).orderBy(unit))
+        return (
+            periods.withColumn("through", through)
+            .withColumn("revised", _near("touched", unit, later=self.before, earlier=self.after))
+            .withColumn("needed", _near("revised", unit, later=self.after, earlier=self.before))
+            .where("needed")
+            .select(*RECEIVER, unit, "revised")
         )
-        sizes = none.union(one).groupBy(*self.sizes.keys).agg(F.sum("count").alias("n_epochs"))
-        self.sizes.upsert(sizes, number)
 
 
-def _near(marked: str, later: int, earlier: int) -> Column:
-    """Whether an hour is marked, or up to ``later`` epochs after or ``earlier`` before one."""
-    through, since = F.col("through"), F.col("through") - F.col("n_epochs")
+def _near(marked: str, unit: str, later: int, earlier: int) -> Column:
+    """Whether a period is marked, or up to ``later`` rows after or ``earlier`` before one."""
+    through, since = F.col("through"), F.col("through") - F.col("size")
     forwards, backwards = (
         Window.partitionBy(*RECEIVER).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        for order in (F.asc("hour"), F.desc("hour"))
+        for order in (F.asc(unit), F.desc(unit))
     )
     gap_behind = since - F.max(F.when(F.col(marked), through)).over(forwards)
     gap_ahead = F.min(F.when(F.col(marked), since)).over(backwards) - through

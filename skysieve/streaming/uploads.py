@@ -5,14 +5,19 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysieve.operators import ensembles
+from skysieve.functions.clock import hour_of
+from skysieve.models.pipeline import Pipeline
+from skysieve.operators import ensembles, epochs
+from skysieve.operators.features import FEATURE_MEASURES
 from skysieve.operators.ordering import SMOOTHING_WIDTH, hourly_runs, stitch_runs
 from skysieve.plans.remote import uploaded_scores
-from skysieve.schema import EPOCH, MEASURES, READING, RECEIVER
+from skysieve.plans.screening import calibrate_stored_models
+from skysieve.schema import EPOCH, MEASURES, READING, RECEIVER, SEQUENCE_LENGTH
 from skysieve.sources import logs
-from skysieve.sources.sinks import parquet_writer
+from skysieve.sources.sinks import parquet_writer, write_table_once
+from skysieve.sources.versioned import read_current
 from skysieve.storage import staged
-from skysieve.streaming.revisions import Reviser
+from skysieve.streaming.revisions import Reviser, hours_of
 from skysieve.streaming.runner import Pace, StreamJob, merged_with
 
 _PRECEDENCE = ("uploaded_at", "file_id", "line_no")
@@ -20,6 +25,9 @@ _RUN_SCHEMA = (
     "receiver_id bigint, start_time bigint, end_time bigint, "
     "n_epochs bigint, peak_confidence double"
 )
+_DETECTION_SCHEMA = (
+    "receiver_id bigint, time bigint, fusion_score double, spoofed int, confidence double"
+)
 
 
 def stream_ingest_logs(
@@ -37,7 +45,8 @@ def stream_ingest_logs(
         return rows.groupBy(*READING).agg(winner.alias("winner")).select(*READING, "winner.*")
 
     schema = newest(logs.accepted_readings(logs.uploaded_lines(job.source))).schema
-    current = job.table("readings", schema, (*RECEIVER, "channel", "time"))
+    keys = (*RECEIVER, "channel", "time")
+    current = job.table("readings", schema, keys, internal=("uploaded_at", "line_no"))
 
     def process(batch: DataFrame, number: int) -> None:
         with staged(logs.uploaded_lines(logs.spread_uploads(batch))) as lines:
@@ -51,7 +60,7 @@ def stream_ingest_logs(
                 current.upsert(changed, number)
 
     job.run(process)
-    return current.read().select(*READING, *MEASURES, "file_id")
+    return read_current(spark, current.path)
 
 
 def stream_fused_alarm_segments(
@@ -76,24 +85,69 @@ def stream_fused_alarm_segments(
 
     pivoted = job.table("epochs", ensembles.pivot_messages(job.source).schema, EPOCH)
     reach = SMOOTHING_WIDTH // 2
-    reviser = Reviser(job, pivoted, ensembles.score_table, before=reach, after=reach)
+    reviser = Reviser(job, pivoted, F.col("forest").isNotNull(), before=reach, after=reach)
     keys = (*RECEIVER, "start_time")
     schema = f"{_RUN_SCHEMA}, flagged boolean, opens_hour boolean, closes_hour boolean"
-    runs = job.table("hourly_runs", schema, keys, daily=False)
-    incidents = job.table("incidents", _RUN_SCHEMA, keys, daily=False)
+    runs = job.table("hourly_runs", schema, keys)
+    incidents = job.table("incidents", _RUN_SCHEMA, keys)
+    # An incident runs on through hours that are flagged throughout, and ends in the first other.
+    ends_incidents = F.expr("NOT (flagged AND opens_hour AND closes_hour)")
+    stitcher = Reviser(job, runs, ends_incidents, before=1, after=1)
 
     def process(batch: DataFrame, number: int) -> None:
         with merged_with(pivoted, ensembles.pivot_messages(batch), merge, number) as changed:
             pivoted.upsert(changed, number)
-            with reviser.around(changed, number) as revision:
-                flagged = ensembles.with_fusion_flag(blend(revision.epochs), cut=cut)
-                alarms = revision.trim(ensembles.smooth_alarms(flagged))
-                runs.synchronize(hourly_runs(alarms), number, revision.hours)
-            receivers = changed.select(*RECEIVER).distinct()
-            incidents.synchronize(stitch_runs(runs.read(number, receivers)), number, receivers)
+            with reviser.around(hours_of(changed), number) as revision:
+                fused = blend(ensembles.score_table(revision.rows))
+                alarms = ensembles.smooth_alarms(ensembles.with_fusion_flag(fused, cut=cut))
+                runs.synchronize(hourly_runs(revision.trim(alarms)), number, revision.hours)
+                restitch(revision.hours, number)
+
+    def restitch(hours: DataFrame, number: int) -> None:
+        with stitcher.around(hours, number) as revision:
+            stitched = stitch_runs(revision.rows).withColumn("hour", hour_of("start_time"))
+            incidents.synchronize(revision.trim(stitched), number, revision.hours)
 
     job.run(process)
     return incidents.read()
 
 
-JOBS = (stream_ingest_logs, stream_fused_alarm_segments)
+def stream_spoofing_detections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Score uploaded logs with all four detectors, and keep the smoothed detections current.
+
+    The saved models are calibrated on the observations at the first start, and that pipeline is
+    kept from then on. An epoch that comes late, or that a further line withdraws, also revises
+    the sequences after it and the flags around those.
+    """
+    job = StreamJob(spark, data_dir, "log_files", output_dir, "spoofing_detections", pace)
+
+    def calibrated() -> DataFrame:
+        return calibrate_stored_models(spark, data_dir).to_table(spark)
+
+    def assemble(files: DataFrame) -> DataFrame:
+        readings = logs.accepted_readings(logs.uploaded_lines(files))
+        return epochs.assemble_epochs(readings, FEATURE_MEASURES)
+
+    pipeline = Pipeline.from_table(write_table_once(spark, calibrated, job.folder, "pipeline"))
+    assembled = job.table("epochs", assemble(job.source).schema, EPOCH)
+    reach = SMOOTHING_WIDTH // 2
+    reviser = Reviser(job, assembled, epochs.is_complete(), SEQUENCE_LENGTH + reach, reach)
+    detections = job.table("detections", _DETECTION_SCHEMA, EPOCH)
+
+    def process(batch: DataFrame, number: int) -> None:
+        news = assemble(logs.spread_uploads(batch))
+        with merged_with(assembled, news, epochs.merge_epochs, number) as changed:
+            assembled.upsert(changed, number)
+            with (
+                reviser.around(hours_of(changed.where(epochs.was_ever_full())), number) as revision,
+                pipeline.applied_to(revision.rows) as judged,
+            ):
+                detections.synchronize(revision.trim(judged), number, revision.hours)
+
+    job.run(process)
+    return detections.read()
+
+
+JOBS = (stream_ingest_logs, stream_fused_alarm_segments, stream_spoofing_detections)
