@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from skysieve.sources.tables import SCHEMAS
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL over the tables in ``data_dir``."""
+def run_sql(sql: str, data_dir: str, *others: str) -> pa.Table:
+    """Run DuckDB SQL over the fleet's tables in ``data_dir``, and any ``others`` there."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in (*SCHEMAS, *others):
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")

@@ -16,7 +16,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"))
 
 
 @pytest.fixture(scope="session")
@@ -26,11 +26,11 @@ def sample_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def make_dir(tmp_path_factory, data_root):
+def make_dir(tmp_path_factory):
     """Writes a data folder from lists of rows, by table name."""
 
     def make(**tables) -> str:
-        return fleet.write_tables(tmp_path_factory.mktemp("data"), data_root / "sf0.001", **tables)
+        return fleet.write_tables(tmp_path_factory.mktemp("data"), **tables)
 
     return make
 
@@ -52,8 +52,12 @@ def settings(spark):
 
     def change(values: dict[str, str]) -> None:
         for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
-    change(dict(before))
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -6,13 +6,16 @@ every boundary at which the jobs split their work is crossed.
 
 import math
 from datetime import UTC, datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from skysieve.schema import LOG_COLUMNS, MEASURES, REAL_MEASURES
+from skysieve.models import trees
+from skysieve.models.networks import Networks
+from skysieve.schema import COMPARED_QUANTITIES, LOG_COLUMNS, MEASURES, REAL_MEASURES
 
 START = 1_740_960_000
 ARRIVAL = datetime(2025, 3, 10, tzinfo=UTC)
@@ -241,18 +244,43 @@ def all_tables() -> dict[str, list[dict]]:
     }
 
 
-def add_rows(folder: Path, name: str, rows: list[dict]) -> None:
+@cache
+def saved_models() -> dict[str, pa.Table]:
+    """A forest that was grown on other made-up readings, and untrained networks."""
+    rows = [row | {"corr_symmetry": abs(row["ec"] - row["lc"])} for row in clean_readings(seed=9)]
+
+    def by_channel(names) -> np.ndarray:
+        return np.reshape([[row[name] for name in names] for row in rows], (-1, 8, len(names)))
+
+    compared = by_channel(COMPARED_QUANTITIES.values())
+    statistics = np.dstack((compared.mean(axis=1), compared.std(axis=1, ddof=1)))
+    points = np.hstack([part.reshape(len(part), -1) for part in (by_channel(MEASURES), statistics)])
+    rng = np.random.default_rng(9)
+    members = np.array([rng.permutation(len(points))[:256] for _ in range(200)])
+    nodes = trees.grow(points, members, rng)
+    forest = {"tree_id": nodes.pop("tree"), **nodes}
+    forest |= {name: nodes[name].astype(np.int32) for name in ("feature_no", "sample_size")}
+    tensors = Networks.fresh(("lstm", "cnn"), seed=9).named_tensors(np.float32)
+    weights = {
+        "tensor_name": list(tensors),
+        "dims": [np.array(values.shape, np.int32) for values in tensors.values()],
+        "weights": [values.ravel() for values in tensors.values()],
+    }
+    return {"forest_nodes": pa.table(forest), "network_weights": pa.table(weights)}
+
+
+def add_rows(folder: Path | str, name: str, rows: list[dict]) -> None:
     """Add one more file to the table ``name`` in ``folder``."""
-    table = folder / f"{name}.parquet"
+    table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     part = table / f"part-{len(list(table.iterdir())):03}.parquet"
     pq.write_table(pa.Table.from_pylist(rows, pa.schema(COLUMNS[name])), part)
 
 
-def write_tables(folder: Path, models_dir: Path, **tables: list[dict]) -> str:
-    """Write a data folder: the given tables, the others empty, and the models of ``models_dir``."""
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """Write a data folder: the given tables, the others empty, and the ``saved_models``."""
     for name in COLUMNS:
         add_rows(folder, name, tables.get(name, []))
-    for name in ("forest_nodes", "network_weights"):
-        pq.write_table(pq.read_table(models_dir / f"{name}.parquet"), folder / f"{name}.parquet")
+    for name, table in saved_models().items():
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

@@ -15,9 +15,18 @@ from skysieve.schema import EPOCH, FEATURES, LOG_COLUMNS, MEASURES, READING
 from skysieve.sources import logs, versioned
 from skysieve.sources.tables import read_observations, read_table
 from skysieve.storage import local_table
+from skysieve.streaming.readings import stream_rule_alarms
 from tests import fleet
 from tests.compare import assert_same_rows, by_epoch, csv_content
 
+NOTES = "receiver_id bigint, time bigint, note string"
+
+
+def receivers_lines(spark, folder):
+    lines = logs.csv_lines(logs.read_lines(spark, folder)).where("NOT is_header")
+    receiver = logs.folder_number("receiver_id")
+    return lines.withColumns({"receiver_id": receiver, "file_id": lines.path})
+
 
 def test_cells_are_read_strictly(spark):
     numbers = {"7": 7, "+7.": 7, ".5": 0.5, "-1.2E3": -1200, " 4 ": 4, "1e-999": 0}
@@ -46,7 +55,7 @@ def test_plain_csv_files_are_split_and_read_by_their_own_headers(
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(text.encode())
     settings({"spark.sql.files.maxPartitionBytes": "4096"})
-    lines = logs.csv_lines(spark, str(tmp_path))
+    lines = receivers_lines(spark, tmp_path)
     expected = read_observations(spark, make_dir(observations=first + second))
     columns = (*READING, *MEASURES)
     assert_same_rows(logs.accepted_readings(lines).select(*columns), expected.select(*columns))
@@ -54,6 +63,18 @@ def test_plain_csv_files_are_split_and_read_by_their_own_headers(
     assert accounts.collect() == [("ok", 320), ("ok", 40), ("bad_header", 40)]
 
 
+def test_damaged_uploads_read_the_same_from_files(spark, tmp_path, damaged_dir):
+    for upload in fleet.log_files():
+        file = tmp_path / f"receiver_id={upload['receiver_id']}" / f"{upload['file_id']}.csv"
+        file.parent.mkdir(exist_ok=True)
+        file.write_bytes(f"{upload['body'] or ''}\r\n".encode())
+    columns = (*READING, *MEASURES)
+    assert_same_rows(
+        logs.accepted_readings(receivers_lines(spark, tmp_path)).select(*columns),
+        logs.uploaded_readings(spark, damaged_dir).select(*columns),
+    )
+
+
 def test_quarantines_hold_what_the_accounts_count(spark, damaged_dir, tmp_path):
     accounts = ingest.validate_log_files(spark, damaged_dir, tmp_path).toPandas()
     lines = pd.read_parquet(tmp_path / "rejected_lines.parquet")
@@ -115,14 +136,63 @@ def test_versioned_table_keeps_the_latest_rows(spark, tmp_path, monkeypatch, lis
     assert sorted(table.read().collect()) == current
     assert sorted(table.read(matching=hours).collect()) == current[1:3]
 
+    assert table.read(as_of=0).count() == 4
     table.compact()
     table.upsert(local_table(spark, [(1, -1, "a")], schema).withColumn("deleted", F.lit(True)), 2)
     assert sorted(table.read().collect()) == current[1:]
     assert not any("version=0" in path for path in table.read().inputFiles())
-    assert table.read(as_of=0).count() == 4
+    assert sorted(table.read(as_of=1).collect()) == current
     assert sorted(versioned.read_current(spark, tmp_path / "notes").collect()) == current[1:]
 
 
+def test_an_unfinished_version_is_ignored(spark, tmp_path):
+    table = versioned.VersionedTable(spark, str(tmp_path / "notes"), NOTES, EPOCH)
+    table.replace(local_table(spark, [(1, 5, "finished")], NOTES))
+    table.upsert(local_table(spark, [(1, 5, "half written")], NOTES), 1)
+    (tmp_path / "notes" / "version=1" / "_SUCCESS").unlink()
+    assert versioned.read_current(spark, tmp_path / "notes").collect() == [(1, 5, "finished")]
+    assert table.latest_version() == 0
+    with pytest.raises(ValueError, match="does not follow"):
+        table.upsert(local_table(spark, [], NOTES), 2)
+
+
+def test_compaction_rewrites_changed_days_and_expires_its_own_folders(spark, tmp_path):
+    def update(table, version, rows, deleted=False):
+        table.upsert(local_table(spark, rows, NOTES).withColumn("deleted", F.lit(deleted)), version)
+        table.compact()
+
+    def folders() -> list[str]:
+        return sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("**/version=*"))
+
+    day, table = 86_400, versioned.VersionedTable(spark, str(tmp_path), NOTES, EPOCH)
+    update(table, 0, [(1, 0, "old"), (1, day, "to go"), (1, 2 * day, "first")])
+    untouched = sorted(tmp_path.glob("snapshots/day=0/**/*"))
+    update(table, 1, [(1, day, None)], deleted=True)
+    update(table, 2, [(1, 2 * day, "second")])
+    update(table, 3, [(1, 2 * day, "third")])
+    assert sorted(table.read().collect()) == [(1, 0, "old"), (1, 2 * day, "third")]
+    assert sorted(tmp_path.glob("snapshots/day=0/**/*")) == untouched
+    current = [f"snapshots/day={day}/version={n}" for day, n in enumerate((0, 1, 3))]
+    for_slow_readers = ["snapshots/day=2/version=2", "version=3"]
+    assert folders() == sorted(current + for_slow_readers)
+    assert table.superseded() == [f"{tmp_path}/{folder}" for folder in for_slow_readers]
+
+    later_run = versioned.VersionedTable.open(spark, tmp_path)
+    for version in (4, 5):
+        update(later_run, version, [(1, 2 * day, "later")])
+    assert {*current, *for_slow_readers} < set(folders())
+
+
+def test_an_output_root_lets_a_rerun_replace_or_resume(spark, damaged_dir, tmp_path, settings):
+    settings({storage.OUTPUT_ROOT_SETTING: str(tmp_path)})
+    for _ in range(2):
+        result = remote.export_fused_detections(spark, damaged_dir)
+        stream_rule_alarms(spark, damaged_dir)
+    assert {path.name for path in tmp_path.iterdir()} == {"export_fused_detections", "streams"}
+    assert len(csv_content(tmp_path / "export_fused_detections" / "detections")) == result.count()
+    assert len(list(tmp_path.glob("streams/rule_alarms/alarms/version=*"))) == 1
+
+
 def test_a_staged_table_removes_its_own_files_only(spark):
     folder = Path(urlparse(storage.shared_folder(spark)).path)
     kept = storage.checkpoint(spark.range(3))
@@ -154,7 +224,8 @@ def test_only_a_local_session_may_lack_a_shared_folder(master, configured):
 def test_the_command_line_turns_one_csv_file_into_detections(spark, tmp_path):
     (tmp_path / "log.csv").write_text(fleet.log_text(fleet.clean_readings({1: range(40)})))
     cli.main(["detect_in_csv_files", str(tmp_path / "log.csv"), str(tmp_path / "out")])
-    assert csv_content(tmp_path / "out" / "detections").time.tolist() == list(range(40))
+    written = csv_content(tmp_path / "out" / "detections" / "file_id=0")
+    assert written.time.tolist() == list(range(40)) and written.time.dtype == "int64"
 
 
 def test_the_command_line_writes_or_shows_a_result(spark, damaged_dir, tmp_path, capsys):

@@ -54,6 +54,14 @@ def test_exact_quantiles_equal_numpy(spark, monkeypatch, by, as_if_huge):
         np.testing.assert_array_max_ulp(row.quantiles, np.quantile(values, LEVELS), 2)
 
 
+def test_sketches_keep_their_rank_error_in_large_groups(spark):
+    values = np.random.default_rng(0).lognormal(size=100 * quantiles.SKETCH_ACCURACY)
+    rows = spark.createDataFrame(pa.table({"value": values})).repartition(16)
+    (estimates,) = rows.agg(quantiles.sketch_quantiles("value", [*map(float, LEVELS)])).first()
+    for estimate, level in zip(estimates, LEVELS, strict=True):
+        assert_near_rank(estimate, values, level)
+
+
 def test_approximate_feature_quartiles(spark, sample_dir, empty_dir):
     vectors = np.stack(by_epoch(run_sql(VECTORS, sample_dir)).features)
     found = features.approx_feature_quartiles(spark, sample_dir).orderBy("feature_no").collect()

@@ -5,10 +5,13 @@ import re
 import pytest
 
 from skysieve.operators import joins
-from skysieve.plans import audits, features, ingest, injection, remote, rule
+from skysieve.plans import audits, detection, features, ingest, injection, remote, rule
 from skysieve.schema import REAL_MEASURES
+from skysieve.sources.tables import read_observations
+from skysieve.streaming.readings import stream_channel_features
 from tests import fleet
 from tests.compare import assert_same_rows, run_sql
+from tests.metrics import watched_stages
 from tests.test_jobs_against_sql import STATEMENTS
 
 
@@ -37,24 +40,6 @@ def lopsided_dir(spark, make_dir) -> str:
     return data_dir
 
 
-def shuffled_bytes(rows) -> list[list[int]]:
-    """Run a result's plan, and give the sizes of the partitions of each of its shuffles."""
-    execution = rows._jdf.queryExecution()
-    execution.toRdd().count()
-    shuffles, pending = [], [execution.executedPlan()]
-    while pending:
-        node = pending.pop()
-        kind = node.getClass().getSimpleName()
-        if kind == "ShuffleQueryStageExec" and node.mapStats().isDefined():
-            shuffles.append(list(node.mapStats().get().bytesByPartitionId()))
-        if kind == "AdaptiveSparkPlanExec":
-            pending.append(node.executedPlan())
-        elif kind.endswith("QueryStageExec"):
-            pending.append(node.plan())
-        pending += [node.children().apply(i) for i in range(node.children().size())]
-    return shuffles
-
-
 @pytest.mark.parametrize(
     "job",
     [
@@ -71,6 +56,8 @@ def shuffled_bytes(rows) -> list[list[int]]:
         remote.score_timeline,
         remote.anomaly_segments,
         injection.inject_anomalies,
+        detection.forest_or_lstm_detections,
+        stream_channel_features,
     ],
     ids=lambda job: job.__name__,
 )
@@ -80,8 +67,12 @@ def test_no_shuffle_is_lopsided_even_if_nothing_is_broadcast(
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
     settings({"spark.sql.shuffle.partitions": "32", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    result = job(spark, lopsided_dir)
-    for sizes in shuffled_bytes(result):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with watched_stages(spark) as stages:
+        result = job(spark, lopsided_dir)
+        result._jdf.queryExecution().toRdd().count()
+    # The forest's samples and the gradients go to a few tasks, but have a fixed size.
+    for sizes in (stage.shuffled_bytes for stage in stages if len(stage.shuffled_bytes) >= 32):
         assert max(sizes) < max(sum(sizes) / 8, 32 * 1024)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
@@ -104,6 +95,26 @@ def test_results_are_the_same_if_nothing_is_broadcast(spark, damaged_dir, monkey
     assert_same_rows(job(spark, damaged_dir), run_sql(STATEMENTS[job], damaged_dir))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        features.channel_differences,
+        features.rolling_channel_stats,
+        features.jump_flags,
+        features.satellite_differences,
+        features.enriched_observations,
+        features.extended_feature_matrix,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_temporal_features_scan_the_readings_once(spark, damaged_dir, job):
+    with watched_stages(spark) as stages:
+        result = job(spark, damaged_dir)
+        if job is not features.enriched_observations:
+            result.write.format("noop").mode("overwrite").save()
+    assert sum(stage.rows_read for stage in stages) == read_observations(spark, damaged_dir).count()
+
+
 def test_scans_read_only_what_a_job_needs(spark, damaged_dir, capsys):
     features.rolling_channel_stats(spark, damaged_dir).explain("formatted")
     plan = capsys.readouterr().out

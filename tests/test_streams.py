@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skysieve.plans import remote_sql, rule_sql, stored_models_sql
-from skysieve.sources.versioned import VersionedTable
+from skysieve.sources.versioned import VersionedTable, read_current
 from skysieve.streaming import readings, streams_sql, uploads
 from skysieve.streaming.runner import Pace
 from tests import fleet
 from tests.compare import assert_same_rows, by_epoch, run_sql
+from tests.metrics import watched_stages
 
 STREAMS = {
     readings.stream_completeness_monitor: ("observations", streams_sql.HOURLY_COMPLETENESS),
@@ -24,6 +25,11 @@ STREAMS = {
 RESULT_TABLES = ("hourly_counts", "alarms", "scores", "features", "readings", "incidents")
 
 
+def forest_messages(scores: dict[int, int]) -> list[dict]:
+    message = {"receiver_id": 1, "detector": "forest"}
+    return [message | {"time": time, "score": score} for time, score in scores.items()]
+
+
 def deliveries(rows: list[dict]) -> list[list[dict]]:
     """Shuffled rows in two large deliveries, an empty one, and two of a few stragglers."""
     rows = random.Random(0).sample(rows, len(rows))
@@ -33,12 +39,10 @@ def deliveries(rows: list[dict]) -> list[list[dict]]:
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_disorder_small_batches_and_a_crash_change_nothing(
-    spark, data_root, tmp_path, monkeypatch, job
-):
+def test_disorder_small_batches_and_a_crash_change_nothing(spark, tmp_path, monkeypatch, job):
     name, sql = STREAMS[job]
     first, *later = deliveries(fleet.all_tables()[name])
-    data_dir = fleet.write_tables(tmp_path / "data", data_root / "sf0.001", **{name: first})
+    data_dir = fleet.write_tables(tmp_path / "data", **{name: first})
     for rows in later:
         fleet.add_rows(tmp_path / "data", name, rows)
     pace, upsert = Pace(files_per_batch=1, compact_every=3), VersionedTable.upsert
@@ -54,16 +58,42 @@ def test_disorder_small_batches_and_a_crash_change_nothing(
     ):
         patched.setattr(VersionedTable, "upsert", crash_after_writing)
         job(spark, data_dir, tmp_path / "out", pace)
-    assert_same_rows(job(spark, data_dir, tmp_path / "out", pace), run_sql(sql, data_dir))
-
-
-def test_a_late_row_revises_only_the_epochs_within_reach(spark, data_root, tmp_path):
+    expected = run_sql(sql, data_dir)
+    assert_same_rows(job(spark, data_dir, tmp_path / "out", pace), expected)
+    (stored,) = (path for path in tmp_path.glob("out/*/*") if path.name in RESULT_TABLES)
+    assert_same_rows(read_current(spark, stored), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [readings.stream_channel_features, uploads.stream_fused_alarm_segments],
+    ids=lambda job: job.__name__,
+)
+def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, job):
+    name, _ = STREAMS[job]
+
+    def rows_at(times) -> list[dict]:
+        if name == "observations":
+            return fleet.clean_readings({8: times, 9: times})
+        return forest_messages({time: int(time % 54_000 == 0) for time in times})
+
+    def rows_read(hours: int) -> int:
+        folder, now = tmp_path / str(hours), fleet.START + 12 * 3600
+        fleet.add_rows(folder, name, rows_at(range(now - hours * 3600, now, 1800)))
+        job(spark, folder, folder)
+        fleet.add_rows(folder, name, rows_at([now - 100 * 3600 + 7, *range(now, now + 4)]))
+        with watched_stages(spark) as stages:
+            job(spark, folder, folder)
+        return sum(stage.rows_read for stage in stages)
+
+    assert 0 < rows_read(2000) < 1.1 * rows_read(200)
+
+
+def test_a_late_row_revises_only_the_epochs_within_reach(spark, tmp_path):
     times = fleet.LOGS[2]
     rows = fleet.clean_readings({1: fleet.LOGS[1], 2: times})
     late = next(row for row in rows if (row["receiver_id"], row["time"]) == (2, times[15]))
-    data_dir = fleet.write_tables(
-        tmp_path / "data", data_root / "sf0.001", observations=[r for r in rows if r is not late]
-    )
+    data_dir = fleet.write_tables(tmp_path / "data", observations=[r for r in rows if r != late])
     readings.stream_channel_features(spark, data_dir, tmp_path)
 
     # The row first completes its epoch; sent a second time, it withdraws it.
@@ -98,6 +128,21 @@ def test_late_messages_split_and_unite_incidents(spark, tmp_path):
     assert incidents_after(messages([22 * step + 1], True)[1:]) == [(18 * step, 27 * step, 11)]
 
 
+def test_an_incident_of_many_days_is_split_and_extended(spark, tmp_path):
+    def incidents_after(scores: dict[int, int]) -> list[tuple]:
+        fleet.add_rows(tmp_path, "remote_scores", forest_messages(scores))
+        found = uploads.stream_fused_alarm_segments(spark, tmp_path, tmp_path)
+        return [tuple(row)[1:4] for row in found.orderBy("start_time").collect()]
+
+    step = 50_000
+    first = {place * step: int(100 <= place < 140) for place in range(400)}
+    assert incidents_after(first) == [(98 * step, 141 * step, 44)]
+    calm = {120 * step + second: 0 for second in range(1, 6)}
+    halves = [(98 * step, 120 * step + 2, 25), (120 * step + 4, 141 * step, 23)]
+    assert incidents_after(calm) == halves
+    assert incidents_after({143 * step + 1: 1})[1] == (120 * step + 4, 145 * step, 28)
+
+
 def test_cuts_stay_as_they_were_at_the_first_start(spark, tmp_path):
     fleet.add_rows(tmp_path, "observations", fleet.clean_readings({1: range(30)}))
     assert by_epoch(readings.stream_rule_alarms(spark, tmp_path, tmp_path)).rule_spoofed.sum() == 0
