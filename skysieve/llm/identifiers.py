@@ -48,7 +48,9 @@ def seed_mentions(text: str) -> Iterator[Mention]:
         yield from (Mention(*match.span(), "email") for match in _EMAIL.finditer(text) if match[1])
     checks = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
     for kind, pattern, valid in checks:
-        yield from (Mention(*match.span(), kind) for match in pattern.finditer(text) if valid(match[0]))
+        for match in pattern.finditer(text):
+            if valid(match[0]):
+                yield Mention(*match.span(), kind)
 
 
 def patterns(text: str, mention: Mention) -> list[str]:

@@ -109,7 +109,8 @@ def _with_points(rows: DataFrame) -> DataFrame:
         "xxhash64(least.label, size(least.vector)) AS space",
         "struct(xxhash64(least) AS high, hash(least) AS low) AS digest",
     )
-    return with_group_facts(keyed, ["digest"], salt="vec_id", id=F.min("vec_id"), copies=F.count("*"))
+    facts = {"id": F.min("vec_id"), "copies": F.count("*")}
+    return with_group_facts(keyed, ["digest"], salt="vec_id", **facts)
 
 
 class _Search:
@@ -182,9 +183,9 @@ class _Search:
         return links.union(links.select("neighbour", "id"))
 
     def _floors(self) -> DataFrame:
-        """The cosine that a newcomer has to beat, for each list that is full."""
-        totals = self.lists.groupBy("id").agg(F.min("cosine").alias("floor"), F.count("*").alias("n"))
-        return totals.where(F.col("n") == self.descent.neighbours).drop("n")
+        """The cosine that a newcomer has to beat in each list, or null if that has room."""
+        floor = F.when(F.count("*") == self.descent.neighbours, F.min("cosine"))
+        return self.lists.groupBy("id").agg(floor.alias("floor"))
 
     def _compared(self, members: DataFrame) -> DataFrame:
         """Proposals for the lists from within each ``group``, which must be small."""
@@ -251,8 +252,9 @@ class _Search:
         """Compare what the enlarged lists hold, pooled under the least class among them."""
         classes = self.cores.select("id", "class")
         saturated = self._floors().where(F.col("floor") >= self.threshold)
-        enlarged = self._both_ways(self.links).join(saturated, "id", "left_semi").join(classes, "id")
-        enlarged = enlarged.join(classes.toDF("neighbour", "other"), "neighbour")
+        enlarged = self._both_ways(self.links).join(saturated, "id", "left_semi")
+        others = classes.toDF("neighbour", "other")
+        enlarged = enlarged.join(classes, "id").join(others, "neighbour")
         enlarged = self.scratch.table(enlarged.select("class", "other").distinct())
         hub = F.min(F.least("class", "other"))
         pooled = with_group_facts(enlarged, ["class"], salt="other", group=hub)

@@ -43,7 +43,7 @@ def test_odd_rows_on_any_partitions(spark, generator):
 
 def test_places_are_independent_of_the_id_and_of_another_seed(spark):
     ids = spark.range(20_000).toDF("doc_id")
-    one, other = (shuffle_into_shards(ids, 10, seed).orderBy("doc_id").toPandas() for seed in (0, 1))
+    one, other = (shuffle_into_shards(ids, 10, seed).sort("doc_id").toPandas() for seed in (0, 1))
     for pair in ((one.doc_id, one.shard), (one.doc_id, one.slot), (one.shard, other.shard)):
         assert 0.5 < chi_square_per_degree(np.histogram2d(*pair, bins=10)[0]) < 1.6
 

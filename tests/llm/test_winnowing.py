@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from skysieve.llm.texts import span_hashes
 from skysieve.llm.winnowing import as_text, fingerprint, resemblance, with_fingerprints
@@ -40,9 +39,8 @@ def test_a_shared_run_of_the_guaranteed_length_is_located(spark, generator):
     pairs = []
     for length in [50] * 200 + [15] * 50:
         shared = letters("abcdé😀", length)
-        pairs.append(
-            [letters(own, generator.randint(0, 90)) + shared + letters(own, 40) for own in ("pq", "xy")]
-        )
+        starts = {own: letters(own, generator.randint(0, 90)) for own in ("pq", "xy")}
+        pairs.append([start + shared + letters(own, 40) for own, start in starts.items()])
     table = local_table(spark, pairs, "one string, other string")
     rows = table.select("*", fingerprint("one"), fingerprint("other")).collect()
     for number, (one, other, of_one, of_other) in enumerate(rows):
@@ -58,7 +56,7 @@ def test_resemblance_and_text_form(spark, generator):
     prints = local_table(spark, pairs, "one string, other string").select(
         fingerprint("one").alias("one"), fingerprint("other").alias("other")
     )
-    rows = prints.select(resemblance(F.col("one"), F.col("other")), as_text(F.col("other"))).collect()
+    rows = prints.select(resemblance(prints.one, prints.other), as_text(prints.other)).collect()
     assert [row[0] for row in rows] == [1, pytest.approx(1 / 3, abs=0.04), 0, 1, 0]
     assert [row[1] for row in rows[3:]] == ["", f"{brute_force('x', 16, 35)[0][0]:X}@0"]
 
