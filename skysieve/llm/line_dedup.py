@@ -3,13 +3,14 @@
 The join is PPJoin (Xiao, Wang, Lin and Yu, 2008) with the bitmap filter of Sandes, Teodoro and
 Melo (2020), in DataFrame operations only:
 
-1. The words of the whole corpus are counted, and each line's words are ordered rarest first.
-2. Lines with equal words collapse into their first occurrence.
+1. Equal lines collapse into their first occurrence.
+2. The words of all these lines are counted, and each line's words are ordered rarest first.
 3. Similar lines must share a word in a short prefix of that order, so lines are joined on those
    words. Their sizes, the word's position and a bitmap rule out most pairs inside the join.
-4. The Jaccard similarity of the words themselves decides.
+4. The Jaccard similarity of the full sets decides, with the words hashed afresh to 64 bits.
 
-Up to step 3, a word is its 64-bit hash.
+Up to step 3, a word is its 32-bit hash. Collisions between lines only add candidates. One within a
+line, in about one of five million, could hide a pair that lies within a word of the threshold.
 """
 
 from collections.abc import Callable
@@ -20,18 +21,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skysieve.llm.grouping import broadcast_if_small
-from skysieve.storage import Scratch, checkpoint
+from skysieve.storage import Scratch, checkpoint, staged
 
 # Words are counted in this many hashed cells, which bounds the table that every task looks up.
 COUNT_CELLS = 2**21
-_CELLS_PER_PAGE = 2**10
-# A word's code is its count, above this many bits of its hash.
-_HASH_BITS = 24
+# A word's code is the logarithm of its count, in sixteenths of a bit, above the number of its cell.
+_CELL_BITS, _LEVELS_PER_BIT = 21, 16
 # A word that occurs this often may belong to a large group of near copies.
 _CROWDED = 128
+# From this count on, a word's list is split at sizes of this ratio.
+_BANDED, _BAND_RATIO = 32, 1.4
+# A line with more distinct words gets a bitmap of twice the width.
+_LONG_LINE = 56
 # The order of lines. ``variant`` tells apart different texts that come under one id.
 _PLACE = ("doc_id", "variant", "line_no")
-_POSTING = ("id", "size", "bits", "odd_bits", "position", "word")
+_POSTING = ("id", "size", "bits", "more_bits", "position", "word")
 
 
 def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -49,27 +53,26 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
-    lines = _lines(documents)
+    texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     with Scratch(documents.sparkSession) as scratch:
-        signed = _signatures(lines, *_word_counts(lines, scratch), percent)
-        distinct = _earliest(signed, "size", "bits", "digest").drop("digest")
-        distinct = scratch.table(distinct.withColumn("id", F.monotonically_increasing_id()))
+        with staged(_distinct_lines(texts)) as hashed:
+            distinct = scratch.table(_signatures(hashed, percent))
 
         def later_matches(pairs: DataFrame) -> DataFrame:
-            later = _verified(scratch.table(pairs), distinct, lines, percent, scratch)
+            later = _verified(scratch.table(pairs.distinct()), distinct, texts, percent, scratch)
             return _stored(later, scratch)
 
         # One match is enough to remove a line. Trying the first line of each crowded list settles
         # large groups of near copies, which then need not be paired with each other.
-        settled_ids = later_matches(_pairs_with_heads(distinct, percent, scratch))
-        settled, unsettled = (distinct.join(settled_ids, "id", how) for how in ("semi", "anti"))
-        probes = _postings(unsettled)
-        pairs = _candidates(probes, _stored(_postings(settled), scratch), percent).union(
-            _pairs_by_size(probes, percent)
-        )
-        kept = unsettled.join(later_matches(pairs), "id", "anti")
-        by_text = kept.groupBy("doc_id", "variant").agg(F.collect_list("line_no").alias("kept"))
-        return _rewritten(documents, checkpoint(by_text))
+        settled = later_matches(_pairs_with_heads(distinct, percent, scratch))
+        marked = distinct.join(settled.withColumn("settled", F.lit(True)), "id", "left")
+        unsettled = marked.where("settled IS NULL")
+        set_aside = _postings(distinct.join(settled, "id", "semi"), _CROWDED).select(*_POSTING)
+        across = _candidates(_postings(unsettled, _CROWDED), _stored(set_aside, scratch), percent)
+        rest = _postings(marked).where(f"settled IS NULL OR word < {_least_code(_CROWDED)}")
+        matched = later_matches(across.union(_pairs_by_size(rest, percent)))
+        kept = unsettled.join(matched, "id", "anti")
+        return _rewritten(documents, checkpoint(_by_text(kept)))
 
 
 def _stored(rows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -78,12 +81,10 @@ def _stored(rows: DataFrame, scratch: Scratch) -> DataFrame:
     return broadcast_if_small(table, 16 * len(table.columns) * table.count())
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    texts = documents.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.hash("text").alias("variant"), "text"
-    )
+def _lines(texts: DataFrame) -> DataFrame:
+    keyed = texts.select("doc_id", F.hash("text").alias("variant"), "text")
     lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    return texts.select("doc_id", "variant", lines).where(_has_words(F.col("line")))
+    return keyed.select("doc_id", "variant", lines)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -92,64 +93,69 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _has_words(line: Column) -> Column:
-    return line.rlike(r"[^ \t-\r]")
+    return (F.ascii(line) > 0x20) | line.rlike(r"[^ \t-\r]")
 
 
-def _split(line: Column) -> Column:
-    """The words, and empty strings. Splitting at one character is faster than at a pattern."""
+def _word_set(hashed: Callable[[Column], Column]) -> Column:
+    """The distinct hashes of a ``line``'s words."""
+    line = F.col("line")
+    # Splitting at one character is much faster than at a pattern.
     unusual = reduce(or_, map(line.contains, "\t\v\f\r"))
-    return F.split(F.when(unusual, F.regexp_replace(line, r"[\t-\r]", " ")).otherwise(line), " ")
-
+    words = F.split(F.when(unusual, F.regexp_replace(line, r"[\t-\r]", " ")).otherwise(line), " ")
+    return F.array_except(F.transform(words, lambda word: hashed(word)), F.array(hashed(F.lit(""))))
 
-def _word_set(line: Column) -> Column:
-    return F.array_except(_split(line), F.array(F.lit("")))
 
-
-def _word_counts(lines: DataFrame, scratch: Scratch) -> tuple[Column, int]:
-    """An array that holds, for each hashed cell, how often its words occur; and its length.
-
-    The array is folded to a few cells per word in use, and has at most ``COUNT_CELLS``.
-    """
-    words = lines.select(F.explode(_split(F.col("line"))).alias("word"))
-    cell = F.xxhash64("word").bitwiseAND(COUNT_CELLS - 1)
-    counts = scratch.table(words.groupBy(cell.alias("cell")).count())
-    n_cells = min(4 << counts.count().bit_length(), COUNT_CELLS)
-    zeros = lines.sparkSession.range(n_cells).withColumn("count", F.lit(0))
-    cells = (
-        counts.union(zeros)
-        .groupBy(F.col("cell").bitwiseAND(n_cells - 1).alias("cell"))
-        .agg(F.least(F.sum("count"), F.lit(2**31 - 1)).alias("count"))
-    )
-    pages = cells.groupBy(F.expr(f"cell DIV {_CELLS_PER_PAGE}").alias("page")).agg(
-        F.expr(
-            "transform(sort_array(collect_list(shiftleft(cell, 32) + count)),"
-            " entry -> int(entry & 2147483647)) AS counts"
-        )
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """The first place of each line, and the distinct ``hashes`` of its words."""
+    hashed = _lines(texts).select(
+        *_PLACE,
+        F.xxhash64("line").alias("digest"),
+        _word_set(F.hash).alias("hashes"),
     )
-    table = pages.selectExpr("flatten(sort_array(collect_list(struct(page, counts))).counts)")
-    return table.scalar(), n_cells
-
-
-def _signatures(lines: DataFrame, counts: Column, n_cells: int, percent: int) -> DataFrame:
-    """Each line's ``size`` in distinct words, a ``digest`` of them, its ``prefix`` and its bitmap.
-
-    Each word flips one of 64 ``bits``, and half of the words flip it in ``odd_bits`` as well.
+    first = _earliest(hashed.withColumn("check", F.hash("hashes")), "digest", "check")
+    worded = first.where("size(hashes) > 0")
+    return worded.select(F.monotonically_increasing_id().alias("id"), *_PLACE, "hashes")
+
+
+def _least_code(count: int) -> int:
+    """The least code of a word that is in ``count`` lines, a power of two."""
+    return _LEVELS_PER_BIT * (count.bit_length() - 1) << _CELL_BITS
+
+
+def _word_codes(hashed: DataFrame) -> Column:
+    """An array with the code of each hashed cell."""
+    spark = hashed.sparkSession
+    # A task returns one count per cell however much it reads, so few large tasks shuffle least.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) // 8
+    merged = hashed.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    words = merged.selectExpr("explode(hashes) AS hash")
+    cells = words.groupBy(F.expr(f"hash & {COUNT_CELLS - 1} AS cell")).count()
+    level = f"floor(log2(count + 0.5D) * {_LEVELS_PER_BIT})"
+    entry = f"bigint(cell) << 32 | {level} << {_CELL_BITS} | cell"
+    listed = cells.selectExpr(f"sort_array(collect_list({entry})) AS entries")
+    # A cell without words is never looked up, so the code of the next one fills its place.
+    gap = "int((entry >> 32) - coalesce(get(entries, n - 1) >> 32, -1))"
+    filled = f"array_repeat(int(entry & {2**31 - 1}), {gap})"
+    return listed.selectExpr(f"flatten(transform(entries, (entry, n) -> {filled}))").scalar()
+
+
+def _signatures(hashed: DataFrame, percent: int) -> DataFrame:
+    """Each line's ``size`` in distinct words, the codes of its ``prefix``, and its bitmap.
+
+    Each word flips one of 64 ``bits``. That is too few for a long line, so there half of the words
+    flip theirs in ``more_bits`` as well.
     """
-    hashes = F.transform(_split(F.col("line")), lambda word: F.xxhash64(word))
-    distinct = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
-    # A lambda cannot name a subquery, but Spark inlines a column with one use into it. Passing the
-    # hashes through a generator keeps them out of that projection, so that nothing prevents this.
-    hashed = lines.select(*_PLACE, F.explode(F.array(distinct)).alias("hashes"))
-    hashed = hashed.withColumn("counts", counts)
-    code = f"shiftleft(bigint(counts[h & {n_cells - 1}L]), {_HASH_BITS}) | h & {2**_HASH_BITS - 1}L"
+    coded = f"transform(hashes, h -> coalesce(codes[h & {COUNT_CELLS - 1}], 0))"
     n_prefix = f"int(size(hashes) * {100 - percent}L DIV 100) + 1"
-    return hashed.selectExpr(
+    flipped = "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft({}, h))".format
+    # A lambda cannot name a subquery, but Spark inlines a column with a single use into it.
+    return hashed.withColumn("codes", _word_codes(hashed)).selectExpr(
+        "id",
         *_PLACE,
         "bigint(size(hashes)) AS size",
-        "xxhash64(sort_array(hashes)) AS digest",
-        "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, int(h >> 58))) AS bits",
-        "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(h & 1L, int(h >> 58))) AS odd_bits",
-        f"slice(sort_array(transform(hashes, h -> {code})), 1, {n_prefix}) AS prefix",
+        f"{flipped('1L')} AS bits",
+        f"IF(size(hashes) > {_LONG_LINE}, {flipped('bigint(h >>> 31)')}, NULL) AS more_bits",
+        f"slice(sort_array({coded}), 1, {n_prefix}) AS prefix",
     )
 
 
@@ -163,22 +169,38 @@ def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
 def _postings(signed: DataFrame, least_count: int = 2) -> DataFrame:
     """A row for each prefix word that occurs at least ``least_count`` times."""
     postings = signed.select("*", F.posexplode("prefix").alias("position", "word")).drop("prefix")
-    return postings.where(F.col("word") >= least_count << _HASH_BITS)
+    return postings.where(F.col("word") >= _least_code(least_count))
 
 
 def _pairs_with_heads(distinct: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The candidates among the lines of each crowded word, and the first of these lines."""
     crowded = _postings(distinct, _CROWDED)
-    firsts = _stored(crowded.groupBy("word").agg(F.min("doc_id").alias("doc_id")), scratch)
-    heads = _earliest(crowded.join(firsts, ["word", "doc_id"], "semi"), "word")
-    return _candidates(crowded, _stored(heads.select(*_POSTING), scratch), percent)
+    # These all pick the same row. Which line of the first document that is changes no result.
+    firsts = (F.min_by(name, "doc_id").alias(name) for name in _POSTING if name != "word")
+    heads = crowded.groupBy("word").agg(*firsts)
+    return _candidates(crowded, _stored(heads, scratch), percent)
 
 
 def _pairs_by_size(postings: DataFrame, percent: int) -> DataFrame:
-    """All candidates among the lines. The smaller line of a pair needs a shorter prefix."""
-    shorter = postings.where(f"{100 + percent} * (size - position) >= {2 * percent} * size")
+    """All candidates among the lines. The smaller line of a pair needs a shorter prefix.
+
+    The long lists are split into bands of sizes. A smaller line is listed in the band of each size
+    that the length and positional filters allow its partner.
+    """
+
+    def band(size: str) -> str:
+        return f"IF(word < {_least_code(_BANDED)}, 0, int(ln({size}) / ln({_BAND_RATIO}D)))"
+
+    largest = f"({100 + percent} * (size - position) DIV {percent} - size)"
+    larger = postings.withColumn("band", F.expr(band("size")))
+    smaller = postings.where(f"{largest} >= size").withColumn(
+        "band", F.expr(f"explode_outer(sequence({band('size')}, {band(largest)}))")
+    )
+    larger, smaller = (
+        side.withColumn("word", F.expr("bigint(band) << 32 | word")) for side in (larger, smaller)
+    )
     is_smaller = "other_size <= size AND (other_size < size OR other_id < id)"
-    return _candidates(postings, shorter, percent, is_smaller)
+    return _candidates(larger, smaller, percent, is_smaller)
 
 
 def _candidates(
@@ -190,31 +212,37 @@ def _candidates(
     length = f"100 * other_size >= {percent} * size AND 100 * size >= {percent} * other_size"
     most_common = "least(size - position, other_size - other_position)"
     positional = f"{100 + percent} * {most_common} >= {percent} * {both}"
-    odd = "odd_bits ^ other_odd_bits"
-    least_different = f"(bit_count({odd}) + bit_count({odd} ^ bits ^ other_bits))"
+    half = "coalesce(more_bits ^ other_more_bits, 0L)"
+    least_different = f"(bit_count({half}) + bit_count({half} ^ bits ^ other_bits))"
     bitmap = f"{100 + percent} * {least_different} <= {100 - percent} * {both}"
     filters = F.expr(f"word = other_word AND {bitmap} AND {length} AND {positional} AND {wanted}")
-    return postings.join(others, filters).select("id", "other_id").distinct()
+    return postings.join(others, filters).select("id", "other_id")
 
 
 def _verified(
-    pairs: DataFrame, distinct: DataFrame, lines: DataFrame, percent: int, scratch: Scratch
+    pairs: DataFrame, distinct: DataFrame, texts: DataFrame, percent: int, scratch: Scratch
 ) -> DataFrame:
     """The id of the later line of each pair whose words are similar enough."""
     ids = _stored(pairs.selectExpr("explode(array(id, other_id)) AS id").distinct(), scratch)
     places = _stored(distinct.select("id", *_PLACE).join(ids, "id", "semi"), scratch)
-    wanted = lines.join(places, list(_PLACE)).select("id", F.struct(*_PLACE).alias("place"), "line")
-    wanted = scratch.table(wanted.distinct())
-    others = wanted.toDF("other_id", "other_place", "other_line")
+    lines = _lines(texts.join(places, "doc_id", "semi"))
+    wanted = lines.join(places, list(_PLACE)).dropDuplicates(["id"])
+    words = _word_set(F.xxhash64).alias("words")
+    wanted = scratch.table(wanted.select("id", F.struct(*_PLACE).alias("place"), words))
+    others = wanted.toDF("other_id", "other_place", "other_words")
     filled = pairs.join(wanted, "id").join(others, "other_id")
+    common, both = "size(array_intersect(words, other_words))", "(size(words) + size(other_words))"
+    matches = filled.where(f"{100 + percent}L * {common} >= {percent}L * {both}")
+    return matches.selectExpr("IF(place > other_place, id, other_id) AS id").distinct()
 
-    def similar(sets: Column) -> Column:
-        common = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-        return 100 * common >= percent * (F.size(sets[0]) + F.size(sets[1]) - common)
 
-    sets = F.array(_word_set(F.col("line")), _word_set(F.col("other_line")))
-    matches = filled.where(_let(sets, similar))
-    return matches.selectExpr("IF(place > other_place, id, other_id) AS id").distinct()
+def _by_text(kept: DataFrame) -> DataFrame:
+    """The numbers of each text's ``kept`` lines. They travel as bits, 64 to a row."""
+    masks = kept.groupBy("doc_id", "variant", F.expr("line_no & -64 AS base")).agg(
+        F.expr("bit_or(shiftleft(1L, line_no)) AS mask"), F.max("line_no").alias("last")
+    )
+    numbers = F.expr("filter(sequence(base, last), n -> getbit(mask, n - base) = 1)")
+    return masks.groupBy("doc_id", "variant").agg(F.flatten(F.collect_list(numbers)).alias("kept"))
 
 
 def _rewritten(documents: DataFrame, by_text: DataFrame) -> DataFrame:
