@@ -38,8 +38,9 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     ids. A pre-token of n bytes takes time n log n, so long texts need no limit. Among merges of
     equal rank the leftmost goes first. Other columns are ignored.
     """
-    displacements = build_displacements([*ranks])
-    by_slot = [*map([*ranks.items()].__getitem__, np.argsort(slots_of([*ranks], displacements)))]
+    tokens = list(ranks)
+    displacements = build_displacements(tokens)
+    by_slot = [entry for _, entry in sorted(zip(slots_of(tokens, displacements), ranks.items()))]
     tables = documents.sparkSession.sparkContext.broadcast((displacements, by_slot))
     memo = worker_memo(documents.sparkSession)
 
@@ -86,7 +87,8 @@ class _Encoder:
         """The ids of all fragments, and where those of each begin."""
         split = [*map(self._pre_tokens, fragments)]
         pre_tokens = [*chain.from_iterable(split)]
-        entries = map(self._by_slot.__getitem__, slots_of(pre_tokens, self._displacements).tolist())
+        slots = slots_of(pre_tokens, self._displacements).tolist()
+        entries = (self._by_slot[slot] for slot in slots)
         ids = [
             (rank,) if token == pre_token else merge_bytes(pre_token, self._ranks)
             for pre_token, (token, rank) in zip(pre_tokens, entries)
