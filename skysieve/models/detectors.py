@@ -38,7 +38,7 @@ from skysieve.operators.ensembles import (
     with_forest_flag,
     with_network_flags,
 )
-from skysieve.operators.epochs import assemble_epochs, is_complete, keep_complete
+from skysieve.operators.epochs import assemble_epochs, keep_complete
 from skysieve.operators.features import FEATURE_MEASURES, feature_vector, with_statistics
 from skysieve.operators.quantiles import quantile_cuts
 from skysieve.operators.rule import RULE_CUTS, RULE_MEANS, RULE_MEASURES, apply_rule

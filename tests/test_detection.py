@@ -124,7 +124,7 @@ def test_logs_give_what_the_same_readings_give(spark, damaged_dir, make_dir, tmp
     assert_close(csv_content(tmp_path / "fusion"), result)
     for name in ("forest_or_rule", "forest_or_lstm", "vote", "fusion"):
         assert facts["flags", name, "n_flagged"] == csv_content(tmp_path / name).spoofed.sum()
-    assert facts["first_readings", :, "channel"].tolist() == [0, 1, 2, 3, 4]
+    assert facts["first_readings", :, "channel"].sort_index().tolist() == [0, 1, 2, 3, 4]
     assert sorted(facts["first_features", :, "time"]) == result.time[:5].tolist()
     assert facts["stages", "epoch_features", "n_rows"] == len(result)
     assert facts["fusion_histogram", :, "n_epochs"].sum() == len(result)
