@@ -82,11 +82,11 @@ class Lines:
 
 
 def with_neighbours(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each line's features beside those of the lines before and after; zeros at a chain's ends."""
+    """Each line's features beside those of the lines before and after, or its own at an end."""
     before, after = np.roll(features, 1, axis=0), np.roll(features, -1, axis=0)
     filled = np.diff(offsets) > 0
-    before[offsets[:-1][filled]] = 0
-    after[offsets[1:][filled] - 1] = 0
+    firsts, lasts = offsets[:-1][filled], offsets[1:][filled] - 1
+    before[firsts], after[lasts] = features[firsts], features[lasts]
     return np.hstack((features, before, after))
 
 
