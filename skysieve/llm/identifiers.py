@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 SEED_KINDS = ("email", "ip", "card", "phone")
-# The kind of a candidate, which counts only if the bootstrap comes to trust it.
+# The kind of a candidate, which counts only if it is labelled or the bootstrap comes to trust it.
 LEARNED_KIND = "identifier"
 
 # An email's name without a domain is consumed too, and an address starts at the start of a
@@ -19,6 +19,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOKEN = re.compile(r"[^\W_]++(?:[-._/:@+][^\W_]++)*+")
 _LEAST_LENGTH, _LEAST_DIGITS = 7, 4
 _CONTEXT_CHARACTERS = 48
+# Labels that announce a credential or a personal number.
+_LABEL = re.compile(r"(?i)(?<![a-z])(?:api.?key|iban|passport|password|secret|ssn|token)\W{1,5}\Z")
 
 
 class Mention(NamedTuple):
@@ -53,6 +55,12 @@ def seed_mentions(text: str) -> Iterator[Mention]:
                 yield Mention(*match.span(), kind)
 
 
+def is_seed(text: str, mention: Mention) -> bool:
+    """Whether a mention is trusted from the start, by its own form or by a label before it."""
+    reach = max(mention.start - _CONTEXT_CHARACTERS, 0)
+    return mention.kind != LEARNED_KIND or bool(_LABEL.search(text, reach, mention.start))
+
+
 def patterns(text: str, mention: Mention) -> list[str]:
     """The lexical patterns that a mention fits: the words around it, and its own shape."""
     start, end, _ = mention

@@ -1,9 +1,10 @@
 """Finding and redacting personal data by bootstrapping (Brin 1998; Agichtein and Gravano 2000).
 
-Emails, IP addresses, card numbers and phone numbers are the seeds. They and all other tokens that
-look like identifiers are the instances of a graph, each linked to the lexical patterns it occurs
-in. Trust then flows back and forth: a pattern is as confident as the instances it matches are
-trusted, and a confident pattern makes its other instances trusted, somewhat less than itself.
+Emails, IP addresses, card and phone numbers, and values labelled as a password or the like are the
+seeds. They and all other tokens that look like identifiers are the instances of a graph, each
+linked to the lexical patterns it occurs in. Trust then flows back and forth: a pattern is as
+confident as the instances it matches are trusted, and a confident pattern makes its other instances
+trusted, somewhat less than itself.
 So "reach me at <email>" leads to "reach me at <handle>", and from there to that handle's shape.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skysieve.llm.grouping import broadcast_if_small
-from skysieve.llm.identifiers import LEARNED_KIND, SEED_KINDS, mentions, patterns
+from skysieve.llm.identifiers import LEARNED_KIND, SEED_KINDS, is_seed, mentions, patterns
 from skysieve.llm.texts import slices
 from skysieve.storage import Scratch, checkpoint
 
@@ -29,6 +30,7 @@ _MENTIONS = pa.schema(
         "start": pa.int64(),
         "end": pa.int64(),
         "kind": pa.string(),
+        "is_seed": pa.bool_(),
         "instance": pa.binary(),
         "patterns": pa.list_(pa.binary()),
     }
@@ -114,6 +116,7 @@ def _mentions(documents: DataFrame) -> DataFrame:
                 {
                     **row,
                     **mention._asdict(),
+                    "is_seed": is_seed(row["text"], mention),
                     "instance": digest(row["text"][mention.start : mention.end].lower()),
                     "patterns": [*map(digest, patterns(row["text"], mention))],
                 }
@@ -133,7 +136,7 @@ def _trusted_instances(found: DataFrame, bootstrap: Bootstrap, scratch: Scratch)
     Both sides of each join are stored tables, so Spark can broadcast or split a common pattern.
     """
     edges = scratch.table(found.selectExpr("instance", "explode(patterns) AS pattern").distinct())
-    seeds = found.where(F.col("kind") != LEARNED_KIND).selectExpr("instance", "1D AS trust")
+    seeds = found.where("is_seed").selectExpr("instance", "1D AS trust")
     trusted = seeds = scratch.table(seeds.distinct())
     n_trusted = trusted.count()
     for _ in range(bootstrap.iterations):

@@ -1,4 +1,4 @@
-"""All addresses, numbers and handles in this file are made up for the test."""
+"""All addresses, numbers, keys and handles in this file are made up for the test."""
 
 import re
 
@@ -78,6 +78,7 @@ def test_redaction_of_odd_rows(spark, generator):
         (1, "pay 4111 1111 1111 1111\nor +1 (555) 555-0100", "pay [CARD]\nor [PHONE]"),
         (1, "root@10.0.0.1!", "[EMAIL]!"),
         (1, "root@10.0.0.1!", "[EMAIL]!"),
+        (3, 'API_KEY = "made0up1234" on 2024-01-31', 'API_KEY = "[IDENTIFIER]" on 2024-01-31'),
         *((2, text, text) for text in corpora.odd_texts(generator)),
     ]
     rows = redact_personal_data(frame(spark, [change[:2] for change in changes])).collect()
