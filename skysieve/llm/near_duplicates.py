@@ -44,6 +44,8 @@ from skysieve.storage import Scratch, checkpoint
 # A block holds about this many shingles. Each document counts for some more, to bound their number.
 BLOCK_WEIGHT = 400_000
 _DOCUMENT_WEIGHT = 1_000
+_LINKS = "id long, least long"
+_COMPARED = "id IS NOT NULL AND n_shingles > 0"
 
 
 @dataclass(frozen=True)
@@ -87,8 +89,11 @@ def near_duplicate_classes(
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     with Scratch(documents.sparkSession) as scratch:
         sketches = scratch.table(_sketches(texts, likeness))
-        components = _components(texts, sketches, likeness, block_weight, scratch)
-        classes = sketches.join(components, "id", "left").selectExpr(
+        sets = scratch.table(_distinct_sets(sketches))
+        digests = scratch.advance(sketches, sketches.drop("sketch"))
+        members = scratch.advance(sets, _overlapping_groups(sets, likeness, scratch))
+        components = _components(texts, digests, members, likeness, block_weight, scratch)
+        classes = digests.join(components, "id", "left").selectExpr(
             "id AS doc_id",
             "n_shingles",
             "coalesce(component, id) AS component_id",
@@ -104,23 +109,31 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """The first document with each set, numbered by ``set_no``."""
+    first = F.min(F.struct("id", "n_shingles", "sketch")).alias("first")
+    sets = sketches.where(_COMPARED).groupBy("digest").agg(first)
+    return sets.select(F.monotonically_increasing_id().alias("set_no"), "first.*")
+
+
 def _components(
-    texts: DataFrame, sketches: DataFrame, likeness: Likeness, block_weight: int, scratch: Scratch
+    texts: DataFrame,
+    digests: DataFrame,
+    members: DataFrame,
+    likeness: Likeness,
+    block_weight: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """Link equal sets, then each group's blocks with its first, then whatever is still apart."""
-    worded = sketches.where("id IS NOT NULL AND n_shingles > 0")
-    copies = with_group_facts(worded, ["digest"], "n > 1", n=F.count("*"), least=F.min("id"))
-    sets = worded.groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "sketch")).alias("set"))
-    sets = scratch.table(sets.select(F.hash("digest").alias("variant"), "set.*"))
-    members = scratch.table(_overlapping_groups(sets, likeness, scratch))
-    scratch.release(sets)
-
+    compared = digests.where(_COMPARED)
+    copies = with_group_facts(compared, ["digest"], "n > 1", n=F.count("*"), least=F.min("id"))
     ids = broadcast_if_small(members.select("id").distinct(), 32 * members.count())
     suspects = scratch.table(texts.join(ids, "id", "left_semi").distinct())
 
     def links(tiles: DataFrame) -> DataFrame:
         filled = tiles.join(suspects, "id")
-        return map_tiles(filled, lambda tile: _spanning_links(tile, likeness), "id long, least long")
+        found = map_tiles(filled, lambda tile: _spanning_links(tile, likeness), _LINKS)
+        return scratch.table(found)
 
     first = links(tiles_with_first_block(members.withColumn("class", F.col("id")), block_weight))
     components = connected_components(first.union(copies.select("id", "least")), scratch)
@@ -131,7 +144,7 @@ def _components(
     classed = large.join(components, "id", "left").selectExpr(
         "group", "id", "weight", "coalesce(component, id) AS class"
     )
-    rest = scratch.table(links(tiles_across_classes(scratch.table(classed), block_weight)))
+    rest = links(tiles_across_classes(scratch.table(classed), block_weight))
     return components if rest.isEmpty() else connected_components(components.union(rest), scratch)
 
 
@@ -141,10 +154,12 @@ def _overlapping_groups(sets: DataFrame, likeness: Likeness, scratch: Scratch) -
     Near copies meet in many almost equal inverted lists. The lists that begin with the same
     document are therefore merged into one group.
     """
-    retained = sets.select("id", "variant", "n_shingles", F.explode("sketch").alias("value"))
-    shared = with_group_facts(retained, ["value"], "holders > 1", holders=F.count("*"))
-    commonest_first = Window.partitionBy("id", "variant").orderBy(F.desc("holders"), "value")
-    ranked = shared.withColumn("rank", F.row_number().over(commonest_first))
+    retained = sets.select("set_no", F.explode("sketch").alias("value"))
+    # Stored, so that Spark may split the join's partitions at a value that very many sketches hold.
+    holders = scratch.table(retained.groupBy("value").count().where("count > 1"))
+    commonest_first = Window.partitionBy("set_no").orderBy(F.desc("count"), "value")
+    rank = F.row_number().over(commonest_first)
+    ranked = retained.join(holders, "value").withColumn("rank", rank).join(sets, "set_no")
     listed = scratch.table(
         ranked.where(F.col("rank") >= _least_overlap(likeness)).select(
             "value", "id", (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
