@@ -12,6 +12,7 @@ block. If the window occurs elsewhere, so does that block, though not at a block
 
 from collections.abc import Iterable, Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ _RECORDS_PER_SORT = 2**20
 # What a parcel holds, in the order in which a bucket reads them: the keys of indexed blocks,
 # occurrences to look up, and occurrences that their own task has already seen repeated.
 _BLOCKS, _PROBES, _REPEATS = range(3)
+_RUNS = "doc_id long, variant int, runs array<struct<start long, end long>>"
 _TEXT_KEY = ["doc_id", "variant"]
 _OUTCOME = "text string, n_words long, n_removed long, repeats array<struct<start long, end long>>"
 
@@ -139,32 +141,28 @@ def _occurrence_parcels(
     further = np.zeros(len(hashes), bool)
     further[order[2:]] = ascending[2:] == ascending[:-2]
     yield parcelled(_PROBES, bucket[~further], records.compress(~further, axis=1))
-    repeats = records.compress(further, axis=1)
-    repeats[0] = 0
-    yield parcelled(_REPEATS, mix(repeats[1].view(np.uint64)) % buckets, repeats)
+    yield _homeward(records[1:].compress(further, axis=1), buckets)
+
+
+def _homeward(places: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Parcels of repeated occurrences, for the buckets of their documents."""
+    records = np.vstack((np.zeros_like(places[0]), places))
+    return parcelled(_REPEATS, mix(records[1].view(np.uint64)) % buckets, records)
 
 
 def _repeated_runs(parcels: DataFrame, buckets: int, indexed: bool) -> DataFrame:
     """Per text, the ``runs`` of positions whose key occurs twice, and is a block if ``indexed``."""
 
     def match(batches):
-        for _, of_bucket in groupby(opened(batches), key=lambda parcel: parcel[0]):
-            yield from map(_by_text, _repeated(of_bucket, indexed))
-
-    by_bucket = delivered(parcels, buckets)
-    found = by_bucket.mapInArrow(match, "doc_id long, variant int, positions array<int>")
+        for _, of_bucket in groupby(opened(batches), key=itemgetter(0)):
+            yield from (_homeward(places, buckets) for places in _repeated(of_bucket, indexed))
 
-    @F.arrow_udf("array<struct<start: int, end: int>>")
-    def as_runs(lists: pa.Array) -> pa.Array:
-        marks = np.sort(lists.value_parent_indices().to_numpy() << 32 | lists.flatten().to_numpy())
-        marks = marks[run_starts(marks)]
-        bounds = run_bounds(marks - np.arange(len(marks)))
-        first, last = marks[bounds[:-1]], marks[bounds[1:] - 1]
-        spans = _spans(first.astype(np.int32), last.astype(np.int32) + 1)
-        return list_array(spans, np.searchsorted(first >> 32, np.arange(len(lists) + 1)))
+    def merge(batches):
+        for _, of_bucket in groupby(opened(batches), key=itemgetter(0)):
+            yield _runs(records[1:] for *_, records in of_bucket)
 
-    by_text = found.groupBy(*_TEXT_KEY).agg(F.flatten(F.collect_list("positions")).alias("all"))
-    return by_text.select(*_TEXT_KEY, as_runs("all").alias("runs"))
+    found = delivered(parcels, buckets).mapInArrow(match, PARCELS)
+    return delivered(found, buckets).mapInArrow(merge, _RUNS)
 
 
 def _repeated(parcels: Iterable[tuple], indexed: bool) -> Iterator[np.ndarray]:
@@ -203,14 +201,22 @@ def _match(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return records[1:, ~alone], records[:, first]
 
 
-def _by_text(places: np.ndarray) -> pa.RecordBatch:
-    doc_ids, variants, positions = places[:, np.argsort(places[0])]
-    bounds = run_bounds(doc_ids, variants)
+def _runs(portions: Iterable[np.ndarray]) -> pa.RecordBatch:
+    """Merge the places in a bucket's texts into runs of consecutive positions."""
+    places = np.empty((3, 0), np.int64)
+    for portion in portions:
+        places = np.hstack((places, portion))
+        places = places[:, np.lexsort(places[::-1])]
+        places = places[:, run_starts(*places)]
+    doc_ids, variants, positions = places
+    bounds = run_bounds(doc_ids, variants, positions - np.arange(len(positions)))
+    runs = _spans(positions[bounds[:-1]], positions[bounds[1:] - 1] + 1)
+    texts = run_bounds(doc_ids, variants)
     return pa.record_batch(
         {
-            "doc_id": doc_ids[bounds[:-1]],
-            "variant": variants[bounds[:-1]].astype(np.int32),
-            "positions": list_array(positions.astype(np.int32), bounds),
+            "doc_id": doc_ids[texts[:-1]],
+            "variant": variants[texts[:-1]].astype(np.int32),
+            "runs": list_array(runs, np.searchsorted(bounds, texts)),
         }
     )
 
