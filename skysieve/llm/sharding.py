@@ -12,7 +12,6 @@ task, or a run on other partitions, gives the same result.
 """
 
 import json
-import math
 import random
 from collections.abc import Sequence
 from itertools import accumulate
@@ -36,7 +35,7 @@ def shuffle_into_shards(
 
     The shards' sizes are at most one apart, the larger ones first; with few rows, the last shards
     are empty. ``key`` should tell most rows apart. Rows with a null or repeated key still get a
-    slot each, in the order of their other plain columns. The content of a row never matters
+    slot each, by a hash of their other plain columns. The content of a row never matters
     otherwise. Columns already named ``shard`` or ``slot`` are replaced.
     """
     if not 1 <= n_shards <= MAX_CELLS:
@@ -61,7 +60,7 @@ def shuffle_into_shards(
     plan = plan.withColumn("source", F.col("source").cast("long"))
 
     ties = [F.col("row")[f.name] for f in rows.schema if isinstance(f.dataType, AtomicType)]
-    locally = Window.partitionBy("source").orderBy("order", *ties)
+    locally = Window.partitionBy("source").orderBy("order", _draw(seed, "tie", *ties))
     permuted = sourced.withColumn("rank", F.row_number().over(locally).cast("long") - 1)
     routed = _routed(permuted.join(F.broadcast(plan), "source"), n_shards, n_parts, seed)
 
@@ -120,7 +119,7 @@ def hypergeometric(generator: random.Random, good: int, bad: int, draws: int) ->
     return generator.choices([*weights], [*weights.values()])[0]
 
 
-def _draw(seed: int, purpose: str, *columns: str) -> Column:
+def _draw(seed: int, purpose: str, *columns: str | Column) -> Column:
     return F.xxhash64(F.lit(f"{purpose} {seed}"), *columns)
 
 
