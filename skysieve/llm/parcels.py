@@ -1,10 +1,14 @@
 """Shuffling records of a few integers in compressed parcels, at a fraction of the cost of rows.
 
 Records are the columns of an array. Their first field is a key, their second a document's id.
+
+Parcels pay off only while each holds many records. So a task splits its records at most ``FAN_OUT``
+ways, and where there are more buckets, parcels reach them in hops through ever narrower ranges.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,37 +19,28 @@ from pyspark.sql import functions as F
 from skysieve.llm.texts import run_bounds
 
 PARCELS = "bucket long, kind long, n_fields long, content binary"
+FAN_OUT = 1024
 _BYTES_PER_OPENING = 2**20
 
 
-def parcelled(kind: int, bucket: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """One row of ``PARCELS`` for each bucket that has records.
-
-    Ids are stored as differences, and the like bytes of each field together, so that little more
-    than the keys is left after compression.
-    """
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    bounds, compress, contents = run_bounds(bucket[order]), zstandard.ZstdCompressor(1).compress, []
-    for start, end in pairwise(bounds):
-        part = records.take(order[start:end], axis=1)
-        part[1:2] = np.diff(part[1:2], prepend=0)
-        planes = part.view(np.uint8).reshape(len(part), -1, 8).swapaxes(1, 2)
-        contents.append(compress(planes.tobytes()))
-    return pa.record_batch(
-        {
-            "bucket": bucket[order[bounds[:-1]]].astype(np.int64),
-            "kind": np.full(len(contents), kind),
-            "n_fields": np.full(len(contents), len(records)),
-            "content": pa.array(contents, pa.binary()),
-        }
-    )
+def parcelled(kind: int, bucket: np.ndarray, records: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """The rows of ``PARCELS`` in which the records start out for their buckets."""
+    return _for_ranges(kind, bucket.astype(np.int64), records, _first_width(n_buckets))
 
 
 def delivered(parcels: DataFrame, n_buckets: int) -> DataFrame:
     """The parcels in the order of bucket and kind, with the buckets dealt evenly over the tasks."""
     tasks = min(n_buckets, int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = parcels.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
-    return dealt.sortWithinPartitions("bucket", "kind")
+    width = _first_width(n_buckets)
+    while True:
+        # A parcel for a range may be split by the task of any bucket in that range.
+        stop = F.col("bucket") + F.pmod(F.hash("content"), F.lit(width))
+        parcels = parcels.repartitionById(tasks, (stop % tasks).cast("int"))
+        parcels = parcels.sortWithinPartitions("bucket", "kind")
+        if width == 1:
+            return parcels
+        width //= FAN_OUT
+        parcels = parcels.mapInArrow(partial(_forwarded, width=width), PARCELS)
 
 
 def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -64,3 +59,37 @@ def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.nda
         for start, end in pairwise(run_bounds(bucket, kind, portion)):
             parts = map(records_in, contents[start:end], n_fields[start:end])
             yield bucket[start], kind[start], np.hstack([*parts])
+
+
+def _first_width(n_buckets: int) -> int:
+    return next(FAN_OUT**hops for hops in count() if n_buckets <= FAN_OUT ** (hops + 1))
+
+
+def _forwarded(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for first, kind, records in opened(batches):
+        yield _for_ranges(kind, first + records[-1], records[:-1], width)
+
+
+def _for_ranges(kind: int, bucket: np.ndarray, records: np.ndarray, width: int) -> pa.RecordBatch:
+    """One parcel per range of ``width`` buckets. A last field holds the place in a wider range.
+
+    Ids are stored as differences, and the like bytes of each field together, so that little more
+    than the keys is left after compression.
+    """
+    if width > 1:
+        bucket, records = bucket - bucket % width, np.vstack((records, bucket % width))
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    bounds, compress, contents = run_bounds(bucket[order]), zstandard.ZstdCompressor(1).compress, []
+    for start, end in pairwise(bounds):
+        part = records.take(order[start:end], axis=1)
+        part[1:2] = np.diff(part[1:2], prepend=0)
+        planes = part.view(np.uint8).reshape(len(part), -1, 8).swapaxes(1, 2)
+        contents.append(compress(planes.tobytes()))
+    return pa.record_batch(
+        {
+            "bucket": bucket[order[bounds[:-1]]],
+            "kind": np.full(len(contents), kind),
+            "n_fields": np.full(len(contents), len(records)),
+            "content": pa.array(contents, pa.binary()),
+        }
+    )

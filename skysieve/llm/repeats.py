@@ -106,7 +106,7 @@ def _anchor_parcels(
         bucket, keys = (hashes >> 32) % buckets, (hashes & 0xFFFFFFFF).view(np.int64)
         position = start - words.offsets[text]
         aligned = position % block == 0
-        yield parcelled(_BLOCKS, bucket[aligned], keys[None, aligned])
+        yield parcelled(_BLOCKS, bucket[aligned], keys[None, aligned], buckets)
         records = np.stack((keys, rows["doc_id"].to_numpy()[text], np.zeros_like(text), position))
         yield from _occurrence_parcels(hashes, bucket, records, buckets)
 
@@ -140,14 +140,14 @@ def _occurrence_parcels(
     ascending = hashes[order]
     further = np.zeros(len(hashes), bool)
     further[order[2:]] = ascending[2:] == ascending[:-2]
-    yield parcelled(_PROBES, bucket[~further], records.compress(~further, axis=1))
+    yield parcelled(_PROBES, bucket[~further], records.compress(~further, axis=1), buckets)
     yield _homeward(records[1:].compress(further, axis=1), buckets)
 
 
 def _homeward(places: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Parcels of repeated occurrences, for the buckets of their documents."""
     records = np.vstack((np.zeros_like(places[0]), places))
-    return parcelled(_REPEATS, mix(records[1].view(np.uint64)) % buckets, records)
+    return parcelled(_REPEATS, mix(records[1].view(np.uint64)) % buckets, records, buckets)
 
 
 def _repeated_runs(parcels: DataFrame, buckets: int, indexed: bool) -> DataFrame:

@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from skysieve.llm import repeats
+from skysieve.llm import parcels, repeats
 from skysieve.llm.repeats import remove_repeats
 from tests.llm import corpora
 from tests.llm.corpora import edited, frame, prose, words_of
@@ -20,8 +20,13 @@ def removed_words(texts, window: int) -> list[set[int]]:
     ]
 
 
-@pytest.mark.parametrize(("window", "per_sort"), [(35, 2**20), (8, 3), (1, 2**20)])
-def test_equals_brute_force(spark, generator, monkeypatch, settings, window, per_sort):
+@pytest.mark.parametrize(
+    ("window", "per_sort", "fan_out"),
+    [(35, 2**20, 1024), (8, 3, 1024), (1, 2**20, 1024), (35, 99, 3)],
+)
+def test_equals_brute_force(spark, generator, monkeypatch, settings, window, per_sort, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 20_000)
     monkeypatch.setattr(repeats, "_RECORDS_PER_SORT", per_sort)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(min(per_sort, 10_000))})
     passage, base = prose(generator, 60), prose(generator, 300)
