@@ -12,10 +12,12 @@ task, or a run on other partitions, gives the same result.
 """
 
 import json
+import math
 import random
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
@@ -24,8 +26,6 @@ from pyspark.sql.types import AtomicType
 # entries than this.
 MAX_CELLS = 2**20
 _LEAST_ROWS_PER_PART = 256
-# Outcomes this much less likely than the likeliest are beyond the resolution of a random double.
-_NEGLIGIBLE = 1e-18
 
 
 def shuffle_into_shards(
@@ -103,20 +103,18 @@ def communication_matrix(source_sizes: Sequence[int], n_shards: int, seed: int)
 def hypergeometric(generator: random.Random, good: int, bad: int, draws: int) -> int:
     """How many of ``draws`` items, taken without replacement, are good.
 
-    The probabilities are built outward from the likeliest outcome by their ratios, which stays
-    accurate for any population. NumPy's sampler stops at a billion.
+    The distribution is built from the ratios of consecutive probabilities, which stays accurate for
+    any population; NumPy's own sampler stops at a billion. Outcomes over ten deviations from the
+    mean are left out, as they lie beyond the resolution of a random double.
     """
-    mode = (draws + 1) * (good + 1) // (good + bad + 2)
-    weights = {mode: 1.0}
-    n = mode
-    while weights[n] > _NEGLIGIBLE and n < min(draws, good):
-        weights[n + 1] = weights[n] * (good - n) * (draws - n) / ((n + 1) * (bad - draws + n + 1))
-        n += 1
-    n = mode
-    while weights[n] > _NEGLIGIBLE and n > max(draws - bad, 0):
-        weights[n - 1] = weights[n] * n * (bad - draws + n) / ((good - n + 1) * (draws - n + 1))
-        n -= 1
-    return generator.choices([*weights], [*weights.values()])[0]
+    mean = draws * good // max(good + bad, 1)
+    reach = 10 * math.isqrt(mean) + 50
+    least, most = max(draws - bad, mean - reach, 0), min(draws, good, mean + reach)
+    n = np.arange(least, most, dtype=float)
+    ratios = (good - n) * (draws - n) / ((n + 1) * (bad - draws + n + 1))
+    logarithms = np.append(0, np.cumsum(np.log(ratios)))
+    cumulative = np.cumsum(np.exp(logarithms - logarithms.max()))
+    return least + int(np.searchsorted(cumulative, generator.random() * cumulative[-1]))
 
 
 def _draw(seed: int, purpose: str, *columns: str | Column) -> Column:
