@@ -14,9 +14,9 @@ SHARPNESS = 10.0
 SIGMAS = 2.0
 # Added to the range of a score, so that a constant score scales to 0.
 RANGE_EPSILON = 1e-8
-# Sums of squares of values beyond ``HUGE`` could overflow, and are taken in units of ``HUGE_UNIT``.
-# Dividing by a power of two is exact, so the unit changes no digit of a result.
-HUGE, HUGE_UNIT = 2.0**400, 2.0**600
+# Sums of squares of values beyond ``HUGE`` could overflow, so those are multiplied by ``SHRINK``
+# first. That is a power of two, which changes no digit of a result.
+HUGE, SHRINK = 2.0**400, 2.0**-600
 
 
 def finite(value: Column) -> Column:
@@ -49,15 +49,15 @@ def minmax(value: Column, low: Column, high: Column, epsilon: float = RANGE_EPSI
     return F.try_divide(value - low, high - low + epsilon)
 
 
-def unit_for(largest: Column) -> Column:
-    """A unit in which values up to the magnitude ``largest`` can be squared and summed."""
-    return F.when(largest > HUGE, HUGE_UNIT).otherwise(1.0)
+def factor_for(largest: Column) -> Column:
+    """A factor after which values up to the magnitude ``largest`` can be squared and summed."""
+    return F.when(largest > HUGE, SHRINK).otherwise(1.0)
 
 
 def without_overflow(moment: Callable[[Column], Column], value: Column) -> Column:
     """Aggregate: a mean or a deviation of finite values of any size, in a single pass."""
     is_huge = F.max(F.abs(value)) > HUGE
-    return F.when(is_huge, moment(value / HUGE_UNIT) * HUGE_UNIT).otherwise(moment(value))
+    return F.when(is_huge, moment(value * SHRINK) / SHRINK).otherwise(moment(value))
 
 
 def steady_mean(value: Column) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skysieve.functions.numeric import HUGE, HUGE_UNIT, without_overflow
+from skysieve.functions.numeric import HUGE, SHRINK, without_overflow
 from skysieve.operators.epochs import complete_epochs
 from skysieve.schema import CHANNEL_COLUMNS, COMPARED_QUANTITIES, EPOCH, MEASURES, STATISTICS
 
@@ -46,21 +46,21 @@ def with_statistics(epochs: DataFrame, statistics: Sequence[str] = STATISTICS) -
     tallies, means, deviations = [], [], []
     for name in dict.fromkeys(statistic.rpartition("_")[0] for statistic in statistics):
         cells = channel_cells(COMPARED_QUANTITIES[name])
-        first, count, unit, mean = (f"{name}_{part}" for part in ("first", "count", "unit", "mean"))
+        first, count, by, mean = (f"{name}_{part}" for part in ("first", "count", "factor", "mean"))
         present = " + ".join(f"double({cell} IS NOT NULL)" for cell in cells)
         largest = f"greatest({', '.join(f'abs({cell})' for cell in cells)})"
         tallies += [
             f"coalesce({', '.join(cells)}) AS {first}",
             f"{present} AS {count}",
-            f"IF({largest} > {HUGE!r}, {HUGE_UNIT!r}, 1D) AS {unit}",
+            f"IF({largest} > {HUGE!r}, {SHRINK!r}, 1D) AS {by}",
         ]
-        offsets = " + ".join(f"coalesce({cell} / {unit} - {first} / {unit}, 0D)" for cell in cells)
-        means.append(f"({first} / {unit} + ({offsets}) / greatest({count}, 1)) * {unit} AS {mean}")
+        offsets = " + ".join(f"coalesce({cell} * {by} - {first} * {by}, 0D)" for cell in cells)
+        means.append(f"({first} * {by} + ({offsets}) / greatest({count}, 1)) / {by} AS {mean}")
         if f"{name}_std" in statistics:
-            gaps = (f"coalesce({cell} / {unit} - {mean} / {unit}, 0D)" for cell in cells)
+            gaps = (f"coalesce({cell} * {by} - {mean} * {by}, 0D)" for cell in cells)
             variance = f"({' + '.join(f'pow({gap}, 2)' for gap in gaps)}) / ({count} - 1)"
             # Readings near both ends of the doubles spread wider than any double: take the nearest.
-            deviation = f"least(sqrt({variance}) * {unit}, {sys.float_info.max!r})"
+            deviation = f"least(sqrt({variance}) / {by}, {sys.float_info.max!r})"
             deviations.append(f"IF({count} > 1, {deviation}, NULL) AS {name}_std")
     return (
         epochs.selectExpr("*", *tallies)

@@ -5,7 +5,7 @@ would put its entire log into one task, so windows run per receiver and hour, wh
 3,600 epochs. What links the hours of a receiver is worked out on a summary with one row per hour.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,56 +18,39 @@ from skysieve.schema import RECEIVER
 SMOOTHING_WIDTH = 5
 
 
-def with_neighbours(
-    rows: DataFrame, before: int = 0, after: int = 0, series: Sequence[str] = RECEIVER
-) -> DataFrame:
-    """Assign rows to an ``hour``, and lend each hour the rows just before and after it.
+def with_neighbours(rows: DataFrame, before: int, series: Sequence[str] = RECEIVER) -> DataFrame:
+    """Assign rows to an ``hour``, and lend each hour the ``before`` rows that precede it.
 
     ``time`` must be unique within a series. The copies are marked ``borrowed``. A window over
-    ``within_hour`` then sees the same neighbours as one over the whole series, up to the given
-    distances; ``own_rows`` drops the copies afterwards.
+    ``within_hour`` then looks back as one over the whole series would, up to that distance;
+    ``own_rows`` drops the copies afterwards.
 
     Rows and copies have the same columns, so Spark serves both from one shuffle behind ``rows``.
+    It picks each hour's last rows before shuffling them, and only their counts meet in one task.
     """
     hourly = rows.withColumn("hour", hour_of())
-    together = hourly.withColumn("borrowed", F.lit(False))
-    for count, edge_first in ((before, F.desc), (after, F.asc)):
-        if count:
-            lent = _lent_rows(hourly, series, count, edge_first)
-            together = together.unionByName(lent.withColumn("borrowed", F.lit(True)))
-    return together
-
-
-def _lent_rows(
-    hourly: DataFrame, series: Sequence[str], count: int, order: Callable[[str], Column]
-) -> DataFrame:
-    """The first ``count`` rows of each hour, copied to the hours up to ``count`` rows before them.
-
-    Spark picks these rows in each partition before it shuffles them, and only their counts meet in
-    one task per series.
-    """
-    place = F.row_number().over(Window.partitionBy(*series, "hour").orderBy(order("time")))
-    edges = hourly.withColumn("place", place).where(F.col("place") <= count)
+    place = F.row_number().over(Window.partitionBy(*series, "hour").orderBy(F.desc("time")))
+    last = hourly.withColumn("place", place).where(F.col("place") <= before)
     # With a digest in the key, both sides of the join need all columns and so share one scan.
-    hours = edges.groupBy(*series, "hour").agg(
-        F.struct(*series, "hour", F.bit_xor(F.hash(*hourly.columns))).alias("key"),
-        F.collect_list(F.struct(*edges.columns)).alias("edges"),
+    hours = last.groupBy(*series, "hour").agg(
+        F.struct(*series, "hour", F.bit_xor(F.hash(*rows.columns))).alias("key"),
+        F.collect_list(F.struct("place", *rows.columns)).alias("last"),
         F.count("*").alias("n"),
     )
     # An hour may hold a single row, so n rows can be spread over n hours.
-    along = Window.partitionBy(*series).orderBy(order("hour"))
-    in_reach = F.collect_list(F.struct("hour", "through")).over(along.rowsBetween(-count, -1))
-    loans = hours.withColumn("through", F.sum("n").over(along)).select(
+    backwards = Window.partitionBy(*series).orderBy(F.desc("hour"))
+    in_reach = F.collect_list(F.struct("hour", "through")).over(backwards.rowsBetween(-before, -1))
+    loans = hours.withColumn("through", F.sum("n").over(backwards)).select(
         "key", F.expr("through - n AS since"), in_reach.alias("borrowers")
     )
-    return (
+    lent = (
         hours.join(loans, "key")
-        .select("since", "borrowers", F.inline_outer("edges"))
+        .select("since", "borrowers", F.inline_outer("last"))
         .withColumn("borrower", F.explode("borrowers"))
-        .where(F.expr("since + place - borrower.through") <= count)
-        .withColumn("hour", F.col("borrower.hour"))
-        .select(*hourly.columns)
+        .where(F.expr("since + place - borrower.through") <= before)
+        .select(*rows.columns, "borrower.hour", F.lit(True))
     )
+    return hourly.withColumn("borrowed", F.lit(False)).union(lent)
 
 
 def within_hour(*series: str) -> WindowSpec:
@@ -96,7 +79,24 @@ def smooth_flags(
     smoothed = {
         name: flag(is_full & (F.max(source).over(centred) == 1)) for name, source in flags.items()
     }
-    return own_rows(with_neighbours(epochs, reach, reach).withColumns(smoothed))
+    own = epochs.withColumns({"hour": hour_of(), "borrowed": F.lit(False)})
+    borrowed = _borrowed_flags(own, set(flags.values()), reach)
+    return own_rows(own.unionByName(borrowed, allowMissingColumns=True).withColumns(smoothed))
+
+
+def _borrowed_flags(hourly: DataFrame, flags: Iterable[str], reach: int) -> DataFrame:
+    """The flags of the epochs on both sides of each hour, which fit into its summary."""
+    listed = F.sort_array(F.collect_list(F.struct("time", *flags)))
+    ends = hourly.groupBy(*RECEIVER, "hour").agg(
+        F.slice(listed, 1, reach).alias("head"), F.slice(F.reverse(listed), 1, reach).alias("tail")
+    )
+    along = Window.partitionBy(*RECEIVER).orderBy("hour")
+    earlier = F.reverse(F.collect_list("tail").over(along.rowsBetween(-reach, -1)))
+    later = F.collect_list("head").over(along.rowsBetween(1, reach))
+    nearest = F.concat(*(F.slice(F.flatten(side), 1, reach) for side in (earlier, later)))
+    return ends.withColumn("nearest", nearest).select(
+        *RECEIVER, "hour", F.inline("nearest"), F.lit(True).alias("borrowed")
+    )
 
 
 def number_epochs(epochs: DataFrame) -> DataFrame:

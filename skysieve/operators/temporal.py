@@ -7,7 +7,7 @@ Differences are not divided by the elapsed time, and are null where a value they
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from skysieve.functions.numeric import threshold_flag, unit_for
+from skysieve.functions.numeric import factor_for, threshold_flag
 from skysieve.functions.signal import SIGNAL_FEATURES, signal_columns
 from skysieve.operators.epochs import channel_rows
 from skysieve.operators.features import channel_cells, feature_vector, with_statistics
@@ -45,10 +45,10 @@ def rolling_mean(measure: str, series: WindowSpec, width: int = ROLLING_WIDTH) -
 def rolling_std(measure: str, series: WindowSpec, width: int = ROLLING_WIDTH) -> Column:
     """The sample standard deviation of the same rows as ``rolling_mean``."""
     offsets = _offsets(measure, series, width)
-    unit = unit_for(sum(map(F.abs, offsets)))
-    offsets = [offset / unit for offset in offsets]
+    factor = factor_for(sum(map(F.abs, offsets)))
+    offsets = [offset * factor for offset in offsets]
     squares = width * sum(offset**2 for offset in offsets) - sum(offsets) ** 2
-    return F.sqrt(squares / (width * (width - 1))) * unit
+    return F.sqrt(squares / (width * (width - 1))) / factor
 
 
 def jump(quantity: str, factor: float = JUMP_FACTOR) -> Column:
