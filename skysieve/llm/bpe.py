@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skysieve.llm.fragments import SPLIT_PATTERN, encode_texts, worker_memo
+from skysieve.llm.fragments import SLICE_BYTES, SPLIT_PATTERN, encode_texts, worker_memo
 from skysieve.llm.perfect_hash import build_displacements, slots_of
 from skysieve.llm.texts import list_array, offsets_of, slices
 
@@ -46,7 +46,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches):
         encoder = _Encoder(*tables.value)
-        for rows in slices(batches):
+        for rows in slices(batches, size=SLICE_BYTES):
             ids = encode_texts(rows["text"], encoder.encode, memo.value)
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
 

@@ -13,6 +13,8 @@ from skysieve.llm.texts import binary_array, flat_bytes, list_array, offsets_of
 
 # The pattern that splits a text into the pre-tokens of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The text to encode in one call. The more it is, the more of its words are repeats.
+SLICE_BYTES = 2**20
 # A worker remembers the ids of this many fragments of at most this length.
 MEMO_ENTRIES, _MEMO_BYTES = 600_000, 32
 

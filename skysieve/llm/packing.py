@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from skysieve.llm.differencing import fit_windows
-from skysieve.llm.fragments import encode_texts, starts_a_word, worker_memo
+from skysieve.llm.fragments import SLICE_BYTES, encode_texts, starts_a_word, worker_memo
 from skysieve.llm.texts import list_array, offsets_of, slices
 
 # The tails of about this many documents are packed together.
@@ -143,7 +143,7 @@ def _tokenized(
 ) -> Iterator[tuple[int, int | None, np.ndarray]]:
     """The group, id and token ids of each document."""
     end = np.array([end_id], np.int32)
-    for rows in slices(batches):
+    for rows in slices(batches, size=SLICE_BYTES):
         lists = encode(rows["text"])
         ids, bounds = lists.values.to_numpy(), pairwise(lists.offsets.to_pylist())
         labels = zip(rows["group"].to_pylist(), rows["doc_id"].to_pylist())

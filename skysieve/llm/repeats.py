@@ -39,6 +39,8 @@ from skysieve.storage import Scratch, checkpoint
 
 # The hashes of about this much text share a bucket, which a task holds in memory.
 BUCKET_BYTES = 2**23
+# The text whose records are parcelled together.
+_SLICE_BYTES = 2**21
 _RECORDS_PER_SORT = 2**20
 # What a parcel holds, in the order in which a bucket reads them: the keys of indexed blocks,
 # occurrences to look up, and occurrences that their own task has already seen repeated.
@@ -99,7 +101,7 @@ def _anchor_parcels(
     A false hit only costs its extension. So 32 bits beside the bucket are key enough, and the
     texts of one id need not be told apart.
     """
-    for rows in slices(batches):
+    for rows in slices(batches, size=_SLICE_BYTES):
         words = Words(rows["text"])
         text, start = words.windows(block)
         hashes = span_hashes(words.hashes(), start, start + block)
@@ -115,7 +117,7 @@ def _extension_parcels(
     batches: Iterable[pa.RecordBatch], block: int, window: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Hash every window that contains a hit, with one hash for its bucket and one for its key."""
-    for rows in slices(batches):
+    for rows in slices(batches, size=_SLICE_BYTES):
         words = Words(rows["text"])
         around_hits = _covered(words, rows["runs"], before=window - block)
         text, start = words.windows(window)

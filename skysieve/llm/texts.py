@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # A task works on about this much text at a time, whatever the size of Spark's batches.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**19
 # Odd multipliers of two independent rolling hashes.
 FIRST_BASE, SECOND_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
@@ -26,6 +26,8 @@ def slices(
             sizes = pc.binary_length(values).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // size)):
             yield batch.slice(start, end - start)
+        # Arrow would keep this memory, even while the worker is idle and the executor needs it.
+        pa.default_memory_pool().release_unused()
 
 
 def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
