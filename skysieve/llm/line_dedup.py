@@ -7,10 +7,10 @@ Melo (2020), in DataFrame operations only:
 2. The words of all these lines are counted, and each line's words are ordered rarest first.
 3. Similar lines must share a word in a short prefix of that order, so lines are joined on those
    words. Their sizes, the word's position and a bitmap rule out most pairs inside the join.
-4. The Jaccard similarity of the full sets decides, with the words hashed afresh to 64 bits.
+4. The Jaccard similarity of the full sets decides.
 
-Up to step 3, a word is its 32-bit hash. Collisions between lines only add candidates. One within a
-line, in about one of five million, could hide a pair that lies within a word of the threshold.
+A word is its 64-bit hash, of which steps 2 and 3 carry only half. Words that agree in that half
+still count separately, so this can add candidates but never hide a pair.
 """
 
 from collections.abc import Callable
@@ -25,8 +25,9 @@ from skysieve.storage import Scratch, checkpoint, staged
 
 # Words are counted in this many hashed cells, which bounds the table that every task looks up.
 COUNT_CELLS = 2**21
-# A word's code is the logarithm of its count, in sixteenths of a bit, above the number of its cell.
-_CELL_BITS, _LEVELS_PER_BIT = 21, 16
+# A word's level is the logarithm of its cell's count, in sixteenths of a bit. Its code is the level
+# above its own hash, so words that share a cell do not share a list, however many there are.
+_HASH_BITS, _LEVELS_PER_BIT = 32, 16
 # A word that occurs this often may belong to a large group of near copies.
 _CROWDED = 128
 # From this count on, a word's list is split at sizes of this ratio.
@@ -96,22 +97,21 @@ def _has_words(line: Column) -> Column:
     return (F.ascii(line) > 0x20) | line.rlike(r"[^ \t-\r]")
 
 
-def _word_set(hashed: Callable[[Column], Column]) -> Column:
+def _word_set() -> Column:
     """The distinct hashes of a ``line``'s words."""
     line = F.col("line")
     # Splitting at one character is much faster than at a pattern.
     unusual = reduce(or_, map(line.contains, "\t\v\f\r"))
     words = F.split(F.when(unusual, F.regexp_replace(line, r"[\t-\r]", " ")).otherwise(line), " ")
-    return F.array_except(F.transform(words, lambda word: hashed(word)), F.array(hashed(F.lit(""))))
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """The first place of each line, and the distinct ``hashes`` of its words."""
-    hashed = _lines(texts).select(
-        *_PLACE,
-        F.xxhash64("line").alias("digest"),
-        _word_set(F.hash).alias("hashes"),
-    )
+    """The first place of each line, and the short ``hashes`` of its distinct words."""
+    halves = F.transform(_word_set(), lambda whole: F.shiftright(whole, _HASH_BITS).cast("int"))
+    digest = F.xxhash64("line").alias("digest")
+    hashed = _lines(texts).select(*_PLACE, digest, halves.alias("hashes"))
     first = _earliest(hashed.withColumn("check", F.hash("hashes")), "digest", "check")
     worded = first.where("size(hashes) > 0")
     return worded.select(F.monotonically_increasing_id().alias("id"), *_PLACE, "hashes")
@@ -119,11 +119,12 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 def _least_code(count: int) -> int:
     """The least code of a word that is in ``count`` lines, a power of two."""
-    return _LEVELS_PER_BIT * (count.bit_length() - 1) << _CELL_BITS
+    level = _LEVELS_PER_BIT * (count.bit_length() - 1)
+    return (level << _HASH_BITS) - 2 ** (_HASH_BITS - 1)
 
 
-def _word_codes(hashed: DataFrame) -> Column:
-    """An array with the code of each hashed cell."""
+def _word_levels(hashed: DataFrame) -> Column:
+    """An array with the level of each hashed cell."""
     spark = hashed.sparkSession
     # A task returns one count per cell however much it reads, so few large tasks shuffle least.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) // 8
@@ -131,11 +132,11 @@ def _word_codes(hashed: DataFrame) -> Column:
     words = merged.selectExpr("explode(hashes) AS hash")
     cells = words.groupBy(F.expr(f"hash & {COUNT_CELLS - 1} AS cell")).count()
     level = f"floor(log2(count + 0.5D) * {_LEVELS_PER_BIT})"
-    entry = f"bigint(cell) << 32 | {level} << {_CELL_BITS} | cell"
+    entry = f"bigint(cell) << 32 | {level}"
     listed = cells.selectExpr(f"sort_array(collect_list({entry})) AS entries")
-    # A cell without words is never looked up, so the code of the next one fills its place.
+    # A cell without words is never looked up, so the level of the next one fills its place.
     gap = "int((entry >> 32) - coalesce(get(entries, n - 1) >> 32, -1))"
-    filled = f"array_repeat(int(entry & {2**31 - 1}), {gap})"
+    filled = f"array_repeat(smallint(entry & {2**15 - 1}), {gap})"
     return listed.selectExpr(f"flatten(transform(entries, (entry, n) -> {filled}))").scalar()
 
 
@@ -145,11 +146,12 @@ def _signatures(hashed: DataFrame, percent: int) -> DataFrame:
     Each word flips one of 64 ``bits``. That is too few for a long line, so there half of the words
     flip theirs in ``more_bits`` as well.
     """
-    coded = f"transform(hashes, h -> coalesce(codes[h & {COUNT_CELLS - 1}], 0))"
+    level = f"bigint(levels[h & {COUNT_CELLS - 1}])"
+    coded = f"transform(hashes, h -> coalesce(shiftleft({level}, {_HASH_BITS}) + h, 0L))"
     n_prefix = f"int(size(hashes) * {100 - percent}L DIV 100) + 1"
     flipped = "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft({}, h))".format
     # A lambda cannot name a subquery, but Spark inlines a column with a single use into it.
-    return hashed.withColumn("codes", _word_codes(hashed)).selectExpr(
+    return hashed.withColumn("levels", _word_levels(hashed)).selectExpr(
         "id",
         *_PLACE,
         "bigint(size(hashes)) AS size",
@@ -197,7 +199,7 @@ def _pairs_by_size(postings: DataFrame, percent: int) -> DataFrame:
         "band", F.expr(f"explode_outer(sequence({band('size')}, {band(largest)}))")
     )
     larger, smaller = (
-        side.withColumn("word", F.expr("bigint(band) << 32 | word")) for side in (larger, smaller)
+        side.withColumn("word", F.expr("bigint(band) << 48 | word")) for side in (larger, smaller)
     )
     is_smaller = "other_size <= size AND (other_size < size OR other_id < id)"
     return _candidates(larger, smaller, percent, is_smaller)
@@ -227,7 +229,7 @@ def _verified(
     places = _stored(distinct.select("id", *_PLACE).join(ids, "id", "semi"), scratch)
     lines = _lines(texts.join(places, "doc_id", "semi"))
     wanted = lines.join(places, list(_PLACE)).dropDuplicates(["id"])
-    words = _word_set(F.xxhash64).alias("words")
+    words = _word_set().alias("words")
     wanted = scratch.table(wanted.select("id", F.struct(*_PLACE).alias("place"), words))
     others = wanted.toDF("other_id", "other_place", "other_words")
     filled = pairs.join(wanted, "id").join(others, "other_id")

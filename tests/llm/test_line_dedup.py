@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from skysieve.llm import line_dedup
 from skysieve.llm.line_dedup import remove_similar_lines
+from skysieve.storage import checkpoint
 from tests.llm import corpora
 from tests.llm.corpora import edited, frame, prose, words_of
 
@@ -55,6 +57,22 @@ def test_a_removed_line_still_removes_its_matches(spark):
     ]
 
 
+def test_words_with_one_short_hash_hide_no_pair(spark):
+    words = spark.range(300_000).selectExpr("'w' || id AS word")
+    by_half = words.groupBy(F.expr("xxhash64(word) >> 32")).agg(F.collect_list("word").alias("all"))
+    line = " ".join([*by_half.where("size(all) = 2").first().all, "a", "b"])
+    found = remove_similar_lines(frame(spark, [(1, line), (2, f"{line} c")])).collect()
+    assert outcome(found) == [(1, line, 1, 0), (2, "", 1, 1)]
+
+
+def test_words_that_share_a_cell_keep_their_own_lists(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "COUNT_CELLS", 4)
+    texts = spark.range(2000).selectExpr("id AS doc_id", "'a' || id || ' b' || id AS text")
+    signed = line_dedup._signatures(line_dedup._distinct_lines(texts), 80)
+    words = [row.word for row in line_dedup._postings(checkpoint(signed)).collect()]
+    assert len(set(words)) == len(words) == 2000
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a\na"), (1, "a\nb\na"), (1, "a\nb\na"), (2, "b\nc"), (2, "d\na")]
     assert outcome(remove_similar_lines(frame(spark, rows)).collect()) == [
