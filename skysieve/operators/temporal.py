@@ -39,16 +39,12 @@ def second_difference(measure: str, series: WindowSpec) -> Column:
 
 def rolling_mean(measure: str, series: WindowSpec, width: int = ROLLING_WIDTH) -> Column:
     """The mean of the last ``width`` rows, this one included; null unless all have a value."""
-    return F.col(measure) + sum(_offsets(measure, series, width)) / width
+    return _mean(measure, _offsets(measure, series, width))
 
 
 def rolling_std(measure: str, series: WindowSpec, width: int = ROLLING_WIDTH) -> Column:
     """The sample standard deviation of the same rows as ``rolling_mean``."""
-    offsets = _offsets(measure, series, width)
-    factor = factor_for(sum(map(F.abs, offsets)))
-    offsets = [offset * factor for offset in offsets]
-    squares = width * sum(offset**2 for offset in offsets) - sum(offsets) ** 2
-    return F.sqrt(squares / (width * (width - 1))) / factor
+    return _deviation(_offsets(measure, series, width))
 
 
 def jump(quantity: str, factor: float = JUMP_FACTOR) -> Column:
@@ -68,13 +64,18 @@ def channel_history(epochs: DataFrame, width: int = ROLLING_WIDTH) -> DataFrame:
     """
     hours = with_neighbours(epochs, before=max(width - 1, 2)).repartition(*RECEIVER, "hour")
     readings, series = channel_rows(hours), within_hour(*RECEIVER, "channel")
-    features = {
-        **_differences(readings, series),
-        "range_roll_mean": rolling_mean("pseudorange_m", series, width),
-        "range_roll_std": rolling_std("pseudorange_m", series, width),
-        "doppler_roll_std": rolling_std("carrier_doppler_hz", series, width),
+    # Spark evaluates a window function once for every mention, so each offset gets a name first.
+    of_doppler, of_range = (
+        {f"{name}_offset{n}": offset for n, offset in enumerate(_offsets(name, series, width))}
+        for name in ROLLED_MEASURES
+    )
+    lagged = readings.withColumns(_differences(readings, series) | of_doppler | of_range)
+    statistics = {
+        "range_roll_mean": _mean("pseudorange_m", [*map(F.col, of_range)]),
+        "range_roll_std": _deviation([*map(F.col, of_range)]),
+        "doppler_roll_std": _deviation([*map(F.col, of_doppler)]),
     }
-    return own_rows(readings.withColumns(features))
+    return own_rows(lagged).withColumns(statistics).drop(*of_doppler, *of_range)
 
 
 def enrich(epochs: DataFrame) -> DataFrame:
@@ -127,3 +128,14 @@ def _offsets(measure: str, series: WindowSpec, width: int) -> list[Column]:
     aggregate all of its rows again for every row.
     """
     return [F.lag(measure, back).over(series) - F.col(measure) for back in range(1, width)]
+
+
+def _mean(measure: str, offsets: list[Column]) -> Column:
+    return F.col(measure) + sum(offsets) / (len(offsets) + 1)
+
+
+def _deviation(offsets: list[Column]) -> Column:
+    width, factor = len(offsets) + 1, factor_for(sum(map(F.abs, offsets)))
+    offsets = [offset * factor for offset in offsets]
+    squares = width * sum(offset**2 for offset in offsets) - sum(offsets) ** 2
+    return F.sqrt(squares / (width * (width - 1))) / factor

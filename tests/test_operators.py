@@ -24,6 +24,7 @@ from skysieve.operators.features import featured_epochs
 from skysieve.operators.rule import rule_epochs, with_rule_flag
 from skysieve.plans import features
 from skysieve.schema import FEATURES
+from skysieve.sources.tables import read_observations
 from skysieve.sources.tables import SCHEMAS, read_observations
 from skysieve.storage import local_table
 from tests import fleet
@@ -70,6 +71,13 @@ def test_differences_and_rolling_statistics(spark):
     assert column(holed, temporal.rolling_mean("x", window)) == [None] * 6 + [5]
 
 
+def test_rolling_statistics_look_back_once_per_value(spark, empty_dir):
+    history = temporal.channel_history(complete_epochs(read_observations(spark, empty_dir)))
+    plan = history.select(*temporal.ROLLING_STATISTICS)._jdf.queryExecution().optimizedPlan()
+    n_values = len(temporal.ROLLED_MEASURES) * (temporal.ROLLING_WIDTH - 1)
+    assert plan.toString().count("lag(") == n_values
+
+
 def test_a_step_is_a_jump_at_factor_three_only_in_a_wider_window(spark, make_dir):
     rows = fleet.clean_readings({1: range(3590, 3610)})
     stepped = [{**row, "pseudorange_m": 2e7 + 500.0 * (row["time"] >= 3603)} for row in rows]
