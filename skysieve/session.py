@@ -11,7 +11,14 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, so fused code beyond this is slower than unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Adaptive execution describes the plan anew at every stage, which is slow for wide rows.
+    "spark.sql.ui.explainMode": "simple",
 }
+# A batch job wants throughput, not short pauses, and it loads many generated classes.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+)
 
 
 def build_session(
@@ -28,6 +35,9 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
         f"local[{cores}]",
         {
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
+            # With one user, a class loader per session only slows down the compiling of plans.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
