@@ -3,7 +3,8 @@
 1. Equal vectors collapse into one point. Random projections give each point a first list of
    neighbours.
 2. A neighbour's neighbour is likely a neighbour. Each pass joins the points around every point,
-   those it lists and those that list it, and keeps the nearest.
+   those it lists and those that list it, and keeps the nearest. Every link that a comparison
+   comes across is kept, whether or not a list has room for it.
 3. A list is saturated when even its last entry is a link. It is then enlarged to all the point's
    links. Enlarged lists overlap almost wholly, so they are pooled and joined once.
 4. When a pass finds no new link, a sample of points is compared with all the others. If too many
@@ -11,7 +12,9 @@
 
 A large group of near copies would have quadratically many links. But points within half the
 threshold's angle of one centre are all linked to each other, by the triangle inequality. Such a
-*core* is counted, and its inner links are never stored.
+*core* is counted, and its inner links are never stored. It takes no room in its members' lists and
+one entry in any other. Its members share one enlarged list, so a single link to a core leads to
+a comparison with all of them.
 """
 
 import logging
@@ -36,7 +39,8 @@ from skysieve.storage import Scratch, checkpoint
 
 log = logging.getLogger(__name__)
 
-_EDGES = "id long, neighbour long, cosine double"
+# ``other`` is the class of the neighbour.
+_EDGES = "id long, neighbour long, other long, cosine double"
 # Less than any cosine: the floor of a list that has room.
 _NO_FLOOR = -2.0
 
@@ -116,16 +120,20 @@ def _with_points(rows: DataFrame) -> DataFrame:
 class _Search:
     """The state of the descent, as tables.
 
-    ``lists`` holds each point's nearest known neighbours. ``links`` holds each known link between
-    two cores once. ``cores`` gives every point its ``class``: its core's centre, or itself.
+    ``lists`` holds each point's nearest known neighbours, one per other class. ``links`` holds each
+    known link between two cores once. ``cores`` gives every point its ``class``: its core's centre,
+    or itself.
     """
 
     def __init__(self, points: DataFrame, threshold: float, descent: Descent, scratch: Scratch):
         self.threshold, self.descent, self.scratch = threshold, descent, scratch
         self.points = scratch.table(with_group_facts(points, ["space"], in_space=F.count("*")))
-        self.lists = scratch.table(self._nearest(self._seeds(0)))
         self.cores = scratch.table(self._cores())
-        self.links = scratch.table(self._links_among(self.lists))
+        self.classed = self.points.join(self.cores.select("id", "class"), "id")
+        seeds = scratch.table(self._seeds(0))
+        self.lists = scratch.table(self._nearest(seeds))
+        self.links = scratch.table(self._links_among(seeds).distinct())
+        scratch.release(seeds)
 
     def run(self) -> float:
         """Descend until the audit is satisfied, and return the recall that it measured."""
@@ -161,7 +169,8 @@ class _Search:
         self.scratch.release(proposals)
 
     def _nearest(self, edges: DataFrame) -> DataFrame:
-        distinct = edges.groupBy("id", "neighbour").agg(F.max("cosine").alias("cosine"))
+        best = edges.groupBy("id", "other").agg(F.max(F.struct("cosine", "neighbour")).alias("to"))
+        distinct = best.select("id", "to.neighbour", "other", "to.cosine")
         return self._first(distinct, "id", "neighbour")
 
     def _first(self, edges: DataFrame, end: str, other_end: str) -> DataFrame:
@@ -171,12 +180,9 @@ class _Search:
         return ranked.where(F.col("rank") <= self.descent.neighbours).drop("rank")
 
     def _links_among(self, edges: DataFrame) -> DataFrame:
-        pairs = edges.where(F.col("cosine") >= self.threshold).selectExpr(
+        return edges.where(F.col("cosine") >= self.threshold).selectExpr(
             "greatest(id, neighbour) AS id", "least(id, neighbour) AS neighbour"
         )
-        pairs = pairs.join(self.cores.select("id", "class"), "id")
-        pairs = pairs.join(self.cores.selectExpr("id AS neighbour", "class AS other"), "neighbour")
-        return pairs.where("class != other").select("id", "neighbour").distinct()
 
     @staticmethod
     def _both_ways(links: DataFrame) -> DataFrame:
@@ -187,16 +193,23 @@ class _Search:
         floor = F.when(F.count("*") == self.descent.neighbours, F.min("cosine"))
         return self.lists.groupBy("id").agg(floor.alias("floor"))
 
-    def _compared(self, members: DataFrame) -> DataFrame:
-        """Proposals for the lists from within each ``group``, which must be small."""
+    def _compared(self, members: DataFrame, threshold: float) -> DataFrame:
+        """Links and proposals for the lists from within each ``group``, which must be small."""
         n_neighbours = self.descent.neighbours
         tiles = members.selectExpr(
-            "group", "0 AS first_block", "0 AS second_block", "id", "floor", "vector"
+            "group", "0 AS first_block", "0 AS second_block", "id", "class", "floor", "vector"
+        )
+        return map_tiles(
+            tiles, lambda tile: nearer_neighbours(tile, n_neighbours, threshold), _EDGES
         )
-        return map_tiles(tiles, lambda tile: nearer_neighbours(tile, n_neighbours), _EDGES)
 
     def _seeds(self, draw: int) -> DataFrame:
-        """Proposals from leaves of points that lie on the same sides of some random planes."""
+        """Links and proposals from within the leaves."""
+        members = self._leaves(draw).join(self.cores.select("id", "class"), "id")
+        return self._compared(members, self.threshold)
+
+    def _leaves(self, draw: int) -> DataFrame:
+        """Groups of points that lie on the same sides of some random planes."""
         descent = self.descent
 
         def leaves(batches):
@@ -216,12 +229,13 @@ class _Search:
         n_parts = F.ceil(F.col("in_leaf") / (4 * descent.leaf_size))
         part = F.pmod(F.xxhash64("id", "leaf", F.lit(draw)), n_parts)
         group = F.xxhash64("space", "leaf", part)
-        return self._compared(sized.withColumns({"group": group, "floor": F.lit(_NO_FLOOR)}))
+        return sized.withColumns({"group": group, "floor": F.lit(_NO_FLOOR)})
 
     def _cores(self) -> DataFrame:
         """Group tightly linked points around the least of them, as far as they lie close to it."""
         tight = math.cos(math.acos(self.threshold) / 2) + 1e-9
-        close = self.lists.where(F.col("cosine") >= tight).select("id", "neighbour")
+        edges = self._compared(self._leaves(0).withColumn("class", F.col("id")), math.inf)
+        close = self._nearest(edges.where(F.col("cosine") >= tight)).select("id", "neighbour")
         pairs = connected_components(close, self.scratch).join(self.points, "id")
         centres = self.points.selectExpr("id AS component", "vector AS centre")
 
@@ -234,7 +248,7 @@ class _Search:
         classed = self.points.join(self.scratch.table(inner), "id", "left").selectExpr(
             "id", "copies", "coalesce(component, id) AS class"
         )
-        return with_group_facts(classed, ["class"], in_core=F.sum("copies"))
+        return with_group_facts(classed, ["class"], in_core=F.sum("copies"), n_points=F.count("*"))
 
     def _local_joins(self) -> DataFrame:
         """Compare each point, its neighbours, and the nearest points whose neighbour it is."""
@@ -245,14 +259,15 @@ class _Search:
             .union(self.points.select("id", "id"))
             .distinct()
         )
-        points = self.points.join(self._floors(), "id", "left").fillna({"floor": _NO_FLOOR})
-        return self._compared(members.join(points, "id"))
+        points = self.classed.join(self._floors(), "id", "left").fillna({"floor": _NO_FLOOR})
+        return self._compared(members.join(points, "id"), self.threshold)
 
     def _pooled_joins(self) -> DataFrame:
         """Compare what the enlarged lists hold, pooled under the least class among them."""
         classes = self.cores.select("id", "class")
-        saturated = self._floors().where(F.col("floor") >= self.threshold)
-        enlarged = self._both_ways(self.links).join(saturated, "id", "left_semi")
+        saturated = self._floors().where(F.col("floor") >= self.threshold).select("id")
+        in_cores = self.cores.where("n_points > 1").select("id")
+        enlarged = self._both_ways(self.links).join(saturated.union(in_cores), "id", "left_semi")
         others = classes.toDF("neighbour", "other")
         enlarged = enlarged.join(classes, "id").join(others, "neighbour")
         enlarged = self.scratch.table(enlarged.select("class", "other").distinct())

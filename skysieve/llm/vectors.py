@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from skysieve.llm.texts import slices
+from skysieve.llm.texts import run_starts, slices
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -29,31 +29,51 @@ def sign_codes(rows: np.ndarray, seed: list[int]) -> np.ndarray:
     return np.packbits(rows @ planes > 0, axis=1).view(np.int64).ravel()
 
 
-def nearer_neighbours(tile: pa.RecordBatch, n_neighbours: int) -> pa.RecordBatch:
-    """Each member's nearest others in the tile, as far as they beat the ``floor`` of its list."""
-    rows = unit_rows(tile["vector"])
-    cosines = rows @ rows.T
-    np.fill_diagonal(cosines, -np.inf)
-    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :n_neighbours]
+def nearer_neighbours(tile: pa.RecordBatch, n_neighbours: int, threshold: float) -> pa.RecordBatch:
+    """All the tile's links across classes, and the entries that beat the ``floor`` of a list.
+
+    A member is offered the nearest point of each of the other classes that are nearest to it.
+    """
+    tile = tile.sort_by("class")
+    classes, cosines = tile["class"].to_numpy(), _cosines_across_classes(tile)
+    first = run_starts(classes)
+    starts, class_number = np.flatnonzero(first), np.cumsum(first) - 1
+    best = np.maximum.reduceat(cosines, starts, axis=1)
+    places = np.where(cosines == best[:, class_number], np.arange(len(tile)), len(tile))
+    ranked = np.argsort(-best, axis=1, kind="stable")[:, :n_neighbours]
+    nearest = np.take_along_axis(np.minimum.reduceat(places, starts, axis=1), ranked, axis=1)
     better = np.take_along_axis(cosines, nearest, axis=1) > tile["floor"].to_numpy()[:, None]
-    return _edges(tile, cosines, np.nonzero(better)[0], nearest[better])
+    wanted = (cosines >= threshold) & (classes[:, None] < classes)
+    wanted[np.nonzero(better)[0], nearest[better]] = True
+    return _edges(tile, cosines, *np.nonzero(wanted))
 
 
 def links_across_classes(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     """The links between a tile's two blocks, or within its one, except inside a ``class``."""
-    rows = unit_rows(tile["vector"])
-    classes, blocks = tile["class"].to_numpy(), tile["block"].to_numpy()
-    cosines = rows @ rows.T
+    classes, cosines = tile["class"].to_numpy(), _cosines_across_classes(tile)
     wanted = (cosines >= threshold) & (classes[:, None] < classes)
-    if tile["first_block"][0] != tile["second_block"][0]:
-        wanted &= blocks[:, None] != blocks
     return _edges(tile, cosines, *np.nonzero(wanted))
 
 
+def _cosines_across_classes(tile: pa.RecordBatch) -> np.ndarray:
+    """All cosines, with minus infinity inside a ``class`` and for the pairs of other tiles."""
+    rows, classes = unit_rows(tile["vector"]), tile["class"].to_numpy()
+    skipped = classes[:, None] == classes
+    if tile["first_block"][0] != tile["second_block"][0]:
+        blocks = tile["block"].to_numpy()
+        skipped |= blocks[:, None] == blocks
+    return np.where(skipped, -np.inf, rows @ rows.T)
+
+
 def _edges(
     tile: pa.RecordBatch, cosines: np.ndarray, sources: np.ndarray, targets: np.ndarray
 ) -> pa.RecordBatch:
     ids = tile["id"].to_numpy()
     return pa.record_batch(
-        {"id": ids[sources], "neighbour": ids[targets], "cosine": cosines[sources, targets]}
+        {
+            "id": ids[sources],
+            "neighbour": ids[targets],
+            "other": tile["class"].to_numpy()[targets],
+            "cosine": cosines[sources, targets],
+        }
     )

@@ -44,6 +44,22 @@ def test_groups_of_all_kinds_against_brute_force(spark):
     assert all(row.kept == (row.component_id == row.vec_id) for row in found)
 
 
+def test_adjacent_tight_groups_against_brute_force(spark):
+    random, sizes = np.random.default_rng(4), {"a": 20, "b": 400}
+    centres = np.zeros((2, 32))
+    centres[:, :2] = [[1, 0], [0.95, np.sqrt(1 - 0.95**2)]]
+    vectors = np.vstack([centres.repeat(n, axis=0) for n in sizes.values()])
+    vectors += 0.005 * random.normal(size=vectors.shape)
+    labels = np.repeat([*sizes], [2 * n for n in sizes.values()])
+    rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
+    found = sorted(search(spark, rows))
+
+    degrees = true_links(vectors, labels).sum(axis=1)
+    assert sum(row.n_links for row in found) == degrees.sum()
+    assert [row.n_links for row in found] == degrees.tolist()
+    assert [row.component_id for row in found] == [0] * 40 + [40] * 800
+
+
 def test_the_descent_finds_what_poor_seeds_miss(spark, caplog):
     vectors = np.random.default_rng(5).normal(size=(1200, 5))
     rows = [(n, vector, "a") for n, vector in enumerate(vectors.tolist())]
