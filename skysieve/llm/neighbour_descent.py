@@ -1,14 +1,14 @@
 """Near-duplicate embeddings by nearest-neighbour descent (Dong, Charikar and Li, 2011).
 
 1. Equal vectors collapse into one point. Random projections give each point a first list of
-   neighbours.
+   neighbours. More points need longer codes, which part more pairs, so they get more projections.
 2. A neighbour's neighbour is likely a neighbour. Each pass joins the points around every point,
    those it lists and those that list it, and keeps the nearest. Every link that a comparison
    comes across is kept, whether or not a list has room for it.
 3. A list is saturated when even its last entry is a link. It is then enlarged to all the point's
    links. Enlarged lists overlap almost wholly, so they are pooled and joined once.
-4. When a pass finds no new link, a sample of points is compared with all the others. If too many
-   of their links are missing, the descent goes on from fresh projections.
+4. When a pass finds few new links, a sample of points is compared with all the others. If too many
+   of their links between cores are missing, the descent goes on from fresh projections.
 
 A large group of near copies would have quadratically many links. But points within half the
 threshold's angle of one centre are all linked to each other, by the triangle inequality. Such a
@@ -17,8 +17,8 @@ one entry in any other. Its members share one enlarged list, so a single link to
 a comparison with all of them.
 """
 
-import logging
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skysieve.llm.components import connected_components
-from skysieve.llm.grouping import map_tiles, tiles_across_classes, with_group_facts
+from skysieve.llm.grouping import TILE, map_tiles, tiles_across_classes, with_group_facts
 from skysieve.llm.vectors import (
     by_length,
     links_across_classes,
@@ -37,21 +37,23 @@ from skysieve.llm.vectors import (
 )
 from skysieve.storage import Scratch, checkpoint
 
-log = logging.getLogger(__name__)
-
 # ``other`` is the class of the neighbour.
 _EDGES = "id long, neighbour long, other long, cosine double"
 # Less than any cosine: the floor of a list that has room.
 _NO_FLOOR = -2.0
+# A pass that adds at most this share of the links is followed by an audit.
+_FEW_LINKS = 0.01
 
 
 @dataclass(frozen=True)
 class Descent:
     """How hard the search tries.
 
-    Lists hold ``neighbours`` points. They are seeded from ``projections`` random partitions into
-    leaves of about ``leaf_size``. Pooled lists are joined in blocks of ``block_size``. The search
-    ends when ``audit_size`` sampled points show ``least_recall``, or after ``max_passes``.
+    Lists hold ``neighbours`` points. They are seeded from at least ``projections`` random
+    partitions into leaves of about ``leaf_size``, and from so many that a pair at the threshold is
+    expected to meet ``projections / 2`` times. Pooled lists are joined in blocks of ``block_size``.
+    The search ends when it finds no more links and ``audit_size`` sampled points show
+    ``least_recall`` on the links between cores. It fails if they do not after ``max_passes``.
     """
 
     neighbours: int = 8
@@ -64,6 +66,17 @@ class Descent:
     seed: int = 0
 
 
+class RecallNotReached(RuntimeError):
+    """The passes are used up, and the audited ``recall`` between cores is below the target."""
+
+    def __init__(self, recall: float, descent: Descent):
+        super().__init__(
+            f"a recall of only {recall:.3f} after {descent.max_passes} passes, where"
+            f" {descent.least_recall} is required: allow more passes or projections"
+        )
+        self.recall = recall
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.93, descent: Descent = Descent()
 ) -> DataFrame:
@@ -71,7 +84,8 @@ def near_duplicate_vectors(
 
     Returns per row its ``vec_id``, its ``n_links``, the least id that links lead to as
     ``component_id``, whether it is that one as ``kept``, and the ``audited_recall`` of the run:
-    the mean share of a sampled point's links that were found.
+    the mean share of a sampled point's links that were found. Raises ``RecallNotReached`` rather
+    than return a result that misses the target of ``descent``.
 
     A row links with nothing if its id or label is null, or its vector is null, empty or zero, or
     holds a null or non-finite number. Without an id it has a null ``component_id`` and is kept.
@@ -80,6 +94,8 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
+    if descent.max_passes < 1:
+        raise ValueError("the descent needs at least one pass")
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding AS vector")
     with Scratch(embeddings.sparkSession) as scratch:
         vectors = scratch.table(_with_points(rows))
@@ -87,7 +103,7 @@ def near_duplicate_vectors(
         search = _Search(points, threshold, descent, scratch)
         recall = search.run()
         components = connected_components(search.spanning_links(), scratch)
-        found = vectors.select("vec_id", "id").join(search.degrees(), "id")
+        found = vectors.select("vec_id", "id").join(scratch.table(search.degrees()), "id")
         found = found.join(components, "id", "left")
         least = "coalesce(component, id, vec_id)"
         result = rows.select("vec_id").join(found, "vec_id", "left")
@@ -117,6 +133,26 @@ def _with_points(rows: DataFrame) -> DataFrame:
     return with_group_facts(keyed, ["digest"], salt="vec_id", **facts)
 
 
+def _leaf_codes(
+    batches: Iterable[pa.RecordBatch], threshold: float, descent: Descent, draw: int
+) -> Iterator[pa.RecordBatch]:
+    """Each point's ``code`` in every ``projection`` that the size of its space calls for."""
+    same_side = 1 - math.acos(threshold) / math.pi
+    for rows in by_length(batches):
+        units = unit_rows(rows["vector"])
+        n_leaves = np.maximum(rows["in_space"].to_numpy() / descent.leaf_size, 1)
+        bits = np.log2(n_leaves).round().astype(np.int64)
+        n_projections = np.ceil(descent.projections * np.maximum(0.5 / same_side**bits, 1))
+        for number in range(int(n_projections.max())):
+            placed = {
+                "id": rows["id"],
+                "space": rows["space"],
+                "projection": np.full(len(rows), number),
+                "code": sign_codes(units, [descent.seed, draw, number]) & ((1 << bits) - 1),
+            }
+            yield pa.record_batch(placed).filter(number < n_projections)
+
+
 class _Search:
     """The state of the descent, as tables.
 
@@ -137,17 +173,19 @@ class _Search:
 
     def run(self) -> float:
         """Descend until the audit is satisfied, and return the recall that it measured."""
-        n_links, recall = self.links.count(), None
+        truth, n_links, too_low = self._sampled_truth(), self.links.count(), False
         for number in range(1, self.descent.max_passes + 1):
             proposals = self._local_joins().union(self._pooled_joins())
-            self._adopt(proposals if recall is None else proposals.union(self._seeds(number)))
-            settled = n_links == (n_links := self.links.count())
-            if settled or number == self.descent.max_passes:
-                recall = self._audit()
-                if recall >= self.descent.least_recall:
+            self._adopt(proposals.union(self._seeds(number)) if too_low else proposals)
+            n_new = self.links.count() - n_links
+            n_links += n_new
+            last = number == self.descent.max_passes
+            if too_low or last or n_new <= _FEW_LINKS * n_links:
+                recall, between_cores = self._audit(truth)
+                too_low = between_cores < self.descent.least_recall
+                if not too_low and (last or n_new == 0):
                     return recall
-        log.warning("the descent ends after %d passes with a recall of only %.3f", number, recall)
-        return recall
+        raise RecallNotReached(between_cores, self.descent)
 
     def spanning_links(self) -> DataFrame:
         """Pairs of ids that connect all that is linked."""
@@ -159,7 +197,7 @@ class _Search:
             self.cores.selectExpr("id AS neighbour", "copies AS n"), "neighbour"
         )
         counts = self.cores.selectExpr("id", "in_core - 1 AS n").union(outer.select("id", "n"))
-        return self.scratch.table(counts.groupBy("id").agg(F.sum("n").alias("n_links")))
+        return counts.groupBy("id").agg(F.sum("n").alias("n_links"))
 
     def _adopt(self, proposals: DataFrame) -> None:
         proposals = self.scratch.table(proposals)
@@ -193,50 +231,55 @@ class _Search:
         floor = F.when(F.count("*") == self.descent.neighbours, F.min("cosine"))
         return self.lists.groupBy("id").agg(floor.alias("floor"))
 
-    def _compared(self, members: DataFrame, threshold: float) -> DataFrame:
-        """Links and proposals for the lists from within each ``group``, which must be small."""
+    def _compared(self, tiles: DataFrame, threshold: float) -> DataFrame:
+        """Links and proposals for the lists from within each tile."""
         n_neighbours = self.descent.neighbours
-        tiles = members.selectExpr(
-            "group", "0 AS first_block", "0 AS second_block", "id", "class", "floor", "vector"
-        )
+        tiles = tiles.select(*TILE, "block", "id", "class", "floor", "vector")
         return map_tiles(
             tiles, lambda tile: nearer_neighbours(tile, n_neighbours, threshold), _EDGES
         )
 
+    @staticmethod
+    def _single_tiles(members: DataFrame) -> DataFrame:
+        """Each ``group``, which must be small, as one tile."""
+        return members.selectExpr("*", "0 AS first_block", "0 AS second_block", "0 AS block")
+
+    def _with_empty_lists(self, tiles: DataFrame) -> DataFrame:
+        return tiles.join(self.points.select("id", "vector", F.lit(_NO_FLOOR).alias("floor")), "id")
+
     def _seeds(self, draw: int) -> DataFrame:
-        """Links and proposals from within the leaves."""
-        members = self._leaves(draw).join(self.cores.select("id", "class"), "id")
-        return self._compared(members, self.threshold)
+        """Links and proposals from all the pairs across classes that share a leaf, however full."""
+        sized = with_group_facts(self._leaves(draw), ["group"], in_leaf=F.count("*"))
+        members = sized.join(self.cores.select("id", "class"), "id")
+        members = self.scratch.table(members).withColumn("weight", F.lit(1))
+        overfull = F.col("in_leaf") > 4 * self.descent.leaf_size
+        tiles = tiles_across_classes(members.where(overfull), 4 * self.descent.leaf_size)
+        tiles = tiles.unionByName(self._single_tiles(members.where(~overfull)))
+        return self._compared(self._with_empty_lists(tiles), self.threshold)
 
     def _leaves(self, draw: int) -> DataFrame:
-        """Groups of points that lie on the same sides of some random planes."""
-        descent = self.descent
+        """Each ``group`` of points that lie on the same sides of some random planes."""
+        threshold, descent = self.threshold, self.descent
+        placed = self.points.mapInArrow(
+            lambda batches: _leaf_codes(batches, threshold, descent, draw),
+            "id long, space long, projection long, code long",
+        )
+        return placed.selectExpr("id", "xxhash64(space, projection, code) AS group")
 
-        def leaves(batches):
-            for rows in by_length(batches):
-                units = unit_rows(rows["vector"])
-                n_leaves = np.maximum(rows["in_space"].to_numpy() / descent.leaf_size, 1)
-                mask = (1 << np.log2(n_leaves).round().astype(np.int64)) - 1
-                for number in range(descent.projections):
-                    codes = sign_codes(units, [descent.seed, draw, number]) & mask
-                    leaf = pa.array(codes * descent.projections + number)
-                    yield rows.select(["id", "space", "vector"]).append_column("leaf", leaf)
-
-        schema = self.points.selectExpr("id", "space", "vector", "id AS leaf").schema
-        placed = self.points.mapInArrow(leaves, schema)
-        sized = with_group_facts(placed, ["space", "leaf"], in_leaf=F.count("*"))
+    def _close_pairs(self, tight: float) -> DataFrame:
+        """Enough pairs of near copies to form cores. One that is missed is left to be a link."""
+        sized = with_group_facts(self._leaves(0), ["group"], in_leaf=F.count("*"))
         # No plane parts near copies, so an overfull leaf is split at random.
-        n_parts = F.ceil(F.col("in_leaf") / (4 * descent.leaf_size))
-        part = F.pmod(F.xxhash64("id", "leaf", F.lit(draw)), n_parts)
-        group = F.xxhash64("space", "leaf", part)
-        return sized.withColumns({"group": group, "floor": F.lit(_NO_FLOOR)})
+        n_parts = F.ceil(F.col("in_leaf") / (4 * self.descent.leaf_size))
+        part = F.pmod(F.xxhash64("id", "group"), n_parts)
+        members = sized.withColumns({"group": F.xxhash64("group", part), "class": F.col("id")})
+        edges = self._compared(self._with_empty_lists(self._single_tiles(members)), math.inf)
+        return self._nearest(edges.where(F.col("cosine") >= tight)).select("id", "neighbour")
 
     def _cores(self) -> DataFrame:
         """Group tightly linked points around the least of them, as far as they lie close to it."""
         tight = math.cos(math.acos(self.threshold) / 2) + 1e-9
-        edges = self._compared(self._leaves(0).withColumn("class", F.col("id")), math.inf)
-        close = self._nearest(edges.where(F.col("cosine") >= tight)).select("id", "neighbour")
-        pairs = connected_components(close, self.scratch).join(self.points, "id")
+        pairs = connected_components(self._close_pairs(tight), self.scratch).join(self.points, "id")
         centres = self.points.selectExpr("id AS component", "vector AS centre")
 
         def near_centre(batches):
@@ -260,7 +303,7 @@ class _Search:
             .distinct()
         )
         points = self.classed.join(self._floors(), "id", "left").fillna({"floor": _NO_FLOOR})
-        return self._compared(members.join(points, "id"), self.threshold)
+        return self._compared(self._single_tiles(members.join(points, "id")), self.threshold)
 
     def _pooled_joins(self) -> DataFrame:
         """Compare what the enlarged lists hold, pooled under the least class among them."""
@@ -280,10 +323,10 @@ class _Search:
         filled = tiles.join(self.points.select("id", "vector"), "id")
         return map_tiles(filled, lambda tile: links_across_classes(tile, threshold), _EDGES)
 
-    def _audit(self) -> float:
-        """Compare a sample of points with all points, and tell what share of links was found."""
+    def _sampled_truth(self) -> DataFrame:
+        """Compare a sample of points with all points, and count their links to other cores."""
         draw = F.xxhash64(F.lit(self.descent.seed), "id")
-        sample = self.points.orderBy(draw).limit(self.descent.audit_size).toArrow()
+        sample = self.classed.orderBy(draw).limit(self.descent.audit_size).toArrow()
         queries = self.points.sparkSession.sparkContext.broadcast(sample.to_batches())
         threshold = self.threshold
 
@@ -296,11 +339,18 @@ class _Search:
                     if block_units.shape[1] == units.shape[1]:
                         linked = block_units @ units.T >= threshold
                         linked &= block["space"].to_numpy()[:, None] == rows["space"].to_numpy()
+                        linked &= block["class"].to_numpy()[:, None] != rows["class"].to_numpy()
                         total += linked @ rows["copies"].to_numpy()
             for total, (block, _) in zip(totals, blocks):
                 yield pa.record_batch({"id": block["id"], "matches": total})
 
-        matches = self.points.mapInArrow(count_matches, "id long, matches long")
-        truth = matches.groupBy("id").agg((F.sum("matches") - 1).alias("n_true"))
-        audited = truth.where("n_true > 0").join(self.degrees(), "id")
-        return audited.selectExpr("round(coalesce(avg(n_links / n_true), 1D), 9)").first()[0]
+        matches = self.classed.mapInArrow(count_matches, "id long, matches long")
+        truth = matches.groupBy("id").agg(F.sum("matches").alias("n_outer"))
+        inner = self.cores.selectExpr("id", "in_core - 1 AS n_inner")
+        return self.scratch.table(truth.join(inner, "id"))
+
+    def _audit(self, truth: DataFrame) -> tuple[float, float]:
+        """The mean share found of a sampled point's links: of all, and of those between cores."""
+        shares = "try_divide(n_links, n_inner + n_outer)", "try_divide(n_links - n_inner, n_outer)"
+        means = (f"round(coalesce(avg({share}), 1D), 9)" for share in shares)
+        return tuple(truth.join(self.degrees(), "id").selectExpr(*means).first())

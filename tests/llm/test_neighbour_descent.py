@@ -1,7 +1,13 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from skysieve.llm.neighbour_descent import Descent, near_duplicate_vectors
+from skysieve.llm.neighbour_descent import (
+    Descent,
+    RecallNotReached,
+    _leaf_codes,
+    near_duplicate_vectors,
+)
 from skysieve.storage import local_table
 from tests.llm.corpora import least_reachable, with_clashing_columns
 
@@ -60,17 +66,47 @@ def test_adjacent_tight_groups_against_brute_force(spark):
     assert [row.component_id for row in found] == [0] * 40 + [40] * 800
 
 
-def test_the_descent_finds_what_poor_seeds_miss(spark, caplog):
+def test_the_descent_finds_what_poor_seeds_miss(spark):
     vectors = np.random.default_rng(5).normal(size=(1200, 5))
     rows = [(n, vector, "a") for n, vector in enumerate(vectors.tolist())]
-    n_true = true_links(vectors, np.zeros(len(rows))).sum()
-    early, late = (
-        sum(row.n_links for row in search(spark, rows, Descent(4, 1, 2, max_passes=n))) / n_true
-        for n in (1, 16)
-    )
-    assert early < 0.7
-    assert 0.95 < late <= 1
-    assert caplog.text.count("recall of only") == 1
+    linked = true_links(vectors, np.zeros(len(rows)))
+    one, other = leaves_of(vectors, len(rows), Descent(4, 1, 2))[np.argwhere(linked).T]
+    assert (one == other).any(axis=1).mean() < 0.7
+    with pytest.raises(RecallNotReached, match="recall of only"):
+        search(spark, rows, Descent(4, 1, 2, max_passes=1))
+    late = search(spark, rows, Descent(4, 1, 2, max_passes=16))
+    assert 0.95 < sum(row.n_links for row in late) / linked.sum() <= 1
+
+
+def leaves_of(vectors: np.ndarray, in_space: int, descent: Descent) -> np.ndarray:
+    """Each vector's code in every projection, if its space had ``in_space`` points."""
+    points = [
+        {"id": number, "space": 0, "in_space": in_space, "vector": vector}
+        for number, vector in enumerate(vectors.tolist())
+    ]
+    leaves = _leaf_codes([pa.RecordBatch.from_pylist(points)], 0.93, descent, 0)
+    placed = pa.Table.from_batches(leaves).to_pandas()
+    return placed.pivot(index="id", columns="projection", values="code").to_numpy()
+
+
+def pairs_at(cosine: float, n: int) -> np.ndarray:
+    """Unit vectors, in which rows ``i`` and ``n + i`` have the given cosine."""
+    axes = np.linalg.qr(np.random.default_rng(6).normal(size=(n, 64, 2))).Q
+    return np.vstack([axes[..., 0], axes @ [cosine, np.sqrt(1 - cosine**2)]])
+
+
+@pytest.mark.parametrize("in_space", [200, 10**6, 10**7, 10**9])
+def test_a_pair_at_the_threshold_shares_a_leaf_at_any_size(in_space):
+    n = 2000
+    codes = leaves_of(pairs_at(0.93, n), in_space, Descent())
+    assert (codes[:n] == codes[n:]).any(axis=1).mean() > 0.97
+
+
+def test_links_inside_cores_do_not_hide_missing_links_from_the_audit(spark):
+    rows = [(n, vector, "a") for n, vector in enumerate(pairs_at(0.935, 50).tolist())]
+    rows += [(n, [1.0, n % 4 / 100], f"core {n // 4}") for n in range(100, 4100)]
+    with pytest.raises(RecallNotReached):
+        search(spark, rows, Descent(4, 1, 4, max_passes=1))
 
 
 def test_odd_rows(spark):
