@@ -1,7 +1,7 @@
 """Finding the seed identifiers and the candidate identifiers of one text."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from typing import NamedTuple
 
 SEED_KINDS = ("email", "ip", "card", "phone")
@@ -15,12 +15,17 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# A candidate is a run of letters and digits, with single marks inside, of at least this size.
+# A candidate is a run of letters and digits, with single marks inside, that is not common.
 _TOKEN = re.compile(r"[^\W_]++(?:[-._/:@+][^\W_]++)*+")
-_LEAST_LENGTH, _LEAST_DIGITS = 7, 4
+# A token of this size is a candidate however many texts have it.
+_NUMBERED_LENGTH, _NUMBERED_DIGITS = 7, 4
+_DIGIT_OR_AT = re.compile("[0-9@]")
 _CONTEXT_CHARACTERS = 48
 # Labels that announce a credential or a personal number.
-_LABEL = re.compile(r"(?i)(?<![a-z])(?:api.?key|iban|passport|password|secret|ssn|token)\W{1,5}\Z")
+_LABEL = re.compile(
+    r"(?i)(?<![a-z])(?:api.?key|iban|passport|password|secret|ssn|token)(\W{1,5})\Z"
+)
+_ASSIGNMENT = re.compile("[:=]")
 
 
 class Mention(NamedTuple):
@@ -31,21 +36,46 @@ class Mention(NamedTuple):
     kind: str
 
 
-def mentions(text: str) -> list[Mention]:
-    """The seeds, and the candidates that overlap none of them."""
+def vocabulary(text: str) -> set[str]:
+    """The distinct tokens, in lower case."""
+    return {*map(str.lower, _TOKEN.findall(text))}
+
+
+def is_numbered(token: str) -> bool:
+    """Whether a token has the length and the digits of a serial or account number."""
+    return len(token) >= _NUMBERED_LENGTH and len(_digits(token)) >= _NUMBERED_DIGITS
+
+
+def mentions(text: str, common: Container[str]) -> list[Mention]:
+    """The seeds, and the candidates that overlap none of them, except unlabelled plain words."""
     found = [*seed_mentions(text)]
+    assigns = bool(_ASSIGNMENT.search(text))
+    return found + [
+        mention
+        for mention in _candidates(text, found, common)
+        if not is_word(text, mention) or (assigns and is_seed(text, mention))
+    ]
+
+
+def word_mentions(text: str, common: Container[str]) -> list[Mention]:
+    """The candidates that are plain words."""
+    candidates = _candidates(text, [*seed_mentions(text)], common)
+    return [mention for mention in candidates if is_word(text, mention)]
+
+
+def _candidates(text: str, seeds: list[Mention], common: Container[str]) -> Iterator[Mention]:
     taken = bytearray(len(text))
-    for start, end, _ in found:
+    for start, end, _ in seeds:
         taken[start:end] = b"\1" * (end - start)
     for token in _TOKEN.finditer(text):
-        if len(token[0]) >= _LEAST_LENGTH and len(_digits(token[0])) >= _LEAST_DIGITS:
-            if not any(taken[token.start() : token.end()]):
-                found.append(Mention(*token.span(), LEARNED_KIND))
-    return found
+        if token[0].lower() not in common and taken.find(1, *token.span()) < 0:
+            yield Mention(*token.span(), LEARNED_KIND)
 
 
 def seed_mentions(text: str) -> Iterator[Mention]:
     """Per kind, the leftmost non-overlapping matches that pass that kind's check."""
+    if not _DIGIT_OR_AT.search(text):
+        return
     if "@" in text:
         yield from (Mention(*match.span(), "email") for match in _EMAIL.finditer(text) if match[1])
     checks = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
@@ -55,24 +85,41 @@ def seed_mentions(text: str) -> Iterator[Mention]:
                 yield Mention(*match.span(), kind)
 
 
+def is_word(text: str, mention: Mention) -> bool:
+    """Whether a mention has only letters."""
+    return text[mention.start : mention.end].isalpha()
+
+
 def is_seed(text: str, mention: Mention) -> bool:
-    """Whether a mention is trusted from the start, by its own form or by a label before it."""
-    reach = max(mention.start - _CONTEXT_CHARACTERS, 0)
-    return mention.kind != LEARNED_KIND or bool(_LABEL.search(text, reach, mention.start))
+    """Whether a mention is trusted from the start, by its own form or by a label before it.
+
+    Before a plain word a label needs a colon or an equals sign, as "secret garden" is just prose.
+    """
+    if mention.kind != LEARNED_KIND:
+        return True
+    label = _LABEL.search(text, max(mention.start - _CONTEXT_CHARACTERS, 0), mention.start)
+    return bool(label and (not is_word(text, mention) or _ASSIGNMENT.search(label[1])))
 
 
 def patterns(text: str, mention: Mention) -> list[str]:
     """The lexical patterns that a mention fits: the words around it, and its own shape."""
+    return [*worded_patterns(text, mention), f"<{_shape(text[mention.start : mention.end])}>"]
+
+
+def worded_patterns(text: str, mention: Mention) -> list[str]:
+    """The patterns made of the words around a mention."""
     start, end, _ = mention
     before = _plain(text[max(start - _CONTEXT_CHARACTERS, 0) : start].rpartition("\n")[2])[-2:]
     after = _plain(text[end : end + _CONTEXT_CHARACTERS].partition("\n")[0])[:2]
     contexts = ((before[-1:], []), (before, []), (before[-1:], after[:1]), ([], after))
     worded = {" ".join([*left, "_", *right]) for left, right in contexts if left or right}
-    return [*sorted(worded), f"<{_shape(text[start:end])}>"]
+    return sorted(worded)
 
 
 def _plain(context: str) -> list[str]:
-    return re.sub(r"\S*[0-9@]\S*", "#", context.lower()).split()
+    if _DIGIT_OR_AT.search(context):
+        context = re.sub(r"\S*[0-9@]\S*", "#", context)
+    return context.lower().split()
 
 
 def _shape(value: str) -> str:

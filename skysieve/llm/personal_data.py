@@ -1,40 +1,56 @@
 """Finding and redacting personal data by bootstrapping (Brin 1998; Agichtein and Gravano 2000).
 
 Emails, IP addresses, card and phone numbers, and values labelled as a password or the like are the
-seeds. They and all other tokens that look like identifiers are the instances of a graph, each
+seeds. They and all uncommon tokens with a digit or a mark are the instances of a graph, each
 linked to the lexical patterns it occurs in. Trust then flows back and forth: a pattern is as
 confident as the instances it matches are trusted, and a confident pattern makes its other instances
 trusted, somewhat less than itself.
 So "reach me at <email>" leads to "reach me at <handle>", and from there to that handle's shape.
+
+Uncommon plain words are too many to store, so they are looked up afterwards: a word counts if it
+fills the slot of a pattern that stays confident with all such words among its instances.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skysieve.llm.grouping import broadcast_if_small
-from skysieve.llm.identifiers import LEARNED_KIND, SEED_KINDS, is_seed, mentions, patterns
+from skysieve.llm.identifiers import (
+    LEARNED_KIND,
+    SEED_KINDS,
+    Mention,
+    is_numbered,
+    is_seed,
+    is_word,
+    mentions,
+    patterns,
+    vocabulary,
+    word_mentions,
+    worded_patterns,
+)
 from skysieve.llm.texts import slices
 from skysieve.storage import Scratch, checkpoint
 
 _KINDS = (*SEED_KINDS, LEARNED_KIND)
 # Instances and patterns are stored as hashes, so no personal data reaches the scratch tables.
-_MENTIONS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "variant": pa.int64(),
-        "start": pa.int64(),
-        "end": pa.int64(),
-        "kind": pa.string(),
-        "is_seed": pa.bool_(),
-        "instance": pa.binary(),
-        "patterns": pa.list_(pa.binary()),
-    }
-)
+_PLACES = {
+    "doc_id": pa.int64(),
+    "variant": pa.int64(),
+    "start": pa.int64(),
+    "end": pa.int64(),
+    "kind": pa.string(),
+    "instance": pa.binary(),
+}
+_PATTERNS = {"patterns": pa.list_(pa.binary())}
+_MENTIONS = {**_PLACES, "is_seed": pa.bool_(), "is_word": pa.bool_(), **_PATTERNS}
 
 
 @dataclass(frozen=True)
@@ -44,6 +60,10 @@ class Bootstrap:
     A pattern's confidence is the trust of its distinct instances, divided by their number plus
     ``doubt``. It counts from ``least_confidence`` on, if ``least_support`` of them are trusted. An
     instance gets ``decay`` times the confidence of its best pattern.
+
+    A token is common, and so no candidate even after a label, if about ``common_texts`` different
+    texts have it (at most 64), and it is among the ``vocabulary_size`` most frequent. One with at
+    least 7 characters and 4 digits is never common.
     """
 
     iterations: int = 4
@@ -51,6 +71,8 @@ class Bootstrap:
     least_support: int = 3
     doubt: float = 1.0
     decay: float = 0.9
+    common_texts: int = 10
+    vocabulary_size: int = 200_000
 
 
 def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -85,14 +107,13 @@ def redact_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap(
 
 def _with_spans(documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     with Scratch(documents.sparkSession) as scratch:
-        found = scratch.table(_mentions(documents))
-        trusted = _trusted_instances(found, bootstrap, scratch)
+        found = _trusted_mentions(documents, bootstrap, scratch)
         rank = F.array_position(F.lit([*_KINDS]), F.col("kind"))
         ordered = F.sort_array(F.collect_set(F.struct("start", rank, "end", "kind")))
         spans = F.transform(
             ordered, lambda span: F.struct(*(span[n].alias(n) for n in ("kind", "start", "end")))
         )
-        by_text = found.join(trusted, "instance", "left_semi").groupBy("doc_id", "variant")
+        by_text = found.groupBy("doc_id", "variant")
         by_text = checkpoint(by_text.agg(spans.alias("spans")))
     (n_bytes,) = by_text.selectExpr("coalesce(sum(64 + 64 * size(spans)), 0)").first()
     rows = documents.select(F.struct("*").alias("row"), *_text_key())
@@ -106,39 +127,103 @@ def _text_key() -> list[Column]:
     return [doc_id.alias("doc_id"), F.xxhash64("text").alias("variant")]
 
 
-def _mentions(documents: DataFrame) -> DataFrame:
-    def digest(value: str) -> bytes:
-        return xxhash.xxh3_128_digest(value.encode())
+def _trusted_mentions(documents: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> DataFrame:
+    """The ``_PLACES`` of the seeds and of all that they lead to."""
+    texts = documents.where("text IS NOT NULL")
+    texts = texts.select(*_text_key(), F.make_valid_utf8("text").alias("text"))
+    common = _common_tokens(texts, bootstrap)
+
+    def graph_records(key, text):
+        for mention in mentions(text, common.value):
+            facts = _instance(text, mention), is_seed(text, mention), is_word(text, mention)
+            yield *key, *mention, *facts, [*map(_digest, patterns(text, mention))]
+
+    def word_slots(_, text):
+        for mention in word_mentions(text, common.value):
+            yield _instance(text, mention), [*map(_digest, worded_patterns(text, mention))]
+
+    def word_places(key, text):
+        for mention in word_mentions(text, common.value):
+            yield *key, *mention, _instance(text, mention)
+
+    found = scratch.table(_scanned(texts, graph_records, _MENTIONS))
+    trusted, confident = _trusted_instances(found, bootstrap, scratch)
+    words = found.where("is_word").select("instance")
+    if not confident.isEmpty():
+        slots = _scanned(texts, word_slots, {"instance": pa.binary(), **_PATTERNS})
+        words = words.union(_trusted_fillers(slots, words, confident, bootstrap, scratch))
+    words = scratch.table(words.distinct())
+    places = found.join(trusted, "instance", "left_semi").select(*_PLACES)
+    if words.isEmpty():
+        return places
+    of_words = _scanned(texts, word_places, _PLACES).join(words, "instance", "left_semi")
+    return places.unionByName(of_words)
+
+
+def _digest(value: str) -> bytes:
+    return xxhash.xxh3_128_digest(value.encode())
+
+
+def _instance(text: str, mention: Mention) -> bytes:
+    return _digest(text[mention.start : mention.end].lower())
+
+
+def _scanned(texts: DataFrame, records_of: Callable, columns: dict) -> DataFrame:
+    """The records that ``records_of`` yields for each text's key and the text."""
+    schema = pa.schema(columns)
 
     def scan(batches):
         for rows in slices(batches):
-            records = [
-                {
-                    **row,
-                    **mention._asdict(),
-                    "is_seed": is_seed(row["text"], mention),
-                    "instance": digest(row["text"][mention.start : mention.end].lower()),
-                    "patterns": [*map(digest, patterns(row["text"], mention))],
-                }
-                for row in rows.to_pylist()
-                for mention in mentions(row["text"])
-            ]
-            yield pa.RecordBatch.from_pylist(records, _MENTIONS)
-
-    texts = documents.where(F.col("text").rlike("[0-9@]"))
-    texts = texts.select(*_text_key(), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(scan, from_arrow_schema(_MENTIONS))
+            values = zip(*rows.to_pydict().values())
+            if records := [record for *key, text in values for record in records_of(key, text)]:
+                yield pa.record_batch([*map(list, zip(*records))], schema=schema)
+
+    return texts.mapInArrow(scan, from_arrow_schema(schema))
+
+
+def _common_tokens(texts: DataFrame, bootstrap: Bootstrap) -> Broadcast:
+    """The set of common tokens. Each text sets one of 64 bits, so its copies count once."""
+
+    def tally(batches):
+        for rows in slices(batches):
+            used = pa.array(map(vocabulary, rows["text"].to_pylist()), pa.list_(pa.string()))
+            coded = used.flatten().dictionary_encode()
+            numbers, bits = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
+            bit = 1 << (rows["variant"].to_numpy() % 64)
+            np.bitwise_or.at(bits, numbers, bit.repeat(used.value_lengths().to_numpy()))
+            counts = {"token": coded.dictionary, "bits": bits, "n": np.bincount(numbers)}
+            yield pa.record_batch(counts)
+
+    counts = texts.mapInArrow(tally, "token string, bits long, n long").groupBy("token")
+    counts = counts.agg(F.bit_count(F.bit_or("bits")).alias("n_texts"), F.sum("n").alias("n"))
+    common = counts.where(F.col("n_texts") >= bootstrap.common_texts).orderBy(F.desc("n"), "token")
+    tokens = common.limit(bootstrap.vocabulary_size).toArrow()["token"].to_pylist()
+    return texts.sparkSession.sparkContext.broadcast({t for t in tokens if not is_numbered(t)})
+
+
+def _trusted_fillers(
+    slots: DataFrame, seeds: DataFrame, confident: DataFrame, bootstrap: Bootstrap, scratch: Scratch
+) -> DataFrame:
+    """The words in the slots of patterns that stay confident when those words count as doubt."""
+    edges = slots.selectExpr("instance", "explode(patterns) AS pattern").join(confident, "pattern")
+    edges = scratch.table(edges.distinct().join(seeds, "instance", "left_anti"))
+    confidence = F.max("total") / (F.max("n_instances") + F.count("*") + bootstrap.doubt)
+    scored = edges.groupBy("pattern").agg(confidence.alias("confidence"))
+    staying = scored.where(F.col("confidence") >= bootstrap.least_confidence)
+    return edges.join(scratch.table(staying), "pattern", "left_semi").select("instance")
 
 
-def _trusted_instances(found: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> DataFrame:
-    """``instance`` and ``trust`` of the seeds and of all that the patterns lead to.
+def _trusted_instances(
+    found: DataFrame, bootstrap: Bootstrap, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """``instance`` and ``trust`` of the seeds and all that patterns lead to, and those patterns.
 
     Both sides of each join are stored tables, so Spark can broadcast or split a common pattern.
     """
     edges = scratch.table(found.selectExpr("instance", "explode(patterns) AS pattern").distinct())
     seeds = found.where("is_seed").selectExpr("instance", "1D AS trust")
     trusted = seeds = scratch.table(seeds.distinct())
-    n_trusted = trusted.count()
+    confident, n_trusted = edges.limit(0), trusted.count()
     for _ in range(bootstrap.iterations):
         # Summed as decimals, so that the order of the rows cannot tip a pattern over the line.
         total = F.sum(F.col("trust").cast("decimal(10, 9)")).cast("double")
@@ -146,6 +231,8 @@ def _trusted_instances(found: DataFrame, bootstrap: Bootstrap, scratch: Scratch)
         scored = scored.agg(
             (total / (F.count("*") + bootstrap.doubt)).alias("confidence"),
             F.count("trust").alias("support"),
+            total.alias("total"),
+            F.count("*").alias("n_instances"),
         )
         confident = scratch.table(
             scored.where(F.col("confidence") >= bootstrap.least_confidence).where(
@@ -159,7 +246,7 @@ def _trusted_instances(found: DataFrame, bootstrap: Bootstrap, scratch: Scratch)
         trusted = scratch.table(best)
         if n_trusted == (n_trusted := trusted.count()):
             break
-    return trusted
+    return trusted, confident
 
 
 def _redact(text: str | None, spans: list[dict]) -> str | None:

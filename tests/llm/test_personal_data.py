@@ -72,6 +72,23 @@ def test_trust_spreads_from_seeds_through_patterns(spark):
     assert learned(Bootstrap()) == by_context | {"QX-99999"}
 
 
+def test_handles_and_passwords_need_no_digits(spark):
+    prose = [f"the {'ab' * n} is required" for n in range(1, 41)]
+    changes = [
+        *((f"reach me at user{n}@mail.example", "reach me at [EMAIL]") for n in range(30)),
+        ("reach me at jane.doe", "reach me at [IDENTIFIER]"),
+        *[("reach me at janedoe", "reach me at [IDENTIFIER]")] * 30,
+        ("ask JaneDoe or jane.doe", "ask [IDENTIFIER] or [IDENTIFIER]"),
+        ("password: correct-horse7", "password: [IDENTIFIER]"),
+        ("password = swordfish\ntry swordfish", "password = [IDENTIFIER]\ntry [IDENTIFIER]"),
+        *((f"the user{n}@mail.example", "the [EMAIL]") for n in range(5)),
+        *((text, text) for text in [*prose, "password: required", "a secret garden"]),
+    ]
+    documents = frame(spark, [(n, text) for n, (text, _) in enumerate(changes)])
+    rows = sorted(redact_personal_data(documents).collect())
+    assert [row.text for row in rows] == [redacted for _, redacted in changes]
+
+
 def test_redaction_of_odd_rows(spark, generator):
     changes = [
         (None, "😀 é a@b.example, 10.0.0.256 10.0.0.25.", "😀 é [EMAIL], 10.0.0.256 [IP]."),
