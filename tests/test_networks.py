@@ -1,6 +1,7 @@
 """The autoencoders' arithmetic, their training on Spark, and the jobs around a single network."""
 
 import logging
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -62,6 +63,27 @@ def test_shared_arithmetic_equals_each_sequence_alone(name, n_sequences, length)
         assert (gradient[tensor] * nudge).sum() == pytest.approx((up - down) / 2, 1e-5, 1e-12)
 
 
+def test_lstm_scoring_takes_no_more_memory_for_longer_sequences():
+    tensors, peaks = Networks.fresh(["lstm"]).tensors()["lstm"], []
+    for length in (2, 20):
+        rows = np.random.default_rng(2).normal(size=(127 + length, 116))
+        tracemalloc.start()
+        squares, _ = lstm.Kernel(tensors).evaluate(rows, length, False)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        np.testing.assert_allclose(squares, total_error("lstm", tensors, rows, length), rtol=1e-12)
+    assert peaks[1] < 1.2 * peaks[0]
+
+
+def test_lstm_gradient_of_a_full_batch_is_the_sum_over_its_parts():
+    kernel = lstm.Kernel(Networks.fresh(["lstm"]).tensors()["lstm"])
+    rows = np.random.default_rng(3).normal(size=(147, 116))
+    _, whole = kernel.evaluate(rows, 20, True)
+    parts = [kernel.evaluate(rows[start : start + 27], 20, True)[1] for start in range(0, 128, 8)]
+    for tensor, values in whole.items():
+        np.testing.assert_allclose(values, sum(part[tensor] for part in parts), 1e-10, 1e-11)
+
+
 @each_network
 def test_fresh_weights_fill_their_bounds_and_ignore_the_other_network(name):
     alone = Networks.fresh([name]).tensors()[name]
