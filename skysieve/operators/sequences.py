@@ -4,26 +4,50 @@ An epoch's sequence is the vectors of the ``length`` epochs just before it, olde
 its own. Sequences run across gaps in time but never across receivers.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skysieve.operators.ordering import number_epochs, with_neighbours, within_hour
+from skysieve.functions.clock import hour_of
+from skysieve.operators.joins import lookup_join
+from skysieve.operators.ordering import number_epochs
 from skysieve.schema import EPOCH, RECEIVER, SEQUENCE_LENGTH
+from skysieve.storage import checkpoint
 
 SEQUENCES_PER_BATCH = 128
 
+# Spelled-out sequences are twenty times their vectors, so their tasks are sized by what they put
+# out: some 11 MB. A task's distinct values then fit into the 1 MB dictionary of a Parquet file,
+# which stores each of them once. On very large tables the tasks grow instead of their number.
+SEQUENCES_PER_BLOCK = 256
+VECTORS_PER_TASK = 640
+MAX_TASKS = 50_000
+
 
 def sliding_sequences(vectors: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """A row per epoch that has a sequence: its ``vectors``, ``first_time`` and ``last_time``."""
-    window = within_hour(*RECEIVER)
+    """A row per epoch that has a sequence: its ``vectors``, ``first_time`` and ``last_time``.
+
+    Logs are cut into blocks by their keys alone, so the vectors are shuffled once as long as the
+    list of blocks can be broadcast. ``vectors`` is read several times and is best stored.
+    """
+    # In a struct, a missing receiver joins like any other.
+    keyed = vectors.select(F.struct(*RECEIVER).alias("receiver_id"), "time", "features")
+    spans = checkpoint(_with_tasks(_block_spans(keyed.select(*EPOCH), length)))
+    tasks = (spans.agg(F.max("task")).first()[0] or 0) + 1
+    placed = (
+        lookup_join(keyed.withColumn("hour", hour_of()), spans, [*RECEIVER, "hour"], stored=True)
+        .where("time BETWEEN start_time AND end_time")
+        .select("receiver_id.*", "time", "features", "block", "task")
+        .repartitionById(tasks, "task")
+    )
+    window = Window.partitionBy("task", *RECEIVER, "block").orderBy("time")
     earlier = (F.lag("features", back).over(window) for back in range(length, 0, -1))
-    sequences = with_neighbours(vectors, before=length).select(
+    sequences = placed.select(
         *EPOCH,
         F.lag("time", length).over(window).alias("first_time"),
         F.lag("time").over(window).alias("last_time"),
         F.array(*earlier).alias("vectors"),
     )
-    # No borrowed row has a full sequence before it, so this drops those too.
+    # The epochs that open a block have their own sequences in the block before, or none.
     return sequences.where(F.col("first_time").isNotNull())
 
 
@@ -36,14 +60,10 @@ def sequence_batches(
     ``values`` that their sequences slide over. How a log is cut depends on that log alone.
     With ``tasks``, the shuffle that forms the batches also deals them out in turn.
     """
-    # Sequence s, counted from 0, needs the epochs numbered s + 1 to s + length + 1, its own.
-    first = f"greatest(epoch_no - {length + 1}, 0) div {SEQUENCES_PER_BATCH}"
-    last = f"(epoch_no - 1) div {SEQUENCES_PER_BATCH}"
     numbered, keys = number_epochs(vectors.select(*EPOCH, "features")), [*RECEIVER, "batch"]
-    placed = numbered.withColumn("batch", F.expr(f"explode(sequence({first}, {last}))"))
+    placed = numbered.withColumn("batch", _needed_by(SEQUENCES_PER_BATCH, length))
     if tasks:
-        turn = F.pmod(F.hash(*RECEIVER) + F.col("batch"), F.lit(tasks)).cast("int")
-        placed = placed.withColumn("task", turn).repartitionById(tasks, "task")
+        placed = placed.withColumn("task", _turn("batch", tasks)).repartitionById(tasks, "task")
         keys.append("task")
     return (
         placed.groupBy(*keys)
@@ -56,3 +76,33 @@ def sequence_batches(
             "flatten(slice(epochs.features, 1, size(epochs) - 1)) AS values",
         )
     )
+
+
+def _block_spans(epochs: DataFrame, length: int) -> DataFrame:
+    """For each ``block`` of a log, the stretch of each ``hour`` whose vectors it needs."""
+    placed = number_epochs(epochs).withColumn("block", _needed_by(SEQUENCES_PER_BLOCK, length))
+    return placed.groupBy(*RECEIVER, hour_of().alias("hour"), "block").agg(
+        F.min("time").alias("start_time"),
+        F.max("time").alias("end_time"),
+        F.count("*").alias("n_vectors"),
+    )
+
+
+def _with_tasks(spans: DataFrame) -> DataFrame:
+    """Give each block a ``task``. Blocks are dealt into lanes, which fill their tasks in turn."""
+    lanes = spans.sparkSession.sparkContext.defaultParallelism
+    so_far = F.sum("n_vectors").over(Window.partitionBy("lane").orderBy(*RECEIVER, "block"))
+    task = (F.floor((so_far - 1) / VECTORS_PER_TASK) * lanes + F.col("lane")) % MAX_TASKS
+    return spans.withColumn("lane", _turn("block", lanes)).withColumn("task", task.cast("int"))
+
+
+def _needed_by(size: int, length: int) -> Column:
+    """A row for each run of ``size`` sequences that needs the epoch with this ``epoch_no``."""
+    # Sequence s, counted from 0, needs the epochs numbered s + 1 to s + length + 1, its own.
+    first = f"greatest(epoch_no - {length + 1}, 0) div {size}"
+    return F.expr(f"explode(sequence({first}, (epoch_no - 1) div {size}))")
+
+
+def _turn(number: str, tasks: int) -> Column:
+    """The task of a log's numbered part, when the parts are dealt out in turn."""
+    return F.pmod(F.hash(*RECEIVER) + F.col(number), F.lit(tasks)).cast("int")

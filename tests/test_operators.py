@@ -203,6 +203,28 @@ def test_batches_hold_exactly_the_sliding_sequences(spark, random_log, monkeypat
     assert {len(batch.times) for batch in batches} == {1, 2, 3}
 
 
+def test_sequences_run_across_blocks_and_hours_even_without_a_receiver(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "SEQUENCES_PER_BLOCK", 7)
+    monkeypatch.setattr(sequences, "MAX_TASKS", 3)
+    times = [11 * n * n - 5000 for n in range(60)]
+    rows = [(receiver, time, [float(time)]) for receiver in (None, 1) for time in times]
+    vectors = local_table(spark, rows, "receiver_id bigint, time bigint, features array<double>")
+    assert sequences.sliding_sequences(vectors).orderBy("receiver_id", "time").collect() == [
+        (receiver, times[n], times[n - 20], times[n - 1], [[time] for time in times[n - 20 : n]])
+        for receiver in (None, 1)
+        for n in range(20, 60)
+    ]
+
+
+def test_written_sequences_take_under_a_quarter_of_their_size(spark, tmp_path):
+    values = "transform(sequence(1, 114), n -> xxhash64(id, n) / 1e18) AS features"
+    vectors = spark.range(3600).selectExpr("1L AS receiver_id", "id AS time", values)
+    folder = tmp_path / "sequences"
+    sequences.sliding_sequences(vectors).write.parquet(str(folder), compression="snappy")
+    assert spark.read.parquet(str(folder)).count() == 3580
+    assert sum(file.stat().st_size for file in folder.glob("*.parquet")) < 3580 * 20 * 114 * 8 / 4
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("broadcast_bytes, hot_key_rows", [(2**20, 50), (0, 50), (0, 10**6)])
 def test_every_way_of_a_lookup_join_equals_a_plain_join(
