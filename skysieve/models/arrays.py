@@ -7,7 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Up to this many multiplications, OpenBLAS multiplies two matrices without copying them first.
+# It does so only with AVX-512. Elsewhere it copies the right matrix again for every band.
 _DIRECT_PRODUCT = 1_000_000
+_SIMD = np.show_config("dicts").get("SIMD Extensions", {})
+_MULTIPLIES_DIRECTLY = not {"AVX512_SKX", "X86_V4"}.isdisjoint(_SIMD.get("found", ()))
 _CACHE_LINE = 64
 
 
@@ -30,10 +33,10 @@ def aligned(shape: tuple[int, ...], dtype) -> np.ndarray:
 
 
 def product(left: np.ndarray, right: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
-    """``left @ right``, in bands of rows that are small enough to be multiplied directly."""
+    """``left @ right``, in bands of rows where the processor multiplies those directly."""
     if out is None:
         out = aligned((len(left), right.shape[1]), left.dtype)
-    band = max(_DIRECT_PRODUCT // right.size // 4 * 4, 4)
+    band = max(_DIRECT_PRODUCT // right.size // 4 * 4, 4) if _MULTIPLIES_DIRECTLY else len(left)
     for start in range(0, len(left), band):
         np.matmul(left[start : start + band], right, out=out[start : start + band])
     return out

@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from skysieve.models import cnn, lstm, shards, training
+from skysieve.models import arrays, cnn, lstm, shards, training
 from skysieve.models.networks import Networks
 from skysieve.models.training import TooFewEpochs, TrainingSettings, train, training_batches
 from skysieve.plans import fitting, stored_models
@@ -84,6 +84,16 @@ def test_lstm_gradient_of_a_full_batch_is_the_sum_over_its_parts():
         np.testing.assert_allclose(values, sum(part[tensor] for part in parts), 1e-10, 1e-11)
 
 
+@pytest.mark.parametrize("directly, n_products", [(False, 1), (True, 8)])
+def test_a_product_is_cut_into_bands_only_where_that_is_faster(monkeypatch, directly, n_products):
+    rng, matmul, calls = np.random.default_rng(4), np.matmul, []
+    left, right = rng.normal(size=(464, 116)), rng.normal(size=(116, 128))
+    monkeypatch.setattr(arrays, "_MULTIPLIES_DIRECTLY", directly)
+    monkeypatch.setattr(np, "matmul", lambda *pair, out: calls.append(matmul(*pair, out=out)))
+    np.testing.assert_allclose(arrays.product(left, right), left @ right, rtol=0, atol=1e-12)
+    assert len(calls) == n_products
+
+
 @each_network
 def test_fresh_weights_fill_their_bounds_and_ignore_the_other_network(name):
     alone = Networks.fresh([name]).tensors()[name]
