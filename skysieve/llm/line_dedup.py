@@ -25,15 +25,17 @@ from skysieve.storage import Scratch, checkpoint, staged
 
 # Words are counted in this many hashed cells, which bounds the table that every task looks up.
 COUNT_CELLS = 2**21
-# A word's level is the logarithm of its cell's count, in sixteenths of a bit. Its code is the level
-# above its own hash, so words that share a cell do not share a list, however many there are.
-_HASH_BITS, _LEVELS_PER_BIT = 32, 16
+# The leading bits of a word's hash name its cell. In its code they give way to the cell's rank by
+# rarity. The other bits stay, so words that share a cell do not share a list.
+_HASH_BITS = 32
 # A word that occurs this often may belong to a large group of near copies.
 _CROWDED = 128
 # From this count on, a word's list is split at sizes of this ratio.
 _BANDED, _BAND_RATIO = 32, 1.4
 # A line with more distinct words gets a bitmap of twice the width.
 _LONG_LINE = 56
+# These columns hold the least code of a word that is in so many lines.
+_BOUNDS = {"shared": 2, "banded": _BANDED, "crowded": _CROWDED}
 # The order of lines. ``variant`` tells apart different texts that come under one id.
 _PLACE = ("doc_id", "variant", "line_no")
 _POSTING = ("id", "size", "bits", "more_bits", "position", "word")
@@ -68,9 +70,9 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         settled = later_matches(_pairs_with_heads(distinct, percent, scratch))
         marked = distinct.join(settled.withColumn("settled", F.lit(True)), "id", "left")
         unsettled = marked.where("settled IS NULL")
-        set_aside = _postings(distinct.join(settled, "id", "semi"), _CROWDED).select(*_POSTING)
-        across = _candidates(_postings(unsettled, _CROWDED), _stored(set_aside, scratch), percent)
-        rest = _postings(marked).where(f"settled IS NULL OR word < {_least_code(_CROWDED)}")
+        set_aside = _postings(distinct.join(settled, "id", "semi"), "crowded").select(*_POSTING)
+        across = _candidates(_postings(unsettled, "crowded"), _stored(set_aside, scratch), percent)
+        rest = _postings(marked).where("settled IS NULL OR word < crowded")
         matched = later_matches(across.union(_pairs_by_size(rest, percent)))
         kept = unsettled.join(matched, "id", "anti")
         return _rewritten(documents, checkpoint(_by_text(kept)))
@@ -109,55 +111,67 @@ def _word_set() -> Column:
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """The first place of each line, and the short ``hashes`` of its distinct words."""
+    lines = _lines(texts).where(_has_words(F.col("line")))
+    digests = {"digest": F.xxhash64("line"), "check": F.hash("line")}
+    first = _earliest(lines.withColumns(digests), *digests)
     halves = F.transform(_word_set(), lambda whole: F.shiftright(whole, _HASH_BITS).cast("int"))
-    digest = F.xxhash64("line").alias("digest")
-    hashed = _lines(texts).select(*_PLACE, digest, halves.alias("hashes"))
-    first = _earliest(hashed.withColumn("check", F.hash("hashes")), "digest", "check")
-    worded = first.where("size(hashes) > 0")
-    return worded.select(F.monotonically_increasing_id().alias("id"), *_PLACE, "hashes")
+    return first.select(
+        F.monotonically_increasing_id().alias("id"), *_PLACE, halves.alias("hashes")
+    )
 
 
-def _least_code(count: int) -> int:
-    """The least code of a word that is in ``count`` lines, a power of two."""
-    level = _LEVELS_PER_BIT * (count.bit_length() - 1)
-    return (level << _HASH_BITS) - 2 ** (_HASH_BITS - 1)
+def _own_bits() -> int:
+    """How many bits of a hash are left below those of its cell."""
+    return _HASH_BITS - (COUNT_CELLS - 1).bit_length()
 
 
-def _word_levels(hashed: DataFrame) -> Column:
-    """An array with the level of each hashed cell."""
-    spark = hashed.sparkSession
+def _word_order(hashed: DataFrame) -> DataFrame:
+    """One row with the ``_BOUNDS``, and for each cell the ``masks`` that turn hashes into codes."""
+    spark, own = hashed.sparkSession, _own_bits()
     # A task returns one count per cell however much it reads, so few large tasks shuffle least.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) // 8
     merged = hashed.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
     words = merged.selectExpr("explode(hashes) AS hash")
-    cells = words.groupBy(F.expr(f"hash & {COUNT_CELLS - 1} AS cell")).count()
-    level = f"floor(log2(count + 0.5D) * {_LEVELS_PER_BIT})"
-    entry = f"bigint(cell) << 32 | {level}"
-    listed = cells.selectExpr(f"sort_array(collect_list({entry})) AS entries")
-    # A cell without words is never looked up, so the level of the next one fills its place.
+    cells = words.groupBy(F.shiftrightunsigned("hash", own).alias("cell")).count()
+
+    def least_code(rank: str) -> str:
+        return f"(shiftleft({rank}, {own}) - {2 ** (_HASH_BITS - 1)})"
+
+    low = 2**31 - 1
+    by_count = f"sort_array(collect_list(shiftleft(least(count, {low}), 32) | cell))"
+    ranked = f"transform({by_count}, (entry, rank) -> shiftleft(entry, 32) | rank)"
+    listed = cells.selectExpr(
+        f"sort_array({ranked}) AS entries",
+        *(f"{least_code(f'count_if(count < {n})')} AS {name}" for name, n in _BOUNDS.items()),
+    )
+    mask = f"int({least_code(f'entry & {low}')}) ^ shiftleft(int(entry >> 32), {own})"
+    # A cell without words is never looked up, so the mask of the next one fills its place.
     gap = "int((entry >> 32) - coalesce(get(entries, n - 1) >> 32, -1))"
-    filled = f"array_repeat(smallint(entry & {2**15 - 1}), {gap})"
-    return listed.selectExpr(f"flatten(transform(entries, (entry, n) -> {filled}))").scalar()
+    masks = f"flatten(transform(entries, (entry, n) -> array_repeat({mask}, {gap})))"
+    return listed.selectExpr(f"{masks} AS masks", *_BOUNDS)
 
 
 def _signatures(hashed: DataFrame, percent: int) -> DataFrame:
     """Each line's ``size`` in distinct words, the codes of its ``prefix``, and its bitmap.
 
     Each word flips one of 64 ``bits``. That is too few for a long line, so there half of the words
-    flip theirs in ``more_bits`` as well.
+    flip theirs in ``more_bits`` as well. Every row also has the ``_BOUNDS``.
     """
-    level = f"bigint(levels[h & {COUNT_CELLS - 1}])"
-    coded = f"transform(hashes, h -> coalesce(shiftleft({level}, {_HASH_BITS}) + h, 0L))"
+    order = checkpoint(_word_order(hashed))
+    bounds = order.select(*_BOUNDS).first().asDict()
+    # Spark interprets a lambda, so every operation in it costs time for each word of the corpus.
+    coded = f"transform(hashes, h -> coalesce(masks[shiftrightunsigned(h, {_own_bits()})] ^ h, 0))"
     n_prefix = f"int(size(hashes) * {100 - percent}L DIV 100) + 1"
     flipped = "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft({}, h))".format
     # A lambda cannot name a subquery, but Spark inlines a column with a single use into it.
-    return hashed.withColumn("levels", _word_levels(hashed)).selectExpr(
+    return hashed.withColumn("masks", order.select("masks").scalar()).selectExpr(
         "id",
         *_PLACE,
         "bigint(size(hashes)) AS size",
         f"{flipped('1L')} AS bits",
         f"IF(size(hashes) > {_LONG_LINE}, {flipped('bigint(h >>> 31)')}, NULL) AS more_bits",
         f"slice(sort_array({coded}), 1, {n_prefix}) AS prefix",
+        *(f"{code} AS {name}" for name, code in bounds.items()),
     )
 
 
@@ -168,15 +182,15 @@ def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(first).select(*keys, "first.*")
 
 
-def _postings(signed: DataFrame, least_count: int = 2) -> DataFrame:
-    """A row for each prefix word that occurs at least ``least_count`` times."""
+def _postings(signed: DataFrame, bound: str = "shared") -> DataFrame:
+    """A row for each prefix word that reaches one of the ``_BOUNDS``."""
     postings = signed.select("*", F.posexplode("prefix").alias("position", "word")).drop("prefix")
-    return postings.where(F.col("word") >= _least_code(least_count))
+    return postings.where(F.col("word") >= F.col(bound))
 
 
 def _pairs_with_heads(distinct: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The candidates among the lines of each crowded word, and the first of these lines."""
-    crowded = _postings(distinct, _CROWDED)
+    crowded = _postings(distinct, "crowded")
     # These all pick the same row. Which line of the first document that is changes no result.
     firsts = (F.min_by(name, "doc_id").alias(name) for name in _POSTING if name != "word")
     heads = crowded.groupBy("word").agg(*firsts)
@@ -191,7 +205,7 @@ def _pairs_by_size(postings: DataFrame, percent: int) -> DataFrame:
     """
 
     def band(size: str) -> str:
-        return f"IF(word < {_least_code(_BANDED)}, 0, int(ln({size}) / ln({_BAND_RATIO}D)))"
+        return f"IF(word < banded, 0, int(ln({size}) / ln({_BAND_RATIO}D)))"
 
     largest = f"({100 + percent} * (size - position) DIV {percent} - size)"
     larger = postings.withColumn("band", F.expr(band("size")))
@@ -199,7 +213,7 @@ def _pairs_by_size(postings: DataFrame, percent: int) -> DataFrame:
         "band", F.expr(f"explode_outer(sequence({band('size')}, {band(largest)}))")
     )
     larger, smaller = (
-        side.withColumn("word", F.expr("bigint(band) << 48 | word")) for side in (larger, smaller)
+        side.withColumn("word", F.expr(f"band * {2**_HASH_BITS} + word")) for side in (larger, smaller)
     )
     is_smaller = "other_size <= size AND (other_size < size OR other_id < id)"
     return _candidates(larger, smaller, percent, is_smaller)

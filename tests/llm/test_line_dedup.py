@@ -73,6 +73,25 @@ def test_words_that_share_a_cell_keep_their_own_lists(spark, monkeypatch):
     assert len(set(words)) == len(words) == 2000
 
 
+def test_copies_collapse_before_their_words_are_hashed(spark, capsys):
+    texts = spark.range(9).selectExpr("id AS doc_id", "'a b' || id % 2 AS text")
+    hashed = line_dedup._distinct_lines(texts)
+    hashed.explain()
+    after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert (before_shuffle.count("array_except"), after_shuffle.count("array_except")) == (0, 1)
+    assert sorted((row.doc_id, len(row.hashes)) for row in hashed.collect()) == [(0, 2), (1, 2)]
+
+
+def test_narrow_codes_put_rare_words_first_and_keep_their_bounds(spark):
+    counts = (1, 2, 31, 32, 127, 128)
+    rows = [(n, " ".join([f"own{n}", *(f"w{c}" for c in counts if n < c)])) for n in range(128)]
+    signed = line_dedup._signatures(line_dedup._distinct_lines(frame(spark, rows)), 1)
+    assert dict(signed.dtypes)["prefix"] == "array<int>"
+    line = signed.where("doc_id = 0").first()
+    bounds = (line.shared, line.banded, line.crowded)
+    assert [sum(code >= bound for bound in bounds) for code in line.prefix] == [0, 0, 1, 1, 2, 2, 3]
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a\na"), (1, "a\nb\na"), (1, "a\nb\na"), (2, "b\nc"), (2, "d\na")]
     assert outcome(remove_similar_lines(frame(spark, rows)).collect()) == [
