@@ -1,9 +1,18 @@
-"""Finding the seed identifiers and the candidate identifiers of one text."""
+"""Finding the seed identifiers and the candidate identifiers of texts."""
 
 import re
-from collections.abc import Container, Iterator
+import sys
+from collections.abc import Iterator
+from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from skysieve.llm.texts import binary_array, flat_bytes, offsets_of, owners, run_starts
+
 SEED_KINDS = ("email", "ip", "card", "phone")
 # The kind of a candidate, which counts only if it is labelled or the bootstrap comes to trust it.
 LEARNED_KIND = "identifier"
@@ -11,12 +20,13 @@ LEARNED_KIND = "identifier"
 # An email's name without a domain is consumed too, and an address starts at the start of a
 # number. That finds the same matches as the plain patterns, without rescanning long runs.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++)?")
-_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # A candidate is a run of letters and digits, with single marks inside, that is not common.
-_TOKEN = re.compile(r"[^\W_]++(?:[-._/:@+][^\W_]++)*+")
+_INNER_MARKS = "-._/:@+"
+_LETTER_OR_DIGIT, _MARK = 1, 2
 # A token of this size is a candidate however many texts have it.
 _NUMBERED_LENGTH, _NUMBERED_DIGITS = 7, 4
 _DIGIT_OR_AT = re.compile("[0-9@]")
@@ -36,9 +46,72 @@ class Mention(NamedTuple):
     kind: str
 
 
-def vocabulary(text: str) -> set[str]:
-    """The distinct tokens, in lower case."""
-    return {*map(str.lower, _TOKEN.findall(text))}
+class Tokens:
+    """The tokens of some valid UTF-8 texts, found in all of them at once and kept in Arrow."""
+
+    def __init__(self, texts: pa.Array):
+        data, text_offsets = flat_bytes(texts, b"\n")
+        classes = _byte_classes(data)
+        inside = classes == _LETTER_OR_DIGIT
+        inside[1:-1] |= (classes[1:-1] == _MARK) & inside[:-2] & inside[2:]
+        self._spans = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2)
+        starts, ends = self._spans.T
+        self._text_offsets, self._offsets = text_offsets, np.searchsorted(starts, text_offsets)
+        self._continuations = np.flatnonzero((data & 0xC0) == 0x80)
+        spelled = binary_array(data[inside], offsets_of(ends - starts))
+        self._lowered = _lowered(spelled.view(pa.large_string()))
+
+    def vocabulary(self) -> tuple[np.ndarray, pa.DictionaryArray]:
+        """The number of the text and the token, for each text's distinct tokens in lower case."""
+        coded = self._lowered.cast(pa.string()).dictionary_encode()
+        size = len(coded.dictionary)
+        uses = np.sort(owners(np.diff(self._offsets)) * size + coded.indices.to_numpy())
+        texts, numbers = np.divmod(uses[run_starts(uses)], size)
+        return texts, pa.DictionaryArray.from_arrays(numbers, coded.dictionary)
+
+    def uncommon(self, common: pa.Array) -> Iterator[list[Mention]]:
+        """For each text, its tokens that are not in ``common`` in lower case."""
+        is_common = pc.is_in(self._lowered, common).to_numpy(zero_copy_only=False)
+        picked = np.flatnonzero(~is_common)
+        bounds = np.searchsorted(picked, self._offsets)
+        origins = self._in_code_points(self._text_offsets[:-1]).repeat(np.diff(bounds))
+        spans = self._in_code_points(self._spans[picked]) - origins[:, None]
+        for first, last in pairwise(bounds.tolist()):
+            yield [Mention(start, end, LEARNED_KIND) for start, end in spans[first:last].tolist()]
+
+    def _in_code_points(self, byte_offsets: np.ndarray) -> np.ndarray:
+        return byte_offsets - np.searchsorted(self._continuations, byte_offsets)
+
+
+def _lowered(tokens: pa.Array) -> pa.Array:
+    """``str.lower`` of each token. Beyond ASCII, Arrow's rules differ from it."""
+    is_wide = pc.invert(pc.string_is_ascii(tokens))
+    if not is_wide.true_count:
+        return pc.ascii_lower(tokens)
+    wide = tokens.filter(is_wide).dictionary_encode()
+    lowered = pa.array([*map(str.lower, wide.dictionary.to_pylist())], tokens.type)
+    return pc.replace_with_mask(pc.ascii_lower(tokens), is_wide, lowered.take(wide.indices))
+
+
+def _byte_classes(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8, the class of the character that it belongs to."""
+    of_characters = _character_classes()
+    classes = np.frombuffer(bytearray(data).translate(of_characters[:256]), np.uint8)
+    is_wide = data >= 0x80
+    wide = data[is_wide]
+    points = np.frombuffer(wide.tobytes().decode().encode("utf-32-le"), "<u4")
+    sizes = np.diff(np.flatnonzero(wide >= 0xC0), append=len(wide))
+    classes[is_wide] = of_characters[points].repeat(sizes)
+    return classes
+
+
+@cache
+def _character_classes() -> np.ndarray:
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    classes = np.zeros(len(characters), np.uint8)
+    classes[np.strings.isalnum(characters)] = _LETTER_OR_DIGIT
+    classes[[*map(ord, _INNER_MARKS)]] = _MARK
+    return classes
 
 
 def is_numbered(token: str) -> bool:
@@ -46,35 +119,35 @@ def is_numbered(token: str) -> bool:
     return len(token) >= _NUMBERED_LENGTH and len(_digits(token)) >= _NUMBERED_DIGITS
 
 
-def mentions(text: str, common: Container[str]) -> list[Mention]:
+def mentions(text: str, uncommon: list[Mention]) -> list[Mention]:
     """The seeds, and the candidates that overlap none of them, except unlabelled plain words."""
     found = [*seed_mentions(text)]
     assigns = bool(_ASSIGNMENT.search(text))
     return found + [
         mention
-        for mention in _candidates(text, found, common)
+        for mention in _candidates(text, found, uncommon)
         if not is_word(text, mention) or (assigns and is_seed(text, mention))
     ]
 
 
-def word_mentions(text: str, common: Container[str]) -> list[Mention]:
+def word_mentions(text: str, uncommon: list[Mention]) -> list[Mention]:
     """The candidates that are plain words."""
-    candidates = _candidates(text, [*seed_mentions(text)], common)
-    return [mention for mention in candidates if is_word(text, mention)]
+    words = [mention for mention in uncommon if is_word(text, mention)]
+    return _candidates(text, [*seed_mentions(text)], words) if words else []
 
 
-def _candidates(text: str, seeds: list[Mention], common: Container[str]) -> Iterator[Mention]:
+def _candidates(text: str, seeds: list[Mention], uncommon: list[Mention]) -> list[Mention]:
+    if not seeds:
+        return uncommon
     taken = bytearray(len(text))
     for start, end, _ in seeds:
         taken[start:end] = b"\1" * (end - start)
-    for token in _TOKEN.finditer(text):
-        if token[0].lower() not in common and taken.find(1, *token.span()) < 0:
-            yield Mention(*token.span(), LEARNED_KIND)
+    return [mention for mention in uncommon if taken.find(1, mention.start, mention.end) < 0]
 
 
 def seed_mentions(text: str) -> Iterator[Mention]:
     """Per kind, the leftmost non-overlapping matches that pass that kind's check."""
-    if not _DIGIT_OR_AT.search(text):
+    if not any(map(text.__contains__, "0123456789@")):
         return
     if "@" in text:
         yield from (Mention(*match.span(), "email") for match in _EMAIL.finditer(text) if match[1])
@@ -111,8 +184,9 @@ def worded_patterns(text: str, mention: Mention) -> list[str]:
     start, end, _ = mention
     before = _plain(text[max(start - _CONTEXT_CHARACTERS, 0) : start].rpartition("\n")[2])[-2:]
     after = _plain(text[end : end + _CONTEXT_CHARACTERS].partition("\n")[0])[:2]
-    contexts = ((before[-1:], []), (before, []), (before[-1:], after[:1]), ([], after))
-    worded = {" ".join([*left, "_", *right]) for left, right in contexts if left or right}
+    worded = {f"{before[-1]} _", f"{' '.join(before)} _"} if before else set()
+    if after:
+        worded |= {" ".join([*before[-1:], "_", after[0]]), f"_ {' '.join(after)}"}
     return sorted(worded)
 
 

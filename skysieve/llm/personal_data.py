@@ -27,12 +27,12 @@ from skysieve.llm.identifiers import (
     LEARNED_KIND,
     SEED_KINDS,
     Mention,
+    Tokens,
     is_numbered,
     is_seed,
     is_word,
     mentions,
     patterns,
-    vocabulary,
     word_mentions,
     worded_patterns,
 )
@@ -51,6 +51,8 @@ _PLACES = {
 }
 _PATTERNS = {"patterns": pa.list_(pa.binary())}
 _MENTIONS = {**_PLACES, "is_seed": pa.bool_(), "is_word": pa.bool_(), **_PATTERNS}
+# Every lookup hashes the common tokens anew, so it is made for this much text at a time.
+_LOOKUP_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -133,30 +135,30 @@ def _trusted_mentions(documents: DataFrame, bootstrap: Bootstrap, scratch: Scrat
     texts = texts.select(*_text_key(), F.make_valid_utf8("text").alias("text"))
     common = _common_tokens(texts, bootstrap)
 
-    def graph_records(key, text):
-        for mention in mentions(text, common.value):
+    def graph_records(key, text, uncommon):
+        for mention in mentions(text, uncommon):
             facts = _instance(text, mention), is_seed(text, mention), is_word(text, mention)
             yield *key, *mention, *facts, [*map(_digest, patterns(text, mention))]
 
-    def word_slots(_, text):
-        for mention in word_mentions(text, common.value):
+    def word_slots(_, text, uncommon):
+        for mention in word_mentions(text, uncommon):
             yield _instance(text, mention), [*map(_digest, worded_patterns(text, mention))]
 
-    def word_places(key, text):
-        for mention in word_mentions(text, common.value):
+    def word_places(key, text, uncommon):
+        for mention in word_mentions(text, uncommon):
             yield *key, *mention, _instance(text, mention)
 
-    found = scratch.table(_scanned(texts, graph_records, _MENTIONS))
+    found = scratch.table(_scanned(texts, common, graph_records, _MENTIONS))
     trusted, confident = _trusted_instances(found, bootstrap, scratch)
     words = found.where("is_word").select("instance")
     if not confident.isEmpty():
-        slots = _scanned(texts, word_slots, {"instance": pa.binary(), **_PATTERNS})
+        slots = _scanned(texts, common, word_slots, {"instance": pa.binary(), **_PATTERNS})
         words = words.union(_trusted_fillers(slots, words, confident, bootstrap, scratch))
     words = scratch.table(words.distinct())
     places = found.join(trusted, "instance", "left_semi").select(*_PLACES)
     if words.isEmpty():
         return places
-    of_words = _scanned(texts, word_places, _PLACES).join(words, "instance", "left_semi")
+    of_words = _scanned(texts, common, word_places, _PLACES).join(words, "instance", "left_semi")
     return places.unionByName(of_words)
 
 
@@ -168,29 +170,29 @@ def _instance(text: str, mention: Mention) -> bytes:
     return _digest(text[mention.start : mention.end].lower())
 
 
-def _scanned(texts: DataFrame, records_of: Callable, columns: dict) -> DataFrame:
-    """The records that ``records_of`` yields for each text's key and the text."""
+def _scanned(texts: DataFrame, common: Broadcast, records_of: Callable, columns: dict) -> DataFrame:
+    """The records that ``records_of`` yields for each key, its text and the uncommon tokens."""
     schema = pa.schema(columns)
 
     def scan(batches):
-        for rows in slices(batches):
-            values = zip(*rows.to_pydict().values())
-            if records := [record for *key, text in values for record in records_of(key, text)]:
+        for rows in slices(batches, size=_LOOKUP_BYTES):
+            *keys, contents = rows.to_pydict().values()
+            values = zip(zip(*keys), contents, Tokens(rows["text"]).uncommon(common.value))
+            if records := [record for of_text in values for record in records_of(*of_text)]:
                 yield pa.record_batch([*map(list, zip(*records))], schema=schema)
 
     return texts.mapInArrow(scan, from_arrow_schema(schema))
 
 
 def _common_tokens(texts: DataFrame, bootstrap: Bootstrap) -> Broadcast:
-    """The set of common tokens. Each text sets one of 64 bits, so its copies count once."""
+    """An array of the common tokens. Each text sets one of 64 bits, so its copies count once."""
 
     def tally(batches):
         for rows in slices(batches):
-            used = pa.array(map(vocabulary, rows["text"].to_pylist()), pa.list_(pa.string()))
-            coded = used.flatten().dictionary_encode()
+            users, coded = Tokens(rows["text"]).vocabulary()
             numbers, bits = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
             bit = 1 << (rows["variant"].to_numpy() % 64)
-            np.bitwise_or.at(bits, numbers, bit.repeat(used.value_lengths().to_numpy()))
+            np.bitwise_or.at(bits, numbers, bit[users])
             counts = {"token": coded.dictionary, "bits": bits, "n": np.bincount(numbers)}
             yield pa.record_batch(counts)
 
@@ -198,7 +200,8 @@ def _common_tokens(texts: DataFrame, bootstrap: Bootstrap) -> Broadcast:
     counts = counts.agg(F.bit_count(F.bit_or("bits")).alias("n_texts"), F.sum("n").alias("n"))
     common = counts.where(F.col("n_texts") >= bootstrap.common_texts).orderBy(F.desc("n"), "token")
     tokens = common.limit(bootstrap.vocabulary_size).toArrow()["token"].to_pylist()
-    return texts.sparkSession.sparkContext.broadcast({t for t in tokens if not is_numbered(t)})
+    unnumbered = pa.array([t for t in tokens if not is_numbered(t)], pa.large_string())
+    return texts.sparkSession.sparkContext.broadcast(unnumbered)
 
 
 def _trusted_fillers(

@@ -1,8 +1,11 @@
 """All addresses, numbers, keys and handles in this file are made up for the test."""
 
 import re
+import sys
 
-from skysieve.llm.identifiers import seed_mentions
+import pyarrow as pa
+
+from skysieve.llm.identifiers import Tokens, seed_mentions
 from skysieve.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from tests.llm import corpora
 from tests.llm.corpora import frame
@@ -49,6 +52,39 @@ def test_long_runs_take_linear_time():
     assert [kind for *_, kind in seed_mentions(text)] == ["email", "ip"]
 
 
+def test_tokens_of_a_batch_equal_the_plain_pattern_on_each_text(generator):
+    token, common = re.compile(r"[^\W_]+(?:[-._/:@+][^\W_]+)*"), {"ab", "é", "7", "abς"}
+    parts = [*"-._/:@+ ,\n\0éÉİΣß²😀𝒜\u0301", "ab", "AB", "7"]
+    mixed = ["".join(generator.choices(parts, k=generator.randint(0, 24))) for _ in range(5000)]
+    every_character = "".join(chr(n) for n in range(sys.maxunicode + 1) if not 0xD800 <= n < 0xE000)
+    for texts in (mixed, [every_character], ["", "?!"], [""], []):
+        tokens = Tokens(pa.array(texts, pa.string()))
+        uncommon = tokens.uncommon(pa.array(sorted(common)))
+        assert [[mention[:2] for mention in found] for found in uncommon] == [
+            [match.span() for match in token.finditer(text) if match[0].lower() not in common]
+            for text in texts
+        ]
+        users, used = tokens.vocabulary()
+        assert sorted(zip(users, used.to_pylist())) == sorted(
+            {(n, word.lower()) for n, text in enumerate(texts) for word in token.findall(text)}
+        )
+
+
+def test_common_tokens_cost_no_calls_in_python():
+    def count_calls(repeats: int) -> int:
+        texts = pa.array([f"{'Ask me or ask ' * repeats}jane.doe"])
+        common, calls, earlier = pa.array(["ask", "me", "or"]), [], sys.getprofile()
+        sys.setprofile(lambda _, event, __: calls.append(event))
+        try:
+            found = [*Tokens(texts).uncommon(common)]
+        finally:
+            sys.setprofile(earlier)
+        assert found == [[(14 * repeats, 14 * repeats + 8, "identifier")]]
+        return len(calls)
+
+    assert count_calls(1) + 1000 > count_calls(50_000)
+
+
 def test_trust_spreads_from_seeds_through_patterns(spark):
     texts = [
         *(f"please ping user{n}@mail.example today" for n in range(60)),
