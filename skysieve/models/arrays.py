@@ -32,6 +32,20 @@ def aligned(shape: tuple[int, ...], dtype) -> np.ndarray:
     return raw[start : start + size].view(dtype).reshape(shape)
 
 
+class Workspace:
+    """Named buffers that serve one batch after another, since fresh memory is slow to touch."""
+
+    def __init__(self, dtype):
+        self.dtype, self._buffers = dtype, {}
+
+    def take(self, name: str, *shape: int) -> np.ndarray:
+        """An ``aligned`` array that lasts until the same ``name`` is taken again."""
+        size = math.prod(shape)
+        if name not in self._buffers or len(self._buffers[name]) < size:
+            self._buffers[name] = aligned((size,), self.dtype)
+        return self._buffers[name][:size].reshape(shape)
+
+
 def product(left: np.ndarray, right: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """``left @ right``, in bands of rows where the processor multiplies those directly."""
     if out is None:

@@ -16,6 +16,8 @@ from itertools import pairwise
 
 import numpy as np
 
+from skysieve.models.arrays import Workspace
+
 HIDDEN_WIDTHS = (64, 32, 64)
 TAPS = 3
 _LAYERS = range(1, len(HIDDEN_WIDTHS) + 2)
@@ -41,6 +43,7 @@ class Kernel:
             depth: tensors[f"layer{depth}.weight"].transpose(0, 2, 1).reshape(len(bias), -1)
             for depth, bias in self.biases.items()
         }
+        self._room = Workspace(self.biases[1].dtype)
 
     def evaluate(
         self, rows: np.ndarray, length: int, with_gradient: bool
@@ -50,11 +53,15 @@ class Kernel:
         layouts = [_Layout(n, length, depth) for depth in (0, *_LAYERS)]
         values, patches = {0: rows}, {}
         for depth in _LAYERS:
-            patch = np.zeros((layouts[depth].size, TAPS, values[depth - 1].shape[1]), rows.dtype)
+            # Only the gradient needs a layer's patches again.
+            name, size = f"patch{depth}" if with_gradient else "patch", layouts[depth].size
+            patch = self._room.take(name, size, TAPS, values[depth - 1].shape[1])
+            patch[:n, 0] = patch[-n:, -1] = 0
             for target, tap, source in layouts[depth].links(layouts[depth - 1]):
                 patch[target, tap] = values[depth - 1][source]
             patches[depth] = patch.reshape(len(patch), -1)
-            values[depth] = patches[depth] @ self.filters[depth].T
+            values[depth] = self._room.take(f"values{depth}", size, len(self.biases[depth]))
+            np.matmul(patches[depth], self.filters[depth].T, out=values[depth])
             values[depth] += self.biases[depth]
             if depth != _LAYERS[-1]:
                 np.maximum(values[depth], 0, out=values[depth])
@@ -78,10 +85,11 @@ class Kernel:
             if depth > 1:
                 of_patch = np.matmul(of_values, self.filters[depth], out=patches[depth])
                 of_patch = of_patch.reshape(len(of_patch), TAPS, -1)
-                of_values = np.zeros_like(values[depth - 1])
+                of_values, active = values[depth - 1], values[depth - 1] > 0
+                of_values[...] = 0
                 for target, tap, source in layouts[depth].links(layouts[depth - 1]):
                     of_values[source] += of_patch[target, tap]
-                of_values *= values[depth - 1] > 0
+                of_values *= active
         return squares, gradient
 
 
