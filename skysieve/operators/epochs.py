@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skysieve.functions.signal import corr_symmetry
 from skysieve.operators.joins import lookup_join
 from skysieve.schema import CHANNEL_COLUMNS, CHANNELS, EPOCH, MEASURES
+from skysieve.storage import collected
 
 # Up to this many measures, a hash aggregate with a cell per channel and measure is fastest.
 # Beyond it, sorting the readings and keeping one struct per channel wins.
@@ -111,6 +112,14 @@ def readings_at(readings: DataFrame, epochs: DataFrame) -> DataFrame:
     return lookup_join(readings, epochs.select(*EPOCH), EPOCH, "left_semi")
 
 
+def first_complete_readings(readings: DataFrame, count: int) -> DataFrame:
+    """The readings of the first ``count`` complete epochs, which are found by their keys alone."""
+    # In a struct, a missing receiver joins like any other.
+    key = F.struct(*EPOCH)
+    first = complete_epochs(readings, ()).orderBy(*EPOCH).limit(count).select(key.alias("epoch"))
+    return readings.join(F.broadcast(collected(first)), key == F.col("epoch"), "left_semi")
+
+
 def pivot_readings(readings: DataFrame, measures: Iterable[str] = MEASURES) -> DataFrame:
     """One row per epoch, damaged or not, with an array of doubles for each channel.
 

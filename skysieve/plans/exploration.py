@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skysieve.models.detectors import run_detectors
 from skysieve.models.training import loss_curve
 from skysieve.operators import audits, ensembles, evaluation
+from skysieve.operators.epochs import first_complete_readings
 from skysieve.operators.features import feature_table, featured_epochs
 from skysieve.operators.ordering import flag_runs, number_epochs
 from skysieve.schema import EPOCH, FEATURES, MEASURES, READING
@@ -52,9 +53,10 @@ def exploration_report(
 def _audit_sections(readings: DataFrame) -> list[DataFrame]:
     features = feature_table(featured_epochs(readings))
     missing = audits.count_nulls(features, FEATURES, "feature")
+    first = feature_table(featured_epochs(first_complete_readings(readings, PREVIEW_ROWS)))
     return [
         _preview("first_readings", readings),
-        _preview("first_features", features, EPOCH),
+        _preview("first_features", first, EPOCH),
         _section("repeated_readings", audits.count_key_copies(readings), "multiplicity"),
         _section("stages", audits.count_stages(readings), "stage"),
         _section("missing_features", missing, "feature"),
